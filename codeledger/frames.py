@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import reduce
 from typing import TypeVar
 
@@ -60,5 +61,8 @@ def collect_summary(summary: DataFrame, limit: int = MAX_SUMMARY_ROWS) -> list[R
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that small ones leave no cores idle."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
         return [step.result() for step in running]

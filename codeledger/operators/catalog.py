@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from codeledger.frames import summarize
 from codeledger.functions.dates import date_literal, is_in_rollout, is_valid_on
 from codeledger.functions.text import literal
-from codeledger.model import CODE, EXTENSIONS, KEY, TERMS, Frames
+from codeledger.model import CODE, EXTENSIONS, KEY, SHUFFLE_KEY, TERMS, Frames
 from codeledger.operators.releases import Calendar, latest_snapshot, of_release
 
 
@@ -27,7 +27,7 @@ def list_volumes(terms: DataFrame) -> DataFrame:
 
 def with_extension(terms: DataFrame, extension: DataFrame) -> DataFrame:
     """The terms that have an extension row, with its columns; its hash is ``extension_hash``."""
-    return terms.join(extension.withColumnRenamed("row_hash", "extension_hash"), KEY)
+    return terms.join(extension.withColumnRenamed("row_hash", "extension_hash"), SHUFFLE_KEY)
 
 
 def first_by_key(rows: DataFrame, count: int) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 
 from codeledger.frames import summarize
 from codeledger.functions.text import bare_code, literal, trimmed
-from codeledger.model import CODE, KEY
-from codeledger.operators.joins import join_lookup
+from codeledger.model import CODE, KEY, SHUFFLE_KEY
+from codeledger.operators.joins import join_lookup, materialize_if_large
 from codeledger.operators.releases import Calendar, of_release
 
 HAS_CODE = "(tabela IS NOT NULL AND codigo IS NOT NULL)"
@@ -47,48 +47,58 @@ def judge(lines: DataFrame, terms: DataFrame, calendar: Calendar, *shown: str) -
     """
     dated = lines.selectExpr("*", f"{calendar.in_force('service_date')} AS versao")
     listed = terms.selectExpr(*KEY, f"{_VALIDITY} AS validity", *shown)
-    matched = join_lookup(dated, listed, KEY, "left")
+    matched = join_lookup(dated, listed, SHUFFLE_KEY, "left")
     return matched.selectExpr(*dated.columns, f"{_verdict('validity')} AS verdict", *shown)
 
 
 def audit_as_of(lines: DataFrame, terms: DataFrame) -> DataFrame:
     """Each line's verdict and term under the release of its day; later releases never change it."""
-    judged = judge(distinct_lines(lines, *CODE, "service_date"), terms, Calendar.of(terms), "termo")
-    return judged.selectExpr("line_id", "versao", "verdict", "termo")
+    billed = lines.selectExpr("line_id", *CODE, "service_date")
+    judged = judge(billed, terms, Calendar.of(terms), "termo")
+    return distinct_lines(judged, "versao", "verdict", "termo")
 
 
 def audit_hindsight(lines: DataFrame, terms: DataFrame) -> DataFrame:
-    """The lines that an audit against the latest release alone would judge differently."""
+    """The lines that an audit against the latest release alone would judge differently.
+
+    Only codes that some release lacks or dates differently can cause that, so only they are joined.
+    """
     calendar = Calendar.of(terms)
-    is_earlier = f"{calendar.in_force('service_date')} < {literal(calendar.latest)}"
-    earlier = distinct_lines(lines.where(f"{IS_COMPLETE} AND {is_earlier}"), *CODE, "service_date")
-    latest = of_release(terms, calendar.latest).selectExpr(*CODE, f"{_VALIDITY} AS validity")
-    return (
-        join_lookup(judge(earlier, terms, calendar), latest, CODE, "left")
-        .selectExpr(
-            "line_id", "versao", "verdict AS verdict_then", f"{_verdict('validity')} AS verdict_now"
-        )
-        .where("verdict_then != verdict_now")
+    by_release = f"map_from_entries(collect_list(struct(versao, {_VALIDITY}))) AS validities"
+    unsteady = summarize(calendar.restrict(terms), CODE, by_release).where(
+        f"size(validities) < {len(calendar)} OR size(array_distinct(map_values(validities))) > 1"
+    )
+    dated = lines.where(IS_COMPLETE).selectExpr(
+        "line_id", *CODE, "service_date", f"{calendar.in_force('service_date')} AS versao"
+    )
+    latest = literal(calendar.latest)
+    verdicts = join_lookup(dated.where(f"versao < {latest}"), unsteady, CODE, measure=True).selectExpr(
+        "line_id",
+        "versao",
+        f"{_verdict('validities[versao]')} AS verdict_then",
+        f"{_verdict(f'validities[{latest}]')} AS verdict_now",
     )
+    return verdicts.where("verdict_then != verdict_now").distinct()
 
 
 def provider_summary(lines: DataFrame, terms: DataFrame) -> DataFrame:
     """Per provider and month of service, the lines, bills and money under codes not valid then."""
-    attributable = distinct_lines(
-        lines.where("provider_id IS NOT NULL AND service_date IS NOT NULL"),
+    attributable = lines.where("provider_id IS NOT NULL AND service_date IS NOT NULL")
+    judged = distinct_lines(
+        judge(attributable, terms, Calendar.of(terms)),
         "claim_id",
         "provider_id",
-        *CODE,
-        "service_date",
+        "trunc(service_date, 'MONTH') AS month_start",
+        "verdict != 'valid' AS is_invalid",
         "amount_cents",
     )
     totals = summarize(
-        judge(attributable, terms, Calendar.of(terms)),
-        ["provider_id", "trunc(service_date, 'MONTH') AS month_start"],
+        judged,
+        ["provider_id", "month_start"],
         "count(*) AS n_lines",
-        "count_if(verdict != 'valid') AS n_invalid",
-        "count(DISTINCT IF(verdict != 'valid', claim_id, NULL)) AS n_claims_hit",
-        "sum(IF(verdict != 'valid', coalesce(amount_cents, 0), 0)) AS invalid_cents",
+        "count_if(is_invalid) AS n_invalid",
+        "count(DISTINCT IF(is_invalid, claim_id, NULL)) AS n_claims_hit",
+        "sum(IF(is_invalid, coalesce(amount_cents, 0), 0)) AS invalid_cents",
     )
     return totals.selectExpr("*", "n_invalid / n_lines AS invalid_share")
 
@@ -125,7 +135,7 @@ def device_spend(lines: DataFrame, devices: DataFrame, calendar: Calendar) -> Da
     )
     sums = (total("quantity"), total("amount_cents"))
     return summarize(
-        summarize(billed, KEY, "count(*) AS n_lines", *sums).join(devices, KEY),
+        summarize(billed, SHUFFLE_KEY, "count(*) AS n_lines", *sums).join(devices, SHUFFLE_KEY),
         [
             f"coalesce({trimmed('fabricante')}, '') AS maker",
             f"coalesce({trimmed('classe_risco')}, '') AS risk_class",
@@ -138,12 +148,14 @@ def device_spend(lines: DataFrame, devices: DataFrame, calendar: Calendar) -> Da
 
 def repair_codes(lines: DataFrame, terms: DataFrame) -> DataFrame:
     """Each billed code that was never published, and the one code of its list that it resembles."""
-    published = terms.selectExpr(*CODE).distinct()
-    billed = summarize(lines.where(HAS_CODE), CODE, "count(DISTINCT line_id) AS n_lines")
-    bare = f"{bare_code('codigo')} AS bare"
-    unknown = billed.join(published, CODE, "left_anti").selectExpr("*", bare)
+    mentions = lines.where(HAS_CODE).selectExpr(*CODE, "line_id").union(terms.selectExpr(*CODE, "NULL"))
+    codes = summarize(
+        mentions, CODE, "count(DISTINCT line_id) AS n_lines", "any(line_id IS NULL) AS is_published"
+    )
+    codes = materialize_if_large(codes.selectExpr("*", f"{bare_code('codigo')} AS bare"), "codes")
+    published, unknown = codes.where("is_published"), codes.where("NOT is_published")
     candidates = summarize(
-        published, ["tabela", bare], "count(*) AS n_candidates", "min(codigo) AS candidate"
+        published, ["tabela", "bare"], "count(*) AS n_candidates", "min(codigo) AS candidate"
     )
     matched = join_lookup(unknown, candidates.where("bare != ''"), ["tabela", "bare"], "left")
     return matched.selectExpr(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from codeledger.frames import per_target, summarize
 from codeledger.functions.text import literal
-from codeledger.model import EXTENSIONS, KEY, TERMS, Frames, Target
+from codeledger.model import EXTENSIONS, KEY, SHUFFLE_KEY, TERMS, Frames, Target
 from codeledger.operators.joins import join_lookup
 
 
@@ -48,23 +48,40 @@ def orphan_keys(staged: Frames, stored_terms: DataFrame) -> DataFrame:
     keys = per_target(EXTENSIONS, lambda target: staged[target].selectExpr(*KEY))
     counts = summarize(keys.where("codigo IS NOT NULL"), ["target", *KEY], "count(*) AS n_rows")
     core = staged[TERMS].selectExpr(*KEY).distinct().union(stored_terms.selectExpr(*KEY))
-    return counts.join(core, KEY, "left_anti").selectExpr("target", *KEY, "n_rows")
+    return counts.join(core, SHUFFLE_KEY, "left_anti").selectExpr("target", *KEY, "n_rows")
 
 
 def screen(rows: DataFrame, target: Target, core: DataFrame) -> DataFrame:
-    """Add ``reason``: the first constraint that a staged row breaks, or null if it may be loaded.
+    """One row per staged key, with the ``reason`` for which it cannot be loaded, or null.
 
-    ``core`` is the core table that the rows of an extension must refer to.
+    ``n_rows`` counts the key's rows and ``n_null`` those that lack a required value. A key without
+    a reason has just one row, whose content it carries. ``core`` is the table that the keys of an
+    extension must be in.
     """
-    verdicts = summarize(rows, KEY, "IF(count(*) > 1, 'duplicate_key', NULL) AS key_fault")
+    keyed = summarize(
+        rows,
+        SHUFFLE_KEY,
+        "count(*) AS n_rows",
+        f"count_if({lacks_required_value(target)}) AS n_null",
+        f"min(struct(row_hash, {', '.join(target.content_columns)})) AS content",
+    )
+    is_orphan = "false"
     if target.is_extension:
-        known = core.selectExpr(*KEY, "true AS in_core")
-        verdicts = verdicts.join(known, KEY, "left").selectExpr(
-            *KEY, "coalesce(key_fault, IF(in_core, NULL, 'orphan')) AS key_fault"
-        )
-    judged = join_lookup(rows, verdicts.where("key_fault IS NOT NULL"), KEY, "left")
-    reason = f"IF({lacks_required_value(target)}, 'null_value', key_fault) AS reason"
-    return judged.selectExpr(*rows.columns, reason)
+        keyed = keyed.join(core.selectExpr(*KEY, "true AS in_core"), SHUFFLE_KEY, "left")
+        is_orphan = "in_core IS NULL"
+    reason = f"""CASE
+        WHEN n_null = n_rows THEN 'null_value'
+        WHEN n_rows > 1 THEN 'duplicate_key'
+        WHEN {is_orphan} THEN 'orphan' END AS reason"""
+    return keyed.selectExpr(*KEY, "content.*", "n_rows", "n_null", reason)
+
+
+def refused_rows(rows: DataFrame, target: Target, screened: DataFrame) -> DataFrame:
+    """The staged rows of the keys that ``screen`` refused, whole, each with its first ``reason``."""
+    refused = screened.where("reason IS NOT NULL").selectExpr(*KEY, "reason")
+    judged = join_lookup(rows, refused, SHUFFLE_KEY, "left", measure=True)
+    reason = f"IF({lacks_required_value(target)}, 'null_value', reason) AS reason"
+    return judged.selectExpr(*rows.columns, reason).where("reason IS NOT NULL")
 
 
 def terms_missing_extension(stored: Frames) -> DataFrame:
@@ -77,7 +94,7 @@ def terms_missing_extension(stored: Frames) -> DataFrame:
 
     # A code has two rows per release at most. The frame includes those of the same release.
     last_seen = """max(IF(is_extension, versao, NULL))
-        OVER (PARTITION BY tabela, codigo ORDER BY versao) AS last_seen_versao"""
+        OVER (PARTITION BY codigo, tabela ORDER BY versao) AS last_seen_versao"""
     return (
         per_target(EXTENSIONS, both_sides)
         .selectExpr("*", last_seen)

@@ -12,7 +12,7 @@ from codeledger.functions.fingerprint import canonical_text
 from codeledger.model import CODE, EXTENSIONS, KEY, TERMS, Frames, Target
 from codeledger.operators.releases import Calendar, Releases, of_release
 
-BY_CODE = "OVER (PARTITION BY tabela, codigo ORDER BY release_no)"
+BY_CODE = "OVER (PARTITION BY codigo, tabela ORDER BY release_no)"
 # On the rows of ``with_neighbours``: the release just before, or just after, lacks the code.
 ABSENT_BEFORE = "(prior_no IS DISTINCT FROM release_no - 1)"
 ABSENT_AFTER = "(next_no IS DISTINCT FROM release_no + 1)"
@@ -116,6 +116,26 @@ def churn(terms: DataFrame, releases: Releases) -> DataFrame:
     )
 
 
+def missing_lists(stored: Frames, releases: Releases) -> DataFrame:
+    """The lists, and extensions, that a release lacks whole although the one before had them.
+
+    That is more often a file left out than a list retired, and it fails every bill under the list.
+    """
+    rows = releases.restrict(per_target(stored, stored.get))
+    number = releases.number_of("versao")
+    return (
+        summarize(rows, ["target", "tabela", "versao"], "count(*) AS n_rows_before")
+        .selectExpr(
+            "target",
+            "tabela",
+            f"{releases.label_of(f'{number} + 1')} AS missing_from",
+            "lead(versao) OVER (PARTITION BY target, tabela ORDER BY versao) AS back_in",
+            "n_rows_before",
+        )
+        .where("missing_from IS DISTINCT FROM back_in")
+    )
+
+
 def retroactive_changes(terms: DataFrame) -> DataFrame:
     """Validity dates that a release moved, where the move reaches back before the release."""
     calendar = Calendar.of(terms)
@@ -152,7 +172,7 @@ def replay(feed: DataFrame, releases: Releases) -> DataFrame:
     """Every snapshot, rebuilt from a change feed that has a ``target`` column."""
     number = releases.number_of("versao")
     superseded = f"""lead({number}, 1, {len(releases) + 1})
-        OVER (PARTITION BY target, tabela, codigo ORDER BY versao)"""
+        OVER (PARTITION BY codigo, tabela, target ORDER BY versao)"""
     kept = [name for name in feed.columns if name not in ("versao", "operation")]
     return (
         feed.selectExpr("*", f"{superseded} AS superseded_no")

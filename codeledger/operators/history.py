@@ -4,9 +4,9 @@ from itertools import groupby
 
 from pyspark.sql import DataFrame
 
-from codeledger.frames import summarize
+from codeledger.frames import summarize, union_all
 from codeledger.functions.text import literal
-from codeledger.model import CODE, DEVICES, KEY, TERMS, Target
+from codeledger.model import CODE, DEVICES, KEY, SHUFFLE_KEY, TERMS, Target
 from codeledger.operators.constraints import lacks_required_value
 from codeledger.operators.diffs import ABSENT_BEFORE, BY_CODE, with_neighbours
 from codeledger.operators.releases import Calendar, Releases
@@ -23,7 +23,7 @@ def runs(rows: DataFrame, releases: Releases, *state: str) -> DataFrame:
     changed = " OR ".join(f"({name} IS DISTINCT FROM prior_{name})" for name in state)
     openings = (
         with_neighbours(rows, releases, *state)
-        .selectExpr("*", "max(release_no) OVER (PARTITION BY tabela, codigo) AS last_no")
+        .selectExpr("*", "max(release_no) OVER (PARTITION BY codigo, tabela) AS last_no")
         .where(f"{ABSENT_BEFORE} OR {changed}")
     )
     return openings.selectExpr(
@@ -47,24 +47,26 @@ def build_history(rows: DataFrame, releases: Releases, target: Target = TERMS) -
 
 def device_history(terms: DataFrame, devices: DataFrame, releases: Releases) -> DataFrame:
     """One history over both hashes of a device, with what each run was ``opened_by``."""
-    in_list = f"tabela = {literal(DEVICES.tabela)}"
-    core = terms.where(in_list).selectExpr(*KEY, "termo", "row_hash AS term_hash")
+    core = terms.selectExpr(*KEY, "termo", "row_hash AS term_hash")
     extension = devices.selectExpr(*KEY, "fabricante", "classe_risco", "row_hash AS device_hash")
+    shown = ["termo", "fabricante", "classe_risco", "term_hash", "device_hash"]
+    # A join would shuffle by key and the windows again by code. One shuffle by code serves both.
+    both = union_all([core, extension]).where(f"tabela = {literal(DEVICES.tabela)}")
+    states = summarize(both.repartition("codigo"), SHUFFLE_KEY, *(f"max({c}) AS {c}" for c in shown))
     opened_by = f"""CASE
         WHEN prior_no IS NULL THEN 'first'
         WHEN {ABSENT_BEFORE} THEN 'return'
         WHEN device_hash <=> prior_device_hash THEN 'term'
         WHEN term_hash = prior_term_hash THEN 'device'
         ELSE 'both' END AS opened_by"""
-    history = runs(core.join(extension, KEY, "left"), releases, "term_hash", "device_hash")
-    shown = ["termo", "fabricante", "classe_risco", "term_hash", "device_hash"]
+    history = runs(states.where("term_hash IS NOT NULL"), releases, "term_hash", "device_hash")
     return history.selectExpr("codigo", "from_versao", "to_versao", opened_by, *shown)
 
 
 def newest_hashes(staged_terms: DataFrame) -> DataFrame:
     """The hash of the last staged row of each key, leaving out rows that lack a required value."""
     complete = staged_terms.where(f"NOT {lacks_required_value(TERMS)}")
-    return summarize(complete, KEY, "max(struct(staged_at, row_hash)).row_hash AS row_hash")
+    return summarize(complete, SHUFFLE_KEY, "max(struct(staged_at, row_hash)).row_hash AS row_hash")
 
 
 def fold_snapshots(
@@ -109,7 +111,7 @@ def _unbroken_spans(some: Releases, releases: Releases) -> str:
 
 def _join_touching(pieces: DataFrame, first: str, last: str, *alike: str) -> DataFrame:
     """Join a code's disjoint, inclusive intervals where they touch and agree on ``alike``."""
-    in_order = f"OVER (PARTITION BY tabela, codigo ORDER BY {first})"
+    in_order = f"OVER (PARTITION BY codigo, tabela ORDER BY {first})"
     continues = " AND ".join(
         [f"lag({last}) {in_order} = {first} - 1", *(f"lag({c}) {in_order} = {c}" for c in alike)]
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codeledger.frames import summarize
+from codeledger.sources.scratch import materialize
 
 ROWS_PER_SALT = 100_000
 MAX_SALTS = 4_096
@@ -20,16 +21,30 @@ def is_small(rows: DataFrame) -> bool:
     return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def materialize_if_large(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write out a frame that is used more than once, unless computing it again costs less."""
+    return rows if is_small(rows) else materialize(rows, purpose)
+
+
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    measure: bool = False,
 ) -> DataFrame:
     """Join skewed ``facts`` to a ``lookup`` that has few rows per key.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Spark broadcasts a small lookup
     by itself, and small facts cannot overload a task. Otherwise the hot keys are salted.
+
+    Spark overestimates what is left after a filter, an aggregate or a join. With ``measure``, such
+    a lookup is written out first and judged by its real size, which may save shuffling the facts.
     """
     if is_small(lookup) or is_small(facts):
         return facts.join(lookup, list(keys), how)
+    if measure:
+        return join_lookup(facts, materialize(lookup, "lookup"), keys, how)
     return join_salted(facts, lookup, keys, how)
 
 

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 from codeledger.frames import summarize
 from codeledger.functions.text import is_blank, literal, literal_array, trimmed_label
 from codeledger.model import TARGETS, Field, Target
-from codeledger.operators.joins import is_small, join_lookup
-from codeledger.sources.scratch import materialize
+from codeledger.operators.joins import join_lookup
 
 # A header starts with this word and is among so many first rows that are not empty.
 HEADER_START = "Código"
@@ -77,16 +76,6 @@ def find_layouts(sheets: DataFrame, rows: DataFrame) -> DataFrame:
     return sheets.join(headers, "sheet_id", "left").selectExpr("*", f"{_FAULTS} AS faults")
 
 
-def layouts_for_lookup(sheets: DataFrame, rows: DataFrame) -> DataFrame:
-    """The layouts, ready to be joined back to the rows.
-
-    Written out, they have a known size. Spark can then broadcast them if they fit, which saves
-    shuffling the rows. For few rows that is not worth a job.
-    """
-    layouts = find_layouts(sheets, rows)
-    return layouts if is_small(rows) else materialize(layouts, "layouts")
-
-
 def sound(layouts: DataFrame) -> DataFrame:
     """The sheets that can be normalized."""
     return layouts.where("size(faults) = 0")
@@ -95,7 +84,7 @@ def sound(layouts: DataFrame) -> DataFrame:
 def data_rows(rows: DataFrame, layouts: DataFrame, *per_sheet: str) -> DataFrame:
     """The rows below a header whose first cell is not blank, with expressions on their layout."""
     lookup = layouts.selectExpr("sheet_id", "header_row_idx", *per_sheet)
-    joined = join_lookup(rows.where(HAS_FIRST_CELL), lookup, ["sheet_id"])
+    joined = join_lookup(rows.where(HAS_FIRST_CELL), lookup, ["sheet_id"], measure=True)
     return joined.where("row_idx > header_row_idx").drop("header_row_idx")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from codeledger.frames import per_target, summarize
 from codeledger.functions.fingerprint import fingerprint
-from codeledger.functions.text import is_blank, is_digits, trimmed
+from codeledger.functions.text import bare_code, is_blank, is_digits, trimmed
 from codeledger.model import KEY, SLICE, TERMS, Field, Frames, Target
 from codeledger.operators.joins import join_lookup
 
@@ -18,6 +18,17 @@ def wrong_fingerprints(rows: DataFrame, target: Target) -> DataFrame:
     return checked.where("row_hash IS DISTINCT FROM expected_hash")
 
 
+def lookalike_codes(terms: DataFrame) -> DataFrame:
+    """The codes that differ from another of their release and list only in zeros or punctuation.
+
+    Keys compare exactly, so a load takes ``01``, ``1`` and ``1 `` for three codes.
+    """
+    family = ["bare_codigo", "tabela", "versao"]
+    codes = terms.selectExpr(*KEY, "termo", f"{bare_code('codigo')} AS bare_codigo")
+    sizes = summarize(codes, family, "count(*) AS n_variants").where("n_variants > 1")
+    return join_lookup(codes, sizes, family, measure=True).selectExpr(*codes.columns, "n_variants")
+
+
 def _failure_tests(field: Field) -> dict[str, str]:
     """For each kind of rule that applies to ``field``, SQL that is true when a row breaks it."""
     name = field.name

@@ -55,7 +55,7 @@ def subsets(rows: DataFrame, droppable: str) -> DataFrame:
 
 def nearest_by_subsets(texts: DataFrame, examples: DataFrame, droppable: str) -> DataFrame:
     """``text_id, similarity, answer`` of the nearest example that shares a subset with a text."""
-    key = ["scope", *SIGNATURE]
+    key = [*SIGNATURE, "scope"]
     index = summarize(subsets(examples, droppable), key, "min(struct(n_words, answer)) AS best")
     hits = join_lookup(subsets(texts, droppable), index, key).selectExpr(
         "text_id", "n_kept / (n_words + best.n_words - n_kept) AS similarity", "best.answer"

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from codeledger.frames import per_target, summarize
+from codeledger.frames import collect_summary, per_target, summarize
 from codeledger.model import CODE, KEY, TERMS, Frames
 from codeledger.operators.diffs import change_feed, replay
 from codeledger.operators.releases import Releases
@@ -27,14 +27,18 @@ def write_change_log(stored: Frames, path: str) -> DataFrame:
         table.replace_with_nothing(set(earlier) - with_changes)
     table.replace(feed)
     written = table.read()
-    if examples := replay_mismatches(written, stored, releases).take(5):
-        raise RuntimeError(f"the feed at {path} does not rebuild the releases: {examples}")
+    if wrong := collect_summary(replay_mismatches(written, stored, releases)):
+        raise RuntimeError(f"the feed at {path} does not rebuild {[tuple(row) for row in wrong]}")
     return written
 
 
 def replay_mismatches(feed: DataFrame, stored: Frames, releases: Releases) -> DataFrame:
-    """The keys and hashes that replaying ``feed`` gives too often (``surplus`` > 0) or misses."""
+    """The ``target, versao`` whose codes and hashes differ between the store and the replayed feed.
+
+    Both sides are reduced to a row count and a checksum, so the snapshots need no shuffle.
+    """
     rebuilt = replay(feed.selectExpr(*_IDENTITY, "operation"), releases)
-    expected = releases.restrict(per_target(stored, lambda target: stored[target]))
+    expected = releases.restrict(per_target(stored, stored.get))
     both = rebuilt.selectExpr(*_IDENTITY, "1 AS n").union(expected.selectExpr(*_IDENTITY, "-1"))
-    return summarize(both, _IDENTITY, "sum(n) AS surplus").where("surplus != 0")
+    agree = "sum(n) = 0 AND bit_xor(xxhash64(tabela, codigo, row_hash)) = 0 AS agree"
+    return summarize(both, ["target", "versao"], agree).where("NOT agree").drop("agree")

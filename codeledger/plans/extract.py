@@ -18,7 +18,7 @@ from codeledger.operators.releases import Releases
 from codeledger.operators.routing import route_sheets, routing_faults, source_sheets
 from codeledger.plans.outcomes import Outcome
 from codeledger.sources.folders import scan_release
-from codeledger.sources.scratch import materialize
+from codeledger.sources.scratch import materialize, scratch_scope
 from codeledger.sources.tables import Staging
 from codeledger.sources.workbooks import decode_sheets
 
@@ -32,8 +32,9 @@ def extract_release(
 
     Raises ``FileNotFoundError`` without the folder, and ``ReleaseRejected`` if it has faults.
     """
-    files = scan_release(spark, release_dir, versao)
-    outcome = extract_workbooks(files, Staging(spark, staging_root), mark)
+    with scratch_scope():
+        files = scan_release(spark, release_dir, versao)
+        outcome = extract_workbooks(files, Staging(spark, staging_root), mark)
     if not outcome.releases:
         outcome.reject(versao, f"no_sources in {release_dir}")
     outcome.raise_if_rejected()
@@ -78,6 +79,15 @@ def extract_sheets(
     return outcome
 
 
+def find_faults(files: DataFrame, mark: str = DEFAULT_MARK) -> DataFrame:
+    """Every fault for which extraction refuses a release, of which its outcome has only a digest."""
+    listing, rows = decode_sheets(files, mark)
+    routed = route_sheets(listing, mark)
+    layouts = find_layouts(source_sheets(routed), rows)
+    faults = union_all([routing_faults(files, routed), layout_faults(layouts)])
+    return faults.selectExpr("versao", "path", "sheet_name", "fault", "scope", "subject")
+
+
 def _causes(faults: DataFrame) -> list[Row]:
     """Per release, each kind of fault and each field at fault, with a count and an example."""
     field = "IF(fault IN ('missing_field', 'ambiguous_field'), concat(scope, '.', subject), NULL)"

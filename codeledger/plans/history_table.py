@@ -3,18 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from codeledger.frames import local_frame
+from codeledger.functions.text import literal
 from codeledger.model import CODE
 from codeledger.operators.history import RUN, build_history, fold_snapshots
 from codeledger.operators.releases import Releases
-from codeledger.sources.filesystem import escape_glob
 from codeledger.sources.tables import PartitionedTable
 
 
 def write_history(terms: DataFrame, path: str) -> DataFrame:
-    """Write the history of all stored terms to a new folder, and return it as written."""
-    history = build_history(terms, Releases.of(terms))
-    history.write.parquet(path)
-    return terms.sparkSession.read.schema(history.schema).parquet(escape_glob(path))
+    """Write the history of the stored terms, and return it as written.
+
+    It goes to ``as_of=<latest release>`` under ``path``, replacing that of an earlier run.
+    """
+    releases = Releases.of(terms)
+    history = build_history(terms, releases).selectExpr("*", f"{literal(releases.latest)} AS as_of")
+    table = PartitionedTable(terms.sparkSession, path, dict(history.dtypes), ["as_of"], CODE, RUN)
+    table.replace(history)
+    return table.read(releases.labels[-1:]).drop("as_of")
 
 
 class HistoryTable:

@@ -5,11 +5,11 @@ from collections import Counter
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from codeledger.frames import collect_summary, local_frame, run_together, summarize
-from codeledger.model import EXTENSIONS, TERMS, Frames, Target
-from codeledger.operators.constraints import screen
+from codeledger.model import EXTENSIONS, KEY, TERMS, Frames, Target
+from codeledger.operators.constraints import refused_rows, screen
 from codeledger.operators.merge import VIOLATIONS, upsert, with_action
 from codeledger.operators.releases import Releases
 from codeledger.sources.scratch import materialize
@@ -32,9 +32,9 @@ class Quarantine:
 
 @dataclass
 class RowReport:
-    """``judged`` has every staged row with its ``outcome``; ``counts`` sums them up."""
+    """``actions`` has the keys that were merged, with their action; ``counts`` covers all rows."""
 
-    judged: dict[Target, DataFrame] = field(default_factory=dict)
+    actions: dict[Target, DataFrame] = field(default_factory=dict)
     counts: Counter[tuple[str, str, str]] = field(default_factory=Counter)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
@@ -53,8 +53,8 @@ def load_with_quarantine(staged: Frames, store: Store, quarantine: Quarantine) -
     for wave in ([TERMS], EXTENSIONS):
         targets = [target for target in wave if target in staged]
         results = run_together(store.spark, [partial(load, target) for target in targets])
-        for target, (judged, counts) in zip(targets, results):
-            report.judged[target] = judged
+        for target, (actions, counts) in zip(targets, results):
+            report.actions[target] = actions
             report.counts.update(counts)
     for (versao, name, outcome), n_rows in sorted(report.counts.items()):
         level = logging.WARNING if outcome in VIOLATIONS else logging.INFO
@@ -67,22 +67,29 @@ def _load_target(
 ) -> tuple[DataFrame, dict[tuple[str, str, str], int]]:
     table, set_aside = store.table(target), quarantine.table(target)
     screened = screen(staged[target], target, store.table(TERMS).read(releases.labels))
-    judged = with_action(screened, table.read(releases.labels))
-    judged = materialize(judged.selectExpr("*", "coalesce(reason, action) AS outcome"), "judged")
-    tallies = collect_summary(summarize(judged, ["versao", "outcome"], "count(*) AS n_rows"))
+    judged = materialize(with_action(screened, table.read(releases.labels)), "judged")
+    tallies = _tally(judged)
     dirty = {row.versao for row in tallies if row.outcome in VIOLATIONS}
     changed = {row.versao for row in tallies if row.outcome in ("inserted", "updated")}
+    usable = judged.where("reason IS NULL")
 
     def write_quarantine() -> None:
         if dirty:
-            set_aside.replace(judged.where("reason IS NOT NULL").to(set_aside.struct))
-        repaired = set(releases.labels) - dirty
-        set_aside.replace_with_nothing([key for key in set_aside.partitions() if key[0] in repaired])
+            set_aside.replace(refused_rows(staged[target], target, judged).to(set_aside.struct))
+        repaired = set(releases.labels) & set(set_aside.top_folders()) - dirty
+        set_aside.replace_with_nothing([(versao,) for versao in repaired])
 
     def write_table() -> None:
         if changed:
-            changes = judged.where("outcome IN ('inserted', 'updated')")
-            table.replace(upsert(table.read(changed), changes, target))
+            table.replace(upsert(table.read(changed), usable.where("action != 'unchanged'"), target))
 
     run_together(store.spark, [write_quarantine, write_table])
-    return judged, {(row.versao, target.name, row.outcome): row.n_rows for row in tallies}
+    counts = {(row.versao, target.name, row.outcome): row.n_rows for row in tallies}
+    return usable.selectExpr(*KEY, "action"), counts
+
+
+def _tally(judged: DataFrame) -> list[Row]:
+    """Staged rows per release and outcome. A missing value counts before a repeated key."""
+    outcomes = "stack(2, 'null_value', n_null, coalesce(reason, action), n_rows - n_null)"
+    rows = judged.selectExpr("versao", f"{outcomes} AS (outcome, n)").where("n > 0")
+    return collect_summary(summarize(rows, ["versao", "outcome"], "sum(n) AS n_rows"))

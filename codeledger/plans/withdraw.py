@@ -7,9 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from codeledger.frames import collect_summary, local_frame, run_together, summarize
-from codeledger.model import EXTENSIONS, KEY, SLICE, TERMS, Target
+from codeledger.model import EXTENSIONS, KEY, SHUFFLE_KEY, SLICE, TERMS, Target
 from codeledger.operators.releases import Releases
-from codeledger.sources.scratch import materialize
+from codeledger.sources.scratch import materialize, scratch_scope
 from codeledger.sources.tables import Store
 
 log = logging.getLogger(__name__)
@@ -17,14 +17,15 @@ log = logging.getLogger(__name__)
 _REPORT_SCHEMA = {"target": "string", "versao": "string", "tabela": "string", "n_deleted": "bigint"}
 
 
+@scratch_scope()
 def withdraw(store: Store, requests: DataFrame) -> DataFrame:
     """Delete the core rows with the requested keys and their extension rows; count them per list.
 
     Incomplete, unknown and repeated requests do no harm. The extensions go first, so that a job
     that stops leaves no orphan and can be run again. Only releases that lose rows are rewritten.
     """
-    keys = requests.selectExpr(*KEY).distinct()
-    doomed = store.table(TERMS).read().selectExpr(*KEY).join(keys, KEY, "left_semi")
+    keys = requests.selectExpr(*SHUFFLE_KEY).distinct()
+    doomed = store.table(TERMS).read().selectExpr(*KEY).join(keys, SHUFFLE_KEY, "left_semi")
     doomed = materialize(doomed, "withdrawn")
     delete = partial(_delete, store, doomed, Releases.of(doomed))
     counts = run_together(store.spark, [partial(delete, target) for target in EXTENSIONS])
@@ -34,7 +35,8 @@ def withdraw(store: Store, requests: DataFrame) -> DataFrame:
 
 def _delete(store: Store, doomed: DataFrame, releases: Releases, target: Target) -> list[tuple]:
     table = store.table(target)
-    marked = table.read(releases.labels).join(doomed.selectExpr("*", "true AS hit"), KEY, "left")
+    hits = doomed.selectExpr("*", "true AS hit")
+    marked = table.read(releases.labels).join(hits, SHUFFLE_KEY, "left")
     lists = collect_summary(
         summarize(marked, SLICE, "count(hit) AS n_deleted", "count_if(hit IS NULL) AS n_left")
     )

@@ -4,3 +4,22 @@
 in the cluster's shared folder, and its result is read from what it wrote. Beside each module, a
 ``*_sql`` module states the same results in DuckDB's SQL, and the tests compare the two.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = ("workbooks", "sheets", "loading", "catalog", "history", "quality", "claims", "streams")
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of the topic modules, by name."""
+    modules = (import_module(f"{__name__}.{topic}") for topic in TOPICS)
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+    }

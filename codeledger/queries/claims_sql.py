@@ -1,6 +1,6 @@
 """The results of ``claims`` in DuckDB's SQL."""
 
-from codeledger.queries.common_sql import CALENDAR, KEY, LATEST, in_force, trim
+from codeledger.queries.common_sql import BARE_CODE, CALENDAR, KEY, LATEST, in_force, trim
 
 LINES = "lines AS (SELECT DISTINCT * FROM claim_lines)"
 
@@ -60,7 +60,7 @@ SELECT coalesce({trim("fabricante")}, '') AS maker, coalesce({trim("classe_risco
 FROM judged JOIN stored_devices USING ({KEY}) GROUP BY ALL
 """
 
-_BARE = "nullif(ltrim(regexp_replace(codigo, '[^A-Za-z0-9]', '', 'g'), '0'), '') AS bare"
+_BARE = f"nullif({BARE_CODE}, '') AS bare"
 
 REPAIR_CLAIM_CODES = f"""
 SELECT tabela, l.codigo, count(DISTINCT line_id) AS n_lines, count(DISTINCT t.codigo) AS n_candidates,

@@ -17,6 +17,8 @@ CONTENT = {
     "opme": ["modelo", "fabricante", "registro_anvisa", "classe_risco", "nome_tecnico"],
 }
 
+BARE_CODE = "ltrim(regexp_replace(codigo, '[^A-Za-z0-9]', '', 'g'), '0')"
+
 _SPACE = r"\t-\r\x{85}\p{Z}"
 
 

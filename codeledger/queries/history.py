@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from codeledger.frames import per_target
-from codeledger.model import KEY, TARGETS, TERMS
+from codeledger.model import DRUGS, KEY, TARGETS, TERMS
 from codeledger.operators import diffs, history, succession
 from codeledger.operators.releases import Releases
 from codeledger.plans.change_log import write_change_log
@@ -42,6 +42,12 @@ def release_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     return diffs.churn(*_terms_and_releases(spark, data_dir))
 
 
+def missing_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lists and extensions that dropped out of a release whole, and when they came back."""
+    stored = read_stored(spark, data_dir)
+    return diffs.missing_lists(stored, Releases.of(stored[TERMS]))
+
+
 def release_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and verify the change feed from which every release can be rebuilt, and list it."""
     feed = write_change_log(read_stored(spark, data_dir), scratch_folder(spark, "change-log"))
@@ -58,6 +64,12 @@ def term_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_history(_terms(spark, data_dir), f"{scratch_folder(spark, 'history')}/terms")
 
 
+def drug_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type-2 history of each drug's packaging, maker and registration."""
+    stored = read_stored(spark, data_dir)
+    return history.build_history(stored[DRUGS], Releases.of(stored[TERMS]), DRUGS)
+
+
 def device_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """One type-2 history of devices that follows the term and the attributes together."""
     terms, releases = _terms_and_releases(spark, data_dir)

@@ -81,6 +81,15 @@ FROM pairs JOIN debuts USING (tabela, codigo)
 WHERE target = 'termo' AND prior_versao IS NOT NULL GROUP BY ALL
 """
 
+MISSING_LISTS = f"""
+WITH {_PAIRS}
+SELECT target, tabela, versao AS missing_from,
+    (SELECT min(s.versao) FROM stored s SEMI JOIN releases USING (versao)
+    WHERE s.target = p.target AND s.tabela = p.tabela AND s.versao > p.versao) AS back_in,
+    count(*) AS n_rows_before
+FROM pairs p GROUP BY target, tabela, versao HAVING bool_and(change = 'removed')
+"""
+
 RELEASE_CHANGE_LOG = f"""
 WITH {_PAIRS}
 SELECT target, {KEY},
@@ -106,13 +115,19 @@ FROM ({union(["inicio_vigencia", "fim_vigencia"], _moved_dates)})
 WHERE old_date IS DISTINCT FROM new_date AND days_back >= 1
 """
 
-TERM_HISTORY = f"""
-WITH {RELEASES}, runs AS ({_runs("stored_terms", "row_hash")})
-SELECT tabela, codigo, from_versao, to_versao,
-    row_number() OVER (PARTITION BY tabela, codigo ORDER BY from_versao)::INT AS version_no,
-    to_versao = {LATEST} AS is_current, {", ".join(CONTENT["termo"])}, row_hash
-FROM runs JOIN stored_terms USING (tabela, codigo, row_hash) WHERE versao = from_versao
-"""
+
+def _history(target: str) -> str:
+    table = f"stored_{TABLES[target]}"
+    return f"""
+    WITH {RELEASES}, runs AS ({_runs(table, "row_hash")})
+    SELECT tabela, codigo, from_versao, to_versao,
+        row_number() OVER (PARTITION BY tabela, codigo ORDER BY from_versao)::INT AS version_no,
+        to_versao = {LATEST} AS is_current, {", ".join(CONTENT[target])}, row_hash
+    FROM runs JOIN {table} USING (tabela, codigo, row_hash) WHERE versao = from_versao"""
+
+
+TERM_HISTORY = _history("termo")
+DRUG_HISTORY = _history("medicamento")
 
 DEVICE_HISTORY = f"""
 WITH {RELEASES},

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from codeledger.frames import local_frame, per_target, summarize, union_all
-from codeledger.model import EXTENSION_COLUMNS, EXTENSIONS, KEY, TARGETS, TERMS, Target
+from codeledger.model import EXTENSION_COLUMNS, EXTENSIONS, KEY, SHUFFLE_KEY, TARGETS, TERMS, Target
 from codeledger.operators import constraints, merge
 from codeledger.operators.merge import ACTIONS
-from codeledger.operators.releases import of_release
-from codeledger.plans import quarantine
+from codeledger.operators.releases import Releases
+from codeledger.plans import load, quarantine
 from codeledger.plans.drills import stop_load_after_core
-from codeledger.plans.load import load_into_database, load_releases
+from codeledger.plans.outcomes import ReleaseRejected
 from codeledger.plans.withdraw import withdraw
 from codeledger.queries.copies import copy_of_both, copy_of_staging, copy_of_store
 from codeledger.sources.database import embedded_database
@@ -40,29 +40,38 @@ def staging_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all([slices, local_frame(spark, absent, schema)])
 
 
+def load_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the load: per staged list, what would change and what breaks a constraint."""
+    staged = read_staged(spark, data_dir)
+    return merge.preview_load(staged, read_stored(spark, data_dir), Releases.of(*staged.values()))
+
+
 def load_release(spark: SparkSession, data_dir: str, versao: str = "202601") -> DataFrame:
     """Load one release from staging folders into a copy of the store, and report per target."""
     staging, store = copy_of_both(spark, data_dir)
-    report = load_releases(staging.read([versao]), store, [versao]).to_frame(spark)
-    return _with_sizes(report.drop("versao"), _sizes(store, "target"))
+    try:
+        report = load.load_release(spark, staging.root, versao, store.root)
+    except ReleaseRejected as rejection:
+        report = rejection.outcome
+    return _with_sizes(report.to_frame(spark).drop("versao"), _sizes(store, "target"))
 
 
 def reload_release(spark: SparkSession, data_dir: str, versao: str = "202409") -> DataFrame:
     """Load one release twice. The second run finds every row unchanged and writes nothing."""
     staged, store = read_staged(spark, data_dir), copy_of_store(spark, data_dir)
 
-    def load(run: int) -> DataFrame:
-        report = load_releases(staged, store, [versao]).to_frame(spark)
+    def load_once(run: int) -> DataFrame:
+        report = load.load_releases(staged, store, [versao]).to_frame(spark)
         sizes = materialize(_sizes(store, "target"), "sizes")
         return _with_sizes(report.selectExpr(f"{run} AS run", "target", *ACTIONS), sizes)
 
-    return load(1).union(load(2))
+    return load_once(1).union(load_once(2))
 
 
 def backfill_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all staged releases, old and new, and list the keys and hashes of the store."""
     store = copy_of_store(spark, data_dir)
-    load_releases(read_staged(spark, data_dir), store)
+    load.load_releases(read_staged(spark, data_dir), store)
     rows = per_target(TARGETS, lambda target: store.table(target).read())
     return rows.selectExpr("target", *KEY, "row_hash")
 
@@ -71,7 +80,7 @@ def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a load between the core and the extensions, run it again, and report on the restart."""
     staged, store = read_staged(spark, data_dir), copy_of_store(spark, data_dir)
     stop_load_after_core(staged, store)
-    report = load_releases(staged, store).to_frame(spark)
+    report = load.load_releases(staged, store).to_frame(spark)
     return _with_sizes(report, _sizes(store, "versao", "target"))
 
 
@@ -83,9 +92,8 @@ def load_to_database(spark: SparkSession, data_dir: str, versao: str = "202601")
     """
     with embedded_database(spark) as database:
         database.create_tables()
-        for target, rows in read_stored(spark, data_dir).items():
-            database.upsert(target, of_release(rows, versao))
-        load_into_database(read_staged(spark, data_dir), database, [versao])
+        load.copy_to_database(read_stored(spark, data_dir), versao, database)
+        load.load_into_database(read_staged(spark, data_dir), database, [versao])
 
         def listed(target: Target) -> DataFrame:
             first_value = f"{target.content_columns[0]} AS first_value"
@@ -168,5 +176,5 @@ def _load_good_rows(
 
 
 def _merged(store: Store, report: quarantine.RowReport, target: Target) -> DataFrame:
-    actions = report.judged[target].where("reason IS NULL").selectExpr(*KEY, "action")
-    return store.table(target).read().join(actions, KEY, "left").fillna({"action": "kept"})
+    merged = store.table(target).read().join(report.actions[target], SHUFFLE_KEY, "left")
+    return merged.selectExpr(*target.columns, "coalesce(action, 'kept') AS action")

@@ -74,6 +74,23 @@ SELECT DISTINCT versao, 'opme' AS target, '19' AS tabela, 0 AS n_rows
 FROM staged ANTI JOIN staged_devices USING (versao)
 """
 
+LOAD_PREVIEW = f"""
+WITH {STORED}, {STAGED}, {_ORPHANS},
+judged AS (
+    SELECT target, {KEY}, staged.termo, {_ACTION} AS action,
+        count(codigo) OVER (PARTITION BY target, {KEY}) > 1 AS is_repeated, is_orphan
+    FROM staged LEFT JOIN stored USING (target, {KEY})
+    LEFT JOIN (SELECT DISTINCT {KEY}, true AS is_orphan FROM orphans) USING ({KEY}))
+SELECT versao, tabela, target,
+    count(*) FILTER (action = 'inserted') AS inserted,
+    count(*) FILTER (action = 'updated') AS updated,
+    count(*) FILTER (action = 'unchanged') AS unchanged,
+    count(*) FILTER (codigo IS NULL OR (target = 'termo' AND termo IS NULL)) AS null_value,
+    count(*) FILTER (is_repeated) AS duplicate_key,
+    count(*) FILTER (is_orphan) AS orphan
+FROM judged GROUP BY ALL
+"""
+
 LOAD_RELEASE = f"WITH {_one_release('202601')} SELECT * EXCLUDE (versao) FROM sized"
 
 RELOAD_RELEASE = f"""

@@ -26,6 +26,11 @@ def fingerprint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def lookalike_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored codes that only padding, punctuation or leading zeros tell from another code."""
+    return quality.lookalike_codes(read_table(spark, data_dir, "stored_terms"))
+
+
 def terminology_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored terms that break a rule of their list's keepers."""
     terms, rules = (read_table(spark, data_dir, name) for name in ("stored_terms", "term_rules"))

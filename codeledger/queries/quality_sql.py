@@ -1,6 +1,7 @@
 """The results of ``quality`` in DuckDB's SQL."""
 
 from codeledger.queries.common_sql import (
+    BARE_CODE,
     CONTENT,
     DATES,
     KEY,
@@ -25,6 +26,12 @@ def _wrong_hashes(target: str) -> str:
 
 FINGERPRINT_AUDIT = union(TABLES, _wrong_hashes)
 
+LOOKALIKE_CODES = f"""
+SELECT {KEY}, termo, {BARE_CODE} AS bare_codigo,
+    count(*) OVER (PARTITION BY versao, tabela, bare_codigo) AS n_variants
+FROM stored_terms QUALIFY n_variants > 1
+"""
+
 
 def _broken_rules(field: str) -> str:
     if field in DATES:

@@ -109,4 +109,4 @@ def _layouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _rows_and_layouts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     sheets, rows = _sheets_and_rows(spark, data_dir)
-    return rows, layouts.layouts_for_lookup(sheets, rows)
+    return rows, layouts.find_layouts(sheets, rows)

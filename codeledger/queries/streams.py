@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from codeledger.model import KEY, TERMS
+from codeledger.model import KEY, SHUFFLE_KEY, TERMS
 from codeledger.operators.merge import action
 from codeledger.queries.copies import copy_of_store
 from codeledger.sources.inputs import read_table, stream_table
@@ -26,7 +26,8 @@ def stream_staged_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     job.catch_up(stream_table(spark, data_dir, "staged_terms"))
     before = read_table(spark, data_dir, "stored_terms").selectExpr(*KEY, "row_hash AS old_hash")
     winners = job.winners().selectExpr(*KEY, "row_hash AS new_hash")
-    compared = store.table(TERMS).read().join(before, KEY, "left").join(winners, KEY, "left")
+    merged = store.table(TERMS).read()
+    compared = merged.join(before, SHUFFLE_KEY, "left").join(winners, SHUFFLE_KEY, "left")
     return compared.selectExpr(*KEY, "row_hash", f"{action('old_hash', 'new_hash')} AS action")
 
 

@@ -10,7 +10,7 @@ from codeledger.model import EXTENSION_COLUMNS, EXTENSIONS, KEY, TARGETS, TERMS
 from codeledger.operators import routing
 from codeledger.operators.joins import join_lookup
 from codeledger.plans.drills import stop_extract_while_writing
-from codeledger.plans.extract import extract_workbooks
+from codeledger.plans.extract import extract_workbooks, find_faults
 from codeledger.plans.ingest import ingest_workbooks
 from codeledger.queries.copies import copy_of_store, empty_staging
 from codeledger.sources.inputs import read_table
@@ -46,6 +46,11 @@ def release_routing_faults(spark: SparkSession, data_dir: str, mark: str = DEFAU
     return routing.routing_faults(files, routing.route_sheets(list_sheets(files, mark), mark))
 
 
+def workbook_faults(spark: SparkSession, data_dir: str, mark: str = DEFAULT_MARK) -> DataFrame:
+    """All that the publisher must mend before a release can be extracted, down to the column."""
+    return find_faults(_files(spark, data_dir), mark)
+
+
 def decode_workbook_cells(spark: SparkSession, data_dir: str, mark: str = DEFAULT_MARK) -> DataFrame:
     """Every filled cell of every data sheet, as text. Unreadable files are logged and left out."""
     listing, rows = decode_sheets(_files(spark, data_dir), mark)

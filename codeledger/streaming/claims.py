@@ -46,7 +46,9 @@ class ClaimAudit(StreamJob):
 
     def _audit(self, lines: DataFrame, batch_id: int) -> None:
         with scratch_scope():
-            judged = judge(materialize(lines, "lines"), self._terms, self._calendar)
+            # Each use of the batch itself would run its stateful step again.
+            fresh = materialize(lines, "lines")
+            judged = materialize(judge(fresh, self._terms, self._calendar), "judged")
             subtotals = summarize(
                 judged,
                 ["date(received_at) AS received_day", "verdict"],

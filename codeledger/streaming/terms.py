@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from codeledger.frames import summarize
-from codeledger.model import CODE, KEY, TERMS
+from codeledger.model import CODE, KEY, SHUFFLE_KEY, TERMS
 from codeledger.operators.constraints import lacks_required_value
 from codeledger.operators.merge import upsert, with_action
 from codeledger.operators.releases import Releases
@@ -30,7 +30,7 @@ class ContinuousUpsert(StreamJob):
 
     def winners(self) -> DataFrame:
         """The winning staged row of each key so far."""
-        return self._winners.latest(KEY)
+        return self._winners.latest(SHUFFLE_KEY)
 
     def set_aside(self) -> DataFrame:
         """The staged rows that lacked a required value."""
@@ -38,10 +38,11 @@ class ContinuousUpsert(StreamJob):
 
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         row = f"struct(staged_at, row_hash, {', '.join(TERMS.content_columns)})"
-        winners = summarize(stream.where(f"NOT {_IS_INCOMPLETE}"), KEY, f"max({row}) AS winner")
+        complete, incomplete = stream.where(f"NOT {_IS_INCOMPLETE}"), stream.where(_IS_INCOMPLETE)
+        winners = summarize(complete, SHUFFLE_KEY, f"max({row}) AS winner")
         return {
             "merge": winners.writeStream.outputMode("update").foreachBatch(self._merge),
-            "set_aside": stream.where(_IS_INCOMPLETE).writeStream.foreachBatch(self._set_aside.write),
+            "set_aside": incomplete.writeStream.foreachBatch(self._set_aside.write),
         }
 
     def _merge(self, updates: DataFrame, batch_id: int) -> None:

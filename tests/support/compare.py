@@ -1,7 +1,8 @@
 """Comparing results without regard to row order."""
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from importlib import import_module
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -9,6 +10,11 @@ from pyspark.sql import DataFrame
 from codeledger.sources.inputs import SCHEMAS
 
 
+def statement_of(query: Callable) -> str | None:
+    """The DuckDB statement of a query's result, if there is one."""
+    return getattr(import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in SCHEMAS:

@@ -1,29 +1,17 @@
 """Every query whose result SQL can state returns what DuckDB makes of that statement."""
 
-import importlib
-import inspect
-
 import pytest
 
-from tests.support.compare import assert_rows, duckdb_over
+from codeledger.queries import all_queries
+from tests.support.compare import assert_rows, duckdb_over, statement_of
 
-TOPICS = ["workbooks", "sheets", "loading", "catalog", "history", "quality", "claims", "streams"]
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
-def stated_queries():
-    for topic in TOPICS:
-        queries = importlib.import_module(f"codeledger.queries.{topic}")
-        statements = importlib.import_module(f"codeledger.queries.{topic}_sql")
-        for name, query in inspect.getmembers(queries, inspect.isfunction):
-            if not name.startswith("_") and hasattr(statements, name.upper()):
-                yield pytest.param(query, getattr(statements, name.upper()), id=name)
-
-
-@pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
-def test_query_matches_its_sql(spark, data_dir, query, statement):
+@pytest.mark.parametrize("query", [query for query in all_queries().values() if statement_of(query)])
+def test_query_matches_its_sql(spark, data_dir, query):
     with duckdb_over(data_dir) as duck:
-        expected = duck.sql(statement)
+        expected = duck.sql(statement_of(query))
         types = [SPARK_TYPES.get(str(dtype), str(dtype).lower()) for dtype in expected.types]
         result = query(spark, data_dir)
         assert result.dtypes == list(zip(expected.columns, types))

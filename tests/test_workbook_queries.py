@@ -57,6 +57,12 @@ def test_routing_faults(spark, data_dir, files):
     assert_rows(workbooks.release_routing_faults(spark, data_dir), [*faults, *barren])
 
 
+def test_workbook_faults_name_exactly_the_rejected_files(spark, data_dir, files):
+    faults = workbooks.workbook_faults(spark, data_dir).where("path IS NOT NULL")
+    expected = [(file.path, file.has_faulty_sheet) for file in files if file.is_rejected]
+    assert_rows(faults.selectExpr("path", "scope IS NOT NULL").distinct(), expected)
+
+
 def test_decoded_cells(spark, data_dir, files):
     expected = [
         (file.path, name, *place, text)
