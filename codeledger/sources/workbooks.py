@@ -5,6 +5,7 @@ unzips a file and cuts its sheets into blocks. The blocks are shuffled, and all
 them. A damaged file never fails a task; it comes out with an ``error``.
 """
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
@@ -31,7 +32,7 @@ _LISTING = {**_SHEET, "error": pa.string()}
 _BLOCK = {
     "xml": pa.binary(),
     "string_ids": pa.list_(pa.int32()),
-    "strings": pa.list_(pa.string()),
+    "strings_xml": pa.binary(),
     "date_styles": pa.list_(pa.string()),
     "is_1904": pa.bool_(),
 }
@@ -153,10 +154,14 @@ def _cut_file(file: dict, block_bytes: int) -> Iterator[list[dict]]:
 
 def _parse_block(sheet: dict) -> Iterator[list[dict]]:
     """A block's rows, and one more without ``row_idx`` that says what was found in the block."""
+    # A parsed block is many small objects without cycles, which the collector would scan in vain.
+    gc.disable()
     try:
         rows = list(read_rows(**sheet["block"])) if sheet["block"] else []
     except DAMAGE as error:
         rows, sheet = [], {**sheet, "error": repr(error)}
+    finally:
+        gc.enable()
     records = [
         {
             "sheet_id": sheet["sheet_id"],

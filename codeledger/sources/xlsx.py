@@ -11,9 +11,9 @@ import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
-from functools import cached_property
+from functools import cache, cached_property, partial
 from typing import IO
-from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
+from xml.etree.ElementTree import Element, ParseError, canonicalize, fromstring
 from zipfile import BadZipFile, ZipFile
 
 # What a damaged, cut-off or encrypted file can raise.
@@ -27,7 +27,9 @@ _FORMAT_DECORATION = re.compile(r'"[^"]*"|[\\_*].|\[[^\]]*\]')
 _DATE_PLACEHOLDER = re.compile("[dmyhs]", re.IGNORECASE)
 
 _FIRST_ROW = re.compile(rb"<(\w+:|)row[\s/>]")
-_WHOLE_NUMBER = re.compile(rb">\s*([0-9]{1,10})\s*</")
+_FIRST_STRING = re.compile(rb"(<(?:\w+:)?si)[\s/>]")
+# Any number in a block may refer to a shared string. Taking a few too many costs less than parsing.
+_NUMBER = re.compile(rb">\s*+([0-9]{1,10})")
 _ESCAPED_CHARACTER = re.compile("_x(00[01][0-9A-Fa-f]|005[Ff])_")
 
 
@@ -50,15 +52,17 @@ class Workbook:
 
     def blocks(self, member: str, block_bytes: int) -> Iterator[dict]:
         """A sheet as arguments for ``read_rows``, each with the shared strings that it may use."""
-        strings = self._shared_strings
+        start_tag, opening, items = self._shared_strings
+        # The last item goes with every block, because the end of the document is attached to it.
+        last_item = range(len(items))[-1:]
         with self._zip.open(member) as stream:
             for xml in _cut_between_rows(stream, block_bytes):
-                numbers = map(int, set(_WHOLE_NUMBER.findall(xml))) if strings else ()
-                used = [number for number in numbers if number < len(strings)]
+                numbers = map(int, set(_NUMBER.findall(xml))) if items else ()
+                used = sorted({n for n in numbers if n < len(items)}.union(last_item))
                 yield {
                     "xml": xml,
                     "string_ids": used,
-                    "strings": [strings[number] for number in used],
+                    "strings_xml": start_tag.join([opening, *(items[n] for n in used)]),
                     "date_styles": self._date_styles,
                     "is_1904": self._is_1904,
                 }
@@ -78,14 +82,16 @@ class Workbook:
         }
 
     @cached_property
-    def _shared_strings(self) -> list[str]:
-        strings = []
-        if "sharedStrings" in self._members:
-            for _, element in iterparse(self._zip.open(self._members["sharedStrings"])):
-                if element.tag.endswith("}si"):
-                    strings.append(_joined_runs(element))
-                    element.clear()
-        return strings
+    def _shared_strings(self) -> tuple[bytes, bytes, list[bytes]]:
+        """The string table, split but not parsed: the tag of an item, what precedes, the items."""
+        member = self._members.get("sharedStrings")
+        xml = self._zip.read(member) if member else b"<sst/>"
+        if b"<!" in xml:
+            xml = canonicalize(xml).encode()
+        first = _FIRST_STRING.search(xml)
+        start_tag = first[1] if first else b"<si"
+        opening, *items = xml.split(start_tag)
+        return start_tag, opening, items
 
     @cached_property
     def _date_styles(self) -> list[str]:
@@ -120,10 +126,11 @@ def _cut_between_rows(stream: IO[bytes], block_bytes: int) -> Iterator[bytes]:
 
 
 def read_rows(
-    xml: bytes, string_ids: list[int], strings: list[str], date_styles: list[str], is_1904: bool
+    xml: bytes, string_ids: list[int], strings_xml: bytes, date_styles: list[str], is_1904: bool
 ) -> Iterator[tuple[int, dict[int, str]]]:
     """Each row of a block that is not empty: its index from 0, and its texts by column."""
-    shared, dated = dict(zip(string_ids, strings)), set(date_styles)
+    shared = dict(zip(string_ids, map(_joined_runs, fromstring(strings_xml))))
+    formats = dict.fromkeys(date_styles, cache(partial(_date_text, is_1904=is_1904)))
     sheet = fromstring(xml)
     namespace = sheet.tag[: sheet.tag.find("}") + 1]
     value_tag, inline_tag = f"{namespace}v", f"{namespace}is"
@@ -142,7 +149,7 @@ def read_rows(
             return "true" if value in ("1", "true") else "false"
         if kind == "d":
             return value.replace("T", " ")[:19] if "T" in value else f"{value} 00:00:00"
-        return _date_text(value, is_1904) if cell.get("s", "0") in dated else _number_text(value)
+        return formats.get(cell.get("s", "0"), _number_text)(value)
 
     columns: dict[str, int] = {}
     number = 0
