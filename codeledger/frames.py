@@ -7,6 +7,7 @@ from functools import reduce
 from typing import TypeVar
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +47,22 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -
     return spark.createDataFrame(pa.table(columns), ddl(schema))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate is within the session's limit for broadcasts."""
+    return _within_broadcast_limit(rows, [rows._jdf.queryExecution().optimizedPlan()])
+
+
+def reads_little(rows: DataFrame) -> bool:
+    """Whether all the inputs of ``rows`` together are within the session's limit for broadcasts."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return _within_broadcast_limit(rows, map(inputs.apply, range(inputs.size())))
+
+
+def _within_broadcast_limit(rows: DataFrame, plans: Iterable[JavaObject]) -> bool:
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return sum(plan.stats().sizeInBytes() for plan in plans) <= limit
+
+
 def collect_summary(summary: DataFrame, limit: int = MAX_SUMMARY_ROWS) -> list[Row]:
     """Collect a frame that has a few rows per release or code list.
 

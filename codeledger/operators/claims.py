@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from codeledger.frames import summarize
 from codeledger.functions.text import bare_code, literal, trimmed
 from codeledger.model import CODE, KEY, SHUFFLE_KEY
-from codeledger.operators.joins import join_lookup, materialize_if_large
-from codeledger.operators.releases import Calendar, of_release
+from codeledger.operators.joins import join_lookup
+from codeledger.operators.releases import Calendar
+from codeledger.sources.scratch import materialize_if_large
 
 HAS_CODE = "(tabela IS NOT NULL AND codigo IS NOT NULL)"
 IS_COMPLETE = f"({HAS_CODE} AND service_date IS NOT NULL)"

@@ -46,15 +46,13 @@ def suggest_codes(lines: DataFrame, terms: DataFrame, cutoff: date) -> DataFrame
     that is, billed under a published code.
     """
     is_past = f"date(received_at) < {date_literal(cutoff)}"
-    usage = summarize(lines.where(is_past), CODE, "count(DISTINCT line_id) AS n_billed")
-    published = summarize(terms, CODE, "max(versao) AS last_versao").join(usage, CODE, "left")
-    codes = published.selectExpr(
-        *CODE, "struct(-coalesce(n_billed, 0) AS rarity, tabela, codigo) AS answer"
-    )
-    codes = materialize(codes, "codes")
     described = distinct_lines(
         lines.where(f"NOT {is_blank('item_text')}"), *CODE, "item_text", f"{is_past} AS is_past"
     )
+    usage = summarize(described.where("is_past"), CODE, "count(*) AS n_billed")
+    published = terms.selectExpr(*CODE).distinct().join(usage, CODE, "left")
+    answer = "struct(-coalesce(n_billed, 0) AS rarity, tabela, codigo) AS answer"
+    codes = materialize(published.selectExpr(*CODE, answer), "codes")
     described = _with_words(join_lookup(described, codes, CODE, "left"), scope="''")
 
     wordings = terms.selectExpr(*CODE, "termo").distinct().join(codes, CODE)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from codeledger.frames import summarize
+from codeledger.frames import is_small, reads_little, summarize
 from codeledger.sources.scratch import materialize
 
 ROWS_PER_SALT = 100_000
@@ -15,17 +15,6 @@ MAX_SALTS = 4_096
 MAX_HOT_KEYS = 10_000
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within the session's limit for broadcasts."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def materialize_if_large(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write out a frame that is used more than once, unless computing it again costs less."""
-    return rows if is_small(rows) else materialize(rows, purpose)
-
-
 def join_lookup(
     facts: DataFrame,
     lookup: DataFrame,
@@ -41,7 +30,7 @@ def join_lookup(
     Spark overestimates what is left after a filter, an aggregate or a join. With ``measure``, such
     a lookup is written out first and judged by its real size, which may save shuffling the facts.
     """
-    if is_small(lookup) or is_small(facts):
+    if reads_little(facts) or is_small(lookup) or is_small(facts):
         return facts.join(lookup, list(keys), how)
     if measure:
         return join_lookup(facts, materialize(lookup, "lookup"), keys, how)

@@ -45,17 +45,17 @@ def _until_stopped(job: str) -> Iterator[None]:
 
 
 class _UnreachableTable(PartitionedTable):
-    def replace(self, rows: DataFrame) -> None:
+    def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
         raise InterruptedError(_STOP)
 
 
 class _DyingTable(PartitionedTable):
-    def _overwriting(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
         # The low 33 bits of the id count the rows of a task: it writes one, and fails at the next.
         survives = f"monotonically_increasing_id() % {2**33} = 0"
         last = rows.columns[-1]
         dying = rows.withColumn(last, F.expr(f"IF({survives}, {last}, raise_error('{_STOP}'))"))
-        return super()._overwriting(dying)
+        return super()._writer(dying, mode)
 
 
 class _StoreWithoutExtensions(Store):

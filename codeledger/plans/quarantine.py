@@ -10,20 +10,20 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from codeledger.frames import collect_summary, local_frame, run_together, summarize
 from codeledger.model import EXTENSIONS, KEY, TERMS, Frames, Target
 from codeledger.operators.constraints import refused_rows, screen
-from codeledger.operators.merge import VIOLATIONS, upsert, with_action
+from codeledger.operators.merge import ACTIONS, VIOLATIONS, with_action
 from codeledger.operators.releases import Releases
+from codeledger.plans.apply import apply_upsert
+from codeledger.plans.outcomes import Counts, tally
 from codeledger.sources.scratch import materialize
-from codeledger.sources.tables import PartitionedTable, Store
+from codeledger.sources.tables import PartitionedTable, Store, TargetTables
 
 log = logging.getLogger(__name__)
 
+_OUTCOMES = (*VIOLATIONS, *ACTIONS)
 
-@dataclass(frozen=True)
-class Quarantine:
-    """Per target and release, the rows that its last load set aside, with their ``reason``."""
 
-    spark: SparkSession
-    root: str
+class Quarantine(TargetTables):
+    """Per target and release, the rows that its last load set aside, with their ``reason``."""
 
     def table(self, target: Target) -> PartitionedTable:
         schema = {**target.schema, "staged_at": "timestamp_ntz", "reason": "string"}
@@ -35,7 +35,7 @@ class RowReport:
     """``actions`` has the keys that were merged, with their action; ``counts`` covers all rows."""
 
     actions: dict[Target, DataFrame] = field(default_factory=dict)
-    counts: Counter[tuple[str, str, str]] = field(default_factory=Counter)
+    counts: Counts = field(default_factory=Counter)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         schema = {"versao": "string", "target": "string", "outcome": "string", "n_rows": "bigint"}
@@ -64,32 +64,29 @@ def load_with_quarantine(staged: Frames, store: Store, quarantine: Quarantine) -
 
 def _load_target(
     staged: Frames, releases: Releases, store: Store, quarantine: Quarantine, target: Target
-) -> tuple[DataFrame, dict[tuple[str, str, str], int]]:
+) -> tuple[DataFrame, Counts]:
     table, set_aside = store.table(target), quarantine.table(target)
     screened = screen(staged[target], target, store.table(TERMS).read(releases.labels))
     judged = materialize(with_action(screened, table.read(releases.labels)), "judged")
-    tallies = _tally(judged)
-    dirty = {row.versao for row in tallies if row.outcome in VIOLATIONS}
-    changed = {row.versao for row in tallies if row.outcome in ("inserted", "updated")}
     usable = judged.where("reason IS NULL")
+    counts = _count_outcomes(judged, [*table.partition_columns, f"'{target.name}' AS target"])
+    dirty = {versao for versao, _, _ in tally(counts, VIOLATIONS)}
+    repaired = (set(releases.labels) & quarantine.releases(target)) - dirty
 
     def write_quarantine() -> None:
         if dirty:
-            set_aside.replace(refused_rows(staged[target], target, judged).to(set_aside.struct))
-        repaired = set(releases.labels) & set(set_aside.top_folders()) - dirty
+            rows = refused_rows(Releases(dirty).restrict(staged[target]), target, judged)
+            set_aside.replace(rows.to(set_aside.struct))
         set_aside.replace_with_nothing([(versao,) for versao in repaired])
 
-    def write_table() -> None:
-        if changed:
-            table.replace(upsert(table.read(changed), usable.where("action != 'unchanged'"), target))
-
+    write_table = partial(apply_upsert, table, target, usable.where("action != 'unchanged'"), counts)
     run_together(store.spark, [write_quarantine, write_table])
-    counts = {(row.versao, target.name, row.outcome): row.n_rows for row in tallies}
-    return usable.selectExpr(*KEY, "action"), counts
+    return usable.selectExpr(*KEY, "action"), tally(counts, _OUTCOMES)
 
 
-def _tally(judged: DataFrame) -> list[Row]:
-    """Staged rows per release and outcome. A missing value counts before a repeated key."""
+def _count_outcomes(judged: DataFrame, by: list[str]) -> list[Row]:
+    """The staged rows of each outcome. Of a repeated key, rows that lack a value count as that."""
     outcomes = "stack(2, 'null_value', n_null, coalesce(reason, action), n_rows - n_null)"
-    rows = judged.selectExpr("versao", f"{outcomes} AS (outcome, n)").where("n > 0")
-    return collect_summary(summarize(rows, ["versao", "outcome"], "sum(n) AS n_rows"))
+    rows = judged.selectExpr(*KEY, f"{outcomes} AS (outcome, n)")
+    sums = (f"sum(IF(outcome = '{name}', n, 0)) AS {name}" for name in _OUTCOMES)
+    return collect_summary(summarize(rows, by, *sums))

@@ -1,13 +1,12 @@
 """Deleting stored keys, with the cascade to both extensions."""
 
 import logging
-from collections import Counter
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from codeledger.frames import collect_summary, local_frame, run_together, summarize
-from codeledger.model import EXTENSIONS, KEY, SHUFFLE_KEY, SLICE, TERMS, Target
+from codeledger.model import EXTENSIONS, KEY, SHUFFLE_KEY, TERMS, Target
 from codeledger.operators.releases import Releases
 from codeledger.sources.scratch import materialize, scratch_scope
 from codeledger.sources.tables import Store
@@ -22,7 +21,7 @@ def withdraw(store: Store, requests: DataFrame) -> DataFrame:
     """Delete the core rows with the requested keys and their extension rows; count them per list.
 
     Incomplete, unknown and repeated requests do no harm. The extensions go first, so that a job
-    that stops leaves no orphan and can be run again. Only releases that lose rows are rewritten.
+    that stops leaves no orphan and can be run again. Only partitions that lose rows are rewritten.
     """
     keys = requests.selectExpr(*SHUFFLE_KEY).distinct()
     doomed = store.table(TERMS).read().selectExpr(*KEY).join(keys, SHUFFLE_KEY, "left_semi")
@@ -37,15 +36,13 @@ def _delete(store: Store, doomed: DataFrame, releases: Releases, target: Target)
     table = store.table(target)
     hits = doomed.selectExpr("*", "true AS hit")
     marked = table.read(releases.labels).join(hits, SHUFFLE_KEY, "left")
-    lists = collect_summary(
-        summarize(marked, SLICE, "count(hit) AS n_deleted", "count_if(hit IS NULL) AS n_left")
-    )
-    rows_left = Counter()
-    for row in lists:
-        rows_left[row.versao] += row.n_left
+    counts = ("count(hit) AS n_deleted", "count_if(hit IS NULL) AS n_left")
+    lists = collect_summary(summarize(marked, [*table.partition_columns, "tabela"], *counts))
     losing = [row for row in lists if row.n_deleted]
-    if changed := Releases(row.versao for row in losing):
-        table.replace(changed.restrict(marked).where("hit IS NULL"))
-        table.replace_with_nothing([(key,) for key in changed.labels if not rows_left[key]])
+    changed = set(map(table.partition_of, losing))
+    emptied = changed - {table.partition_of(row) for row in lists if row.n_left}
+    if rewritten := changed - emptied:
+        table.replace(table.read_partitions(rewritten).join(doomed, SHUFFLE_KEY, "left_anti"))
+    table.replace_with_nothing(emptied)
     log.info("deleted %d %s rows", sum(row.n_deleted for row in losing), target.name)
     return [(target.name, row.versao, row.tabela, row.n_deleted) for row in losing]

@@ -39,19 +39,18 @@ class FileSystem:
         """``path`` as Spark reports it: absolute and with its scheme."""
         return self._fs.makeQualified(self._path(path)).toString()
 
-    def children(self, folder: str) -> list[Entry]:
-        """What lies directly in ``folder``; nothing if there is no such folder."""
-        if not self.is_folder(folder):
-            return []
-        return [
-            Entry(status.getPath().toString(), status.isDirectory(), status.getLen())
-            for status in self._fs.listStatus(self._path(folder))
-        ]
+    def matching(self, folder: str, pattern: str) -> list[str]:
+        """The paths in ``folder`` whose names match; none if there is no such folder."""
+        found = self._fs.globStatus(self._path(f"{escape_glob(folder)}/{pattern}"))
+        return [status.getPath().toString() for status in found or ()]
 
     def walk(self, folder: str) -> Iterator[Entry]:
-        """Every file below ``folder``, hidden and empty ones included."""
-        for entry in self.children(folder):
-            yield from self.walk(entry.path) if entry.is_folder else [entry]
+        """Every file and folder below ``folder``, hidden and empty ones included."""
+        for status in self._fs.listStatus(self._path(folder)):
+            entry = Entry(status.getPath().toString(), status.isDirectory(), status.getLen())
+            yield entry
+            if entry.is_folder:
+                yield from self.walk(entry.path)
 
     def copy(self, path: str, to: "FileSystem", new_path: str) -> None:
         file_util = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")

@@ -8,6 +8,8 @@ from codeledger.functions.text import literal
 from codeledger.sources.filesystem import FileSystem, escape_glob
 from codeledger.sources.scratch import scratch_folder
 
+_FILE = {"path": "string", "content": "binary"}
+
 
 def scan_release(spark: SparkSession, release_dir: str, versao: str) -> DataFrame:
     """``path, versao, content`` of every workbook in ``release_dir`` and its subfolders.
@@ -18,17 +20,17 @@ def scan_release(spark: SparkSession, release_dir: str, versao: str) -> DataFram
     files = FileSystem(spark, release_dir)
     if not files.is_folder(release_dir):
         raise FileNotFoundError(f"no release folder at {release_dir}")
-    root = files.qualified(release_dir)
-    empty, hidden = [], []
-    for entry in files.walk(root):
-        if not entry.name.endswith(WORKBOOK_SUFFIX):
-            continue
-        if entry.size == 0:
+    folders, empty, hidden = [release_dir], [], []
+    for entry in files.walk(release_dir):
+        is_workbook = not entry.is_folder and entry.name.endswith(WORKBOOK_SUFFIX)
+        if entry.is_folder and _is_hidden(entry.name):
+            folders.append(entry.path)
+        elif is_workbook and entry.size == 0:
             empty.append((entry.path, b""))
-        elif any(map(_is_hidden, entry.path.removeprefix(root).split("/"))):
+        elif is_workbook and _is_hidden(entry.name):
             hidden.append(entry.path)
 
-    found = [_read(spark, root), local_frame(spark, empty, {"path": "string", "content": "binary"})]
+    found = [_read(spark, *folders), local_frame(spark, empty, _FILE)]
     if hidden:
         found.append(_read_hidden(spark, files, hidden))
     return union_all(found).selectExpr("path", f"{literal(versao)} AS versao", "content")
@@ -38,12 +40,12 @@ def _is_hidden(name: str) -> bool:
     return name.startswith(".") or (name.startswith("_") and "=" not in name)
 
 
-def _read(spark: SparkSession, folder: str) -> DataFrame:
+def _read(spark: SparkSession, *folders: str) -> DataFrame:
     return (
         spark.read.format("binaryFile")
         .options(recursiveFileLookup=True, pathGlobFilter=f"*{WORKBOOK_SUFFIX}")
-        .load(escape_glob(folder))
-        .select("path", "content")
+        .load([escape_glob(folder) for folder in folders])
+        .select(*_FILE)
     )
 
 

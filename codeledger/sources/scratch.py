@@ -7,6 +7,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from codeledger.frames import reads_little
 from codeledger.sources.filesystem import TemporaryFolder, escape_glob
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -18,7 +19,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if spark.sparkContext.master.partition("[")[0] == "local":
+    if spark.sparkContext.master.startswith("local"):
         return f"file:{tempfile.gettempdir()}"
     raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
 
@@ -52,3 +53,8 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     path = f"{scratch_folder(spark, purpose)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
+
+
+def materialize_if_large(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write out a frame that is used more than once, unless computing it again costs less."""
+    return rows if reads_little(rows) else materialize(rows, purpose)

@@ -1,20 +1,22 @@
 """Partitioned Parquet tables: staging, the stored releases and the outputs of jobs.
 
-Every write is a dynamic partition overwrite. Tasks write to a hidden folder, and Spark swaps whole
-partitions in only when the job commits. So a failed job leaves the table as it was, a repeated one
-adds no copies, and a job may read the partitions that it replaces. One writer at a time is assumed.
+Tasks write to a hidden folder, and Spark moves their files in only when the job commits. So a
+failed job leaves a table as it was, and a job may read the partitions that it replaces. One writer
+per table at a time is assumed.
 """
 
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
+from secrets import randbelow
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql.types import StructType
 
-from codeledger.frames import Schema, ddl, local_frame, run_together
-from codeledger.model import KEY, SLICE, TARGETS, Frames, Target
+from codeledger.frames import Schema, ddl, local_frame, reads_little, run_together
+from codeledger.functions.text import is_one_of, literal_array
+from codeledger.model import EXTENSIONS, KEY, SLICE, TARGETS, Frames, Target
 from codeledger.sources.filesystem import FileSystem, escape_glob
 
 Partition = tuple[str, ...]
@@ -27,8 +29,9 @@ _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 class PartitionedTable:
     """A Parquet folder with a fixed schema, partitioned by text columns that are never null.
 
-    Rows that agree on ``cluster_by`` are written together, in ``sort_by`` order, so that file
-    statistics can skip the others. Spark splits a large cluster over many tasks.
+    A partition column is in ``schema``, or else ``derived`` from it by a SQL expression. Rows that
+    agree on ``cluster_by`` are written together, in ``sort_by`` order, so that file statistics can
+    skip the others.
     """
 
     spark: SparkSession
@@ -37,53 +40,47 @@ class PartitionedTable:
     partition_by: Sequence[str]
     cluster_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
+    derived: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def struct(self) -> StructType:
         return StructType.fromDDL(ddl(self.schema))
 
+    @property
+    def partition_columns(self) -> list[str]:
+        """SQL that gives a row's partition, to group by; ``partition_of`` reads the result."""
+        return [f"{self.derived.get(name, name)} AS {name}" for name in self.partition_by]
+
+    def partition_of(self, row: Row) -> Partition:
+        return tuple(row[name] for name in self.partition_by)
+
+    def within(self, rows: DataFrame, partitions: Collection[Partition]) -> DataFrame:
+        """Those of ``rows`` that belong in one of ``partitions``."""
+        values = ", ".join(self.derived.get(name, name) for name in self.partition_by)
+        return rows.where(f"array({values}) IN ({', '.join(map(literal_array, partitions))})")
+
+    def partitions(self, depth: int | None = None) -> list[Partition]:
+        """The partitions that have been written, also those without rows, down to ``depth``."""
+        return sorted(self._folders(depth or len(self.partition_by)))
+
     def read(self, only: Collection[str] | None = None) -> DataFrame:
         """All rows, or ``only`` those with these values of the first partition column.
 
         Other folders are not even listed. A table that was never written has no rows.
         """
-        folders = self.top_folders()
-        paths = [path for value, path in folders.items() if only is None or value in only]
-        if not paths:
-            return local_frame(self.spark, [], self.schema)
-        reader = self.spark.read.schema(ddl(self.schema)).option("basePath", self.path)
-        columns = (
-            f"coalesce({name}, '') AS {name}" if name in self.partition_by else name
-            for name in self.schema
-        )
-        return reader.parquet(*map(escape_glob, paths)).selectExpr(*columns)
+        return self._read(self._folders(1, None if only is None else [(value,) for value in only]))
 
-    def top_folders(self) -> dict[str, str]:
-        """The folder of each value of the first partition column."""
-        return self._folders(self.path, self.partition_by[0])
-
-    def partitions(self) -> list[Partition]:
-        """The partitions that have been written, also those without rows."""
-        found = {(): self.path}
-        for column in self.partition_by:
-            found = {
-                (*values, value): path
-                for values, parent in found.items()
-                for value, path in self._folders(parent, column).items()
-            }
-        return sorted(found)
-
-    def partition_of(self, row: Row) -> Partition:
-        return tuple(row[column] for column in self.partition_by)
+    def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
+        return self._read(self._folders(len(self.partition_by), partitions))
 
     def replace(self, rows: DataFrame) -> None:
         """Replace each partition that ``rows`` reaches, whole, and leave the others alone."""
-        arranged = (
-            rows.selectExpr(*self.schema)
-            .hint("rebalance", *dict.fromkeys([*self.partition_by, *self.cluster_by]))
-            .sortWithinPartitions(*dict.fromkeys([*self.partition_by, *self.sort_by]))
-        )
-        self._overwriting(arranged).parquet(self.path)
+        self._writer(self._arranged(rows), "overwrite").parquet(self.path)
+
+    def append(self, rows: DataFrame) -> None:
+        # With an attempt number of its own, the job cannot commit files that a killed one left.
+        attempt = {"mapreduce.job.application.attempt.id": randbelow(2**31)}
+        self._writer(self._arranged(rows), "append").options(**attempt).parquet(self.path)
 
     def replace_with_nothing(self, partitions: Collection[Partition]) -> None:
         """Make ``partitions`` empty.
@@ -94,54 +91,103 @@ class PartitionedTable:
         if partitions:
             schema = dict.fromkeys([*self.partition_by, "note"], "string")
             markers = local_frame(self.spark, [(*key, "no rows") for key in partitions], schema)
-            self._overwriting(markers).option("mapreduce.output.basename", "_empty").text(self.path)
-
-    def _overwriting(self, rows: DataFrame) -> DataFrameWriter:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer = self._writer(markers, "overwrite")
+            writer.option("mapreduce.output.basename", "_empty").text(self.path)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        derived = (f"{sql} AS {name}" for name, sql in self.derived.items())
+        rows = rows.selectExpr(*self.schema, *derived)
+        if reads_little(rows):
+            # Creating the files is most of the work, and rebalancing would leave it to one task.
+            tasks = self.spark.sparkContext.defaultParallelism
+            rows = rows.repartition(tasks, *self.partition_by)
+        else:
+            # Spark splits the large clusters over many tasks and packs the small ones together.
+            rows = rows.hint("rebalance", *dict.fromkeys([*self.partition_by, *self.cluster_by]))
+        return rows.sortWithinPartitions(*dict.fromkeys([*self.partition_by, *self.sort_by]))
+
+    def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
+        writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
         return writer.partitionBy(*self.partition_by)
 
-    def _folders(self, parent: str, column: str) -> dict[str, str]:
-        folders = {}
-        for entry in FileSystem(self.spark, parent).children(parent):
-            name, _, value = entry.name.partition("=")
-            if name == column:
-                folders["" if value == _EMPTY_VALUE else unquote(value)] = entry.path
-        return folders
+    def _read(self, folders: dict[Partition, str]) -> DataFrame:
+        if not folders:
+            return local_frame(self.spark, [], self.schema)
+        # Without a type, the partition value "018" would come back as the number 18.
+        schema = ddl({**self.schema, **dict.fromkeys(self.partition_by, "string")})
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        columns = (
+            f"coalesce({name}, '') AS {name}" if name in self.partition_by else name
+            for name in self.schema
+        )
+        return reader.parquet(*map(escape_glob, folders.values())).selectExpr(*columns)
+
+    def _folders(self, depth: int, only: Collection[Partition] | None = None) -> dict[Partition, str]:
+        files, found = FileSystem(self.spark, self.path), {(): self.path}
+        for level, column in enumerate(self.partition_by[:depth], start=1):
+            found = {
+                (*values, _partition_value(path)): path
+                for values, parent in found.items()
+                for path in files.matching(parent, f"{column}=*")
+            }
+            if only is not None:
+                wanted = {partition[:level] for partition in only}
+                found = {values: path for values, path in found.items() if values in wanted}
+        return found
 
 
-@dataclass(frozen=True)
-class Store:
-    """The three target tables under one root, at ``<target>/versao=<release>``.
+def _partition_value(path: str) -> str:
+    value = path.rpartition("=")[2]
+    return "" if value == _EMPTY_VALUE else unquote(value)
 
-    Most code lists are tiny, so within a release they share files, sorted by list and code.
-    """
+
+@dataclass(frozen=True)
+class TargetTables:
+    """A table for each of the three targets, under one root folder."""
 
     spark: SparkSession
     root: str
 
     def table(self, target: Target) -> PartitionedTable:
-        path = f"{self.root}/{target.name}"
-        return PartitionedTable(self.spark, path, target.schema, self._levels(target), SLICE, KEY)
-
-    def read(self, releases: Collection[str] | None = None) -> Frames:
-        """The rows of ``releases``, or of all releases, per target."""
-        return {target: self.table(target).read(releases) for target in TARGETS}
+        raise NotImplementedError
 
     def releases(self, target: Target) -> set[str]:
         """The releases that have a folder in a target."""
-        return set(self.table(target).top_folders())
+        return {versao for (versao,) in self.table(target).partitions(depth=1)}
+
+    def read(self, releases: Collection[str] | None = None) -> Frames:
+        """The rows of ``releases``, or of all releases, per target."""
+        reads = (partial(self.table(target).read, releases) for target in TARGETS)
+        return dict(zip(TARGETS, run_together(self.spark, reads)))
 
     def write(self, frames: Frames) -> None:
         """Write ``frames`` as they are, unchecked, over the partitions that they reach."""
         writes = (partial(self.table(target).replace, rows) for target, rows in frames.items())
         run_together(self.spark, writes)
 
-    def _levels(self, target: Target) -> list[str]:
-        return ["versao"]
+    def _table(self, target: Target, partition_by: list[str], **derived: str) -> PartitionedTable:
+        path = f"{self.root}/{target.name}"
+        return PartitionedTable(self.spark, path, target.schema, partition_by, SLICE, KEY, derived)
+
+
+class Staging(TargetTables):
+    """Extracted rows that wait to be loaded, at ``<target>/versao=<release>/tabela=<list>``.
+
+    Each list of a release is a slice that can be replaced by itself. An extension has only one
+    list, so its slice is the release's folder.
+    """
+
+    def table(self, target: Target) -> PartitionedTable:
+        return self._table(target, ["versao"] if target.is_extension else SLICE)
 
 
-class Staging(Store):
-    """Extracted rows that wait to be loaded. Each list of a release can be replaced by itself."""
+class Store(TargetTables):
+    """The loaded releases, at ``<target>/versao=<release>/section=<section>``.
 
-    def _levels(self, target: Target) -> list[str]:
-        return ["versao"] if target.is_extension else SLICE
+    The drug and device lists hold nearly all rows and are a section each, so that a correction
+    elsewhere does not rewrite them. The dozens of tiny lists share the files of a third section.
+    """
+
+    def table(self, target: Target) -> PartitionedTable:
+        is_large = is_one_of("tabela", (extension.tabela for extension in EXTENSIONS))
+        return self._table(target, ["versao", "section"], section=f"IF({is_large}, tabela, 'other')")

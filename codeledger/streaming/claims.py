@@ -1,21 +1,57 @@
 """Following billed lines as they arrive, against stored terms that stand still.
 
-A line's repeat may come at any time, so the ids seen are kept as state for good.
+Each batch writes the subtotals of its new lines, and the totals are their sums. So a late line adds
+to its own day or week, and no earlier output has to be rewritten.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from codeledger.frames import summarize
+from codeledger.frames import run_together, summarize
 from codeledger.functions.text import literal
 from codeledger.model import CODE
 from codeledger.operators.claims import IS_COMPLETE, judge, total
 from codeledger.operators.joins import join_lookup
 from codeledger.operators.releases import Calendar, Releases
-from codeledger.sources.inputs import SCHEMAS
-from codeledger.sources.scratch import materialize, scratch_scope
+from codeledger.sources.scratch import materialize, materialize_if_large, scratch_scope
 from codeledger.streaming.job import StreamJob
 
+_AUDITED_LINE = {
+    "line_id": "bigint",
+    "claim_id": "bigint",
+    "tabela": "string",
+    "codigo": "string",
+    "service_date": "date",
+    "received_at": "timestamp_ntz",
+    "amount_cents": "bigint",
+}
+_FINDING = {**_AUDITED_LINE, "versao": "string", "verdict": "string"}
+_DAILY_TOTAL = {
+    "received_day": "date",
+    "verdict": "string",
+    "n_lines": "bigint",
+    "amount_cents": "bigint",
+}
+_WEEKLY_TOTAL = {
+    "week_start": "date",
+    "tabela": "string",
+    "codigo": "string",
+    "n_lines": "bigint",
+    "quantity": "bigint",
+}
+
+
+def first_deliveries(lines: DataFrame) -> DataStreamWriter:
+    """A writer whose batches hold each line once, in the batch that first delivers it.
+
+    ``dropDuplicates`` would send every copy of a line to one task. An aggregate combines copies
+    before the shuffle. It emits the lines that a batch has touched, and the new ones among them are
+    those seen at only one batch time. A repeat may come any time, so the state is kept for good.
+    """
+    stamped = lines.selectExpr("*", "current_timestamp() AS batch_time")
+    seen = summarize(stamped, lines.columns, "min(batch_time) = max(batch_time) AS is_new")
+    return seen.where("is_new").drop("is_new").writeStream.outputMode("update")
+
 
 class ClaimAudit(StreamJob):
     """Judges each line by the release in force on its service date, once."""
@@ -24,13 +60,8 @@ class ClaimAudit(StreamJob):
         super().__init__(spark, root)
         self._terms = terms
         self._calendar = Calendar.of(terms)
-        self._findings = self._log(
-            "findings", {**SCHEMAS["claim_lines"], "versao": "string", "verdict": "string"}
-        )
-        self._subtotals = self._log(
-            "subtotals",
-            {"received_day": "date", "verdict": "string", "n_lines": "bigint", "amount_cents": "bigint"},
-        )
+        self._findings = self._log("findings", _FINDING)
+        self._subtotals = self._log("subtotals", _DAILY_TOTAL)
 
     def findings(self) -> DataFrame:
         """The lines that are not valid, with their verdict."""
@@ -42,38 +73,33 @@ class ClaimAudit(StreamJob):
         return summarize(self._subtotals.read(), by, total("n_lines"), total("amount_cents"))
 
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"audit": stream.dropDuplicates(["line_id"]).writeStream.foreachBatch(self._audit)}
+        lines = stream.selectExpr(*_AUDITED_LINE)
+        return {"audit": first_deliveries(lines).foreachBatch(self._audit)}
 
+    @scratch_scope()
     def _audit(self, lines: DataFrame, batch_id: int) -> None:
-        with scratch_scope():
-            # Each use of the batch itself would run its stateful step again.
-            fresh = materialize(lines, "lines")
-            judged = materialize(judge(fresh, self._terms, self._calendar), "judged")
-            subtotals = summarize(
-                judged,
-                ["date(received_at) AS received_day", "verdict"],
-                "count(*) AS n_lines",
-                total("amount_cents"),
-            )
-            self._findings.write(judged.where("verdict != 'valid'"), batch_id)
-            self._subtotals.write(subtotals, batch_id)
+        # Each use of the batch itself would run its stateful step again.
+        fresh = materialize(lines, "lines")
+        judged = materialize_if_large(judge(fresh, self._terms, self._calendar), "judged")
+        subtotals = summarize(
+            judged,
+            ["date(received_at) AS received_day", "verdict"],
+            "count(*) AS n_lines",
+            total("amount_cents"),
+        )
+        writes = [
+            lambda: self._findings.write(judged.where("verdict != 'valid'"), batch_id),
+            lambda: self._subtotals.write(subtotals, batch_id),
+        ]
+        run_together(self.spark, writes)
 
 
 class WeeklyCodeUsage(StreamJob):
-    """Counts each code's lines per week of service. A late line updates its own week."""
-
-    _KEY = ("week_start", *CODE)
+    """Counts each code's lines per week of service, which starts on a Monday."""
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._updates = self._log(
-            "updates",
-            {
-                "week_start": "date",
-                **dict.fromkeys(CODE, "string"),
-                **dict.fromkeys(["n_lines", "quantity"], "bigint"),
-            },
-        )
+        self._subtotals = self._log("subtotals", _WEEKLY_TOTAL)
 
     def usage(self, terms: DataFrame) -> DataFrame:
         """The counts so far, with each code's ``standing`` in ``terms``."""
@@ -81,15 +107,18 @@ class WeeklyCodeUsage(StreamJob):
         standings = summarize(
             terms, CODE, f"IF(bool_or(versao = {latest}), 'listed', 'removed') AS standing"
         )
-        return join_lookup(self._updates.latest(self._KEY), standings, CODE, "left").selectExpr(
-            *self._KEY, "coalesce(standing, 'unknown') AS standing", "n_lines", "quantity"
+        return summarize(
+            join_lookup(self._subtotals.read(), standings, CODE, "left"),
+            ["week_start", *CODE, "coalesce(standing, 'unknown') AS standing"],
+            total("n_lines"),
+            total("quantity"),
         )
 
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        lines = stream.where(IS_COMPLETE).selectExpr(
-            "line_id", "date_sub(service_date, weekday(service_date)) AS week_start", *CODE, "quantity"
-        )
-        weekly = summarize(
-            lines.dropDuplicates(["line_id"]), self._KEY, "count(*) AS n_lines", total("quantity")
-        )
-        return {"count": weekly.writeStream.outputMode("update").foreachBatch(self._updates.write)}
+        week_start = "date_sub(service_date, weekday(service_date)) AS week_start"
+        lines = stream.where(IS_COMPLETE).selectExpr("line_id", week_start, *CODE, "quantity")
+        return {"count": first_deliveries(lines).foreachBatch(self._count)}
+
+    def _count(self, lines: DataFrame, batch_id: int) -> None:
+        subtotals = summarize(lines, ["week_start", *CODE], "count(*) AS n_lines", total("quantity"))
+        self._subtotals.write(subtotals, batch_id)

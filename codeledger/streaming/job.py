@@ -25,9 +25,10 @@ class BatchLog:
     def __init__(self, spark: SparkSession, path: str, schema: Schema):
         self._table = PartitionedTable(spark, path, {**schema, "batch": "string"}, ["batch"])
 
-    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Write the rows of a batch and return them as written."""
+    def write(self, rows: DataFrame, batch_id: int) -> None:
         self._table.replace(rows.selectExpr("*", f"'{batch_id}' AS batch"))
+
+    def read_batch(self, batch_id: int) -> DataFrame:
         return self._table.read([str(batch_id)]).drop("batch")
 
     def read(self, before: int | None = None) -> DataFrame:

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from codeledger.frames import summarize
+from codeledger.frames import collect_summary, summarize
 from codeledger.model import CODE, KEY, SHUFFLE_KEY, TERMS
 from codeledger.operators.constraints import lacks_required_value
-from codeledger.operators.merge import upsert, with_action
+from codeledger.operators.merge import ACTIONS, with_action
 from codeledger.operators.releases import Releases
+from codeledger.plans.apply import apply_upsert
 from codeledger.sources.tables import Store
 from codeledger.streaming.job import StreamJob
 
@@ -18,8 +19,8 @@ _IS_INCOMPLETE = lacks_required_value(TERMS)
 class ContinuousUpsert(StreamJob):
     """Merges staged core rows into a store. Per key the last staged row wins, whenever it comes.
 
-    The winners are Spark state, so a late row cannot undo a newer one. A batch rewrites only the
-    releases in which a winner's hash differs from the stored one.
+    The winners are Spark state, so a late row cannot undo a newer one. New keys are appended, and
+    a batch rewrites only the partitions in which a winner's hash differs from the stored one.
     """
 
     def __init__(self, spark: SparkSession, root: str, store: Store):
@@ -46,10 +47,14 @@ class ContinuousUpsert(StreamJob):
         }
 
     def _merge(self, updates: DataFrame, batch_id: int) -> None:
-        winners = self._winners.write(updates.selectExpr(*KEY, "winner.*"), batch_id)
-        stored = self._table.read(Releases.of(winners).labels)
-        if changed := Releases.of(with_action(winners, stored).where("action != 'unchanged'")):
-            self._table.replace(upsert(changed.restrict(stored), changed.restrict(winners), TERMS))
+        self._winners.write(updates.selectExpr(*KEY, "winner.*"), batch_id)
+        winners = self._winners.read_batch(batch_id)
+        counts = summarize(
+            with_action(winners, self._table.read(Releases.of(winners).labels)),
+            self._table.partition_columns,
+            *(f"count_if(action = '{name}') AS {name}" for name in ACTIONS),
+        )
+        apply_upsert(self._table, TERMS, winners, collect_summary(counts))
 
 
 class CodeTracker(StreamJob):

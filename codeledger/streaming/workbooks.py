@@ -75,8 +75,9 @@ class WorkbookExtraction(StreamJob):
             status = f"""CASE WHEN {is_ignored("path", self._mark)} THEN 'ignored'
                 WHEN cause IS NOT NULL THEN 'rejected' ELSE 'staged' END AS status"""
             judged = files.select("path", "versao").join(causes, "path", "left")
-            judged = self._files.write(judged.selectExpr("*", status), batch_id)
-            accepted = layouts.join(judged.where("status = 'rejected'"), "path", "left_anti")
+            self._files.write(judged.selectExpr("*", status), batch_id)
+            rejected = self._files.read_batch(batch_id).where("status = 'rejected'")
+            accepted = layouts.join(rejected, "path", "left_anti")
             stamp = f"'{batch_id}' AS batch"
             self.staging.write(
                 {

@@ -54,12 +54,20 @@ def test_only_the_hash_decides_and_rows_are_replaced_whole(spark, store):
     assert_rows(store.table(TERMS).read().select("codigo", "termo", "descricao"), MERGED)
 
 
-def test_a_load_rewrites_only_the_releases_and_targets_that_change(spark, store):
-    load_releases(staged(spark, [DRUG, row("1", versao="202512")], [DRUG]), store)
-    before = files_under(store.root)
-    load_releases(staged(spark, [DRUG, row("1", "h2", versao="202512")], [DRUG]), store)
-    rewritten = {Path(path).parent for path, _ in files_under(store.root).items() ^ before.items()}
-    assert rewritten == {Path(store.root, "termo", "versao=202512")}
+def test_a_load_rewrites_only_partitions_with_updates_and_appends_new_keys(spark, store):
+    older = row("1", versao="202512")
+    load_releases(staged(spark, [DRUG, DEVICE, older, row("1")], [DRUG]), store)
+    before = files_under(store.root).items()
+    correction = [DRUG, DEVICE, row("2", tabela="19"), older, row("1", "h2")]
+    load_releases(staged(spark, correction, [DRUG]), store)
+    after = files_under(store.root).items()
+
+    def folders(files) -> set[str]:
+        return {str(Path(path).parent.relative_to(store.root)) for path, _ in files}
+
+    assert folders(before - after) == {"termo/versao=202601/section=other"}
+    assert folders(after - before) - folders(before - after) == {"termo/versao=202601/section=19"}
+    assert sizes(store) == [5, 1, 0]
 
 
 @pytest.mark.parametrize(

@@ -13,7 +13,7 @@ LABELS = ["018", "18", "", " 1 ", "../up", "a=b%41", "{x}*", "2024-01-01", "é",
 
 
 def test_partition_values_come_back_as_the_same_text(spark, tmp_path):
-    table = PartitionedTable(spark, str(tmp_path / "table"), SCHEMA, ["label"])
+    table = PartitionedTable(spark, str(tmp_path / "[table]"), SCHEMA, ["label"])
     rows = [(label, n) for n, label in enumerate(LABELS)]
     table.replace(local_frame(spark, rows, SCHEMA))
     assert table.partitions() == sorted((label,) for label in LABELS)
@@ -22,7 +22,15 @@ def test_partition_values_come_back_as_the_same_text(spark, tmp_path):
 
     table.replace_with_nothing([(label,) for label in LABELS[1:]])
     assert_rows(table.read(), rows[:1])
-    assert [path.name for path in tmp_path.iterdir()] == ["table"]
+    assert [path.name for path in tmp_path.iterdir()] == ["[table]"]
+
+
+def test_an_append_does_not_pick_up_the_files_of_a_killed_one(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), SCHEMA, ["label"])
+    finished_task = tmp_path / "_temporary" / "0" / "task_1_0001_m_000000" / "label=a"
+    spark.range(1).toDF("n").write.parquet(str(finished_task))
+    table.append(local_frame(spark, [("a", 7)], SCHEMA))
+    assert_rows(table.read(), [("a", 7)])
 
 
 def test_a_scope_removes_its_own_scratch_folders_only(spark):
