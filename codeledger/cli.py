@@ -64,7 +64,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _database(spark: SparkSession, args: argparse.Namespace) -> Database:
     properties = json.loads(args.database.read_text())
-    return Database(spark, properties.pop("url"), properties)
+    url, table_prefix = properties.pop("url"), properties.pop("table_prefix", "")
+    return Database(spark, url, properties, table_prefix)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -83,7 +84,7 @@ def _parser() -> argparse.ArgumentParser:
 
     database = {"type": Path, "help": "a JSON file with the JDBC url, driver, user and password"}
     for command in (extract, ingest):
-        command.add_argument("--folder", required=True, help="the folder of the release's workbooks")
+        command.add_argument("--folder", required=True, help="the folder with the workbooks")
         command.add_argument("--mark", default=DEFAULT_MARK, help="the word before a list's number")
     for command in (extract, load, ingest):
         command.add_argument("--release", required=True, help="the release's label, such as 202601")

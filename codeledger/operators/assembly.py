@@ -60,10 +60,9 @@ def _field_cells(
     if target.is_extension:
         feeding = feeding.where(f"tabela = {literal(target.tabela)}")
     resolved = {f"{field.name}_at": _position(field) for field in target.fields} | (per_sheet or {})
-    found = data_rows(rows, feeding, *SLICE, *(f"{sql} AS {name}" for name, sql in resolved.items()))
-    return found.selectExpr(
-        "*", *(f"get(cells, {field.name}_at) AS {field.name}" for field in target.fields)
-    )
+    named = (f"{sql} AS {name}" for name, sql in resolved.items())
+    cells = (f"get(cells, {field.name}_at) AS {field.name}" for field in target.fields)
+    return data_rows(rows, feeding, *SLICE, *named).selectExpr("*", *cells)
 
 
 def _typed(cells: DataFrame, target: Target, *more: str) -> DataFrame:

@@ -63,7 +63,7 @@ def release_catalog(stored: Frames, versao: str | None) -> DataFrame:
 
 
 def look_up(codes: DataFrame, stored: Frames, versao: str | None) -> DataFrame:
-    """Each distinct, complete ``tabela, codigo`` of ``codes`` with its catalog row, if ``found``."""
+    """Each distinct, complete code of ``codes``, with its catalog row if it is ``found``."""
     wanted = codes.selectExpr(*CODE).where("tabela IS NOT NULL AND codigo IS NOT NULL").distinct()
     matched = wanted.join(release_catalog(stored, versao), CODE, "left")
     return matched.selectExpr("*", "termo IS NOT NULL AS found")

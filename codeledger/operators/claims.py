@@ -73,7 +73,8 @@ def audit_hindsight(lines: DataFrame, terms: DataFrame) -> DataFrame:
         "line_id", *CODE, "service_date", f"{calendar.in_force('service_date')} AS versao"
     )
     latest = literal(calendar.latest)
-    verdicts = join_lookup(dated.where(f"versao < {latest}"), unsteady, CODE, measure=True).selectExpr(
+    earlier = dated.where(f"versao < {latest}")
+    verdicts = join_lookup(earlier, unsteady, CODE, measure=True).selectExpr(
         "line_id",
         "versao",
         f"{_verdict('validities[versao]')} AS verdict_then",
@@ -149,7 +150,8 @@ def device_spend(lines: DataFrame, devices: DataFrame, calendar: Calendar) -> Da
 
 def repair_codes(lines: DataFrame, terms: DataFrame) -> DataFrame:
     """Each billed code that was never published, and the one code of its list that it resembles."""
-    mentions = lines.where(HAS_CODE).selectExpr(*CODE, "line_id").union(terms.selectExpr(*CODE, "NULL"))
+    billed = lines.where(HAS_CODE).selectExpr(*CODE, "line_id")
+    mentions = billed.union(terms.selectExpr(*CODE, "NULL AS line_id"))
     codes = summarize(
         mentions, CODE, "count(DISTINCT line_id) AS n_lines", "any(line_id IS NULL) AS is_published"
     )

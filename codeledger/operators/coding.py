@@ -12,9 +12,9 @@ from codeledger.operators.claims import distinct_lines
 from codeledger.operators.joins import join_lookup
 from codeledger.operators.similarity import (
     MAX_WORDS_TO_DROP_TWO,
+    TEXT_ID,
     nearest,
     nearest_by_subsets,
-    text_id,
 )
 from codeledger.sources.scratch import materialize
 
@@ -72,9 +72,16 @@ def suggest_codes(lines: DataFrame, terms: DataFrame, cutoff: date) -> DataFrame
     )
 
 
+def suggestion_accuracy(suggestions: DataFrame) -> DataFrame:
+    """One row: the labelled lines, and the share of them that got their own code suggested."""
+    return suggestions.where("labelled").selectExpr(
+        "count(*) AS n_labelled", "avg(int(is_correct)) AS accuracy"
+    )
+
+
 def _with_words(lines: DataFrame, scope: str) -> DataFrame:
     """The lines with ``_TEXT`` in place of their text, computed once for the steps that follow."""
     worded = lines.selectExpr(
         "* EXCEPT (item_text)", f"{scope} AS scope", f"{word_set('item_text')} AS words"
     )
-    return materialize(worded.selectExpr("*", f"{text_id('scope', 'words')} AS text_id"), "texts")
+    return materialize(worded.selectExpr("*", f"{TEXT_ID} AS text_id"), "texts")

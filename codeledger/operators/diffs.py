@@ -141,7 +141,8 @@ def retroactive_changes(terms: DataFrame) -> DataFrame:
     calendar = Calendar.of(terms)
     bounds = ("inicio_vigencia", "fim_vigencia")
     fields = ", ".join(
-        f"struct('{name}' AS field, prior_{name} AS old_date, {name} AS new_date)" for name in bounds
+        f"struct('{name}' AS field, prior_{name} AS old_date, {name} AS new_date)"
+        for name in bounds
     )
     days_back = f"datediff({calendar.start_of('release_no')}, least(old_date, new_date))"
     return (

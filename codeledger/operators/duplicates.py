@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from codeledger.frames import summarize, union_all
 from codeledger.functions.text import literal_array, word_set, words
-from codeledger.model import CODE, KEY
+from codeledger.model import CODE, KEY, SHUFFLE_KEY
 from codeledger.operators.components import connected_components, link_sharers
 from codeledger.operators.joins import join_lookup
 from codeledger.operators.makers import REGISTRATION
@@ -51,7 +51,8 @@ def duplicate_devices(terms: DataFrame, devices: DataFrame) -> DataFrame:
 def _last_listings(terms: DataFrame, devices: DataFrame) -> DataFrame:
     row = "struct(versao, modelo, fabricante, registro_anvisa)"
     last = summarize(devices, CODE, f"max_by({row}, versao) AS row").selectExpr(*CODE, "row.*")
-    return last.join(terms.selectExpr(*KEY, "termo"), KEY).withColumnRenamed("versao", "last_versao")
+    worded = last.join(terms.selectExpr(*KEY, "termo"), SHUFFLE_KEY)
+    return worded.withColumnRenamed("versao", "last_versao")
 
 
 def _evened_out(listings: DataFrame) -> DataFrame:
@@ -90,7 +91,8 @@ def _match_keys(listings: DataFrame) -> DataFrame:
 
     def keyed(rows: DataFrame, *parts: str) -> DataFrame:
         present = rows.where(" AND ".join(f"{part} IS NOT NULL" for part in parts))
-        return present.selectExpr("node", "model", f"md5(to_json(struct({', '.join(parts)}))) AS key")
+        key = f"md5(to_json(struct({', '.join(parts)}))) AS key"
+        return present.selectExpr("node", "model", key)
 
     sized = variants.where("size(sizes) > 0")
     return union_all(

@@ -52,7 +52,8 @@ def device_history(terms: DataFrame, devices: DataFrame, releases: Releases) ->
     shown = ["termo", "fabricante", "classe_risco", "term_hash", "device_hash"]
     # A join would shuffle by key and the windows again by code. One shuffle by code serves both.
     both = union_all([core, extension]).where(f"tabela = {literal(DEVICES.tabela)}")
-    states = summarize(both.repartition("codigo"), SHUFFLE_KEY, *(f"max({c}) AS {c}" for c in shown))
+    of_either_side = (f"max({name}) AS {name}" for name in shown)
+    states = summarize(both.repartition("codigo"), SHUFFLE_KEY, *of_either_side)
     opened_by = f"""CASE
         WHEN prior_no IS NULL THEN 'first'
         WHEN {ABSENT_BEFORE} THEN 'return'
@@ -91,7 +92,8 @@ def fold_snapshots(
     new_pieces = added.restrict(snapshots).selectExpr(
         *CODE, "row_hash", f"{number} AS first_no", f"{number} AS last_no"
     )
-    return _join_touching(old_pieces.union(new_pieces), "first_no", "last_no", "row_hash").selectExpr(
+    joined = _join_touching(old_pieces.union(new_pieces), "first_no", "last_no", "row_hash")
+    return joined.selectExpr(
         *CODE,
         f"{releases.label_of('first_no')} AS from_versao",
         f"{releases.label_of('last_no')} AS to_versao",

@@ -24,7 +24,9 @@ def _field_entry(target: Target, field: Field) -> str:
         {field.required} AS required, {literal_array(field.accepted_labels)} AS accepted)"""
 
 
-_ALL_FIELDS = ", ".join(_field_entry(target, field) for target in TARGETS for field in target.fields)
+_ALL_FIELDS = ", ".join(
+    _field_entry(target, field) for target in TARGETS for field in target.fields
+)
 
 # For a row with ``tabela`` and ``labels``: each field that the sheet feeds and its matching labels.
 FIELD_MATCHES = f"""transform(

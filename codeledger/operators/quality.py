@@ -90,8 +90,8 @@ def distinct_counts(stored: Frames) -> DataFrame:
     def sketch(target: Target) -> DataFrame:
         # Values are hashed first, because a sketch takes no dates and passes over empty text.
         columns = ", ".join(
-            f"""struct('{name}' AS field,
-                hll_sketch_agg(nvl2({name}, xxhash64({name}), NULL), {SKETCH_PRECISION}) AS sketch)"""
+            f"""struct('{name}' AS field, hll_sketch_agg(
+                nvl2({name}, xxhash64({name}), NULL), {SKETCH_PRECISION}) AS sketch)"""
             for name in target.columns
             if name not in SLICE
         )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from codeledger.frames import summarize
 from codeledger.functions.text import is_one_of, literal, literal_array, word_set
-from codeledger.model import CODE, KEY
+from codeledger.model import CODE, KEY, SHUFFLE_KEY
 from codeledger.operators.joins import join_lookup
 from codeledger.operators.makers import REGISTRATION
 from codeledger.sources.scratch import materialize
@@ -26,13 +26,15 @@ _PRIOR_FAMILIES = 2
 _UNIT = 1_000_000
 
 
-def predict_risk_classes(devices: DataFrame, terms: DataFrame, held_out: str = HELD_OUT) -> DataFrame:
+def predict_risk_classes(
+    devices: DataFrame, terms: DataFrame, held_out: str = HELD_OUT
+) -> DataFrame:
     """Predict the class of the devices of one snapshot that have no proper one or are held out.
 
     For judging the model, a held-out row also has its ``true_class``, and ``commonest_class`` is
     the guess of a model that has learnt nothing but the class shares.
     """
-    described = devices.join(terms.selectExpr(*KEY, "termo"), KEY, "left").selectExpr(
+    described = devices.join(terms.selectExpr(*KEY, "termo"), SHUFFLE_KEY, "left").selectExpr(
         *CODE,
         f"IF({is_one_of('classe_risco', RISK_CLASSES)}, classe_risco, NULL) AS true_class",
         f"true_class IS NOT NULL AND coalesce({held_out}, false) AS held_out",
@@ -69,6 +71,15 @@ def predict_risk_classes(devices: DataFrame, terms: DataFrame, held_out: str = H
     )
 
 
+def held_out_accuracy(predictions: DataFrame) -> DataFrame:
+    """One row: the held-out devices, and the share that the model and the baseline get right."""
+    return predictions.where("held_out").selectExpr(
+        "count(*) AS n_held_out",
+        "avg(int(predicted_class <=> true_class)) AS accuracy",
+        "avg(int(commonest_class <=> true_class)) AS baseline",
+    )
+
+
 def _word_weights(training: DataFrame, shares: list[float]) -> DataFrame:
     """Per word and class, the log of how much likelier the word makes the class."""
     votes = summarize(

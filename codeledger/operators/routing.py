@@ -52,11 +52,12 @@ def route_sheets(listing: DataFrame, mark: str = DEFAULT_MARK) -> DataFrame:
 
 def source_sheets(routed: DataFrame) -> DataFrame:
     """The data sheets of the files without a fault."""
-    return routed.where("role = 'data' AND fault IS NULL").drop("role", "fault", "error", "position")
+    sources = routed.where("role = 'data' AND fault IS NULL")
+    return sources.drop("role", "fault", "error", "position")
 
 
 def file_faults(routed: DataFrame) -> DataFrame:
-    """``versao, path, sheet_name, fault``: each unnumbered sheet, and each otherwise faulty file."""
+    """``versao, path, sheet_name, fault``: each unnumbered sheet and each other faulty file."""
     of_sheet = "fault = 'unnumbered_sheet'"
     return (
         routed.where(f"NOT {of_sheet} OR ({of_sheet} AND role = 'data' AND tabela IS NULL)")

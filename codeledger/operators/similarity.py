@@ -15,6 +15,7 @@ from codeledger.frames import summarize
 from codeledger.operators.joins import join_lookup
 from codeledger.sources.scratch import materialize
 
+TEXT_ID = "md5(to_json(struct(scope, words)))"
 SIGNATURE = ["signature_0", "signature_1"]
 # The subsets that lack two words grow with the square of a text's length; this bounds them.
 MAX_WORDS_TO_DROP_TWO = 12
@@ -38,19 +39,15 @@ def subsets(rows: DataFrame, droppable: str) -> DataFrame:
         *(f"aggregate(hashes_{n}, 0L, (all, one) -> all ^ one) AS whole_{n}" for n in halves),
     )
     # The positions of the dropped words, where -1 stands for none.
-    choices = hashed.selectExpr(
-        "*", "explode(sequence(-1, IF(droppable > 0, n_words - 1, -1))) AS later"
-    ).selectExpr("*", "explode(sequence(-1, IF(droppable > 1 AND later > 0, later - 1, -1))) AS sooner")
-    return choices.selectExpr(
-        *carried,
-        "n_words",
-        "n_words - int(sooner >= 0) - int(later >= 0) AS n_kept",
-        *(
-            f"""whole_{n} ^ coalesce(get(hashes_{n}, sooner), 0) ^ coalesce(get(hashes_{n}, later), 0)
-                AS {SIGNATURE[n]}"""
-            for n in halves
-        ),
-    ).where("n_kept > 0")
+    later = "explode(sequence(-1, IF(droppable > 0, n_words - 1, -1))) AS later"
+    sooner = "explode(sequence(-1, IF(droppable > 1 AND later > 0, later - 1, -1))) AS sooner"
+    signature = (
+        f"whole_{n} ^ nvl(get(hashes_{n}, sooner), 0) ^ nvl(get(hashes_{n}, later), 0) AS {name}"
+        for n, name in enumerate(SIGNATURE)
+    )
+    n_kept = "n_words - int(sooner >= 0) - int(later >= 0) AS n_kept"
+    choices = hashed.selectExpr("*", later).selectExpr("*", sooner)
+    return choices.selectExpr(*carried, "n_words", n_kept, *signature).where("n_kept > 0")
 
 
 def nearest_by_subsets(texts: DataFrame, examples: DataFrame, droppable: str) -> DataFrame:
@@ -100,8 +97,8 @@ def _by_rarest_words(texts: DataFrame, examples: DataFrame, least: str, short: i
     similarity by how many words each has left. Examples with the same bound form a class, and a
     text meets the members of a class only if they could beat the match that it already has.
     """
-    examples = summarize(examples, ["scope", "words"], "min(answer) AS answer")
-    examples = materialize(examples.selectExpr("*", f"{text_id('scope', 'words')} AS id"), "examples")
+    examples = summarize(examples, ["scope", "words", f"{TEXT_ID} AS id"], "min(answer) AS answer")
+    examples = materialize(examples, "examples")
     frequencies = summarize(
         examples.selectExpr("scope", "explode(words) AS word"), ["scope", "word"], "count(*) AS n"
     )
@@ -123,9 +120,12 @@ def _by_rarest_words(texts: DataFrame, examples: DataFrame, least: str, short: i
     postings = materialize(postings, "postings")
     shared_at_most = "least(n_left, their_left)"
     bound = f"{shared_at_most} / (n_words + their_words - {shared_at_most})"
-    probes = join_lookup(
-        rarest(texts, "text_id", "to_beat"), postings.selectExpr(*kind).distinct(), ["scope", "word"]
-    ).where(f"greatest(n_words, their_words) > {short} AND {bound} >= {least} AND {bound} > to_beat")
+    classes = postings.selectExpr(*kind).distinct()
+    probes = (
+        join_lookup(rarest(texts, "text_id", "to_beat"), classes, ["scope", "word"])
+        .where(f"greatest(n_words, their_words) > {short}")
+        .where(f"{bound} >= {least} AND {bound} > to_beat")
+    )
     pairs = probes.join(postings, kind).select("text_id", "id").distinct()
     pairs = join_lookup(materialize(pairs, "pairs"), texts.select("text_id", "words"), ["text_id"])
     pairs = join_lookup(pairs, examples.selectExpr("id", "words AS theirs", "answer"), ["id"])
@@ -134,11 +134,6 @@ def _by_rarest_words(texts: DataFrame, examples: DataFrame, least: str, short: i
     return scored.where(f"similarity >= {least}")
 
 
-def text_id(scope: str, words: str) -> str:
-    """SQL for an identifier that texts share if their scopes and word sets are equal."""
-    return f"md5(to_json(struct({scope}, {words})))"
-
-
 def _best(hits: DataFrame) -> DataFrame:
     best = summarize(hits, ["text_id"], "min(struct(-similarity AS distance, answer)) AS best")
     return best.selectExpr("text_id", "-best.distance AS similarity", "best.answer")

@@ -26,7 +26,9 @@ def stop_load_after_core(staged: Frames, store: Store) -> None:
         load_releases(staged, _StoreWithoutExtensions(store.spark, store.root))
 
 
-def stop_extract_while_writing(files: DataFrame, staging: Staging, mark: str = DEFAULT_MARK) -> None:
+def stop_extract_while_writing(
+    files: DataFrame, staging: Staging, mark: str = DEFAULT_MARK
+) -> None:
     """Extract ``files`` so that the extensions are staged and the core's tasks die in mid-file."""
     with _until_stopped("extraction"):
         extract_workbooks(files, _StagingWithDyingCore(staging.spark, staging.root), mark)

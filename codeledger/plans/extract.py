@@ -80,7 +80,7 @@ def extract_sheets(
 
 
 def find_faults(files: DataFrame, mark: str = DEFAULT_MARK) -> DataFrame:
-    """Every fault for which extraction refuses a release, of which its outcome has only a digest."""
+    """Every fault for which extraction refuses a release. Its outcome has only a digest."""
     listing, rows = decode_sheets(files, mark)
     routed = route_sheets(listing, mark)
     layouts = find_layouts(source_sheets(routed), rows)

@@ -30,13 +30,11 @@ class HistoryTable:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        def table(name: str, *columns: str, sort_by: list[str]) -> PartitionedTable:
-            schema = dict.fromkeys([*columns, "generation"], "string")
-            return PartitionedTable(spark, f"{root}/{name}", schema, ["generation"], sort_by, sort_by)
-
+        runs = dict.fromkeys([*RUN, "row_hash", "generation"], "string")
+        releases = dict.fromkeys(["versao", "generation"], "string")
         self._spark = spark
-        self._runs = table("runs", *RUN, "row_hash", sort_by=CODE)
-        self._releases = table("releases", "versao", sort_by=[])
+        self._runs = PartitionedTable(spark, f"{root}/runs", runs, ["generation"], CODE, RUN)
+        self._releases = PartitionedTable(spark, f"{root}/releases", releases, ["generation"])
 
     def read(self) -> DataFrame:
         return self._runs.read([str(self._generation())]).drop("generation")

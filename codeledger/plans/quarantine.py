@@ -79,7 +79,9 @@ def _load_target(
             set_aside.replace(rows.to(set_aside.struct))
         set_aside.replace_with_nothing([(versao,) for versao in repaired])
 
-    write_table = partial(apply_upsert, table, target, usable.where("action != 'unchanged'"), counts)
+    def write_table() -> None:
+        apply_upsert(table, target, usable.where("action != 'unchanged'"), counts)
+
     run_together(store.spark, [write_quarantine, write_table])
     return usable.selectExpr(*KEY, "action"), tally(counts, _OUTCOMES)
 

@@ -2,7 +2,8 @@
 
 from codeledger.queries.common_sql import CALENDAR, KEY, LATEST, in_force, valid_on
 
-_CATALOG = f"stored_terms LEFT JOIN stored_drugs USING ({KEY}) LEFT JOIN stored_devices USING ({KEY})"
+_CATALOG = f"""stored_terms
+    LEFT JOIN stored_drugs USING ({KEY}) LEFT JOIN stored_devices USING ({KEY})"""
 
 VOLUME_PER_TERMINOLOGY = """
 SELECT tabela, count(*) AS n_rows, rank() OVER (ORDER BY count(*) DESC) AS volume_rank

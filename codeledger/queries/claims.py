@@ -72,8 +72,8 @@ def suggest_claim_codes(
     """A code for each description received from ``cutoff`` on. The accuracy is logged."""
     suggestions = coding.suggest_codes(*_lines_and_terms(spark, data_dir), cutoff)
     suggestions = materialize(suggestions, "suggestions")
-    scores = suggestions.selectExpr("count(is_correct)", "round(avg(int(is_correct)), 3)")
-    log.info("suggested codes for %d labelled lines: accuracy %s", *scores.first())
+    scores = coding.suggestion_accuracy(suggestions).first()
+    log.info("suggested codes for %d labelled lines: accuracy %.5s", *scores)
     return suggestions.drop("is_correct")
 
 

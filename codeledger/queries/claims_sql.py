@@ -45,15 +45,18 @@ candidate AS (FROM staged_terms WHERE versao = (SELECT max(versao) FROM staged_t
 affected AS (
     SELECT DISTINCT tabela, codigo, if(n.codigo IS NULL, 'removed', 'changed') AS change
     FROM stored_terms o LEFT JOIN candidate n USING (tabela, codigo)
-    WHERE o.versao = {LATEST} AND n.row_hash IS DISTINCT FROM o.row_hash AND EXISTS (FROM candidate))
-SELECT tabela, codigo, change, count(line_id) AS n_lines, count(DISTINCT provider_id) AS n_providers,
+    WHERE o.versao = {LATEST} AND n.row_hash IS DISTINCT FROM o.row_hash
+        AND EXISTS (FROM candidate))
+SELECT tabela, codigo, change, count(line_id) AS n_lines,
+    count(DISTINCT provider_id) AS n_providers,
     coalesce(sum(amount_cents), 0)::BIGINT AS amount_cents
 FROM affected LEFT JOIN lines USING (tabela, codigo) GROUP BY ALL
 """
 
 DEVICE_SPEND_AS_OF = f"""
 WITH {JUDGED}
-SELECT coalesce({trim("fabricante")}, '') AS maker, coalesce({trim("classe_risco")}, '') AS risk_class,
+SELECT coalesce({trim("fabricante")}, '') AS maker,
+    coalesce({trim("classe_risco")}, '') AS risk_class,
     count(*) AS n_lines, count(DISTINCT (tabela, codigo)) AS n_codes,
     coalesce(sum(quantity), 0)::BIGINT AS quantity,
     coalesce(sum(amount_cents), 0)::BIGINT AS amount_cents
@@ -63,7 +66,8 @@ FROM judged JOIN stored_devices USING ({KEY}) GROUP BY ALL
 _BARE = f"nullif({BARE_CODE}, '') AS bare"
 
 REPAIR_CLAIM_CODES = f"""
-SELECT tabela, l.codigo, count(DISTINCT line_id) AS n_lines, count(DISTINCT t.codigo) AS n_candidates,
+SELECT tabela, l.codigo, count(DISTINCT line_id) AS n_lines,
+    count(DISTINCT t.codigo) AS n_candidates,
     if(n_candidates = 1, min(t.codigo), NULL) AS repaired_codigo
 FROM (SELECT *, {_BARE} FROM claim_lines ANTI JOIN stored_terms USING (tabela, codigo)) l
 LEFT JOIN (SELECT DISTINCT tabela, codigo, {_BARE} FROM stored_terms) t USING (tabela, bare)
@@ -97,7 +101,8 @@ texts AS (SELECT line_id, tabela, {_words("item_text")} FROM lines WHERE codigo
 terms AS (SELECT tabela, codigo, {_words("termo")} FROM stored_terms WHERE versao = {LATEST})
 SELECT line_id, tabela, codigo, count(*) / (l.n + t.n - count(*)) AS similarity
 FROM (SELECT line_id, tabela, len(words) AS n, unnest(words) AS word FROM texts) l
-JOIN (SELECT tabela, codigo, len(words) AS n, unnest(words) AS word FROM terms) t USING (tabela, word)
+JOIN (SELECT tabela, codigo, len(words) AS n, unnest(words) AS word FROM terms) t
+    USING (tabela, word)
 GROUP BY line_id, tabela, codigo, l.n, t.n HAVING similarity >= 0.7
 QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY similarity DESC, codigo) = 1
 """

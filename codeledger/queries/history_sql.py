@@ -31,7 +31,8 @@ def _runs(rows: str, state: str) -> str:
     """Within a run, a release's number less the row's number among equal states is constant."""
     return f"""
     SELECT tabela, codigo, min(versao) AS from_versao, max(versao) AS to_versao, {state}
-    FROM (SELECT *, n - row_number() OVER (PARTITION BY tabela, codigo, {state} ORDER BY n) AS island
+    FROM (
+        SELECT *, n - row_number() OVER (PARTITION BY tabela, codigo, {state} ORDER BY n) AS island
         FROM {rows} JOIN releases USING (versao))
     GROUP BY tabela, codigo, {state}, island"""
 
@@ -102,7 +103,8 @@ FROM pairs WHERE change != 'unchanged'
 
 def _moved_dates(field: str) -> str:
     return f"""
-    SELECT n.versao, tabela, codigo, '{field}' AS field, o.{field} AS old_date, n.{field} AS new_date,
+    SELECT n.versao, tabela, codigo, '{field}' AS field,
+        o.{field} AS old_date, n.{field} AS new_date,
         (first_day - least(old_date, new_date))::INT AS days_back
     FROM stored_terms n JOIN stored_terms o USING (tabela, codigo)
     JOIN steps ON steps.versao = n.versao AND prior_versao = o.versao"""
@@ -132,7 +134,8 @@ DRUG_HISTORY = _history("medicamento")
 DEVICE_HISTORY = f"""
 WITH {RELEASES},
 states AS (
-    SELECT {KEY}, termo, fabricante, classe_risco, t.row_hash AS term_hash, d.row_hash AS device_hash
+    SELECT {KEY}, termo, fabricante, classe_risco,
+        t.row_hash AS term_hash, d.row_hash AS device_hash
     FROM stored_terms t LEFT JOIN stored_devices d USING ({KEY}) WHERE tabela = '19'),
 runs AS ({_runs("states", "term_hash, device_hash")})
 SELECT runs.codigo, from_versao, to_versao,
@@ -180,7 +183,8 @@ WITH {CALENDAR},
 reigns AS (SELECT *, lead(first_day) OVER (ORDER BY versao) - 1 AS last_day FROM calendar),
 pieces AS (
     SELECT tabela, codigo,
-        greatest(first_day, inicio_vigencia) AS usable_from, least(last_day, fim_vigencia) AS usable_to
+        greatest(first_day, inicio_vigencia) AS usable_from,
+        least(last_day, fim_vigencia) AS usable_to
     FROM stored_terms JOIN reigns USING (versao) WHERE coalesce(usable_from <= usable_to, true)),
 starts AS (
     SELECT tabela, codigo, usable_from FROM pieces
@@ -213,6 +217,7 @@ walks AS (
     FROM walks JOIN links USING (tabela)
     WHERE old_codigo = final_codigo AND versao > last_versao GROUP BY tabela, codigo, hops)
 SELECT *, EXISTS (FROM stored_terms t
-    WHERE t.versao = {LATEST} AND t.tabela = walks.tabela AND t.codigo = final_codigo) AS still_listed
+    WHERE t.versao = {LATEST} AND t.tabela = walks.tabela AND t.codigo = final_codigo)
+    AS still_listed
 FROM walks QUALIFY hops = max(hops) OVER (PARTITION BY tabela, codigo)
 """

@@ -126,8 +126,8 @@ def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     lists = ["target", "versao", "tabela"]
     before = per_target(TARGETS, stored.get).selectExpr(*lists, "1 AS n_before")
     after = per_target(TARGETS, store.read().get).selectExpr(*lists, "1 AS n_after")
-    counts = (f"coalesce(sum({name}), 0) AS {name}" for name in ("n_before", "n_deleted", "n_after"))
-    return summarize(union_all([before, deleted, after]), lists, *counts)
+    counts = (f"sum({name}) AS {name}" for name in ("n_before", "n_deleted", "n_after"))
+    return summarize(union_all([before, deleted, after]), lists, *counts).fillna(0)
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,8 +153,8 @@ def reload_leftovers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ignored_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged edits that a load skips because the hash is the same, such as padding."""
-    staged, stored = (read_table(spark, data_dir, name) for name in ("staged_terms", "stored_terms"))
-    return merge.ignored_edits(staged, stored)
+    staged = read_table(spark, data_dir, "staged_terms")
+    return merge.ignored_edits(staged, read_table(spark, data_dir, "stored_terms"))
 
 
 def _sizes(store: Store, *by: str) -> DataFrame:

@@ -10,7 +10,7 @@ _ORPHANS = f"""orphans AS (
     ANTI JOIN staged_terms USING ({KEY}) ANTI JOIN stored_terms USING ({KEY})
     WHERE codigo IS NOT NULL)"""
 
-# ``loaded`` has the staged rows that go in, with their action, and ``merged`` the tables afterwards.
+# ``loaded`` has the staged rows that go in, with their action, and ``merged`` the result.
 _MERGED = f"""merged AS (
     SELECT * EXCLUDE (staged_at) FROM loaded WHERE action != 'unchanged'
     UNION ALL BY NAME
@@ -77,15 +77,17 @@ FROM staged ANTI JOIN staged_devices USING (versao)
 LOAD_PREVIEW = f"""
 WITH {STORED}, {STAGED}, {_ORPHANS},
 judged AS (
-    SELECT target, {KEY}, staged.termo, {_ACTION} AS action,
-        count(codigo) OVER (PARTITION BY target, {KEY}) > 1 AS is_repeated, is_orphan
+    SELECT target, {KEY}, is_orphan,
+        codigo IS NULL OR (target = 'termo' AND staged.termo IS NULL) AS has_null,
+        count(codigo) OVER (PARTITION BY target, {KEY}) > 1 AS is_repeated,
+        if(is_orphan OR has_null OR is_repeated, NULL, {_ACTION}) AS action
     FROM staged LEFT JOIN stored USING (target, {KEY})
     LEFT JOIN (SELECT DISTINCT {KEY}, true AS is_orphan FROM orphans) USING ({KEY}))
 SELECT versao, tabela, target,
     count(*) FILTER (action = 'inserted') AS inserted,
     count(*) FILTER (action = 'updated') AS updated,
     count(*) FILTER (action = 'unchanged') AS unchanged,
-    count(*) FILTER (codigo IS NULL OR (target = 'termo' AND termo IS NULL)) AS null_value,
+    count(*) FILTER (has_null) AS null_value,
     count(*) FILTER (is_repeated) AS duplicate_key,
     count(*) FILTER (is_orphan) AS orphan
 FROM judged GROUP BY ALL

@@ -9,7 +9,7 @@ from codeledger.model import CODE, DEVICES, TERMS
 from codeledger.operators import constraints, makers, quality
 from codeledger.operators.duplicates import duplicate_devices
 from codeledger.operators.releases import latest_snapshot
-from codeledger.operators.risk import predict_risk_classes
+from codeledger.operators.risk import held_out_accuracy, predict_risk_classes
 from codeledger.sources.inputs import STAGED_TABLES, STORED_TABLES, read_stored, read_table
 from codeledger.sources.scratch import materialize
 
@@ -73,10 +73,6 @@ def predict_risk_class(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = read_stored(spark, data_dir)
     predictions = predict_risk_classes(latest_snapshot(stored[DEVICES]), stored[TERMS])
     predictions = materialize(predictions, "risk-classes")
-    scores = predictions.where("held_out").selectExpr(
-        "count(*)",
-        "round(avg(int(predicted_class <=> true_class)), 3)",
-        "round(avg(int(commonest_class <=> true_class)), 3)",
-    )
-    log.info("risk classes of %d held-out devices: accuracy %s, baseline %s", *scores.first())
+    scores = held_out_accuracy(predictions).first()
+    log.info("risk classes of %d held-out devices: accuracy %.5s, baseline %.5s", *scores)
     return predictions.selectExpr(*CODE, "held_out", "predicted_class", "confidence")

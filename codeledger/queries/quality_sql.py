@@ -55,7 +55,8 @@ TERMS_MISSING_EXTENSION = union(
     lambda target: f"""
     SELECT {KEY}, '{target}' AS target, termo,
         (SELECT max(e.versao) FROM stored_{TABLES[target]} e
-        WHERE e.tabela = t.tabela AND e.codigo = t.codigo AND e.versao < t.versao) AS last_seen_versao
+        WHERE e.tabela = t.tabela AND e.codigo = t.codigo AND e.versao < t.versao)
+        AS last_seen_versao
     FROM stored_terms t ANTI JOIN stored_{TABLES[target]} USING ({KEY})
     WHERE tabela = '{LISTS[target]}'""",
 )
@@ -104,7 +105,8 @@ FROM holdings WHERE is_registered GROUP BY ALL HAVING greatest(n_makers, n_risk_
 
 MAKER_GROUPS = f"""
 WITH RECURSIVE {_HOLDINGS},
-held AS (SELECT DISTINCT registration, maker FROM holdings WHERE is_registered AND maker IS NOT NULL),
+held AS (
+    SELECT DISTINCT registration, maker FROM holdings WHERE is_registered AND maker IS NOT NULL),
 links AS (SELECT DISTINCT a.maker, b.maker AS other FROM held a JOIN held b USING (registration)),
 reach AS (
     SELECT maker, maker AS origin FROM holdings WHERE maker IS NOT NULL

@@ -67,7 +67,8 @@ def extra_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     table = PartitionedTable(spark, path, dict(rows.dtypes), ["versao"], SLICE, KEY)
     table.replace(rows)
     entries = "explode(from_json(extras, 'map<string, string>')) AS (label, value)"
-    return table.read().selectExpr("*", entries).selectExpr(*assembly.ORIGIN, "label", *KEY, "value")
+    values = table.read().selectExpr("*", entries)
+    return values.selectExpr(*assembly.ORIGIN, "label", *KEY, "value")
 
 
 def sheet_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,8 @@ FROM judged GROUP BY ALL
 
 STREAM_WEEKLY_CODE_USAGE = f"""
 WITH {LINES},
-codes AS (SELECT tabela, codigo, max(versao) = {LATEST} AS is_listed FROM stored_terms GROUP BY 1, 2)
+codes AS (
+    SELECT tabela, codigo, max(versao) = {LATEST} AS is_listed FROM stored_terms GROUP BY 1, 2)
 SELECT date_trunc('week', service_date)::DATE AS week_start, tabela, codigo,
     CASE is_listed WHEN true THEN 'listed' WHEN false THEN 'removed' ELSE 'unknown' END AS standing,
     count(*) AS n_lines, coalesce(sum(quantity), 0)::BIGINT AS quantity

@@ -22,12 +22,16 @@ log = logging.getLogger(__name__)
 _UNREADABLE_FILES_LOGGED = 100
 
 
-def release_file_inventory(spark: SparkSession, data_dir: str, mark: str = DEFAULT_MARK) -> DataFrame:
+def release_file_inventory(
+    spark: SparkSession, data_dir: str, mark: str = DEFAULT_MARK
+) -> DataFrame:
     """Every file of every release, and whether its name has it read, skipped or refused."""
     return routing.file_inventory(_files(spark, data_dir), mark)
 
 
-def workbook_sheet_listing(spark: SparkSession, data_dir: str, mark: str = DEFAULT_MARK) -> DataFrame:
+def workbook_sheet_listing(
+    spark: SparkSession, data_dir: str, mark: str = DEFAULT_MARK
+) -> DataFrame:
     """The sheets of every readable workbook, as data, cover, index or metadata."""
     sheets = list_sheets(_files(spark, data_dir), mark).where("position IS NOT NULL")
     role = f"{sheet_role('sheet_name')} AS role"
@@ -40,7 +44,9 @@ def release_manifest(spark: SparkSession, data_dir: str, mark: str = DEFAULT_MAR
     return routing.manifest(routing.source_sheets(routed))
 
 
-def release_routing_faults(spark: SparkSession, data_dir: str, mark: str = DEFAULT_MARK) -> DataFrame:
+def release_routing_faults(
+    spark: SparkSession, data_dir: str, mark: str = DEFAULT_MARK
+) -> DataFrame:
     """A quick check before extraction: the files, sheets and releases that cannot be routed."""
     files = _files(spark, data_dir)
     return routing.routing_faults(files, routing.route_sheets(list_sheets(files, mark), mark))
@@ -51,7 +57,9 @@ def workbook_faults(spark: SparkSession, data_dir: str, mark: str = DEFAULT_MARK
     return find_faults(_files(spark, data_dir), mark)
 
 
-def decode_workbook_cells(spark: SparkSession, data_dir: str, mark: str = DEFAULT_MARK) -> DataFrame:
+def decode_workbook_cells(
+    spark: SparkSession, data_dir: str, mark: str = DEFAULT_MARK
+) -> DataFrame:
     """Every filled cell of every data sheet, as text. Unreadable files are logged and left out."""
     listing, rows = decode_sheets(_files(spark, data_dir), mark)
     unreadable = listing.where("error IS NOT NULL").select("path", "error")
@@ -77,7 +85,9 @@ def extract_extensions(spark: SparkSession, data_dir: str, mark: str = DEFAULT_M
     return rows.selectExpr("target", *KEY, *EXTENSION_COLUMNS, "row_hash")
 
 
-def resume_stopped_extract(spark: SparkSession, data_dir: str, mark: str = DEFAULT_MARK) -> DataFrame:
+def resume_stopped_extract(
+    spark: SparkSession, data_dir: str, mark: str = DEFAULT_MARK
+) -> DataFrame:
     """Let an extraction die while it writes, run it again, and describe each slice of staging."""
     files, staging = _files(spark, data_dir), empty_staging(spark)
     stop_extract_while_writing(files, staging, mark)

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 SETTINGS = {
+    "spark.app.name": "codeledger",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Table writes rely on adaptive execution to split the large lists and merge the tiny ones.
@@ -21,5 +22,5 @@ def get_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """The running session, or a new one. Leave ``master`` unset under ``spark-submit``."""
-    builder = SparkSession.builder.appName("codeledger").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -57,14 +57,17 @@ SCHEMAS: dict[str, Schema] = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(ddl(SCHEMAS[name])).parquet(f"{escape_glob(data_dir)}/{name}.parquet")
+    return spark.read.schema(ddl(SCHEMAS[name])).parquet(escape_glob(f"{data_dir}/{name}.parquet"))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
-    """A table as a stream of its files; ``options`` such as ``maxBytesPerTrigger`` pace it."""
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int = 256 << 30
+) -> DataFrame:
+    """A table as a stream of its files. A backlog comes in batches, each committed by itself."""
     # The file source takes a folder or a pattern. As a pattern, the table may also be one file.
-    pattern = f"{escape_glob(data_dir)}/{{{name}.parquet}}"
-    return spark.readStream.schema(ddl(SCHEMAS[name])).options(**options).parquet(pattern)
+    pattern = escape_glob(f"{data_dir}/") + f"{{{name}.parquet}}"
+    reader = spark.readStream.schema(ddl(SCHEMAS[name]))
+    return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(pattern)
 
 
 def read_stored(spark: SparkSession, data_dir: str) -> Frames:

@@ -122,7 +122,9 @@ class PartitionedTable:
         )
         return reader.parquet(*map(escape_glob, folders.values())).selectExpr(*columns)
 
-    def _folders(self, depth: int, only: Collection[Partition] | None = None) -> dict[Partition, str]:
+    def _folders(
+        self, depth: int, only: Collection[Partition] | None = None
+    ) -> dict[Partition, str]:
         files, found = FileSystem(self.spark, self.path), {(): self.path}
         for level, column in enumerate(self.partition_by[:depth], start=1):
             found = {
@@ -190,4 +192,5 @@ class Store(TargetTables):
 
     def table(self, target: Target) -> PartitionedTable:
         is_large = is_one_of("tabela", (extension.tabela for extension in EXTENSIONS))
-        return self._table(target, ["versao", "section"], section=f"IF({is_large}, tabela, 'other')")
+        section = f"IF({is_large}, tabela, 'other')"
+        return self._table(target, ["versao", "section"], section=section)

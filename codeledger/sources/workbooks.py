@@ -68,7 +68,7 @@ def list_sheets(files: DataFrame, mark: str = DEFAULT_MARK) -> DataFrame:
 def decode_sheets(
     files: DataFrame, mark: str = DEFAULT_MARK, block_bytes: int = BLOCK_BYTES
 ) -> Decoded:
-    """Read every data sheet as text, once. Columns that are empty throughout a sheet are dropped."""
+    """Read every data sheet as text, once, dropping the columns that are empty throughout."""
     is_data = f"coalesce({sheet_role('sheet_name')} = 'data', true)"
     blocks = (
         _expand(_opened(files, mark), partial(_cut_file, block_bytes=block_bytes), _BLOCKS)

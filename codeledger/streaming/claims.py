@@ -120,5 +120,5 @@ class WeeklyCodeUsage(StreamJob):
         return {"count": first_deliveries(lines).foreachBatch(self._count)}
 
     def _count(self, lines: DataFrame, batch_id: int) -> None:
-        subtotals = summarize(lines, ["week_start", *CODE], "count(*) AS n_lines", total("quantity"))
-        self._subtotals.write(subtotals, batch_id)
+        sums = ("count(*) AS n_lines", total("quantity"))
+        self._subtotals.write(summarize(lines, ["week_start", *CODE], *sums), batch_id)

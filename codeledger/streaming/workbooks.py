@@ -9,6 +9,7 @@ from codeledger.frames import summarize, union_all
 from codeledger.functions.names import DEFAULT_MARK, is_ignored
 from codeledger.model import TARGETS, Target
 from codeledger.operators.assembly import assemble
+from codeledger.operators.joins import join_lookup
 from codeledger.operators.layouts import find_layouts, layout_faults
 from codeledger.operators.routing import file_faults, route_sheets, source_sheets
 from codeledger.sources.scratch import materialize, scratch_scope
@@ -16,9 +17,11 @@ from codeledger.sources.tables import PartitionedTable, Staging
 from codeledger.sources.workbooks import decode_sheets
 from codeledger.streaming.job import StreamJob
 
+_FILE = dict.fromkeys(["path", "versao", "status", "cause"], "string")
+
 
 class ArrivalStaging(Staging):
-    """Staging that grows file by file: a slice has a folder per batch, and rows keep their ``path``.
+    """Staging that grows by files: a slice has a folder per batch, and rows keep their ``path``.
 
     The load jobs read it like any other staging. It needs a root of its own.
     """
@@ -36,7 +39,7 @@ class WorkbookExtraction(StreamJob):
         super().__init__(spark, root)
         self.staging = ArrivalStaging(spark, f"{root}/staging")
         self._mark = mark
-        self._files = self._log("files", dict.fromkeys(["path", "versao", "status", "cause"], "string"))
+        self._files = self._log("files", _FILE)
 
     def files(self) -> DataFrame:
         """Every file seen, with its ``status`` and, if it was rejected, the ``cause``."""
@@ -60,28 +63,26 @@ class WorkbookExtraction(StreamJob):
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"extract": stream.writeStream.foreachBatch(self._extract)}
 
+    @scratch_scope()
     def _extract(self, arrived: DataFrame, batch_id: int) -> None:
-        files = arrived.join(self._files.read(before=batch_id), "path", "left_anti")
-        with scratch_scope():
-            listing, rows = decode_sheets(files, self._mark)
-            routed = route_sheets(listing, self._mark)
-            layouts = materialize(find_layouts(source_sheets(routed), rows), "layouts")
-            causes = summarize(
-                union_all([file_faults(routed), layout_faults(layouts)]),
-                ["path"],
-                """array_join(sort_array(collect_set(
-                    concat_ws(' ', fault, nullif(subject, '')))), '; ') AS cause""",
-            )
-            status = f"""CASE WHEN {is_ignored("path", self._mark)} THEN 'ignored'
-                WHEN cause IS NOT NULL THEN 'rejected' ELSE 'staged' END AS status"""
-            judged = files.select("path", "versao").join(causes, "path", "left")
-            self._files.write(judged.selectExpr("*", status), batch_id)
-            rejected = self._files.read_batch(batch_id).where("status = 'rejected'")
-            accepted = layouts.join(rejected, "path", "left_anti")
-            stamp = f"'{batch_id}' AS batch"
-            self.staging.write(
-                {
-                    target: assemble(rows, accepted, target, "path").selectExpr("*", stamp)
-                    for target in TARGETS
-                }
-            )
+        resent = arrived.select("path").join(self._files.read(before=batch_id), "path", "left_semi")
+        files = join_lookup(arrived, resent, ["path"], "left_anti", measure=True)
+        listing, rows = decode_sheets(files, self._mark)
+        routed = route_sheets(listing, self._mark)
+        layouts = materialize(find_layouts(source_sheets(routed), rows), "layouts")
+        self._record(files, union_all([file_faults(routed), layout_faults(layouts)]), batch_id)
+
+        rejected = self._files.read_batch(batch_id).where("status = 'rejected'")
+        accepted = layouts.join(rejected, "path", "left_anti")
+        stamped = accepted.selectExpr("*", f"'{batch_id}' AS batch")
+        self.staging.write(
+            {target: assemble(rows, stamped, target, "path", "batch") for target in TARGETS}
+        )
+
+    def _record(self, files: DataFrame, faults: DataFrame, batch_id: int) -> None:
+        kinds = "sort_array(collect_set(concat_ws(' ', fault, nullif(subject, ''))))"
+        causes = summarize(faults, ["path"], f"array_join({kinds}, '; ') AS cause")
+        status = f"""CASE WHEN {is_ignored("path", self._mark)} THEN 'ignored'
+            WHEN cause IS NOT NULL THEN 'rejected' ELSE 'staged' END AS status"""
+        judged = files.select("path", "versao").join(causes, "path", "left")
+        self._files.write(judged.selectExpr("*", status), batch_id)

@@ -7,8 +7,6 @@ from codeledger.session import get_session
 from tests.support.awkward import awkward_tables
 from tests.support.tables import write_tables
 
-pytest.register_assert_rewrite("tests.support.compare")
-
 
 @pytest.fixture(scope="session")
 def spark():

@@ -1 +1,5 @@
 """Builders of test data, and plain single-machine versions of results to compare with."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support.compare")

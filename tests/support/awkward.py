@@ -8,7 +8,7 @@ from itertools import product
 from random import Random
 
 from codeledger.model import TARGETS, TERMS, Target
-from codeledger.sources.inputs import STAGED_TABLES, STORED_TABLES
+from codeledger.sources.inputs import SCHEMAS, STAGED_TABLES, STORED_TABLES
 from tests.support.plain_extract import fingerprint
 from tests.support.tables import NOON
 from tests.support.workbooks import (
@@ -23,10 +23,10 @@ from tests.support.workbooks import (
 
 STORED_RELEASES = ["", "202401", "2024013", "202403", "202413", "202503", "202601", "3/é=%41 *"]
 LISTS = ["18", "018", "19", "20", "22", "", " 19"]
-CODES = ["1", "01", "1 ", " 1", "0", "", "A-1", "a1", "7\n", "é", "\U0001f600", "～"]
+CODES = ["1", "01", "1 ", " 1", "0", "", "A-1", "a1", "7\n", "é", "\U0001f600", "\uff5e"]
 WORDINGS = [
-    "Sonda fina", " Sonda fina\xa0", "sonda FINA", "Catéter de 12 mm", "Catéter de 12 mm", "",
-    "　", "a b c d e f g h i j k l", "Luva​", "12", "__NULL__", "it's ${x} \\ \"y\"",
+    "Sonda fina", " Sonda fina\xa0", "sonda FINA", "Cate\u0301ter de 12 mm", "Catéter de 12 mm", "",
+    "\u3000", "a b c d e f g h i j k l", "Luva\u200b", "12", "__NULL__", "it's ${x} \\ \"y\"",
 ]
 DAYS = [
     date(2023, 12, 31), date(2024, 1, 1), date(2024, 2, 29), date(2024, 3, 1), date(2025, 3, 15),
@@ -40,7 +40,8 @@ VALUES = {
 }
 CELLS = [
     "1", "01", " 2", "Sonda", " ", "\xa0", "", None, None, "Código", "2012-1-5", "2012-01-05T08:30",
-    "2012-1-5 00:00", "2012-02-30", "0000-01-01", "1500-02-28", "10/10/2012", "41192", " 2012-01-05",
+    "2012-1-5 00:00", "2012-02-30", "0000-01-01", "1500-02-28", "10/10/2012", "41192",
+    " 2012-01-05",
 ]
 EXTRA_LABELS = ["Sigla", "", "TERMO", "descricao", "Descrição detalhada", 'a"b|c', None]
 FAULTY_LABELS = ["Grupo", "Termo", "Código", "Sigla", "modelo"]
@@ -80,8 +81,9 @@ def _stored_and_staged(random: Random) -> dict[str, list[dict]]:
     dirty = list(product(["202403", "4 new"], LISTS, [*CODES, None]))
     tables = {}
     for target in TARGETS:
+        share = 0.8 if target.is_extension else 1
         own = [
-            some((key for key in keys if target.tabela in (None, key[1])), 1 if target is TERMS else 0.8)
+            some((key for key in keys if target.tabela in (None, key[1])), share)
             for keys in (stored, clean, random.choices(dirty, k=200))
         ]
         if target.is_extension:
@@ -120,9 +122,7 @@ def _sheets(random: Random) -> tuple[list[dict], list[dict]]:
     sheets, rows = [], [{"sheet_id": -1, "row_idx": 0, "cells": CORE_HEADER}]
     for sheet_id in range(70):
         versao, tabela = random.choice(["202402", "202601", "faulty"]), random.choice(LISTS)
-        sheets.append(
-            {"sheet_id": sheet_id, "versao": versao, "tabela": tabela, "path": "p", "sheet_name": "s"}
-        )
+        sheets.append(dict(zip(SCHEMAS["sheets"], (sheet_id, versao, tabela, "a.xlsx", "Itens"))))
         grid = _grid(random, tabela, is_sound=versao != "faulty")
         if versao == "faulty" and random.random() < 0.1:
             grid = []
@@ -160,7 +160,7 @@ def _workbooks(random: Random) -> list[dict]:
         },
         "faulty sheets": {f"{n}/TERM 19.xlsx": book({"Itens": "19"}, False) for n in range(6)},
         "faulty files": {
-            combined: book({"Tab 1": "", "tab 2": "", "índice": ""}),
+            combined: book({"Tab 1": "", "tab 2": "", "i\u0301ndice": ""}),
             "TERM 1.xlsx": book({"a": "", "b": ""}),
             "TERM 2.xlsx": book({"Capa": ""}),
             "TERM 3.xlsx": b"",
@@ -202,10 +202,7 @@ def _claim_lines(random: Random) -> list[dict]:
 def _withdrawals(random: Random) -> list[dict]:
     keys = random.choices(list(product([*STORED_RELEASES, None], LISTS, [*CODES, None])), k=100)
     keys += [*product(["202401"], LISTS, CODES), *product(["202503"], ["20"], [*CODES, "no core"])]
-    return [
-        {"request_id": n, "versao": versao, "tabela": tabela, "codigo": codigo, "requested_at": NOON}
-        for n, (versao, tabela, codigo) in enumerate(keys)
-    ]
+    return [dict(zip(SCHEMAS["withdrawals"], (n, *key, NOON))) for n, key in enumerate(keys)]
 
 
 def _rules(random: Random) -> list[dict]:

@@ -55,8 +55,8 @@ def read_cells(content: bytes) -> dict[str, dict[tuple[int, int], str]]:
     strings = [inner(item, "t") for item in items]
     styles = elements(members["styles"], "cellXfs")[0].getElementsByTagName("xf")
     is_date = [style.getAttribute("numFmtId") in ("14", "22", "164") for style in styles]
-    settings = elements("workbook.xml", "workbookPr")[0]
-    epoch = datetime(1904, 1, 1) if settings.getAttribute("date1904") == "1" else datetime(1899, 12, 30)
+    is_1904 = elements("workbook.xml", "workbookPr")[0].getAttribute("date1904") == "1"
+    epoch = datetime(1904, 1, 1) if is_1904 else datetime(1899, 12, 30)
 
     def text(cell) -> str:
         kind, value = cell.getAttribute("t"), inner(cell, "v")
@@ -91,9 +91,11 @@ def normalize(cells: dict[tuple[int, int], str], target: Target) -> list[tuple]
     while (starts[0], len(labels)) in cells:
         labels.append(cells[starts[0], len(labels)].strip())
     columns = {
-        f: [at for at, label in enumerate(labels) if label in f.accepted_labels] for f in target.fields
+        f: [at for at, label in enumerate(labels) if label in f.accepted_labels]
+        for f in target.fields
     }
-    if len(set(labels)) < len(labels) or not all(f.required <= len(c) <= 1 for f, c in columns.items()):
+    fits = all(f.required <= len(matches) <= 1 for f, matches in columns.items())
+    if not fits or len(set(labels)) < len(labels):
         return None
     records = []
     for row in rows:
@@ -134,13 +136,14 @@ def examine(path: str, versao: str, content: bytes, **_) -> File:
         return file
 
     is_combined = "Demais terminologias" in name
+    mark = "Tab" if is_combined else "TERM"
     numbers = {
-        sheet: re.findall("Tab ([0-9]+)", sheet) if is_combined else re.findall("TERM ([0-9]+)", name)
+        sheet: re.findall(f"{mark} ([0-9]+)", sheet if is_combined else name)
         for sheet in file.sheets
         if role(sheet) == "data"
     }
     if is_combined:
-        file.routing_faults = [(sheet, "unnumbered_sheet") for sheet in numbers if not numbers[sheet]]
+        file.routing_faults = [(tab, "unnumbered_sheet") for tab in numbers if not numbers[tab]]
     elif len(numbers) != 1 or not all(numbers.values()):
         file.routing_faults = [(None, "sheet_count" if len(numbers) != 1 else "unknown_file")]
     if not file.routing_faults:

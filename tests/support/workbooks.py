@@ -13,7 +13,9 @@ MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
 
-DATE_LABELS = ["Data de início de vigência", "Data de fim de vigência", "Data de fim de implantação"]
+DATE_LABELS = [
+    "Data de início de vigência", "Data de fim de vigência", "Data de fim de implantação"
+]
 CORE_HEADER = ["Código do Termo", "Termo", *DATE_LABELS]
 DRUG_HEADER = [*CORE_HEADER, "Apresentação", "Laboratório", "REGISTRO ANVISA"]
 DEVICE_HEADER = [
@@ -56,7 +58,10 @@ def workbook(sheets: dict[str, list[list] | str], shared=True, is_1904=False) ->
         parts = []
         for number, values in enumerate(rows, start=1):
             cells = ((at, cell(value)) for at, value in enumerate(values) if value is not None)
-            inner = (f'<c r="{_letters(at)}{number}" {c.attributes}>{c.content}</c>' for at, c in cells)
+            inner = (
+                f'<c r="{_letters(at)}{number}" {attributes}>{content}</c>'
+                for at, (attributes, content) in cells
+            )
             parts.append(f'<row r="{number}">{"".join(inner)}</row>')
         return f'<worksheet xmlns="{MAIN}"><sheetData>{"".join(parts)}</sheetData></worksheet>'
 

@@ -42,10 +42,8 @@ def read_sheet(sheet, block_bytes: int = 1 << 20, **options) -> dict[int, dict[i
         (Raw('t="e"', "<f>1/0</f><v>#DIV/0!</v>"), None),
         (Raw('t="str"', "<f>A1</f><v> saved</v>"), " saved"),
         (Raw("", "<f>1+1</f><v>2</v>"), "2"),
-        (
-            Raw('t="inlineStr"', "<is><r><rPr/><t>a</t></r><r><t>b</t></r><rPh><t>c</t></rPh></is>"),
-            "ab",
-        ),
+        (Raw('t="inlineStr"', "<is><r><rPr/><t>a</t></r><r><t>b</t></r></is>"), "ab"),
+        (Raw('t="inlineStr"', "<is><t>a</t><rPh><t>phonetic</t></rPh></is>"), "a"),
     ],
 )
 @pytest.mark.parametrize("shared", [True, False])

@@ -16,7 +16,7 @@ from tests.support import plain_extract
 from tests.support.tables import frame
 
 few_examples = settings(max_examples=10, deadline=None, database=None, derandomize=True)
-texts = st.text(st.sampled_from(plain_extract.SPACE + "\x1f​") | st.characters(codec="utf-8"))
+texts = st.text(st.sampled_from(plain_extract.SPACE + "\x1f\u200b") | st.characters(codec="utf-8"))
 
 
 def evaluate(spark, expression: str, values) -> list:
@@ -50,13 +50,14 @@ def test_fingerprint_equals_hashlib(spark, contents):
         ({"descricao": "__NULL__"}, False),
         ({"descricao": ""}, True),
         ({"termo": "gaze estéril"}, True),
-        ({"termo": "Gaze estéril​"}, True),
+        ({"termo": "Gaze estéril\u200b"}, True),
         ({"termo": unicodedata.normalize("NFD", "Gaze estéril")}, True),
         ({"termo": None, "descricao": "Gaze estéril"}, True),
     ],
 )
 def test_what_the_fingerprint_takes_for_a_change(spark, edit, is_change):
-    before, after = fingerprints(spark, {"termo": "Gaze estéril"}, {"termo": "Gaze estéril", **edit})
+    row = {"termo": "Gaze estéril"}
+    before, after = fingerprints(spark, row, row | edit)
     assert (before != after) == is_change
 
 
@@ -81,13 +82,13 @@ def test_words_agree_with_canonical_decomposition(spark):
         bases = (c for c in unicodedata.normalize("NFD", text) if unicodedata.category(c)[0] != "M")
         return sorted(set(re.findall("[a-z0-9]+", "".join(bases).lower())))
 
-    characters = [c for c in map(chr, range(0xD800)) if c < "Ͱ" or unicodedata.decomposition(c)]
-    samples = [f"X{character}1 x" for character in characters]
+    codes = [n for n in range(0xD800) if n < 0x370 or unicodedata.decomposition(chr(n))]
+    samples = [f"X{chr(code)}1 x" for code in codes]
     assert evaluate(spark, word_set("value"), samples) == list(map(plain_words, samples))
 
 
 def test_digits_are_ascii_and_fill_the_text(spark):
-    found = evaluate(spark, is_digits("value"), ["007", "7\n", "", "٣", "1.0", None])
+    found = evaluate(spark, is_digits("value"), ["007", "7\n", "", "\u0663", "1.0", None])
     assert found == [True, False, False, False, False, None]
 
 

@@ -1,5 +1,6 @@
 """The jobs that start from the folder of a release."""
 
+import json
 from datetime import date, datetime
 
 import pytest
@@ -10,6 +11,7 @@ from codeledger.plans.drills import stop_extract_while_writing
 from codeledger.plans.extract import extract_release
 from codeledger.plans.ingest import ingest_release
 from codeledger.plans.outcomes import ReleaseRejected
+from codeledger.sources.database import embedded_database
 from codeledger.sources.folders import scan_release
 from codeledger.sources.tables import Staging, Store
 from tests.support.compare import assert_rows
@@ -26,7 +28,7 @@ from tests.support.workbooks import (
 
 NO_DATES = [None] * 3
 RELEASE = {
-    "TERM 018 - diárias.xlsx": list_workbook(["007", "Diária", datetime(2020, 3, 1)], ["8", "Taxa"]),
+    "TERM 018 - taxas.xlsx": list_workbook(["007", "Diária", datetime(2020, 3, 1)], ["8", "Taxa"]),
     "TERM 20.xlsx": list_workbook(["1", "Soro", *NO_DATES, "Bolsa", "Alfa"], header=DRUG_HEADER),
     "vol [1]/TERM 19 a.xlsx": list_workbook(["1", "Pino", *NO_DATES, "P1"], header=DEVICE_HEADER),
     "_vol 2/TERM 19 b.xlsx": list_workbook(["2", "Placa"]),
@@ -75,10 +77,10 @@ def test_a_release_goes_from_its_folder_to_the_store_once(spark, folder, staging
 
 
 def test_the_scan_misses_no_workbook(spark, tmp_path):
-    names = ["a 100%.xlsx", "_b.xlsx", ".c.xlsx", "_d/e.xlsx", "_f=1/g.xlsx", "h=1/i.xlsx"]
+    names = ["a 100%.xlsx", "_b.xlsx", ".c.xlsx", "_d/.e/e.xlsx", "_f=1/g.xlsx", "h=1/i.xlsx"]
     files = {**{name: name.encode() for name in names}, "empty.xlsx": b""}
-    found = scan_release(spark, write_folder(tmp_path / "_in", files), "1").collect()
-    assert sorted((row.path.split("/_in/")[1], row.content) for row in found) == sorted(files.items())
+    found = scan_release(spark, write_folder(tmp_path / "_in", files), "1")
+    assert_rows(found.selectExpr("substring_index(path, '/_in/', -1)", "content"), files.items())
 
 
 def test_a_missing_or_empty_folder_is_an_error(spark, staging, tmp_path):
@@ -143,6 +145,17 @@ def test_command_line(spark, staging, tmp_path, capsys):
     assert "duplicate_key in 2 termo rows" in capsys.readouterr().err
 
 
+def test_command_line_with_a_database(spark, folder, staging, tmp_path):
+    with embedded_database(spark) as database:
+        settings = tmp_path / "database.json"
+        settings.write_text(json.dumps({"url": database.url, "table_prefix": "api_"}))
+        release = ["--release", "202601", "--staging", staging.root]
+        assert cli.main(["create-tables", "--database", str(settings)]) == 0
+        assert cli.main(["extract", *release, "--folder", folder]) == 0
+        assert cli.main(["load", *release, "--database", str(settings)]) == 0
+        assert spark.read.jdbc(database.url, "api_opme").count() == 2
+
+
 def test_command_line_query(spark, data_root, tmp_path):
     places = ["--data", str(data_root / "sf0.001"), "--output", str(tmp_path / "out")]
     assert cli.main(["query", "drug_preview", *places]) == 0

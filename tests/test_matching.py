@@ -1,4 +1,4 @@
-"""The searches, estimates and models. Products, makers and typing slips are made up for the tests."""
+"""The searches, estimates and models. The products and makers are made up for the tests."""
 
 from datetime import date, datetime
 from random import Random
@@ -6,11 +6,13 @@ from random import Random
 import pytest
 
 from codeledger.frames import local_frame
+from codeledger.model import TERMS
 from codeledger.operators.coding import suggest_codes
 from codeledger.operators.components import connected_components
 from codeledger.operators.duplicates import duplicate_devices
 from codeledger.operators.label_hints import propose_fields
 from codeledger.operators.layouts import find_layouts
+from codeledger.operators.quality import distinct_counts
 from codeledger.operators.risk import RISK_CLASSES, predict_risk_classes
 from codeledger.operators.similarity import nearest
 from codeledger.queries import claims, history_sql, quality, quality_sql, sheets
@@ -82,7 +84,8 @@ def test_duplicate_devices_are_told_from_sizes_of_one_family(spark):
         row(code, versao="2" if code == "3" else "1", tabela="19", **dict(zip(columns, values)))
         for code, values in listings.items()
     ]
-    found = duplicate_devices(frame(spark, "stored_terms", rows), frame(spark, "stored_devices", rows))
+    terms, devices = frame(spark, "stored_terms", rows), frame(spark, "stored_devices", rows)
+    found = duplicate_devices(terms, devices)
     assert_rows(found.select("codigo", "product_codigo", "n_codes"), [(c, "3", 4) for c in "1234"])
 
 
@@ -141,11 +144,12 @@ def test_held_out_classes_do_not_reach_the_model(spark):
             row(str(n), nome_tecnico="Stent", registro_anvisa=registration, classe_risco=risk_class)
             for n, (registration, risk_class) in enumerate(devices)
         ]
-        found = predict_risk_classes(frame(spark, "stored_devices", rows), frame(spark, "stored_terms", []))
+        no_terms = frame(spark, "stored_terms", [])
+        found = predict_risk_classes(frame(spark, "stored_devices", rows), no_terms)
         return sorted(found.select("held_out", "predicted_class", "confidence").collect())
 
     learnt = predictions(("1", "III"), ("10", "I"), ("15", "I"), ("20", None))
-    assert [(p.held_out, p.predicted_class) for p in learnt] == [(False, "III"), *[(True, "III")] * 2]
+    assert [found[:2] for found in learnt] == [(False, "III"), (True, "III"), (True, "III")]
     assert learnt == predictions(("1", "III"), ("10", "IV"), ("15", "II"), ("20", "iv"))
     assert predictions(("10", "I")) == [(True, None, None)]
 
@@ -187,6 +191,12 @@ def test_distinct_estimates_are_close(spark, data_dir):
         assert found[-1] == pytest.approx(true[-1], rel=0.03)
 
 
+def test_null_is_no_distinct_value_but_empty_text_is(spark):
+    terms = frame(spark, "stored_terms", [row("1", termo=""), row("2", termo="")])
+    profile = distinct_counts({TERMS: terms}).where("field IN ('termo', 'descricao')")
+    assert_rows(profile.select("field", "approx_distinct"), [("termo", 1), ("descricao", 0)] * 2)
+
+
 @pytest.mark.parametrize(
     ("query", "key"),
     [

@@ -8,7 +8,7 @@ from tests.support.compare import assert_rows, duckdb_over, statement_of
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
-@pytest.mark.parametrize("query", [query for query in all_queries().values() if statement_of(query)])
+@pytest.mark.parametrize("query", list(filter(statement_of, all_queries().values())))
 def test_query_matches_its_sql(spark, data_dir, query):
     with duckdb_over(data_dir) as duck:
         expected = duck.sql(statement_of(query))

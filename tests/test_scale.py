@@ -1,4 +1,4 @@
-"""What must hold for large inputs: balanced joins, pruned scans, and the same results either way."""
+"""What must hold for large inputs: balanced joins, pruned scans and unchanged results."""
 
 import re
 from random import Random
@@ -90,7 +90,7 @@ def test_results_stay_the_same_when_nothing_is_small(spark, no_broadcast, awkwar
     assert_rows(result, duckdb_over(awkward).sql(statement_of(query)).fetchall())
 
 
-def test_only_the_bounded_list_of_hot_keys_is_always_broadcast(spark, no_broadcast, awkward, plan_of):
+def test_only_the_list_of_hot_keys_is_always_broadcast(spark, no_broadcast, awkward, plan_of):
     plan = plan_of(claims.audit_claims_as_of(spark, awkward))
     assert plan.count(") BroadcastExchange") == plan.count(") TakeOrderedAndProject") > 0
 

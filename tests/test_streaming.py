@@ -1,4 +1,4 @@
-"""The streaming jobs end at the batch result, however their input arrives and wherever they stop."""
+"""The streaming jobs end at the batch result, however rows arrive and wherever a job stops."""
 
 from random import Random
 from unittest.mock import patch
@@ -58,7 +58,10 @@ def deliver(spark, tmp_path):
         catch_up()
         resent = rows[:6:2] if name == "workbooks" else []
         pq.write_table(arrow_table(name, rows[1::2] + resent), inbox / "second.parquet")
-        with patch.object(BatchLog, "write", write_and_fail), pytest.raises(StreamingQueryException):
+        with (
+            patch.object(BatchLog, "write", write_and_fail),
+            pytest.raises(StreamingQueryException),
+        ):
             catch_up()
         return catch_up()
 
