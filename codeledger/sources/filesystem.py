@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator
+from pathlib import Path
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -52,10 +53,20 @@ class FileSystem:
             if entry.is_folder:
                 yield from self.walk(entry.path)
 
+    def unseen_names(self, folder: str) -> list[str]:
+        """The local paths that every listing skips in silence because the JVM cannot spell them."""
+        uri = self._fs.makeQualified(self._path(folder)).toUri()
+        if uri.getScheme() != "file" or self._name_encoding() == "UTF-8":
+            return []
+        return [str(path) for path in Path(uri.getPath()).rglob("*") if not path.name.isascii()]
+
     def copy(self, path: str, to: "FileSystem", new_path: str) -> None:
         file_util = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
         file_util.copy(self._fs, self._path(path), to._fs, self._path(new_path), False, self._conf)
 
+    def _name_encoding(self) -> str:
+        return self._jvm.java.lang.System.getProperty("sun.jnu.encoding")
+
 
 class TemporaryFolder:
     """A folder that this run creates, under a new name. It goes away when the application ends."""

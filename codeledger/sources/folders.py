@@ -20,6 +20,8 @@ def scan_release(spark: SparkSession, release_dir: str, versao: str) -> DataFram
     files = FileSystem(spark, release_dir)
     if not files.is_folder(release_dir):
         raise FileNotFoundError(f"no release folder at {release_dir}")
+    if unseen := files.unseen_names(release_dir):
+        raise FileNotFoundError(f"Spark cannot see {unseen[0]}; start it with LC_ALL=C.UTF-8")
     folders, empty, hidden = [release_dir], [], []
     for entry in files.walk(release_dir):
         is_workbook = not entry.is_folder and entry.name.endswith(WORKBOOK_SUFFIX)

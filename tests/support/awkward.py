@@ -138,7 +138,7 @@ def _workbooks(random: Random) -> list[dict]:
         typed = [7, 2.5, datetime(2012, 10, 10, 8, 30), Raw('t="b"', "<v>1</v>"), Raw('s="1"')]
         grids = {}
         for name, tabela in sheets.items():
-            grid = [*_grid(random, tabela, is_sound), random.choices(typed, k=6)]
+            grid = [*_grid(random, tabela, is_sound), random.choices(typed, k=15)]
             grids[name] = [[None, *(" " if cell == "" else cell for cell in row)] for row in grid]
         return workbook(grids, shared=random.random() < 0.5, is_1904=random.random() < 0.5)
 

@@ -12,6 +12,7 @@ from codeledger.plans.extract import extract_release
 from codeledger.plans.ingest import ingest_release
 from codeledger.plans.outcomes import ReleaseRejected
 from codeledger.sources.database import embedded_database
+from codeledger.sources.filesystem import FileSystem
 from codeledger.sources.folders import scan_release
 from codeledger.sources.tables import Staging, Store
 from tests.support.compare import assert_rows
@@ -83,6 +84,12 @@ def test_the_scan_misses_no_workbook(spark, tmp_path):
     assert_rows(found.selectExpr("substring_index(path, '/_in/', -1)", "content"), files.items())
 
 
+def test_the_scan_refuses_names_that_the_jvm_would_skip(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(FileSystem, "_name_encoding", lambda self: "ANSI_X3.4-1968")
+    with pytest.raises(FileNotFoundError, match="fármacos.*UTF-8"):
+        scan_release(spark, write_folder(tmp_path, {"TERM 20 - fármacos.xlsx": b"x"}), "1")
+
+
 def test_a_missing_or_empty_folder_is_an_error(spark, staging, tmp_path):
     with pytest.raises(FileNotFoundError):
         extract_release(spark, str(tmp_path / "absent"), "202601", staging.root)
