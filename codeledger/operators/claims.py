@@ -74,7 +74,7 @@ def audit_hindsight(lines: DataFrame, terms: DataFrame) -> DataFrame:
     )
     latest = literal(calendar.latest)
     earlier = dated.where(f"versao < {latest}")
-    verdicts = join_lookup(earlier, unsteady, CODE, measure=True).selectExpr(
+    verdicts = join_lookup(earlier, unsteady, CODE, reduced=True).selectExpr(
         "line_id",
         "versao",
         f"{_verdict('validities[versao]')} AS verdict_then",

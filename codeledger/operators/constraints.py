@@ -79,7 +79,7 @@ def screen(rows: DataFrame, target: Target, core: DataFrame) -> DataFrame:
 def refused_rows(rows: DataFrame, target: Target, screened: DataFrame) -> DataFrame:
     """The staged rows of the keys that ``screen`` refused, each with its first ``reason``."""
     refused = screened.where("reason IS NOT NULL").selectExpr(*KEY, "reason")
-    judged = join_lookup(rows, refused, SHUFFLE_KEY, "left", measure=True)
+    judged = join_lookup(rows, refused, SHUFFLE_KEY, "left", reduced=True)
     reason = f"IF({lacks_required_value(target)}, 'null_value', reason) AS reason"
     return judged.selectExpr(*rows.columns, reason).where("reason IS NOT NULL")
 

@@ -20,20 +20,23 @@ def join_lookup(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    measure: bool = False,
+    reduced: bool = False,
 ) -> DataFrame:
     """Join skewed ``facts`` to a ``lookup`` that has few rows per key.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Spark broadcasts a small lookup
     by itself, and small facts cannot overload a task. Otherwise the hot keys are salted.
 
-    Spark overestimates what is left after a filter, an aggregate or a join. With ``measure``, such
-    a lookup is written out first and judged by its real size, which may save shuffling the facts.
+    A ``reduced`` lookup is what filters and aggregates leave of its inputs, which Spark greatly
+    overestimates. If even those inputs are small, it is broadcast. If not, it is written out and
+    judged by its real size, which may save shuffling the facts.
     """
+    if reduced and reads_little(lookup):
+        return facts.join(F.broadcast(lookup), list(keys), how)
+    if reduced:
+        lookup = materialize(lookup, "lookup")
     if reads_little(facts) or is_small(lookup) or is_small(facts):
         return facts.join(lookup, list(keys), how)
-    if measure:
-        return join_lookup(facts, materialize(lookup, "lookup"), keys, how)
     return join_salted(facts, lookup, keys, how)
 
 

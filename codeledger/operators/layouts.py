@@ -86,7 +86,7 @@ def sound(layouts: DataFrame) -> DataFrame:
 def data_rows(rows: DataFrame, layouts: DataFrame, *per_sheet: str) -> DataFrame:
     """The rows below a header whose first cell is not blank, with expressions on their layout."""
     lookup = layouts.selectExpr("sheet_id", "header_row_idx", *per_sheet)
-    joined = join_lookup(rows.where(HAS_FIRST_CELL), lookup, ["sheet_id"], measure=True)
+    joined = join_lookup(rows.where(HAS_FIRST_CELL), lookup, ["sheet_id"], reduced=True)
     return joined.where("row_idx > header_row_idx").drop("header_row_idx")
 
 

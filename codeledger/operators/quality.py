@@ -26,7 +26,7 @@ def lookalike_codes(terms: DataFrame) -> DataFrame:
     family = ["bare_codigo", "tabela", "versao"]
     codes = terms.selectExpr(*KEY, "termo", f"{bare_code('codigo')} AS bare_codigo")
     sizes = summarize(codes, family, "count(*) AS n_variants").where("n_variants > 1")
-    return join_lookup(codes, sizes, family, measure=True).selectExpr(*codes.columns, "n_variants")
+    return join_lookup(codes, sizes, family, reduced=True).selectExpr(*codes.columns, "n_variants")
 
 
 def _failure_tests(field: Field) -> dict[str, str]:

@@ -21,7 +21,7 @@ def row_accounting(rows: DataFrame, layouts: DataFrame) -> DataFrame:
     headers = layouts.selectExpr("sheet_id", "header_row_idx", "array_size(labels) AS n_labels")
     below = "row_idx > header_row_idx"
     counts = summarize(
-        join_lookup(outlines, headers, ["sheet_id"], measure=True),
+        join_lookup(outlines, headers, ["sheet_id"], reduced=True),
         ["sheet_id"],
         "count(*) AS n_rows",
         "count_if(header_row_idx IS NULL OR row_idx < header_row_idx) AS n_preamble",
@@ -56,7 +56,7 @@ def header_drift(layouts: DataFrame, releases: Releases) -> DataFrame:
     compared = summarize(sides, ["tabela", "step"], *seen).where("in_new AND in_old")
     labels = sides.selectExpr("tabela", "step", "is_new", "explode(labels) AS label")
     moved = summarize(labels, ["tabela", "step", "label"], *seen).where("in_new != in_old")
-    return join_lookup(moved, compared, ["tabela", "step"], "left_semi", measure=True).selectExpr(
+    return join_lookup(moved, compared, ["tabela", "step"], "left_semi", reduced=True).selectExpr(
         f"{releases.label_of('step')} AS versao",
         "tabela",
         "label",

@@ -66,7 +66,7 @@ class WorkbookExtraction(StreamJob):
     @scratch_scope()
     def _extract(self, arrived: DataFrame, batch_id: int) -> None:
         resent = arrived.select("path").join(self._files.read(before=batch_id), "path", "left_semi")
-        files = join_lookup(arrived, resent, ["path"], "left_anti", measure=True)
+        files = join_lookup(arrived, resent, ["path"], "left_anti", reduced=True)
         listing, rows = decode_sheets(files, self._mark)
         routed = route_sheets(listing, self._mark)
         layouts = materialize(find_layouts(source_sheets(routed), rows), "layouts")
