@@ -10,12 +10,7 @@ from codeledger.functions.text import is_blank, word_set
 from codeledger.model import CODE
 from codeledger.operators.claims import distinct_lines
 from codeledger.operators.joins import join_lookup
-from codeledger.operators.similarity import (
-    MAX_WORDS_TO_DROP_TWO,
-    TEXT_ID,
-    nearest,
-    nearest_by_subsets,
-)
+from codeledger.operators.similarity import MAX_SHORT_WORDS, TEXT_ID, nearest, nearest_by_subsets
 from codeledger.sources.scratch import materialize
 
 _TEXT = ["scope", "text_id", "words"]
@@ -60,7 +55,7 @@ def suggest_codes(lines: DataFrame, terms: DataFrame, cutoff: date) -> DataFrame
         described.where("is_past AND answer IS NOT NULL").selectExpr("scope", "words", "answer")
     )
     later = described.where("NOT is_past")
-    droppable = f"IF(n_words <= {MAX_WORDS_TO_DROP_TWO}, 2, 1)"
+    droppable = f"IF(n_words <= {MAX_SHORT_WORDS}, 2, 1)"
     found = nearest_by_subsets(later.selectExpr(*_TEXT).distinct(), examples.distinct(), droppable)
     suggestions = found.selectExpr("text_id", "answer AS suggested")
     return join_lookup(later, suggestions, ["text_id"], "left").selectExpr(

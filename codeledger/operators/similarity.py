@@ -17,12 +17,13 @@ from codeledger.sources.scratch import materialize
 
 TEXT_ID = "md5(to_json(struct(scope, words)))"
 SIGNATURE = ["signature_0", "signature_1"]
-# The subsets that lack two words grow with the square of a text's length; this bounds them.
-MAX_WORDS_TO_DROP_TWO = 12
+# Subsets multiply with the words dropped. A short text has 378 of them at most.
+MAX_DROPPED = 3
+MAX_SHORT_WORDS = 13
 
 
 def subsets(rows: DataFrame, droppable: str) -> DataFrame:
-    """Replace ``words`` by a row per subset that lacks at most ``droppable`` (0 to 2) of them.
+    """Replace ``words`` by a row per subset that lacks at most ``droppable`` of them.
 
     A subset is ``n_kept`` of ``n_words`` words. Its 128-bit ``SIGNATURE`` is the XOR of their
     hashes, so dropping a word takes constant time.
@@ -38,16 +39,19 @@ def subsets(rows: DataFrame, droppable: str) -> DataFrame:
         f"least({droppable}, n_words - 1) AS droppable",
         *(f"aggregate(hashes_{n}, 0L, (all, one) -> all ^ one) AS whole_{n}" for n in halves),
     )
-    # The positions of the dropped words, where -1 stands for none.
-    later = "explode(sequence(-1, IF(droppable > 0, n_words - 1, -1))) AS later"
-    sooner = "explode(sequence(-1, IF(droppable > 1 AND later > 0, later - 1, -1))) AS sooner"
-    signature = (
-        f"whole_{n} ^ nvl(get(hashes_{n}, sooner), 0) ^ nvl(get(hashes_{n}, later), 0) AS {name}"
-        for n, name in enumerate(SIGNATURE)
-    )
-    n_kept = "n_words - int(sooner >= 0) - int(later >= 0) AS n_kept"
-    choices = hashed.selectExpr("*", later).selectExpr("*", sooner)
-    return choices.selectExpr(*carried, "n_words", n_kept, *signature).where("n_kept > 0")
+    # The positions of the dropped words, each before the last, where -1 stands for none.
+    dropped = [f"dropped_{count}" for count in range(MAX_DROPPED)]
+    for count, (position, limit) in enumerate(zip(dropped, ["n_words", *dropped])):
+        last = f"IF(droppable > {count} AND {limit} > 0, {limit} - 1, -1)"
+        hashed = hashed.selectExpr("*", f"explode(sequence(-1, {last})) AS {position}")
+
+    def signature(half: int) -> str:
+        taken_out = (f"coalesce(get(hashes_{half}, {position}), 0)" for position in dropped)
+        return f"whole_{half} ^ {' ^ '.join(taken_out)} AS {SIGNATURE[half]}"
+
+    n_kept = " - ".join(["n_words", *(f"int({position} >= 0)" for position in dropped)])
+    signed = hashed.selectExpr(*carried, "n_words", f"{n_kept} AS n_kept", *map(signature, halves))
+    return signed.where("n_kept > 0")
 
 
 def nearest_by_subsets(texts: DataFrame, examples: DataFrame, droppable: str) -> DataFrame:
@@ -55,9 +59,9 @@ def nearest_by_subsets(texts: DataFrame, examples: DataFrame, droppable: str) ->
     key = [*SIGNATURE, "scope"]
     index = summarize(subsets(examples, droppable), key, "min(struct(n_words, answer)) AS best")
     hits = join_lookup(subsets(texts, droppable), index, key).selectExpr(
-        "text_id", "n_kept / (n_words + best.n_words - n_kept) AS similarity", "best.answer"
+        "text_id", f"{_jaccard('n_kept')} AS similarity", "best.answer"
     )
-    return _best(hits)
+    return _best(hits, ["text_id"])
 
 
 def nearest(texts: DataFrame, examples: DataFrame, threshold: float) -> DataFrame:
@@ -68,11 +72,11 @@ def nearest(texts: DataFrame, examples: DataFrame, threshold: float) -> DataFram
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     least = f"double({threshold!r})"
-    # Up to this length, a text that loses three words falls below the threshold.
-    short = max(n for n in range(1, MAX_WORDS_TO_DROP_TWO + 1) if (n - 3) / n < threshold)
-    droppable = f"""CASE
-        WHEN n_words <= {short} AND try_divide(n_words - 2, n_words) >= {least} THEN 2
-        WHEN try_divide(n_words - 1, n_words) >= {least} THEN 1 ELSE 0 END"""
+    # Up to this length, the subsets cover every overlap that can reach the threshold.
+    lengths = range(1, MAX_SHORT_WORDS + 1)
+    short = max(n for n in lengths if (n - MAX_DROPPED - 1) / n < threshold)
+    spare = [sum(kept / n >= threshold for kept in range(n)) for n in range(short + 1)]
+    droppable = f"coalesce(get(array({', '.join(map(str, spare))}), n_words), 1)"
     found = nearest_by_subsets(texts, examples, droppable).where(f"similarity >= {least}")
     all_words = texts.select("words").union(examples.select("words"))
     if all_words.where(f"size(words) > {short}").isEmpty():
@@ -86,54 +90,85 @@ def nearest(texts: DataFrame, examples: DataFrame, threshold: float) -> DataFram
         .fillna({"to_beat": 0.0})
         .where("to_beat < 1")
     )
-    better = _by_rarest_words(unsettled, examples.where(can_match_long), least, short)
-    return _best(found.unionByName(better))
+    better = _by_tails(unsettled, examples.where(can_match_long), least, short)
+    return _best(found.unionByName(better), ["text_id"])
 
 
-def _by_rarest_words(texts: DataFrame, examples: DataFrame, least: str, short: int) -> DataFrame:
+def _by_tails(texts: DataFrame, examples: DataFrame, least: str, short: int) -> DataFrame:
     """The matches that involve a long text, by prefix and position filters (Xiao et al., 2008).
 
-    With words ordered from rare to common, the first word that two texts share bounds their
-    similarity by how many words each has left. Examples with the same bound form a class, and a
-    text meets the members of a class only if they could beat the match that it already has.
+    With words ordered from rare to common, a text's tail is what is left of it from some word on.
+    Two texts overlap only in their tails from the first word that they share. So tails are compared
+    in place of texts, and a family that differs only in rare words has one tail, however large.
     """
-    examples = summarize(examples, ["scope", "words", f"{TEXT_ID} AS id"], "min(answer) AS answer")
-    examples = materialize(examples, "examples")
+    examples = summarize(
+        examples, ["scope", "words", f"{TEXT_ID} AS example_id"], "min(answer) AS answer"
+    )
     frequencies = summarize(
-        examples.selectExpr("scope", "explode(words) AS word"), ["scope", "word"], "count(*) AS n"
+        examples.selectExpr("scope", "explode(words) AS word"), ["word", "scope"], "count(*) AS n"
+    )
+    frequencies = materialize(frequencies, "frequencies")
+    our_tails = materialize(_tails(texts, "text_id", frequencies), "tails")
+    their_tails = materialize(_tails(examples, "example_id", frequencies), "tails")
+
+    can_match = f"n_left / n_words >= {least}"
+    our_tails = our_tails.where(f"{can_match} AND n_left / n_words > to_beat")
+    tail = [*SIGNATURE, "scope", "word", "n_left"]
+    probes = summarize(our_tails, [*tail, "n_words"], "min(text_id) AS text_id")
+    shortest = "min(struct(n_words, answer, example_id, n_left)) AS best"
+    postings = summarize(their_tails.where(can_match), tail, shortest)
+    in_order = "sort_array(collect_list(struct(n_left, word))).word AS theirs"
+    compared = _with_overlap(
+        _candidates(probes, postings, least, short),
+        texts.select("text_id", "words"),
+        summarize(their_tails, ["example_id"], in_order),
     )
+    probe = [*SIGNATURE, "scope", "n_words"]
+    hits = compared.selectExpr(*probe, f"{_jaccard('overlap')} AS similarity", "best.answer")
+    answers = materialize(_best(hits.where(f"similarity >= {least}"), probe), "answers")
+    return join_lookup(our_tails, answers, probe).select("text_id", "similarity", "answer")
 
-    def rarest(rows: DataFrame, identity: str, *carried: str) -> DataFrame:
-        tokens = rows.selectExpr(
-            identity, *carried, "scope", "size(words) AS n_words", "explode(words) AS word"
-        )
-        rank = f"row_number() OVER (PARTITION BY {identity} ORDER BY n NULLS FIRST, word)"
-        ranked = join_lookup(tokens, frequencies, ["scope", "word"], "left").selectExpr(
-            *tokens.columns, f"n_words + 1 - {rank} AS n_left"
-        )
-        return ranked.where(f"n_left / n_words >= {least}")
-
-    kind = ["scope", "word", "their_words", "their_left"]
-    postings = rarest(examples, "id").withColumnsRenamed(
-        {"n_words": "their_words", "n_left": "their_left"}
+
+def _tails(rows: DataFrame, identity: str, frequencies: DataFrame) -> DataFrame:
+    """A row per word, with the size (``n_left``) and ``SIGNATURE`` of the tail that it starts."""
+    tokens = rows.selectExpr("* EXCEPT (words)", "size(words) AS n_words", "explode(words) AS word")
+    backwards = f"OVER (PARTITION BY {identity} ORDER BY n DESC NULLS LAST, word)"
+    signature = (
+        f"bit_xor(xxhash64({n}, word)) {backwards} AS {name}" for n, name in enumerate(SIGNATURE)
     )
-    postings = materialize(postings, "postings")
-    shared_at_most = "least(n_left, their_left)"
-    bound = f"{shared_at_most} / (n_words + their_words - {shared_at_most})"
-    classes = postings.selectExpr(*kind).distinct()
-    probes = (
-        join_lookup(rarest(texts, "text_id", "to_beat"), classes, ["scope", "word"])
-        .where(f"greatest(n_words, their_words) > {short}")
-        .where(f"{bound} >= {least} AND {bound} > to_beat")
+    counted = join_lookup(tokens, frequencies, ["word", "scope"], "left")
+    return counted.selectExpr(*tokens.columns, f"row_number() {backwards} AS n_left", *signature)
+
+
+def _candidates(probes: DataFrame, postings: DataFrame, least: str, short: int) -> DataFrame:
+    """The tails that start with the same word and are long enough, unless both texts are short."""
+    asking = probes.selectExpr("*", f"n_words > {short} AS text_is_long")
+    serves = f"explode(IF(best.n_words > {short}, array(true, false), array(true))) AS text_is_long"
+    offering = postings.selectExpr("word", "scope", "best", serves)
+    pairs = join_lookup(asking, offering, ["word", "scope", "text_is_long"])
+    return pairs.where(f"{_jaccard('least(n_left, best.n_left)')} >= {least}")
+
+
+def _with_overlap(pairs: DataFrame, texts: DataFrame, examples: DataFrame) -> DataFrame:
+    """Add the ``overlap`` of each pair of tails. The examples' words go from common to rare.
+
+    Two long texts may meet at many tails, but no more than they have words. They are intersected
+    once for all of these.
+    """
+    meetings = summarize(pairs, ["text_id", "best.example_id"], "collect_list(struct(*)) AS pairs")
+    meetings = join_lookup(materialize(meetings, "pairs"), texts, ["text_id"])
+    return (
+        join_lookup(meetings, examples, ["example_id"])
+        .selectExpr("pairs", "array_intersect(theirs, words) AS shared")
+        .selectExpr("shared", "inline(pairs)")
+        .selectExpr(*pairs.columns, "array_position(shared, word) AS overlap")
     )
-    pairs = probes.join(postings, kind).select("text_id", "id").distinct()
-    pairs = join_lookup(materialize(pairs, "pairs"), texts.select("text_id", "words"), ["text_id"])
-    pairs = join_lookup(pairs, examples.selectExpr("id", "words AS theirs", "answer"), ["id"])
-    similarity = "size(array_intersect(words, theirs)) / size(array_union(words, theirs))"
-    scored = pairs.selectExpr("text_id", f"{similarity} AS similarity", "answer")
-    return scored.where(f"similarity >= {least}")
 
 
-def _best(hits: DataFrame) -> DataFrame:
-    best = summarize(hits, ["text_id"], "min(struct(-similarity AS distance, answer)) AS best")
-    return best.selectExpr("text_id", "-best.distance AS similarity", "best.answer")
+def _jaccard(overlap: str) -> str:
+    return f"{overlap} / (n_words + best.n_words - {overlap})"
+
+
+def _best(hits: DataFrame, by: list[str]) -> DataFrame:
+    best = summarize(hits, by, "min(struct(-similarity AS distance, answer)) AS best")
+    return best.selectExpr(*by, "-best.distance AS similarity", "best.answer")

@@ -2,11 +2,14 @@
 
 import re
 from random import Random
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import DataFrame
 
 from codeledger.frames import local_frame
 from codeledger.model import TERMS
+from codeledger.operators import similarity
 from codeledger.operators.joins import join_salted
 from codeledger.operators.ranking import cut_into_ranges, number_rows
 from codeledger.operators.releases import of_release
@@ -55,6 +58,20 @@ def test_salting_spreads_identical_rows_of_one_key(spark, no_broadcast, no_coale
     assert max(task["count"] for task in tasks) <= 1_600
 
 
+def test_long_texts_of_one_family_are_not_compared_pair_by_pair(spark, monkeypatch):
+    def family(*own_words: str) -> DataFrame:
+        own = ", ".join(f"concat('{word}', id)" for word in own_words)
+        words = f"concat(split('a b c d e f g h i j k l', ' '), array({own})) AS words"
+        return spark.range(300).selectExpr("'' AS scope", words, "string(id) AS name")
+
+    spy = Mock(wraps=similarity._with_overlap)
+    monkeypatch.setattr(similarity, "_with_overlap", spy)
+    texts = family("x", "y", "z").withColumnRenamed("name", "text_id")
+    found = similarity.nearest(texts, family("u", "v").withColumnRenamed("name", "answer"), 0.7)
+    assert_rows(found, [(str(n), 12 / 17, "0") for n in range(300)])
+    assert spy.call_args.args[0].count() == 1
+
+
 def test_row_numbers_run_on_across_ranges(spark, no_coalescing):
     rows = [("large", n, "ab"[n % 2]) for n in range(300)] + [("small", 0, "a")]
     schema = {"part": "string", "n": "bigint", "kind": "string"}
