@@ -75,6 +75,9 @@ class Target:
     def not_null_columns(self) -> list[str]:
         return [*KEY, *(field.name for field in self.content if not field.nullable), "row_hash"]
 
+    def is_fed_by(self, tabela: str) -> bool:
+        return self.tabela in (None, tabela)
+
 
 Frames = Mapping[Target, DataFrame]
 

@@ -73,19 +73,17 @@ def _evened_out(listings: DataFrame) -> DataFrame:
     )
 
 
-def _numbers(text: str) -> str:
-    return f"sort_array(array_distinct(regexp_extract_all({text}, '[0-9]+', 0)))"
-
-
 def _match_keys(listings: DataFrame) -> DataFrame:
+    numbers = "regexp_extract_all(concat_ws(' ', termo, model), '[0-9]+', 0)"
+    sizes = "filter(words, word -> word RLIKE '[0-9]')"
     features = listings.selectExpr(
         "node",
         "registration",
         "maker",
         "model",
-        f"""{_numbers("concat_ws(' ', termo, model)")} AS numbers""",
-        "filter(words, word -> word RLIKE '[0-9]') AS sizes",
-        "filter(words, word -> word NOT RLIKE '[0-9]') AS words",
+        f"md5(array_join(sort_array(array_distinct({numbers})), ' ')) AS numbers",
+        f"md5(nullif(array_join({sizes}, ' '), '')) AS sizes",
+        f"array_except(words, {sizes}) AS words",
     )
     variants = subsets(features, droppable="IF(n_words > 2, 1, 0)")
 
@@ -94,12 +92,11 @@ def _match_keys(listings: DataFrame) -> DataFrame:
         key = f"md5(to_json(struct({', '.join(parts)}))) AS key"
         return present.selectExpr("node", "model", key)
 
-    sized = variants.where("size(sizes) > 0")
     return union_all(
         [
             keyed(features, "registration", "model", "numbers"),
             keyed(variants, "maker", "model", "numbers", *SIGNATURE),
-            keyed(sized, "registration", "sizes", *SIGNATURE),
-            keyed(sized, "maker", "sizes", *SIGNATURE),
+            keyed(variants, "registration", "sizes", *SIGNATURE),
+            keyed(variants, "maker", "sizes", *SIGNATURE),
         ]
     )

@@ -16,6 +16,7 @@ HEADER_START = "Código"
 HEADER_SEARCH_ROWS = 8
 
 HAS_FIRST_CELL = f"NOT {is_blank('get(cells, 0)')}"
+_HAS_DISTINCT_LABELS = "array_distinct(labels) = labels"
 
 
 def _field_entry(target: Target, field: Field) -> str:
@@ -53,8 +54,8 @@ _FAULTS = f"""IF(labels IS NULL,
     concat({_REPEATED_LABELS}, {_FIELD_FAULTS}))"""
 
 
-def find_layouts(sheets: DataFrame, rows: DataFrame) -> DataFrame:
-    """Add ``header_row_idx``, ``labels`` and ``faults`` to every sheet.
+def find_headers(sheets: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add ``header_row_idx`` and ``labels`` to every sheet.
 
     The labels are the header's trimmed cells before its first gap; without a header they are null.
     Spark applies the limit on the row number before the shuffle as well, so only a few rows of
@@ -75,7 +76,12 @@ def find_layouts(sheets: DataFrame, rows: DataFrame) -> DataFrame:
     headers = summarize(
         candidates, ["sheet_id"], "min(row_idx) AS row_idx", "min_by(header, row_idx) AS header"
     ).selectExpr("sheet_id", "row_idx AS header_row_idx", f"{labels} AS labels")
-    return sheets.join(headers, "sheet_id", "left").selectExpr("*", f"{_FAULTS} AS faults")
+    return sheets.join(headers, "sheet_id", "left")
+
+
+def find_layouts(sheets: DataFrame, rows: DataFrame) -> DataFrame:
+    """The headers of routed sheets, with their ``faults`` for the targets that they feed."""
+    return find_headers(sheets, rows).selectExpr("*", f"{_FAULTS} AS faults")
 
 
 def sound(layouts: DataFrame) -> DataFrame:
@@ -92,14 +98,23 @@ def data_rows(rows: DataFrame, layouts: DataFrame, *per_sheet: str) -> DataFrame
 
 def labelled_cells(rows: DataFrame, layouts: DataFrame) -> DataFrame:
     """One row per data row and label, as written, for the sheets whose labels are distinct."""
-    distinct = layouts.where("size(array_distinct(labels)) = size(labels)")
     return (
-        data_rows(rows, distinct, "labels")
+        data_rows(rows, layouts.where(_HAS_DISTINCT_LABELS), "labels")
         .selectExpr("sheet_id", "row_idx", "cells", "posexplode(labels) AS (position, label)")
         .selectExpr("sheet_id", "row_idx", "position", "label", "get(cells, position) AS value")
     )
 
 
+def sheet_as_table(rows: DataFrame, layout: DataFrame) -> DataFrame:
+    """The data rows of the one sheet in ``layout``, with a text column per label."""
+    found = layout.where(_HAS_DISTINCT_LABELS).select("labels").take(2)
+    if len(found) != 1:
+        raise ValueError("expected one readable data sheet with a header of distinct labels")
+    labels = found[0].labels
+    cells = (f"get(cells, {position})" for position in range(len(labels)))
+    return data_rows(rows, layout).selectExpr(*cells).toDF(*labels)
+
+
 def column_mapping(layouts: DataFrame) -> DataFrame:
     """For each sheet with a header and each field that it feeds, the one column that matches."""
     only_match = "IF(size(matches) = 1, get(matches, 0), NULL)"

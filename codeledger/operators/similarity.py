@@ -1,6 +1,6 @@
 """Finding the nearest example of a text by the Jaccard similarity of their word sets.
 
-Two short texts that are alike become equal when each loses a word or two. So every example is
+Two short texts that are alike become equal when each loses a few words. So every example is
 filed under the subsets of its words, and only the best example of a subset is kept: the shortest.
 A text then looks up its own subsets, each with one answer at most. The work is linear, however
 many texts are alike. Long texts have too many subsets and are matched through their rarest words.
@@ -58,7 +58,8 @@ def nearest_by_subsets(texts: DataFrame, examples: DataFrame, droppable: str) ->
     """``text_id, similarity, answer`` of the nearest example that shares a subset with a text."""
     key = [*SIGNATURE, "scope"]
     index = summarize(subsets(examples, droppable), key, "min(struct(n_words, answer)) AS best")
-    hits = join_lookup(subsets(texts, droppable), index, key).selectExpr(
+    # Spark's size estimates overlook that a text has many subsets, so neither side is broadcast.
+    hits = join_lookup(subsets(texts, droppable), index.hint("merge"), key).selectExpr(
         "text_id", f"{_jaccard('n_kept')} AS similarity", "best.answer"
     )
     return _best(hits, ["text_id"])

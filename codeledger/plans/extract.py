@@ -11,13 +11,20 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from codeledger.frames import collect_summary, run_together, summarize, union_all
 from codeledger.functions.names import DEFAULT_MARK
+from codeledger.functions.text import literal
 from codeledger.model import SLICE, TARGETS
 from codeledger.operators.assembly import assemble
-from codeledger.operators.layouts import data_rows, find_layouts, layout_faults
+from codeledger.operators.layouts import (
+    data_rows,
+    find_headers,
+    find_layouts,
+    layout_faults,
+    sheet_as_table,
+)
 from codeledger.operators.releases import Releases
 from codeledger.operators.routing import route_sheets, routing_faults, source_sheets
 from codeledger.plans.outcomes import Outcome
-from codeledger.sources.folders import scan_release
+from codeledger.sources.folders import scan_release, scan_workbook
 from codeledger.sources.scratch import materialize, scratch_scope
 from codeledger.sources.tables import Staging
 from codeledger.sources.workbooks import decode_sheets
@@ -64,18 +71,8 @@ def extract_sheets(
         log.warning("release %s is not staged: %s", versao, cause)
         outcome.reject(versao, cause)
 
-    layouts = Releases(outcome.accepted).restrict(layouts)
-    slices = [piece for piece in slices if piece.versao not in outcome.rejections]
-    fed = {
-        target: [piece for piece in slices if target.tabela in (None, piece.tabela)]
-        for target in TARGETS
-    }
-    staging.write({target: assemble(rows, layouts, target) for target in TARGETS if fed[target]})
-    for target, pieces in fed.items():
-        table = staging.table(target)
-        emptied = [piece for piece in pieces if piece.n_rows == 0]
-        table.replace_with_nothing([table.partition_of(piece) for piece in emptied])
-        log.info("staged %d %s rows", sum(piece.n_rows for piece in pieces), target.name)
+    accepted_slices = [piece for piece in slices if piece.versao not in outcome.rejections]
+    _stage(rows, Releases(outcome.accepted).restrict(layouts), accepted_slices, staging)
     return outcome
 
 
@@ -88,6 +85,27 @@ def find_faults(files: DataFrame, mark: str = DEFAULT_MARK) -> DataFrame:
     return faults.selectExpr("versao", "path", "sheet_name", "fault", "scope", "subject")
 
 
+def read_sheet(spark: SparkSession, workbook_path: str, sheet_name: str) -> DataFrame:
+    """The data rows of one sheet as text, under its own labels, for a look at the source."""
+    listing, rows = decode_sheets(scan_workbook(spark, workbook_path))
+    sheet = listing.where(f"sheet_name = {literal(sheet_name)} AND error IS NULL")
+    return sheet_as_table(rows, find_headers(sheet, rows))
+
+
+def _stage(rows: DataFrame, layouts: DataFrame, slices: list[Row], staging: Staging) -> None:
+    fed = {
+        target: pieces
+        for target in TARGETS
+        if (pieces := [piece for piece in slices if target.is_fed_by(piece.tabela)])
+    }
+    staging.write({target: assemble(rows, layouts, target) for target in fed})
+    for target, pieces in fed.items():
+        table = staging.table(target)
+        emptied = [table.partition_of(piece) for piece in pieces if piece.n_rows == 0]
+        table.replace_with_nothing(emptied)
+        log.info("staged %d %s rows", sum(piece.n_rows for piece in pieces), target.name)
+
+
 def _causes(faults: DataFrame) -> list[Row]:
     """Per release, each kind of fault and each field at fault, with a count and an example."""
     field = "IF(fault IN ('missing_field', 'ambiguous_field'), concat(scope, '.', subject), NULL)"

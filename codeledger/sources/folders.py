@@ -38,15 +38,20 @@ def scan_release(spark: SparkSession, release_dir: str, versao: str) -> DataFram
     return union_all(found).selectExpr("path", f"{literal(versao)} AS versao", "content")
 
 
+def scan_workbook(spark: SparkSession, path: str) -> DataFrame:
+    """One file that belongs to no release, in the same shape."""
+    return _read(spark, path).selectExpr("path", "'' AS versao", "content")
+
+
 def _is_hidden(name: str) -> bool:
     return name.startswith(".") or (name.startswith("_") and "=" not in name)
 
 
-def _read(spark: SparkSession, *folders: str) -> DataFrame:
+def _read(spark: SparkSession, *paths: str) -> DataFrame:
     return (
         spark.read.format("binaryFile")
         .options(recursiveFileLookup=True, pathGlobFilter=f"*{WORKBOOK_SUFFIX}")
-        .load([escape_glob(folder) for folder in folders])
+        .load([escape_glob(path) for path in paths])
         .select(*_FILE)
     )
 

@@ -8,11 +8,17 @@ from tests.support.awkward import awkward_tables
 from tests.support.tables import write_tables
 
 
+def pytest_addoption(parser):
+    parser.addoption("--sample", default="sf0.001", help="the data set to compare queries on")
+
+
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "4",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "2g",
+        # Test jobs are too short to gain from the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = get_session("local[*]", settings)
@@ -27,9 +33,9 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session", params=["sample", "awkward", "empty"])
 def data_dir(request, data_root, tmp_path_factory) -> str:
-    """A data folder: the smallest sample, tables full of odd rows, and tables without rows."""
+    """A data folder: the sample, tables full of odd rows, and tables without rows."""
     if request.param == "sample":
-        return str(data_root / "sf0.001")
+        return str(data_root / request.config.getoption("--sample"))
     tables = awkward_tables(seed=1) if request.param == "awkward" else {}
     return write_tables(tmp_path_factory.mktemp(request.param), **tables)
 

@@ -8,7 +8,7 @@ import pytest
 from codeledger import cli
 from codeledger.model import DEVICES, DRUGS, TERMS
 from codeledger.plans.drills import stop_extract_while_writing
-from codeledger.plans.extract import extract_release
+from codeledger.plans.extract import extract_release, read_sheet
 from codeledger.plans.ingest import ingest_release
 from codeledger.plans.outcomes import ReleaseRejected
 from codeledger.sources.database import embedded_database
@@ -77,6 +77,17 @@ def test_a_release_goes_from_its_folder_to_the_store_once(spark, folder, staging
     assert files_under(store.root) == written
 
 
+def test_one_sheet_can_be_read_under_its_own_labels(spark, tmp_path):
+    header = ["Código ", "Sigla", "SIGLA", "N.º", None, "Unlabelled"]
+    content = list_workbook(["007", "a", "A", 1, "x"], [" ", "no code"], ["8"], header=header)
+    path = f"{write_folder(tmp_path, {'any.xlsx': content})}/any.xlsx"
+    sheet = read_sheet(spark, path, "Itens")
+    assert sheet.columns == ["Código", "Sigla", "SIGLA", "N.º"]
+    assert_rows(sheet, [("007", "a", "A", "1"), ("8", None, None, None)])
+    with pytest.raises(ValueError, match="one readable data sheet"):
+        read_sheet(spark, path, "Capa")
+
+
 def test_the_scan_misses_no_workbook(spark, tmp_path):
     names = ["a 100%.xlsx", "_b.xlsx", ".c.xlsx", "_d/.e/e.xlsx", "_f=1/g.xlsx", "h=1/i.xlsx"]
     files = {**{name: name.encode() for name in names}, "empty.xlsx": b""}
