@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 KEY = ["versao", "tabela", "codigo"]
 CODE = ["tabela", "codigo"]
 SLICE = ["versao", "tabela"]
-# The key as large joins and aggregates name it. Sorting is much faster when the first column tells
-# most rows apart.
+# The same columns as large joins and aggregates name them. Sorting is faster when the first column
+# tells most rows apart.
 SHUFFLE_KEY = ["codigo", "tabela", "versao"]
+SHUFFLE_CODE = ["codigo", "tabela"]
 
 
 @dataclass(frozen=True)

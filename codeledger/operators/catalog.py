@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from codeledger.frames import summarize
 from codeledger.functions.dates import date_literal, is_in_rollout, is_valid_on
 from codeledger.functions.text import literal
-from codeledger.model import CODE, EXTENSIONS, KEY, SHUFFLE_KEY, TERMS, Frames
+from codeledger.model import CODE, EXTENSIONS, KEY, SHUFFLE_CODE, SHUFFLE_KEY, TERMS, Frames
 from codeledger.operators.releases import Calendar, latest_snapshot, of_release
 
 
@@ -58,14 +58,14 @@ def release_catalog(stored: Frames, versao: str | None) -> DataFrame:
     for target in EXTENSIONS:
         attributes = f"struct({', '.join(target.content_columns)}) AS {target.name}"
         extension = of_release(stored[target], versao).selectExpr(*CODE, attributes)
-        catalog = catalog.join(extension, CODE, "left")
+        catalog = catalog.join(extension, SHUFFLE_CODE, "left")
     return catalog
 
 
 def look_up(codes: DataFrame, stored: Frames, versao: str | None) -> DataFrame:
     """Each distinct, complete code of ``codes``, with its catalog row if it is ``found``."""
-    wanted = codes.selectExpr(*CODE).where("tabela IS NOT NULL AND codigo IS NOT NULL").distinct()
-    matched = wanted.join(release_catalog(stored, versao), CODE, "left")
+    wanted = codes.selectExpr(*SHUFFLE_CODE).dropna().distinct()
+    matched = wanted.join(release_catalog(stored, versao), SHUFFLE_CODE, "left")
     return matched.selectExpr("*", "termo IS NOT NULL AS found")
 
 

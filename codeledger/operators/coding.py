@@ -11,7 +11,7 @@ from codeledger.model import CODE
 from codeledger.operators.claims import distinct_lines
 from codeledger.operators.joins import join_lookup
 from codeledger.operators.similarity import MAX_SHORT_WORDS, TEXT_ID, nearest, nearest_by_subsets
-from codeledger.sources.scratch import materialize
+from codeledger.sources.scratch import materialize, materialize_if_large
 
 _TEXT = ["scope", "text_id", "words"]
 
@@ -44,21 +44,21 @@ def suggest_codes(lines: DataFrame, terms: DataFrame, cutoff: date) -> DataFrame
     described = distinct_lines(
         lines.where(f"NOT {is_blank('item_text')}"), *CODE, "item_text", f"{is_past} AS is_past"
     )
-    usage = summarize(described.where("is_past"), CODE, "count(*) AS n_billed")
-    published = terms.selectExpr(*CODE).distinct().join(usage, CODE, "left")
-    answer = "struct(-coalesce(n_billed, 0) AS rarity, tabela, codigo) AS answer"
-    codes = materialize(published.selectExpr(*CODE, answer), "codes")
-    described = _with_words(join_lookup(described, codes, CODE, "left"), scope="''")
-
-    wordings = terms.selectExpr(*CODE, "termo").distinct().join(codes, CODE)
-    examples = wordings.selectExpr("'' AS scope", f"{word_set('termo')} AS words", "answer").union(
-        described.where("is_past AND answer IS NOT NULL").selectExpr("scope", "words", "answer")
+    described = _with_words(described, scope="''")
+    past, later = described.where("is_past"), described.where("NOT is_past")
+    codes = materialize(_ranked_codes(terms, past), "codes")
+    published = terms.selectExpr(*CODE, "termo").distinct()
+    wordings = published.selectExpr(*CODE, f"{word_set('termo')} AS words").union(
+        past.selectExpr(*CODE, "words")
     )
-    later = described.where("NOT is_past")
+    wordings = materialize_if_large(wordings.distinct(), "wordings")
+    examples = join_lookup(wordings, codes, CODE).selectExpr("'' AS scope", "words", "answer")
+
     droppable = f"IF(n_words <= {MAX_SHORT_WORDS}, 2, 1)"
-    found = nearest_by_subsets(later.selectExpr(*_TEXT).distinct(), examples.distinct(), droppable)
+    found = nearest_by_subsets(later.selectExpr(*_TEXT).distinct(), examples, droppable)
     suggestions = found.selectExpr("text_id", "answer AS suggested")
-    return join_lookup(later, suggestions, ["text_id"], "left").selectExpr(
+    suggested = materialize_if_large(join_lookup(later, suggestions, ["text_id"], "left"), "lines")
+    return join_lookup(suggested, codes, CODE, "left").selectExpr(
         "line_id",
         "answer IS NOT NULL AS labelled",
         "suggested.tabela AS suggested_tabela",
@@ -74,6 +74,13 @@ def suggestion_accuracy(suggestions: DataFrame) -> DataFrame:
     )
 
 
+def _ranked_codes(terms: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each published code with an ``answer`` that sorts the codes billed most often first."""
+    usage = summarize(lines, CODE, "count(*) AS n_billed")
+    answer = "struct(-coalesce(n_billed, 0) AS rarity, tabela, codigo) AS answer"
+    return terms.selectExpr(*CODE).distinct().join(usage, CODE, "left").selectExpr(*CODE, answer)
+
+
 def _with_words(lines: DataFrame, scope: str) -> DataFrame:
     """The lines with ``_TEXT`` in place of their text, computed once for the steps that follow."""
     worded = lines.selectExpr(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from codeledger.frames import per_target, summarize
 from codeledger.functions.fingerprint import canonical_text
-from codeledger.model import CODE, EXTENSIONS, KEY, TERMS, Frames, Target
+from codeledger.model import CODE, EXTENSIONS, KEY, SHUFFLE_CODE, TERMS, Frames, Target
 from codeledger.operators.releases import Calendar, Releases, of_release
 
 BY_CODE = "OVER (PARTITION BY codigo, tabela ORDER BY release_no)"
@@ -46,7 +46,7 @@ def diff_releases(rows: DataFrame, old: str | None, new: str | None, *shown: str
     both = (f"{prefix}_{name}" for name in (*shown, "hash") for prefix in ("old", "new"))
     return (
         side(old, "old")
-        .join(side(new, "new"), CODE, "full")
+        .join(side(new, "new"), SHUFFLE_CODE, "full")
         .where("old_hash IS DISTINCT FROM new_hash")
         .selectExpr(*CODE, change, *both)
     )
@@ -62,10 +62,10 @@ def diff_extensions(stored: Frames, old: str | None, new: str | None) -> DataFra
     old_terms, new_terms = (
         of_release(stored[TERMS], versao).selectExpr(*CODE, "row_hash") for versao in (old, new)
     )
-    steady = old_terms.join(new_terms, [*CODE, "row_hash"], "left_semi")
+    steady = old_terms.join(new_terms, [*SHUFFLE_CODE, "row_hash"], "left_semi")
     return (
         per_target(EXTENSIONS, diff)
-        .join(steady.selectExpr(*CODE, "true AS core_same"), CODE, "left")
+        .join(steady.selectExpr(*CODE, "true AS core_same"), SHUFFLE_CODE, "left")
         .selectExpr("target", *CODE, "change", "old_maker", "new_maker", "core_same")
         .fillna({"core_same": False})
     )

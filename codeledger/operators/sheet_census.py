@@ -7,6 +7,7 @@ from codeledger.functions.text import is_blank
 from codeledger.operators.joins import join_lookup
 from codeledger.operators.layouts import HAS_FIRST_CELL, data_rows
 from codeledger.operators.releases import Releases
+from codeledger.sources.scratch import materialize_if_large
 
 
 def row_accounting(rows: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -34,6 +35,7 @@ def row_accounting(rows: DataFrame, layouts: DataFrame) -> DataFrame:
 
 def header_shapes(rows: DataFrame, layouts: DataFrame) -> DataFrame:
     """Per release and sequence of labels, the sheets, lists and data rows that have it."""
+    layouts = materialize_if_large(layouts, "layouts")
     sizes = summarize(data_rows(rows, layouts), ["sheet_id"], "count(*) AS n_data")
     return summarize(
         layouts.join(sizes, "sheet_id", "left"),
@@ -47,6 +49,7 @@ def header_shapes(rows: DataFrame, layouts: DataFrame) -> DataFrame:
 
 def header_drift(layouts: DataFrame, releases: Releases) -> DataFrame:
     """The labels that a list gained or lost, where it has headers in two successive releases."""
+    layouts = materialize_if_large(layouts, "layouts")
     number = releases.number_of("versao")
     # A release is the new side of its own step and the old side of the next.
     sides = layouts.where("labels IS NOT NULL").selectExpr(

@@ -14,6 +14,7 @@ from codeledger.plans.extract import extract_workbooks, find_faults
 from codeledger.plans.ingest import ingest_workbooks
 from codeledger.queries.copies import copy_of_store, empty_staging
 from codeledger.sources.inputs import read_table
+from codeledger.sources.scratch import materialize_if_large
 from codeledger.sources.tables import Staging
 from codeledger.sources.workbooks import decode_sheets, list_sheets
 
@@ -49,7 +50,8 @@ def release_routing_faults(
 ) -> DataFrame:
     """A quick check before extraction: the files, sheets and releases that cannot be routed."""
     files = _files(spark, data_dir)
-    return routing.routing_faults(files, routing.route_sheets(list_sheets(files, mark), mark))
+    listing = materialize_if_large(list_sheets(files, mark), "sheets")
+    return routing.routing_faults(files, routing.route_sheets(listing, mark))
 
 
 def workbook_faults(spark: SparkSession, data_dir: str, mark: str = DEFAULT_MARK) -> DataFrame:
@@ -60,7 +62,10 @@ def workbook_faults(spark: SparkSession, data_dir: str, mark: str = DEFAULT_MARK
 def decode_workbook_cells(
     spark: SparkSession, data_dir: str, mark: str = DEFAULT_MARK
 ) -> DataFrame:
-    """Every filled cell of every data sheet, as text. Unreadable files are logged and left out."""
+    """Every filled cell of every data sheet, as text, with no header and no type guessing.
+
+    Unreadable files are left out. The first of them are logged; ``workbook_faults`` lists them all.
+    """
     listing, rows = decode_sheets(_files(spark, data_dir), mark)
     unreadable = listing.where("error IS NOT NULL").select("path", "error")
     for path, error in unreadable.take(_UNREADABLE_FILES_LOGGED):

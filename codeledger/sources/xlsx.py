@@ -40,7 +40,9 @@ class Workbook:
         self._zip = ZipFile(io.BytesIO(content))
         main = dict(self._links("").values()).get("officeDocument", "xl/workbook.xml")
         links = self._links(main)
-        self._members = dict(links.values())
+        usual = {kind: f"xl/{kind}.xml" for kind in ("sharedStrings", "styles")}
+        present = {kind: name for kind, name in usual.items() if name in self._zip.namelist()}
+        self._members = present | dict(links.values())
         book = fromstring(self._zip.read(main))
         settings = book.find("{*}workbookPr")
         self._is_1904 = settings is not None and settings.get("date1904") in ("1", "true")

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -17,6 +18,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = Lock()
 
 
 class BatchLog:
@@ -52,7 +54,7 @@ class StreamJob:
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
         """Start the job's queries; ``trigger`` is as for ``DataStreamWriter.trigger``."""
-        with _unless_set(self.spark, _STATE_SETTINGS):
+        with _STARTING, _unless_set(self.spark, _STATE_SETTINGS):
             return [
                 (writer.trigger(**trigger) if trigger else writer)
                 .option("checkpointLocation", f"{self.root}/checkpoints/{name}")

@@ -23,5 +23,9 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
-    found, wanted = Counter(map(tuple, result.collect())), Counter(map(tuple, expected))
+    assert_same_rows(result.collect(), expected)
+
+
+def assert_same_rows(rows: Iterable[tuple], expected: Iterable[tuple]) -> None:
+    found, wanted = Counter(map(tuple, rows)), Counter(map(tuple, expected))
     assert {"extra": found - wanted, "missing": wanted - found} == {"extra": {}, "missing": {}}

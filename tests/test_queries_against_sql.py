@@ -1,18 +1,35 @@
 """Every query whose result SQL can state returns what DuckDB makes of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from codeledger.queries import all_queries
-from tests.support.compare import assert_rows, duckdb_over, statement_of
+from tests.support.compare import assert_same_rows, duckdb_over, statement_of
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir, request):
+    """The selected queries, run a few at a time: on small data, one leaves most cores idle."""
+
+    def run(query):
+        result = query(spark, data_dir)
+        return result.dtypes, result.collect()
+
+    tests = (test for test in request.session.items if test.module is request.module)
+    selected = dict.fromkeys(test.callspec.params["query"] for test in tests)
+    with ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(run, query) for query in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", list(filter(statement_of, all_queries().values())))
-def test_query_matches_its_sql(spark, data_dir, query):
+def test_query_matches_its_sql(data_dir, results, query):
+    columns, rows = results[query].result()
     with duckdb_over(data_dir) as duck:
         expected = duck.sql(statement_of(query))
         types = [SPARK_TYPES.get(str(dtype), str(dtype).lower()) for dtype in expected.types]
-        result = query(spark, data_dir)
-        assert result.dtypes == list(zip(expected.columns, types))
-        assert_rows(result, expected.fetchall())
+        assert columns == list(zip(expected.columns, types))
+        assert_same_rows(rows, expected.fetchall())
