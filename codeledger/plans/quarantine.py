@@ -27,7 +27,7 @@ class Quarantine(TargetTables):
 
     def table(self, target: Target) -> PartitionedTable:
         schema = {**target.schema, "staged_at": "timestamp_ntz", "reason": "string"}
-        return PartitionedTable(self.spark, f"{self.root}/{target.name}", schema, ["versao"])
+        return PartitionedTable(self.spark, self._path(target), schema, ["versao"])
 
 
 @dataclass

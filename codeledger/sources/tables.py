@@ -138,6 +138,21 @@ class PartitionedTable:
         return found
 
 
+class StoredTable(PartitionedTable):
+    """A table that holds the only copy of its rows, so that a rerun could not restore them."""
+
+    def _read(self, folders: dict[Partition, str]) -> DataFrame:
+        # Spark removes a partition just before it moves the new one in. If it is killed in between,
+        # the next load must not take the partition for empty.
+        files = FileSystem(self.spark, self.path)
+        levels = [f"{column}=*" for column in self.partition_by]
+        for waiting in files.matching(self.path, "/".join([".spark-staging-*", *levels])):
+            home = "/".join([self.path, *waiting.split("/")[-len(levels) :]])
+            if not files.is_folder(home):
+                raise FileNotFoundError(f"a commit was cut short; move {waiting} to {home}")
+        return super()._read(folders)
+
+
 def _partition_value(path: str) -> str:
     value = path.rpartition("=")[2]
     return "" if value == _EMPTY_VALUE else unquote(value)
@@ -167,9 +182,8 @@ class TargetTables:
         writes = (partial(self.table(target).replace, rows) for target, rows in frames.items())
         run_together(self.spark, writes)
 
-    def _table(self, target: Target, partition_by: list[str], **derived: str) -> PartitionedTable:
-        path = f"{self.root}/{target.name}"
-        return PartitionedTable(self.spark, path, target.schema, partition_by, SLICE, KEY, derived)
+    def _path(self, target: Target) -> str:
+        return f"{self.root}/{target.name}"
 
 
 class Staging(TargetTables):
@@ -180,7 +194,8 @@ class Staging(TargetTables):
     """
 
     def table(self, target: Target) -> PartitionedTable:
-        return self._table(target, ["versao"] if target.is_extension else SLICE)
+        levels = ["versao"] if target.is_extension else SLICE
+        return PartitionedTable(self.spark, self._path(target), target.schema, levels, SLICE, KEY)
 
 
 class Store(TargetTables):
@@ -192,5 +207,12 @@ class Store(TargetTables):
 
     def table(self, target: Target) -> PartitionedTable:
         is_large = is_one_of("tabela", (extension.tabela for extension in EXTENSIONS))
-        section = f"IF({is_large}, tabela, 'other')"
-        return self._table(target, ["versao", "section"], section=section)
+        return StoredTable(
+            self.spark,
+            self._path(target),
+            target.schema,
+            partition_by=["versao", "section"],
+            cluster_by=SLICE,
+            sort_by=KEY,
+            derived={"section": f"IF({is_large}, tabela, 'other')"},
+        )

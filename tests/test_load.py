@@ -113,6 +113,19 @@ def test_a_stopped_load_leaves_no_orphans_and_its_restart_finishes_it(spark, sto
         assert_rows(store.table(target).read(), batch[target].drop("staged_at").collect())
 
 
+def test_a_partition_caught_in_mid_swap_is_not_taken_for_empty(spark, store):
+    load_releases(staged(spark, FIRST_ISSUE), store)
+    home = Path(store.root, "termo", "versao=202601", "section=other")
+    waiting = Path(store.root, "termo", ".spark-staging-1", *home.parts[-2:])
+    waiting.parent.mkdir(parents=True)
+    home.rename(waiting)
+    with pytest.raises(FileNotFoundError, match="cut short"):
+        load_releases(staged(spark, CORRECTION), store)
+    waiting.rename(home)
+    load_releases(staged(spark, CORRECTION), store)
+    assert sizes(store) == [len(MERGED), 0, 0]
+
+
 def test_quarantine_keeps_bad_rows_whole_until_they_are_repaired(spark, store, tmp_path):
     quarantine = Quarantine(spark, str(tmp_path / "quarantine"))
     dirty = staged(spark, [row("ok"), DRUG, {**DRUG, "termo": None}, row(None)], [DRUG])
