@@ -1,6 +1,7 @@
 """Writing the result of an upsert with as little rewriting as Parquet allows."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Row
 
@@ -24,4 +25,7 @@ def apply_upsert(
         table.replace(upsert(stored, table.within(batch, rewritten), target))
     if extended:
         stored = table.read_partitions(extended)
-        table.append(table.within(batch, extended).join(stored, SHUFFLE_KEY, "left_anti"))
+        new_rows = table.within(batch, extended).join(stored, SHUFFLE_KEY, "left_anti")
+        # A new release is copied from staging task by task. A few added keys are gathered first.
+        is_top_up = not extended.isdisjoint(table.partitions())
+        replace(table, rebalance=is_top_up).append(new_rows)

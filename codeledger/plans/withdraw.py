@@ -23,10 +23,11 @@ def withdraw(store: Store, requests: DataFrame) -> DataFrame:
     Incomplete, unknown and repeated requests do no harm. The extensions go first, so that a job
     that stops leaves no orphan and can be run again. Only partitions that lose rows are rewritten.
     """
+    releases = Releases.of(Releases(store.releases(TERMS)).restrict(requests))
+    stored_keys = store.table(TERMS).read(releases.labels).selectExpr(*KEY)
     keys = requests.selectExpr(*SHUFFLE_KEY).distinct()
-    doomed = store.table(TERMS).read().selectExpr(*KEY).join(keys, SHUFFLE_KEY, "left_semi")
-    doomed = materialize(doomed, "withdrawn")
-    delete = partial(_delete, store, doomed, Releases.of(doomed))
+    doomed = materialize(stored_keys.join(keys, SHUFFLE_KEY, "left_semi"), "withdrawn")
+    delete = partial(_delete, store, doomed, releases)
     counts = run_together(store.spark, [partial(delete, target) for target in EXTENSIONS])
     counts.append(delete(TERMS))
     return local_frame(store.spark, [row for rows in counts for row in rows], _REPORT_SCHEMA)

@@ -31,7 +31,8 @@ class PartitionedTable:
 
     A partition column is in ``schema``, or else ``derived`` from it by a SQL expression. Rows that
     agree on ``cluster_by`` are written together, in ``sort_by`` order, so that file statistics can
-    skip the others.
+    skip the others. Without ``rebalance``, each task writes the rows that it has. That saves a
+    shuffle where the tasks are full and their rows go to few partitions.
     """
 
     spark: SparkSession
@@ -41,6 +42,7 @@ class PartitionedTable:
     cluster_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     derived: Mapping[str, str] = field(default_factory=dict)
+    rebalance: bool = True
 
     @property
     def struct(self) -> StructType:
@@ -97,11 +99,11 @@ class PartitionedTable:
     def _arranged(self, rows: DataFrame) -> DataFrame:
         derived = (f"{sql} AS {name}" for name, sql in self.derived.items())
         rows = rows.selectExpr(*self.schema, *derived)
-        if reads_little(rows):
-            # Creating the files is most of the work, and rebalancing would leave it to one task.
+        if self.rebalance and reads_little(rows):
+            # Creating the files is most of the work, and the hint would leave it to one task.
             tasks = self.spark.sparkContext.defaultParallelism
             rows = rows.repartition(tasks, *self.partition_by)
-        else:
+        elif self.rebalance:
             # Spark splits the large clusters over many tasks and packs the small ones together.
             rows = rows.hint("rebalance", *dict.fromkeys([*self.partition_by, *self.cluster_by]))
         return rows.sortWithinPartitions(*dict.fromkeys([*self.partition_by, *self.sort_by]))
@@ -194,8 +196,14 @@ class Staging(TargetTables):
     """
 
     def table(self, target: Target) -> PartitionedTable:
-        levels = ["versao"] if target.is_extension else SLICE
-        return PartitionedTable(self.spark, self._path(target), target.schema, levels, SLICE, KEY)
+        return PartitionedTable(
+            self.spark,
+            self._path(target),
+            target.schema,
+            partition_by=["versao"] if target.is_extension else SLICE,
+            sort_by=KEY,
+            rebalance=not target.is_extension,
+        )
 
 
 class Store(TargetTables):
