@@ -19,7 +19,8 @@ def spark():
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = get_session("local[*]", settings)
+    # As on a cluster, a failed task is tried again.
+    session = get_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -5,6 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 
 from codeledger.model import DEVICES, DRUGS, TARGETS, TERMS
 from codeledger.plans.drills import stop_load_after_core
@@ -113,6 +114,21 @@ def test_a_stopped_load_leaves_no_orphans_and_its_restart_finishes_it(spark, sto
         assert_rows(store.table(target).read(), batch[target].drop("staged_at").collect())
 
 
+def test_tasks_that_fail_and_run_again_add_no_copies(spark, store, database):
+    def fail_after_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("a failure made up for the test")
+
+    for rows in (FIRST_ISSUE, CORRECTION):
+        batch = dict(staged(spark, rows))
+        batch[TERMS] = batch[TERMS].mapInArrow(fail_after_first_attempt, batch[TERMS].schema)
+        load_releases(batch, store, ["202601"])
+        load_into_database(batch, database, ["202601"])
+    for loaded in (store.table(TERMS).read(), database.read(TERMS)):
+        assert_rows(loaded.select("codigo", "termo", "descricao"), MERGED)
+
+
 def test_a_partition_caught_in_mid_swap_is_not_taken_for_empty(spark, store):
     load_releases(staged(spark, FIRST_ISSUE), store)
     home = Path(store.root, "termo", "versao=202601", "section=other")
