@@ -1,21 +1,17 @@
-"""Connected components, by randomized contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components, by contraction (after Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node merges into the neighbour, or itself, with the least hash. That shrinks any
-graph by a constant factor, long chains included, so the passes are logarithmic in number and each
-is cheaper than the last. Only a remainder that is known to be small is finished in one task.
+In each pass every node merges into the first of its neighbours and itself, until no edge is left.
+Passes take turns between two orders. The nodes' own order folds a star into its least node at once.
+A random order shrinks any graph by a constant factor, long chains included, so the passes are
+logarithmic in number and each is cheaper than the last.
 """
 
-from collections.abc import Iterable, Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from codeledger.frames import summarize
 from codeledger.operators.joins import join_lookup
 from codeledger.sources.scratch import materialize
 
-MAX_REMAINDER_BYTES = 4 << 20
-
 
 def link_sharers(members: DataFrame, having: str = "true") -> DataFrame:
     """Edges ``a, b`` that connect the nodes with a common key, from ``node, key`` rows.
@@ -30,20 +26,17 @@ def link_sharers(members: DataFrame, having: str = "true") -> DataFrame:
     return join_lookup(members, shared, ["key"]).selectExpr("hub AS a", "node AS b")
 
 
-def connected_components(
-    edges: DataFrame, max_remainder_bytes: int = MAX_REMAINDER_BYTES
-) -> DataFrame:
-    """``node, component`` for each text node that ``edges`` (``a, b``) ties to another node.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node, component`` for each node that ``edges`` (``a, b``) ties to another node.
 
     The component is named after one of its nodes.
     """
     edges = _simplified(edges)
     merges = []
-    while _size_in_bytes(edges) > max_remainder_bytes:
-        merges.append(materialize(_choose_neighbours(edges, seed=len(merges)), "merges"))
+    while not edges.isEmpty():
+        merges.append(materialize(_choose_neighbours(edges, turn=len(merges)), "merges"))
         edges = _simplified(_relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1]))
-    remainder = edges.coalesce(1).mapInArrow(_label_remainder, "node string, component string")
-    labels = materialize(remainder, "components")
+    labels = merges.pop() if merges else edges.toDF("node", "component")
     for merge in reversed(merges):
         labels = materialize(_relabel(merge, "component", labels), "components")
     return labels
@@ -54,14 +47,10 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return materialize(ordered.distinct(), "edges")
 
 
-def _size_in_bytes(edges: DataFrame) -> int:
-    return edges.selectExpr("coalesce(sum(octet_length(a) + octet_length(b)), 0)").first()[0]
-
-
-def _choose_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+def _choose_neighbours(edges: DataFrame, turn: int) -> DataFrame:
     arcs = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
-    least_hash = f"min(struct(xxhash64({seed}, neighbour), neighbour)).neighbour"
-    return summarize(arcs, ["node"], f"{least_hash} AS component")
+    rank = f"xxhash64({turn}, neighbour)" if turn % 2 else "0"
+    return summarize(arcs, ["node"], f"min(struct({rank}, neighbour)).neighbour AS component")
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -70,19 +59,3 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return join_lookup(rows, lookup, [column], "left").selectExpr(
         f"* EXCEPT ({column}, _label)", f"coalesce(_label, {column}) AS {column}"
     )
-
-
-def _label_remainder(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parent
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            parents[root(b)] = root(a)
-    if parents:
-        yield pa.record_batch({"node": list(parents), "component": list(map(root, parents))})
