@@ -51,13 +51,14 @@ def _fingerprints(docs: DataFrame, min_run: int, gram_lines: int) -> DataFrame:
     window = min_run - gram_lines + 1
     hashed = f"""transform(split(text, '\\n'), (line, number) ->
         named_struct('number', number, 'hash', xxhash64(btrim(line, {_PADDING}))))"""
-    grams = f"""transform(sequence(1, size(lines) - {gram_lines - 1}), at ->
-        named_struct('fingerprint', xxhash64(slice(lines, at, {gram_lines}).hash), 'at', at))"""
-    minima = f"""array_distinct(transform(sequence(1, size(grams) - {window - 1}), at ->
-        array_min(slice(grams, at, {window}))))"""
-    first = f"greatest(1, chosen.at - {window - 1})"
-    chosen = f"""transform({minima}, chosen -> named_struct('fingerprint', chosen.fingerprint,
-        'around', slice(lines, {first}, chosen.at + {min_run} - {first})))"""
+    gram = _stretch("lines", "at", f"at + {gram_lines}")
+    grams = f"""transform(sequence(0, size(lines) - {gram_lines}), at ->
+        named_struct('hash', xxhash64({gram}.hash), 'at', at))"""
+    minima = f"""array_distinct(transform(sequence(0, size(grams) - {window}), at ->
+        array_min({_stretch("grams", "at", f"at + {window}")}).at))"""
+    around = _stretch("lines", f"at - {window - 1}", f"at + {min_run}")
+    chosen = f"""transform({minima}, at ->
+        named_struct('fingerprint', grams[at].hash, 'around', {around}))"""
     # Exploding one element keeps Spark from copying an array's expression into the loops over it.
     return (
         docs.selectExpr(f"{_DOC_ORDER} AS doc", "text")
@@ -68,6 +69,12 @@ def _fingerprints(docs: DataFrame, min_run: int, gram_lines: int) -> DataFrame:
     )
 
 
+def _stretch(array: str, start: str, stop: str) -> str:
+    """SQL for the elements from ``start`` until ``stop``. ``slice`` would copy the whole array."""
+    places = f"sequence(greatest({start}, 0), least({stop}, size({array})) - 1)"
+    return f"transform({places}, place -> {array}[place])"
+
+
 def _extend(places: DataFrame, min_run: int) -> DataFrame:
     """``doc, run, first_line, last_line`` for each way to grow a fingerprint to a whole run."""
     ways = f"transform(sequence(1, size(around) - {min_run - 1}), at -> slice(around, at, {min_run}))"
@@ -98,4 +105,4 @@ def _cut(docs: DataFrame, doomed: DataFrame) -> DataFrame:
         .withField("n_lines_removed", F.expr("bigint(coalesce(array_size(doomed), 0))"))
     )
     keyed = docs.selectExpr(f"{_DOC_ORDER} AS doc", "struct(*) AS row")
-    return keyed.join(doomed, "doc", "left").select(F.inline(F.array(row)))
+    return keyed.join(doomed, "doc", "left").select(row.alias("row")).select("row.*")

@@ -183,9 +183,8 @@ def pseudonymize(docs: DataFrame, secret: str, formats: tuple[Format, ...] = FOR
         "document", f"inline(array(IF(text RLIKE '[0-9@]', {rewritten}, {untouched})))"
     )
     document = F.col("document").withField("text", F.col("text"))
-    return results.select(document.withField("pseudonyms", F.col("pseudonyms")).alias("d")).select(
-        "d.*"
-    )
+    document = document.withField("pseudonyms", F.col("pseudonyms"))
+    return results.select(document.alias("document")).select("document.*")
 
 
 def _candidate_pattern(formats: tuple[Format, ...]) -> str:
