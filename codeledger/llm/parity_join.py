@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from codeledger.frames import summarize
 from codeledger.llm.arrays import Ragged, order_by, run_lengths, run_starts, spread
-from codeledger.llm.documents import DOC_KEY, TEXT_ID, repeat_documents
+from codeledger.llm.documents import TEXT_ID, fetch_texts, repeat_documents
 from codeledger.llm.parity_sketch import shingle_sets, similar_sets, sketch_segments
 from codeledger.llm.steps import partitions_for, settle, total_of
 from codeledger.llm.words import text_slices
@@ -231,8 +231,7 @@ def _verify(
         linked = pa.table({"text_id": ids, "root": ids.take(roots), "n_links": n_links})
         return linked.filter(n_links > 0)
 
-    keyed = texts.selectExpr(f"{DOC_KEY} AS doc_key", "text")
-    fetched = settle(keyed.join(members, "doc_key").dropDuplicates(["doc_key"]), "candidates")
+    fetched = settle(fetch_texts(texts, members), "candidates")
     visits = tile_pairs.selectExpr("a", "b", "explode(array_distinct(array(a, b))) AS tile")
     return (
         fetched.join(visits, "tile")
