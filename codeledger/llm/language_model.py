@@ -4,7 +4,7 @@ The model keeps every n-gram, so it grows with the corpus and is never broadcast
 tries of bounded size, one file each. Scoring sends each token to the task that has its trie mapped,
 and adds up the answers by document. N-grams travel as packed word codes of about two bytes.
 
-Tokens are the words between ASCII white space, with A-Z lower-cased, and one end mark for each text.
+Tokens are the words between ASCII white space, with A-Z lower-cased, and an end mark for each text.
 Words are told apart by 62-bit hashes.
 """
 
@@ -14,12 +14,21 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from codeledger.frames import summarize
 from codeledger.llm.array_files import exists, map_arrays, write_arrays
-from codeledger.llm.arrays import GOLDEN, Ragged, mix, order_by, run_lengths, run_starts
+from codeledger.llm.arrays import (
+    GOLDEN,
+    Ragged,
+    mix,
+    offsets_of,
+    order_by,
+    run_lengths,
+    run_starts,
+    spread,
+)
 from codeledger.llm.ngram_trie import (
     BOUNDARY,
     RARE,
@@ -31,18 +40,23 @@ from codeledger.llm.ngram_trie import (
 )
 from codeledger.llm.steps import partitions_for, settle
 from codeledger.llm.succinct import pack_varints, unpack_varints
-from codeledger.llm.words import hash_words, text_slices
+from codeledger.llm.words import hash_words, slice_bounds, text_slices
 
 SHARD_TOKENS = 2 << 20
-# Bounds the lexicon that all tasks get, at 16 bytes a word. Rarer words are counted just as exactly.
+# Bounds the lexicon that all tasks get, at 16 bytes a word. Rarer words are counted exactly too.
 MAX_COMMON_WORDS = 1 << 20
 PRIOR_STRENGTH = 20.0
 
 # A word or pair is hot if it has more than this share of a shard's tokens.
 _HOT_SHARE = 1 / 16
-_COUNTED_AT_ONCE = 4 << 20
+_COUNTED_AT_ONCE, _SUMMED_AT_ONCE, _UNPACKED_AT_ONCE = 4 << 20, 1 << 17, 256 << 10
+_ID_MASK = 2**63 - 1
+_KEY = ["id_bits", "variant"]
+_SUMS = ["n_tokens", "n_copies", "n_known", "base_cost", "cost"]
 # Scores are summed as whole numbers, so that the order of the additions cannot change them.
 _BASE_STEPS_PER_DECADE = 1 << 32
+# A token also pays for the next one's denominator, so its share of the cost can be below zero.
+_COST_OFFSET = 16 * STEPS_PER_DECADE
 
 
 def train_language_model(
@@ -80,7 +94,7 @@ def train_language_model(
         parts = []
         for batch in batches:
             shard = batch["shard"][0].as_py()
-            parts += (_unpack(part["text"], 4) for part in _packed_slices(batch))
+            parts += _unpacked([batch], 4)
         *grams, counts = np.concatenate(parts, axis=1)
         parts.clear()
         write_arrays(_shard_file(folder, shard), build_trie(Trigrams(*grams), counts, shared()))
@@ -107,50 +121,45 @@ def score_texts(docs: DataFrame, folder: str) -> DataFrame:
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, n_tokens, grams in _trigrams(batches, shared()):
-            shards = shared().shards_of(grams)
-            order = order_by(shards)
-            shards, rows = shards[order], Ragged(order, n_tokens).owners()[order]
-            starts = run_starts(shards, rows)
-            # Any task can map any trie, so a shard in great demand passes work to the next tasks.
-            n_ahead = starts - np.searchsorted(shards, shards[starts])
-            overflow = n_ahead // (2 * len(order) // n_shards + 16)
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"].take(rows[starts]),
-                    "variant": batch["variant"].take(rows[starts]),
-                    "shard": shards[starts].astype(np.int32),
-                    "part": ((shards[starts] + overflow) % n_shards).astype(np.int32),
-                    "n_tokens": run_lengths(starts, len(order)),
-                    "packed": _pack([codes[order] for codes in grams], starts),
-                }
-            )
+            yield _questions(batch, n_tokens, grams, shared())
 
     def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie_of = lru_cache(1)(lambda shard: open_trie(folder, shard, shared()))
-        for batch in batches:
-            starts = run_starts(np.asarray(batch["shard"]))
-            for start, length in zip(starts, run_lengths(starts, len(batch))):
-                for part in _packed_slices(batch.slice(start, length)):
-                    yield _sum_answers(part, trie_of(part["shard"][0].as_py()), shared())
-
-    # The variant tells apart different texts under one id, and is wider where the id is null.
-    variant = "IF(doc_id IS NULL, xxhash64(text), coalesce(crc32(text), 0)) AS variant"
-    texts = docs.selectExpr("doc_id", variant, "text")
-    key = StructType(texts.schema.fields[:2]).toDDL()
-    sums = ["n_copies", "n_tokens", "n_known", "base_steps", "steps"]
-    answers = (
-        texts.mapInArrow(ask, f"{key}, shard int, part int, n_tokens bigint, packed binary")
+        for sums in _pooled(_answers(batches, folder, shared()), _SUMMED_AT_ONCE):
+            parts = spread(mix(sums[0] ^ sums[1]), n_shards).astype(np.int32)
+            order = order_by(parts)
+            starts = run_starts(parts[order])
+            packed = _pack(list(sums[:, order]), starts)
+            yield pa.record_batch({"part": parts[order[starts]], "packed": packed})
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for sums in _pooled(_unpacked(batches, len(_KEY + _SUMS)), _SUMMED_AT_ONCE):
+            by_text = pa.table(list(sums), _KEY + _SUMS).group_by(_KEY, use_threads=False)
+            totals = by_text.aggregate([(name, "sum") for name in _SUMS])
+            yield from totals.rename_columns(_KEY + _SUMS).to_batches()
+
+    # A text's key is two numbers of 63 bits. The second has the id's sign, whether it is null, and
+    # a checksum that tells apart different texts under one id.
+    checksum = "IF(doc_id IS NULL, shiftrightunsigned(xxhash64(text), 3), coalesce(crc32(text), 0))"
+    texts = docs.selectExpr(
+        f"coalesce(doc_id, 0) & {_ID_MASK} AS id_bits",
+        f"4 * {checksum} + coalesce(int(doc_id < 0), 2) AS variant",
+        "text",
+    )
+    partial = (
+        texts.mapInArrow(ask, "shard int, part int, askers binary, packed binary")
         .repartitionById(n_shards, "part")
         .sortWithinPartitions("shard")
-        .mapInArrow(answer, ", ".join([key, *(f"{name} bigint" for name in sums)]))
+        .mapInArrow(answer, "part int, packed binary")
+        .repartitionById(n_shards, "part")
+        .mapInArrow(add_up, ", ".join(f"{name} bigint" for name in _KEY + _SUMS))
     )
-    totals = summarize(answers, ["doc_id", "variant"], *(f"sum({name}) AS {name}" for name in sums))
+    totals = summarize(partial, _KEY, *(f"sum({name}) AS {name}" for name in _SUMS))
     return totals.selectExpr("*", "explode(sequence(1, n_copies))").selectExpr(
-        "doc_id",
+        f"CASE variant % 4 WHEN 0 THEN id_bits WHEN 1 THEN id_bits | ~{_ID_MASK} END AS doc_id",
         "n_tokens DIV n_copies AS n_tokens",
         "n_known DIV n_copies AS n_known",
-        f"base_steps DIV n_copies / {_BASE_STEPS_PER_DECADE} AS base_score",
-        f"steps DIV n_copies / {STEPS_PER_DECADE} AS score",
+        f"-base_cost DIV n_copies / {_BASE_STEPS_PER_DECADE} AS base_score",
+        f"({_COST_OFFSET} * n_tokens - cost) DIV n_copies / {STEPS_PER_DECADE} AS score",
     )
 
 
@@ -181,8 +190,11 @@ def _share(spark: SparkSession, lexicon: Lexicon) -> Callable[[], Lexicon]:
 def _learn_lexicon(
     texts: DataFrame, prior_strength: float, shard_tokens: int, max_common_words: int
 ) -> Lexicon:
-    counts = _count(texts, lambda batches: (_tokens(b["text"]).values for b in text_slices(batches)))
-    counts = settle(counts.selectExpr("*", "int(8 * log2(n)) AS tier"), "word-counts")
+    def all_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        return (_tokens(batch["text"]).values for batch in text_slices(batches))
+
+    counts = _count(texts, all_tokens).selectExpr("*", "int(8 * log2(n)) AS tier")
+    counts = settle(counts, "word-counts")
     tiers = sorted(summarize(counts, ["tier"], "count(*)", "sum(n)").collect(), reverse=True)
     n_types = n_tokens = 0
     rare_tier = -1
@@ -214,23 +226,13 @@ def _learn_lexicon(
 def _count(
     texts: DataFrame, keys_of: Callable[[Iterable[pa.RecordBatch]], Iterable[np.ndarray]]
 ) -> DataFrame:
-    """``key, n`` for the numbers that ``keys_of`` finds in the texts, counted in the tasks first."""
-
-    def tally(held: list[np.ndarray]) -> pa.RecordBatch:
-        keys = np.concatenate(held)
-        held.clear()
-        keys.sort()
-        firsts = run_starts(keys)
-        return pa.record_batch({"key": keys[firsts], "n": run_lengths(firsts, len(keys))})
+    """``key, n`` for the numbers that ``keys_of`` finds in the texts, first counted in tasks."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for keys in keys_of(batches):
-            held.append(keys)
-            if sum(map(len, held)) >= _COUNTED_AT_ONCE:
-                yield tally(held)
-        if held:
-            yield tally(held)
+        for keys in _pooled(keys_of(batches), _COUNTED_AT_ONCE):
+            keys.sort()
+            firsts = run_starts(keys)
+            yield pa.record_batch({"key": keys[firsts], "n": run_lengths(firsts, len(keys))})
 
     return summarize(texts.mapInArrow(count, "key bigint, n bigint"), ["key"], "sum(n) AS n")
 
@@ -244,7 +246,7 @@ def _tokens(texts: pa.Array) -> Ragged:
 def _trigrams(
     batches: Iterable[pa.RecordBatch], lexicon: Lexicon
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, Trigrams]]:
-    """Slices of the batches, each with its texts' numbers of tokens and a trigram for each token."""
+    """Slices of the batches, with their texts' numbers of tokens and a trigram for each token."""
     common = pd.Index(lexicon.words)
     for batch in text_slices(batches):
         tokens = _tokens(batch["text"])
@@ -255,6 +257,62 @@ def _trigrams(
         yield batch, tokens.counts, Trigrams(np.where(v == BOUNDARY, v, np.roll(v, 1)), v, w)
 
 
+def _questions(
+    texts: pa.RecordBatch, n_tokens: np.ndarray, grams: Trigrams, lexicon: Lexicon
+) -> pa.RecordBatch:
+    """For each shard, the trigrams to look up, and their texts' keys with the number from each."""
+    shards = lexicon.shards_of(grams)
+    order = order_by(shards)
+    shards, rows = shards[order], Ragged(order, n_tokens).owners()[order]
+    runs = run_starts(shards, rows)
+    askers = [np.asarray(texts[name])[rows[runs]] for name in _KEY]
+    # Any task can map any trie, so a shard in great demand passes work on to the next tasks.
+    n_ahead = runs - np.searchsorted(shards, shards[runs])
+    shards, overflow = shards[runs], n_ahead // (2 * len(order) // lexicon.n_shards + 16)
+    starts = run_starts(shards, overflow)
+    return pa.record_batch(
+        {
+            "shard": shards[starts].astype(np.int32),
+            "part": ((shards + overflow)[starts] % lexicon.n_shards).astype(np.int32),
+            "askers": _pack([*askers, run_lengths(runs, len(order))], starts),
+            "packed": _pack([codes[order] for codes in grams], runs[starts]),
+        }
+    )
+
+
+def _answers(
+    batches: Iterable[pa.RecordBatch], folder: str, lexicon: Lexicon
+) -> Iterator[np.ndarray]:
+    """The columns ``_KEY`` and ``_SUMS`` for the texts that ask, from questions in shard order."""
+    trie_of = lru_cache(1)(lambda shard: open_trie(folder, shard, lexicon))
+    for batch in batches:
+        shards = np.asarray(batch["shard"])
+        sizes = np.asarray(pc.binary_length(batch["packed"]), np.int64)
+        starts = run_starts(shards, np.cumsum(sizes) // _UNPACKED_AT_ONCE)
+        for start, length in zip(starts, run_lengths(starts, len(batch))):
+            *key, n_tokens = _unpack(batch["askers"].slice(start, length), len(_KEY) + 1)
+            grams = Trigrams(*_unpack(batch["packed"].slice(start, length), 3))
+            found = trie_of(shards[start]).look_up(grams)
+            base = np.log10(lexicon.unigram_probability(found.count)) * _BASE_STEPS_PER_DECADE
+            cost = _COST_OFFSET - found.mass - found.backoff
+            by_token = [grams.w == BOUNDARY, found.count > 0, np.rint(-base).astype(np.int64), cost]
+            sums = np.add.reduceat(by_token, offsets_of(n_tokens)[:-1], axis=1)
+            yield np.vstack([*key, n_tokens, sums])
+
+
+def _pooled(parts: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
+    """The parts joined along their last axis, into arrays of about ``size`` there."""
+    held, n_held = [], 0
+    for part in parts:
+        held.append(part)
+        n_held += part.shape[-1]
+        if n_held >= size:
+            joined, held, n_held = np.concatenate(held, axis=-1), [], 0
+            yield joined
+    if held:
+        yield np.concatenate(held, axis=-1)
+
+
 def _pack(columns: list[np.ndarray], starts: np.ndarray) -> pa.Array:
     """One binary value for each run of rows."""
     data, offsets = pack_varints(np.column_stack(columns).ravel())
@@ -263,10 +321,6 @@ def _pack(columns: list[np.ndarray], starts: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(starts), buffers)
 
 
-def _packed_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    return text_slices([batch.rename_columns({"packed": "text"})], 256 << 10)
-
-
 def _unpack(packed: pa.Array, n_columns: int) -> np.ndarray:
     packed = packed.cast(pa.binary())
     _, offsets, data = packed.buffers()
@@ -275,23 +329,7 @@ def _unpack(packed: pa.Array, n_columns: int) -> np.ndarray:
     return unpack_varints(data).reshape(-1, n_columns).T.copy()
 
 
-def _sum_answers(questions: pa.RecordBatch, trie: Trie, lexicon: Lexicon) -> pa.RecordBatch:
-    grams = Trigrams(*_unpack(questions["text"], 3))
-    found = trie.look_up(grams)
-    base = np.log10(lexicon.unigram_probability(found.count)) * _BASE_STEPS_PER_DECADE
-    n_tokens = np.asarray(questions["n_tokens"])
-
-    def summed(values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values.astype(np.int64), np.cumsum(n_tokens) - n_tokens)
-
-    return pa.record_batch(
-        {
-            "doc_id": questions["doc_id"],
-            "variant": questions["variant"],
-            "n_copies": summed(grams.w == BOUNDARY),
-            "n_tokens": n_tokens,
-            "n_known": summed(found.count > 0),
-            "base_steps": summed(np.rint(base)),
-            "steps": summed(found.mass + found.backoff),
-        }
-    )
+def _unpacked(batches: Iterable[pa.RecordBatch], n_columns: int) -> Iterator[np.ndarray]:
+    for batch in batches:
+        for bounds in slice_bounds(batch["packed"], _UNPACKED_AT_ONCE):
+            yield _unpack(batch["packed"].slice(*bounds), n_columns)
