@@ -75,7 +75,7 @@ class Lexicon(NamedTuple):
 
 
 class Lookup(NamedTuple):
-    """For each trigram: the count of w, and the logarithms in steps for its longest known ending."""
+    """For each trigram: the count of w, and the logarithms in steps of its longest known ending."""
 
     count: np.ndarray
     mass: np.ndarray
@@ -83,7 +83,7 @@ class Lookup(NamedTuple):
 
 
 def build_trie(grams: Trigrams, counts: np.ndarray, lexicon: Lexicon) -> Arrays:
-    """The arrays of a shard, from the counts of its trigrams. A trigram may be listed repeatedly."""
+    """The arrays of a shard, from counts of its trigrams, which may repeat and are overwritten."""
     n_common = len(lexicon.words)
     rare = np.sort(np.concatenate([codes[codes >= RARE] for codes in grams]))
     rare = rare[run_starts(rare)]
@@ -100,6 +100,7 @@ def build_trie(grams: Trigrams, counts: np.ndarray, lexicon: Lexicon) -> Arrays:
     word_counts[: lexicon.n_hot] = lexicon.counts[: lexicon.n_hot]
     triples, triple_of = np.unique(pair_of << 32 | grams.u, return_inverse=True)
     triple_counts = np.bincount(triple_of, counts, len(triples))
+    del pair_of, triple_of
 
     for_bigrams, for_trigrams = lexicon.count_weights()
     w, v = np.minimum(words, n_common), np.minimum(pairs & 0xFFFFFFFF, n_common)
@@ -111,11 +112,7 @@ def build_trie(grams: Trigrams, counts: np.ndarray, lexicon: Lexicon) -> Arrays:
     triple_mass = pair_mass[parents] + for_trigrams[v][parents] * triple_counts
 
     least_mass = _steps(lexicon.unigram_probability(np.zeros(1)))
-    return {
-        **pack_monotone("rare", rare - RARE),
-        **_pack_level("words", np.zeros(len(words), np.int64), words, 1),
-        **_pack_level("pairs", word_of, pairs & 0xFFFFFFFF, len(words)),
-        **_pack_level("triples", parents, triples & 0xFFFFFFFF, len(pairs)),
+    values = {
         "words.count": pack_integers(word_counts),
         "words.mass": pack_integers(_steps(word_mass) - least_mass),
         "pairs.mass": pack_integers(_steps(pair_mass) - least_mass),
@@ -123,6 +120,14 @@ def build_trie(grams: Trigrams, counts: np.ndarray, lexicon: Lexicon) -> Arrays:
         "words.backoff": pack_integers(_steps(word_total)),
         "pairs.backoff": pack_integers(_steps(pair_total)),
     }
+    del pair_counts, pair_mass, pair_total, triple_counts, triple_mass
+    return {
+        **values,
+        **pack_monotone("rare", rare - RARE),
+        **_pack_level("words", np.zeros(len(words), np.int64), words, 1),
+        **_pack_level("pairs", word_of, pairs & 0xFFFFFFFF, len(words)),
+        **_pack_level("triples", parents, triples & 0xFFFFFFFF, len(pairs)),
+    }
 
 
 class Trie:
@@ -144,7 +149,7 @@ class Trie:
         return Lookup(found["count"], found["mass"] + least_mass, -found["backoff"])
 
     def _ids(self, codes: np.ndarray) -> np.ndarray:
-        """Number the rare words as the shard does. An unknown one gets a number that no node has."""
+        """Number the rare words as the shard does. An unknown one gets a number without a node."""
         rare = np.flatnonzero(codes >= RARE)
         places, known = self._rare.successor(codes[rare] - RARE)
         codes[rare] = len(self._lexicon.words) + np.where(known, places, self._rare.size)

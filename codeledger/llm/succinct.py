@@ -8,6 +8,7 @@ import numpy as np
 Arrays = Mapping[str, np.ndarray]
 
 _HEADER_WORDS = 2
+_PACKED_AT_ONCE = 1 << 16
 
 
 def pack_integers(values: np.ndarray, width: int | None = None) -> np.ndarray:
@@ -15,10 +16,11 @@ def pack_integers(values: np.ndarray, width: int | None = None) -> np.ndarray:
     width = int(values.max(initial=0)).bit_length() if width is None else width
     words = np.zeros(_HEADER_WORDS + len(values) * width // 64 + 2, np.uint64)
     words[:_HEADER_WORDS] = len(values), width
-    word, shift = _bit_places(np.arange(len(values)), width)
-    values = values.astype(np.uint64)
-    np.add.at(words, word, values << shift)
-    np.add.at(words, word + 1, values >> 1 >> 63 - shift)
+    for start in range(0, len(values), _PACKED_AT_ONCE):
+        some = values[start : start + _PACKED_AT_ONCE].astype(np.uint64)
+        word, shift = _bit_places(np.arange(start, start + len(some)), width)
+        np.add.at(words, word, some << shift)
+        np.add.at(words, word + 1, some >> 1 >> 63 - shift)
     return words
 
 
