@@ -12,6 +12,7 @@ Exact copies count as one text throughout. Shingles are compared by their 64-bit
 
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,24 +38,32 @@ PARTITION_SHINGLES = 2 << 20
 _SEGMENT_FIELDS = {"owner": "bigint", "band": "tinyint", "need": "int", "key": "bigint"}
 
 
+class JoinOptions(NamedTuple):
+    threshold: Fraction = THRESHOLD
+    shingle_words: int = SHINGLE_WORDS
+    # These two bound the memory of a task, and do not change the result.
+    tile_texts: int = TILE_TEXTS
+    partition_shingles: int = PARTITION_SHINGLES
+
+
 def similarity_join(
-    docs: DataFrame,
-    threshold: Fraction = THRESHOLD,
-    shingle_words: int = SHINGLE_WORDS,
-    tile_texts: int = TILE_TEXTS,
+    docs: DataFrame, options: JoinOptions = JoinOptions(), count_links: bool = True
 ) -> DataFrame:
     """``doc_id, n_shingles, component_id, n_links, text_id, group_id`` for each row of ``docs``.
 
-    Two rows link if the Jaccard similarity of their shingle sets is ``threshold`` or more. Words
-    are split at ASCII white space, with A-Z lower-cased. ``n_links`` counts a row's direct links,
+    Two rows link if the Jaccard similarity of their shingle sets reaches the threshold. Words are
+    split at ASCII white space, with A-Z lower-cased. ``n_links`` counts a row's direct links,
     ``component_id`` is the least id that it reaches through links, and ``group_id`` names that
     group of rows even where ids are null or repeat.
 
+    Without ``count_links`` the groups are the same, but ``n_links`` is null. In return, the texts
+    of a large group are compared no further once they are known to be connected.
+
     A null or blank text has no shingles, links to nothing and has no ``group_id``. Repeated rows
     link to each other. Rows with a null id take part, and other columns are ignored.
     """
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
-    rows = settle(_count_shingles(texts, shingle_words), "shingle-counts")
+    rows = settle(_count_shingles(texts, options.shingle_words), "shingle-counts")
     distinct = summarize(
         rows.where("n_shingles > 0"),
         ["text_id", "n_shingles"],
@@ -62,33 +71,35 @@ def similarity_join(
         "count(*) AS n_copies",
     )
     distinct = settle(distinct.selectExpr("*", "xxhash64(text_id) AS owner"), "distinct-texts")
-    n_parts = partitions_for(docs.sparkSession, total_of(rows, "n_shingles"), PARTITION_SHINGLES)
-
-    meetings = _rarest_segments(_shared_segments(texts, threshold, shingle_words, n_parts))
-    members, tile_pairs = _tiles(meetings, distinct, tile_texts)
-    links = settle(_verify(texts, members, tile_pairs, threshold, shingle_words), "links")
+    shared = _shared_segments(texts, total_of(rows, "n_shingles"), options)
+    meetings = _labelled(_rarest_segments(shared))
+
+    wanted = meetings.select("owner", "label").distinct().join(distinct, "owner")
+    wanted = settle(wanted.selectExpr("*", "struct(doc_id, text_id) AS doc_key"), "candidate-ids")
+    candidates = settle(fetch_texts(texts, wanted).drop("doc_key"), "candidates")
+    if count_links:
+        links = _all_links(candidates.selectExpr("*", "false AS is_connected"), meetings, options)
+    else:
+        links = _connecting_links(candidates, meetings, options)
     return join_lookup(rows, _groups(distinct, links), ["text_id"], "left").selectExpr(
         "doc_id",
         "n_shingles",
         "coalesce(component_id, doc_id) AS component_id",
-        "coalesce(n_links, 0) AS n_links",
+        f"IF({count_links}, coalesce(n_links, 0), NULL) AS n_links",
         "text_id",
         "group_id",
     )
 
 
-def drop_near_duplicates(
-    docs: DataFrame, threshold: Fraction = THRESHOLD, shingle_words: int = SHINGLE_WORDS
-) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, options: JoinOptions = JoinOptions()) -> DataFrame:
     """Keep, with all its columns, the one row with the least id of each group of linked rows.
 
     Texts without words all stay, but for repeats of the same id and text.
     """
+    groups = similarity_join(docs, options, count_links=False)
     first = "min(struct(doc_id IS NULL, struct(doc_id, text_id) AS doc_key)).doc_key AS doc_key"
     by_itself = "IF(group_id IS NULL, struct(doc_id, text_id), NULL)"
-    keepers = summarize(
-        similarity_join(docs, threshold, shingle_words), ["group_id", by_itself], first
-    )
+    keepers = summarize(groups, ["group_id", by_itself], first)
     return repeat_documents(docs, settle(keepers.selectExpr("doc_key", "1 AS n_copies"), "keepers"))
 
 
@@ -103,20 +114,19 @@ def _count_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
     )
 
 
-def _shared_segments(
-    texts: DataFrame, threshold: Fraction, shingle_words: int, n_parts: int
-) -> DataFrame:
+def _shared_segments(texts: DataFrame, n_shingles: int, options: JoinOptions) -> DataFrame:
     """The segments that more than one text has. They travel in arrays, one for each partition.
 
     Of a key that repeats within a slice of texts, one segment goes to the key's partition. The
     others are already known to be shared and go by their text, so no key can overload a task.
     """
+    n_parts = partitions_for(texts.sparkSession, n_shingles, options.partition_shingles)
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             owners, firsts = np.unique(np.asarray(batch["owner"]), return_index=True)
-            sets = shingle_sets(batch["text"].take(firsts), shingle_words)
-            rows, bands, needs, keys = sketch_segments(sets, threshold)
+            sets = shingle_sets(batch["text"].take(firsts), options.shingle_words)
+            rows, bands, needs, keys = sketch_segments(sets, options.threshold)
             shared, leaders = _find_shared(keys, rows, np.zeros(len(keys), bool))
             parts = spread(owners.view(np.uint64), n_parts)[rows]
             parts[leaders] = spread(keys[leaders], n_parts)
@@ -176,13 +186,11 @@ def _rarest_segments(shared: DataFrame) -> DataFrame:
     return settle(ranked.where("place >= need").select("owner", "key"), "rarest-segments")
 
 
-def _tiles(
-    meetings: DataFrame, distinct: DataFrame, tile_texts: int
-) -> tuple[DataFrame, DataFrame]:
-    """The texts that meet another, each with its ``tile``, and the tiles ``a, b`` that meet.
+def _labelled(meetings: DataFrame) -> DataFrame:
+    """The segments in which texts meet, with a ``label`` for each text.
 
-    Any tiling gives the same links. Two steps of passing on the least label bring most neighbours
-    into the same tile, so that few tiles meet and few texts travel twice.
+    Any labels give the same links. Two steps of passing on the least one give most neighbours the
+    same label, so that few tiles meet and few texts travel twice.
     """
     labelled = meetings.selectExpr("*", "owner AS label")
     for _ in range(2):
@@ -191,61 +199,100 @@ def _tiles(
             "owner", "key", "min(hub) OVER (PARTITION BY owner) AS label"
         )
         labelled = settle(passed_on, "labels")
+    return labelled
+
 
-    members = labelled.select("owner", "label").distinct().join(distinct, "owner")
+def _tiles(candidates: DataFrame, tile_texts: int) -> DataFrame:
+    """Deal each label's candidates, less their texts, out to ``n_tiles``: ``place, tile``."""
     load = f"greatest(1, n_shingles / {TILE_TEXT_SHINGLES})"
-    sizes = summarize(members, ["label"], f"ceil(sum({load}) / {tile_texts}) AS n_tiles")
-    members = join_lookup(members, sizes, ["label"]).selectExpr(
-        "owner",
-        "struct(doc_id, text_id) AS doc_key",
-        "n_copies",
-        "xxhash64(label, pmod(owner, n_tiles)) AS tile",
+    sizes = summarize(candidates, ["label"], f"ceil(sum({load}) / {tile_texts}) AS n_tiles")
+    tiles = join_lookup(candidates.drop("text"), sizes, ["label"]).selectExpr(
+        "*", "pmod(owner, n_tiles) AS place", "xxhash64(label, place) AS tile"
+    )
+    return settle(tiles, "tiles")
+
+
+def _all_links(candidates: DataFrame, meetings: DataFrame, options: JoinOptions) -> DataFrame:
+    """Verify all tiles that share a segment, except within a label that ``is_connected``."""
+    tiles = _tiles(candidates, options.tile_texts)
+    tiles = tiles.selectExpr("*", "IF(is_connected, label, tile) AS unit")
+    present = meetings.join(tiles, "owner").select("key", "unit", "is_connected").distinct()
+    others = present.selectExpr("key", "unit AS other")
+    meeting = present.join(others, "key").where("unit < other OR unit = other AND NOT is_connected")
+    parts = tiles.select("unit", "tile").distinct()
+    pairs = (
+        meeting.select("unit", "other")
+        .distinct()
+        .join(parts.toDF("unit", "a"), "unit")
+        .join(parts.toDF("other", "b"), "other")
+    )
+    return _verify(candidates, tiles, settle(pairs.select("a", "b"), "tile-pairs"), options)
+
+
+def _connecting_links(
+    candidates: DataFrame, meetings: DataFrame, options: JoinOptions
+) -> DataFrame:
+    """Enough links to connect every group.
+
+    The tiles of a large label are first verified along a binary tree, which is linear work and
+    connects most of a group of near copies. Only what is left has to meet all its tiles.
+    """
+    tiles = _tiles(candidates, options.tile_texts).where("n_tiles > 2")
+    if tiles.isEmpty():
+        return _all_links(candidates.selectExpr("*", "false AS is_connected"), meetings, options)
+    tree = tiles.selectExpr("tile AS a", "explode(array(tile, xxhash64(label, place DIV 2))) AS b")
+    early = _verify(candidates, tiles, tree.distinct(), options)
+    components = _components(early)
+    large = components.groupBy("component").count().where(f"count > {options.tile_texts}")
+    connected = settle(join_lookup(components, large, ["component"], "left_semi"), "connected")
+    relabelled = candidates.join(connected, "text_id", "left").selectExpr(
+        "* EXCEPT (label, component)",
+        "component IS NOT NULL AS is_connected",
+        "IF(component IS NOT NULL, xxhash64(component, 0), label) AS label",
     )
-    members = settle(members, "tiles")
-    present = labelled.join(members, "owner").select("key", "tile").distinct()
-    pairs = present.toDF("key", "a").join(present.toDF("key", "b"), "key").where("a <= b")
-    return members.drop("owner"), settle(pairs.select("a", "b").distinct(), "tile-pairs")
+    return early.union(_all_links(relabelled, meetings, options))
 
 
 def _verify(
-    texts: DataFrame,
-    members: DataFrame,
-    tile_pairs: DataFrame,
-    threshold: Fraction,
-    shingle_words: int,
+    candidates: DataFrame, tiles: DataFrame, pairs: DataFrame, options: JoinOptions
 ) -> DataFrame:
-    """``text_id, root, n_links`` for each text with links within a pair of tiles."""
+    """``text_id, root, n_links`` for each text with links within a pair ``a, b`` of tiles."""
 
-    def compare(tiles: pa.Table) -> pa.Table:
-        tiles = tiles.sort_by("text_id")
-        sets = shingle_sets(tiles["text"].combine_chunks(), shingle_words)
-        copies = np.asarray(tiles["n_copies"])
+    def compare(pair: pa.Table) -> pa.Table:
+        pair = pair.sort_by("text_id")
+        sets = shingle_sets(pair["text"].combine_chunks(), options.shingle_words)
+        copies = np.asarray(pair["n_copies"])
         roots, n_links = np.arange(len(copies)), np.zeros(len(copies), np.int64)
-        for row, partners in similar_sets(sets, np.asarray(tiles["is_left"]), threshold):
+        for row, partners in similar_sets(sets, np.asarray(pair["is_left"]), options.threshold):
             n_links[row] += copies[partners].sum()
             n_links[partners] += copies[row]
             merged = np.zeros(len(roots), bool)
             merged[roots[partners]] = merged[roots[row]] = True
             roots[merged[roots]] = merged.argmax()
-        ids = tiles["text_id"]
+        ids = pair["text_id"]
         linked = pa.table({"text_id": ids, "root": ids.take(roots), "n_links": n_links})
         return linked.filter(n_links > 0)
 
-    fetched = settle(fetch_texts(texts, members), "candidates")
-    visits = tile_pairs.selectExpr("a", "b", "explode(array_distinct(array(a, b))) AS tile")
-    return (
-        fetched.join(visits, "tile")
-        .selectExpr("a", "b", "tile = a AS is_left", "doc_key.text_id", "n_copies", "text")
+    visits = pairs.selectExpr("a", "b", "explode(array_distinct(array(a, b))) AS tile")
+    trips = tiles.select("text_id", "tile").join(visits, "tile")
+    links = (
+        candidates.join(trips, "text_id")
+        .selectExpr("a", "b", "tile = a AS is_left", "text_id", "n_copies", "text")
         .groupBy("a", "b")
         .applyInArrow(compare, "text_id binary, root binary, n_links bigint")
     )
+    return settle(links, "links")
+
+
+def _components(links: DataFrame) -> DataFrame:
+    components = connected_components(links.selectExpr("root AS a", "text_id AS b"))
+    return components.withColumnRenamed("node", "text_id")
 
 
 def _groups(distinct: DataFrame, links: DataFrame) -> DataFrame:
     """``text_id, group_id, component_id, n_links`` for each distinct text."""
-    components = connected_components(links.selectExpr("root AS a", "text_id AS b"))
     grouped = (
-        distinct.join(components.selectExpr("node AS text_id", "component"), "text_id", "left")
+        distinct.join(_components(links), "text_id", "left")
         .join(summarize(links, ["text_id"], "sum(n_links) AS n_links"), "text_id", "left")
         .selectExpr(
             "text_id",
