@@ -36,7 +36,7 @@ class Bm25Index(NamedTuple):
     thresholds: np.ndarray
 
     def search(self, terms: Iterable[int]) -> Iterator[tuple[int, float]]:
-        """Every item that distinct terms, given by their places, lift to its threshold; its score."""
+        """Every item that distinct terms, given by their places, lift to its threshold, scored."""
         cursors = [_Cursor(self, term) for term in terms]
         while True:
             cursors = sorted((c for c in cursors if c.item != _END), key=lambda c: c.item)
@@ -47,7 +47,8 @@ class Bm25Index(NamedTuple):
             leading = [cursor for cursor in cursors if cursor.item <= item]
             bounds, block_ends = zip(*(cursor.block_at(item) for cursor in leading))
             if sum(bounds) < ENOUGH:
-                target = min(*block_ends, *(cursor.item for cursor in cursors[len(leading) :]), _END)
+                trailing = [cursor.item for cursor in cursors[len(leading) :]]
+                target = min([*block_ends, *trailing])
             elif leading[0].item < item:
                 target = item
             else:
@@ -78,9 +79,8 @@ def build_bm25_index(
     saturation = frequencies * (K1 + 1) / (frequencies + damping[posted_items])
     weights = np.repeat(rarity, n_postings) * saturation
 
-    thresholds = np.array(
-        [_weakest_run(row, weights, evidence_terms) for row in Ragged(posting_of, items.counts).rows()]
-    )
+    by_item = Ragged(posting_of, items.counts).rows()
+    thresholds = np.array([_weakest_run(row, weights, evidence_terms) for row in by_item])
     shares = weights / thresholds[posted_items]
     n_blocks = -(-n_postings // block_postings)
     blocks = np.repeat(firsts, n_blocks) + spans(0 * firsts, n_blocks) * block_postings

@@ -1,10 +1,10 @@
 """Removing runs of lines that occur earlier in the corpus, by winnowing.
 
-Winnowing (Schleimer, Wilkerson and Aiken, 2003) hashes every k consecutive lines and keeps the least
-hash of each window of w. Two copies of a run of w + k - 1 lines are sure to keep the same one, so
-only these fingerprints need to be compared. The places of a repeated fingerprint are extended both
-ways to runs of that length, and each run is held against its first occurrence, never against all
-the others. Runs that overlap add up to the whole of a longer match.
+Winnowing (Schleimer, Wilkerson and Aiken, 2003) hashes every k consecutive lines and keeps the
+least hash of each window of w. Two copies of a run of w + k - 1 lines are sure to keep the same
+one, so only these fingerprints need to be compared. The places of a repeated fingerprint are
+extended both ways to runs of that length, and each run is held against its first occurrence, never
+against all the others. Runs that overlap add up to the whole of a longer match.
 """
 
 from pyspark.sql import DataFrame
@@ -51,6 +51,7 @@ def _fingerprints(docs: DataFrame, min_run: int, gram_lines: int) -> DataFrame:
     window = min_run - gram_lines + 1
     hashed = f"""transform(split(text, '\\n'), (line, number) ->
         named_struct('number', number, 'hash', xxhash64(btrim(line, {_PADDING}))))"""
+    filled = f"filter({hashed}, line -> line.hash != xxhash64(''))"
     gram = _stretch("lines", "at", f"at + {gram_lines}")
     grams = f"""transform(sequence(0, size(lines) - {gram_lines}), at ->
         named_struct('hash', xxhash64({gram}.hash), 'at', at))"""
@@ -62,7 +63,7 @@ def _fingerprints(docs: DataFrame, min_run: int, gram_lines: int) -> DataFrame:
     # Exploding one element keeps Spark from copying an array's expression into the loops over it.
     return (
         docs.selectExpr(f"{_DOC_ORDER} AS doc", "text")
-        .selectExpr("doc", f"explode(array(filter({hashed}, l -> l.hash != xxhash64('')))) AS lines")
+        .selectExpr("doc", f"explode(array({filled})) AS lines")
         .where(f"size(lines) >= {min_run}")
         .selectExpr("*", f"explode(array({grams})) AS grams")
         .selectExpr("doc", f"inline({chosen})")
@@ -77,7 +78,8 @@ def _stretch(array: str, start: str, stop: str) -> str:
 
 def _extend(places: DataFrame, min_run: int) -> DataFrame:
     """``doc, run, first_line, last_line`` for each way to grow a fingerprint to a whole run."""
-    ways = f"transform(sequence(1, size(around) - {min_run - 1}), at -> slice(around, at, {min_run}))"
+    starts = f"sequence(1, size(around) - {min_run - 1})"
+    ways = f"transform({starts}, at -> slice(around, at, {min_run}))"
     return places.selectExpr("doc", "fingerprint", f"explode({ways}) AS lines").selectExpr(
         "doc",
         "struct(fingerprint, xxhash64(lines.hash) AS hash) AS run",

@@ -180,15 +180,14 @@ def _blocks(sized: DataFrame, targets: DataFrame, block_words: int, seed: int) -
     )
     bucket = hash_bucket(sized.sparkSession, "draw")
     order = ["draw", "doc_key", "row_id"]
+    blocks = f"sequence(start DIV {block_words}, (stop - 1) DIV {block_words})"
     return (
         running_total(passes, "n_before", "size", ["source_key", "epoch"], bucket, order)
         .selectExpr(
             "*", "epoch * source_size + n_before AS start", "least(start + size, quota) AS stop"
         )
         .where("start < stop")
-        .selectExpr(
-            "*", f"explode(sequence(start DIV {block_words}, (stop - 1) DIV {block_words})) AS block"
-        )
+        .selectExpr("*", f"explode({blocks}) AS block")
         .selectExpr(
             "source_key",
             "block",

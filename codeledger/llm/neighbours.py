@@ -203,7 +203,8 @@ def _nearest_rows(queries: pa.Table, rows: pa.Table, n_dims: int, k: int) -> pa.
         n_slices = math.ceil(len(askers) * len(members) * n_dims / _DISTANCES_AT_ONCE)
         candidates = vectors[members]
         for some in np.array_split(askers, min(n_slices, len(askers))):
-            new_scores = np.hstack([scores[some], _close_distances(points[some], candidates, k + 1)])
+            distances = _close_distances(points[some], candidates, k + 1)
+            new_scores = np.hstack([scores[some], distances])
             new_places = np.hstack([places[some], np.tile(members, (len(some), 1))])
             best = np.lexsort((new_places, new_scores))[:, : k + 1]
             scores[some] = np.take_along_axis(new_scores, best, axis=1)

@@ -99,7 +99,8 @@ def similar_sets(
         if not len(others):
             continue
         marked_by[numbers[starts[row] : starts[row] + sizes[row]]] = row
-        hits = Ragged(marked_by[numbers[spans(starts[others], sizes[others])]] == row, sizes[others])
+        theirs = numbers[spans(starts[others], sizes[others])]
+        hits = Ragged(marked_by[theirs] == row, sizes[others])
         n_common = np.add.reduceat(hits.values, hits.starts(), dtype=np.int64)
         partners = others[sizes[row] + sizes[others] - 2 * n_common <= allowed]
         if len(partners):

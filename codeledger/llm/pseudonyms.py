@@ -80,12 +80,13 @@ _ALPHABET_START = (
     "ascii(CASE WHEN c RLIKE '[a-z]' THEN 'a' WHEN c RLIKE '[A-Z]' THEN 'A'"
     " WHEN c RLIKE '[0-9]' THEN '0' ELSE c END)"
 )
+_ALPHABET_SIZE = "CASE WHEN c RLIKE '[A-Za-z]' THEN 26 WHEN c RLIKE '[0-9]' THEN 10 ELSE 1 END"
 EMAIL = Format(
     "email",
     r"[\p{L}0-9._%+-]{1,64}+@(?:[\p{L}0-9-]{1,63}+\.){1,8}[A-Za-z]{2,24}",
     valid="substring_index(value, '@', 1) RLIKE '[A-Za-z0-9]'",
     symbols=f"transform({_LOCAL_PART}, c -> ascii(c) - {_ALPHABET_START})",
-    radices=f"transform({_LOCAL_PART}, c -> IF(c RLIKE '[A-Za-z]', 26, IF(c RLIKE '[0-9]', 10, 1)))",
+    radices=f"transform({_LOCAL_PART}, c -> {_ALPHABET_SIZE})",
     written=f"""array_join(zip_with({_LOCAL_PART}, permuted,
         (c, symbol) -> IF(c RLIKE '[A-Za-z0-9]', char({_ALPHABET_START} + symbol), c)), '')
         || '@' || substring_index(value, '@', -1)""",
@@ -201,8 +202,9 @@ def _candidate_pattern(formats: tuple[Format, ...]) -> str:
 def _replacement(formats: tuple[Format, ...], key: str) -> str:
     def branch(each: Format) -> str:
         permuted = _let("radices", each.radices, _feistel(each.symbols, f"{key}:{each.kind}"))
-        return f"""WHEN IF(value RLIKE r'^(?:{each.pattern})$', {each.valid}, false) THEN
-            named_struct('kind', '{each.kind}', 'value', {_let("permuted", permuted, each.written)})"""
+        written = _let("permuted", permuted, each.written)
+        return f"""WHEN IF(value RLIKE r'^(?:{each.pattern})$', {each.valid}, false)
+            THEN named_struct('kind', '{each.kind}', 'value', {written})"""
 
     unchanged = "named_struct('kind', string(NULL), 'value', value)"
     return f"CASE {' '.join(map(branch, formats))} ELSE {unchanged} END"

@@ -175,7 +175,9 @@ def _featured(
         yield features.of(statistics), np.asarray(batch["target"])
 
 
-def _normal_equations(examples: DataFrame, features: KernelFeatures, base_rate: float) -> np.ndarray:
+def _normal_equations(
+    examples: DataFrame, features: KernelFeatures, base_rate: float
+) -> np.ndarray:
     """The Gram matrix of the features, with their products with the centred target beside it."""
     size = len(features.phases)
 

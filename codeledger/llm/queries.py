@@ -125,7 +125,13 @@ def standard_mix(docs: DataFrame) -> Mix:
 def shard_manifest(docs: DataFrame) -> DataFrame:
     """Eight shards of nearly equal bytes. Adding one repacks all, so ``grown_shard`` is null."""
     return assign_shards(docs, n_shards=N_SHARDS).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "doc_id",
+        "size",
+        "text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
     )
 
 

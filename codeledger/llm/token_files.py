@@ -92,7 +92,7 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
     """Decode the files into ``doc_id, start, n_tokens, ids_crc32`` and ``ids`` for each document.
 
     ``start`` counts the ids of all documents before it. A block that fails a checksum stops the
-    job. Without ``with_ids`` all is decoded and checked just the same, but the ids are not returned.
+    job. Without ``with_ids`` all is still decoded and checked, but the ids are not returned.
     """
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
