@@ -7,16 +7,19 @@ import sys
 from collections.abc import Sequence
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from codeledger.functions.names import DEFAULT_MARK
 from codeledger.plans.extract import extract_release
 from codeledger.plans.ingest import ingest_release
+from codeledger.plans.inspection import check_release_folder
 from codeledger.plans.load import load_release
-from codeledger.plans.outcomes import ReleaseRejected
+from codeledger.plans.outcomes import Outcome, ReleaseRejected
+from codeledger.plans.serving import look_up_code, open_for_sql
 from codeledger.queries import all_queries
 from codeledger.session import get_session
 from codeledger.sources.database import Database
+from codeledger.sources.tables import Store, fault_table
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -32,6 +35,16 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _check(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Say whether a release is ready for extraction, and write its manifest and faults."""
+    found = check_release_folder(spark, args.folder, args.release, args.report, args.mark)
+    print(", ".join(f"{name} {value}" for name, value in found.asDict().items()))
+    if not found.ready:
+        outcome = Outcome([args.release], fault_table=fault_table(spark, args.report).path)
+        outcome.reject(args.release, "not ready")
+        outcome.raise_if_rejected()
+
+
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stage the workbooks of a release."""
     extract_release(spark, args.folder, args.release, args.staging, args.mark)
@@ -39,12 +52,12 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a staged release into the store or the database."""
-    print(load_release(spark, args.staging, args.release, args.store or _database(spark, args)))
+    print(load_release(spark, args.staging, args.release, _destination(spark, args)))
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stage the workbooks of a release and load them."""
-    destination = args.store or _database(spark, args)
+    destination = _destination(spark, args)
     print(ingest_release(spark, args.folder, args.release, args.staging, destination, args.mark))
 
 
@@ -54,14 +67,32 @@ def _create_tables(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a ready-made query over a data folder."""
-    result = all_queries()[args.name](spark, args.data)
+    """Run a ready-made query over a data folder or a store."""
+    _deliver(all_queries()[args.name](spark, args.data), args)
+
+
+def _lookup(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Look up one code in the store."""
+    _deliver(look_up_code(spark, args.store, args.list, args.code, args.release), args)
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a statement over the store's tables termo, medicamento and opme."""
+    open_for_sql(spark, args.store)
+    _deliver(spark.sql(args.statement), args)
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show(truncate=False)
 
 
+def _destination(spark: SparkSession, args: argparse.Namespace) -> Store | Database:
+    return Store(spark, args.store, args.buckets) if args.store else _database(spark, args)
+
+
 def _database(spark: SparkSession, args: argparse.Namespace) -> Database:
     properties = json.loads(args.database.read_text())
     url, table_prefix = properties.pop("url"), properties.pop("table_prefix", "")
@@ -72,33 +103,48 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("codeledger", description="Versioned code lists on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
     jobs = {
+        "check": _check,
         "extract": _extract,
         "load": _load,
         "ingest": _ingest,
         "create-tables": _create_tables,
         "query": _query,
+        "lookup": _lookup,
+        "sql": _sql,
     }
     for name, run in jobs.items():
         commands.add_parser(name, help=run.__doc__, description=run.__doc__).set_defaults(run=run)
-    extract, load, ingest, create_tables, query = commands.choices.values()
+    check, extract, load, ingest, create_tables, query, lookup, sql = commands.choices.values()
 
     database = {"type": Path, "help": "a JSON file with the JDBC url, driver, user and password"}
-    for command in (extract, ingest):
+    for command in (check, extract, ingest):
         command.add_argument("--folder", required=True, help="the folder with the workbooks")
         command.add_argument("--mark", default=DEFAULT_MARK, help="the word before a list's number")
-    for command in (extract, load, ingest):
+    for command in (check, extract, load, ingest):
         command.add_argument("--release", required=True, help="the release's label, such as 202601")
+    check.add_argument("--report", required=True, help="the folder for the manifest and the faults")
+    for command in (extract, load, ingest):
         command.add_argument("--staging", required=True, help="the root folder of staging")
     for command in (load, ingest):
         destination = command.add_mutually_exclusive_group(required=True)
         destination.add_argument("--store", help="the root folder of the stored tables")
         destination.add_argument("--database", **database)
+        command.add_argument("--buckets", type=int, help="the device list's parts in a new store")
     create_tables.add_argument("--database", required=True, **database)
 
+    output = {"help": "a new Parquet folder; without it, rows are shown"}
+    for command in (lookup, sql):
+        command.add_argument("--store", required=True, help="the root folder of the stored tables")
+        command.add_argument("--output", **output)
+    lookup.add_argument("list", help="the number of the code list")
+    lookup.add_argument("code")
+    lookup.add_argument("--release", help="one release; without it, all that list the code")
+    sql.add_argument("statement")
+
     names = query.add_subparsers(dest="name", required=True, metavar="name")
     for name, function in all_queries().items():
         summary = function.__doc__.partition("\n")[0]
         command = names.add_parser(name, help=summary, description=function.__doc__)
-        command.add_argument("--data", required=True, help="the folder of the input tables")
-        command.add_argument("--output", help="a new Parquet folder; without it, rows are shown")
+        command.add_argument("--data", required=True, help="a folder of input tables, or a store")
+        command.add_argument("--output", **output)
     return parser

@@ -5,10 +5,20 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from codeledger.frames import summarize
+from codeledger.frames import collect_summary, summarize
 from codeledger.functions.dates import date_literal, is_in_rollout, is_valid_on
-from codeledger.functions.text import literal
-from codeledger.model import CODE, EXTENSIONS, KEY, SHUFFLE_CODE, SHUFFLE_KEY, TERMS, Frames
+from codeledger.functions.text import is_one_of, literal
+from codeledger.model import (
+    CODE,
+    DRUGS,
+    EXTENSION_COLUMNS,
+    EXTENSIONS,
+    KEY,
+    SHUFFLE_CODE,
+    SHUFFLE_KEY,
+    TERMS,
+    Frames,
+)
 from codeledger.operators.releases import Calendar, latest_snapshot, of_release
 
 
@@ -30,6 +40,13 @@ def with_extension(terms: DataFrame, extension: DataFrame) -> DataFrame:
     return terms.join(extension.withColumnRenamed("row_hash", "extension_hash"), SHUFFLE_KEY)
 
 
+def drugs_with_terms(stored: Frames) -> DataFrame:
+    """Each drug with its term. The core is first cut down to the lists that have drugs."""
+    lists = collect_summary(stored[DRUGS].select("tabela").distinct())
+    terms = stored[TERMS].where(is_one_of("tabela", (row.tabela for row in lists)))
+    return with_extension(terms, stored[DRUGS]).selectExpr(*KEY, "termo", *DRUGS.content_columns)
+
+
 def first_by_key(rows: DataFrame, count: int) -> DataFrame:
     """The ``count`` rows with the least keys, under their ``position``."""
     position = f"row_number() OVER (ORDER BY {', '.join(KEY)}) AS position"
@@ -69,6 +86,19 @@ def look_up(codes: DataFrame, stored: Frames, versao: str | None) -> DataFrame:
     return matched.selectExpr("*", "termo IS NOT NULL AS found")
 
 
+def describe_code(stored: Frames, tabela: str, codigo: str) -> DataFrame:
+    """A code's core row in each release that has it, with the columns of both extensions."""
+    wanted = f"tabela = {literal(tabela)} AND codigo = {literal(codigo)}"
+    rows = stored[TERMS].where(wanted)
+    for target in EXTENSIONS:
+        if target.tabela == tabela:
+            # A key comes once, so this side has a row per release at most.
+            details = F.broadcast(stored[target].where(wanted).drop("row_hash"))
+            rows = rows.join(details, KEY, "left")
+    details = (c if c in rows.columns else f"string(NULL) AS {c}" for c in EXTENSION_COLUMNS)
+    return rows.selectExpr(*KEY, *TERMS.content_columns, *details)
+
+
 def valid_codes_by_month(terms: DataFrame) -> DataFrame:
     """For each month up to the latest release, a list's published, valid and rolling-out codes."""
     calendar = Calendar.of(terms)

@@ -31,7 +31,8 @@ def route_sheets(listing: DataFrame, mark: str = DEFAULT_MARK) -> DataFrame:
     """Add to a sheet listing each sheet's ``role`` and ``tabela``, and its file's ``fault``.
 
     The combined workbook numbers its sheets; any other file is numbered by its own name and must
-    have exactly one data sheet.
+    have exactly one data sheet. A file that cannot be opened is ``unreadable``. A ``damaged_sheet``
+    shows only in a listing for which the cells were read.
     """
     name, in_file = file_name("path"), "OVER (PARTITION BY versao, path)"
     named = listing.selectExpr(
@@ -42,7 +43,7 @@ def route_sheets(listing: DataFrame, mark: str = DEFAULT_MARK) -> DataFrame:
             AS tabela""",
     )
     fault = f"""CASE
-        WHEN count(error) {in_file} > 0 THEN 'unreadable'
+        WHEN count(error) {in_file} > 0 THEN IF(position IS NULL, 'unreadable', 'damaged_sheet')
         WHEN is_combined
             THEN IF(bool_or(role = 'data' AND tabela IS NULL) {in_file}, 'unnumbered_sheet', NULL)
         WHEN count_if(role = 'data') {in_file} != 1 THEN 'sheet_count'
@@ -57,10 +58,11 @@ def source_sheets(routed: DataFrame) -> DataFrame:
 
 
 def file_faults(routed: DataFrame) -> DataFrame:
-    """``versao, path, sheet_name, fault``: each unnumbered sheet and each other faulty file."""
-    of_sheet = "fault = 'unnumbered_sheet'"
+    """``versao, path, sheet_name, fault``: each sheet at fault, and each other faulty file."""
+    of_sheet = "fault IN ('unnumbered_sheet', 'damaged_sheet')"
+    is_cause = "IF(fault = 'damaged_sheet', error IS NOT NULL, role = 'data' AND tabela IS NULL)"
     return (
-        routed.where(f"NOT {of_sheet} OR ({of_sheet} AND role = 'data' AND tabela IS NULL)")
+        routed.where(f"NOT {of_sheet} OR ({of_sheet} AND {is_cause})")
         .selectExpr("versao", "path", f"IF({of_sheet}, sheet_name, NULL) AS sheet_name", "fault")
         .distinct()
     )

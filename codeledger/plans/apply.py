@@ -5,14 +5,14 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, Row
 
-from codeledger.model import SHUFFLE_KEY, Target
-from codeledger.operators.merge import upsert
+from codeledger.model import SHUFFLE_KEY
+from codeledger.operators.merge import changed_keys, upsert
+from codeledger.sources.scratch import materialize_if_large, scratch_scope
 from codeledger.sources.tables import PartitionedTable
 
 
-def apply_upsert(
-    table: PartitionedTable, target: Target, batch: DataFrame, counts: Sequence[Row]
-) -> None:
+@scratch_scope()
+def apply_upsert(table: PartitionedTable, batch: DataFrame, counts: Sequence[Row]) -> None:
     """Merge ``batch``, which must not repeat a key, into ``table``.
 
     ``counts`` has the ``inserted`` and ``updated`` rows per partition. A partition with updates is
@@ -21,8 +21,10 @@ def apply_upsert(
     rewritten = {table.partition_of(row) for row in counts if row.updated}
     extended = {table.partition_of(row) for row in counts if row.inserted} - rewritten
     if rewritten:
-        stored = table.read_partitions(rewritten)
-        table.replace(upsert(stored, table.within(batch, rewritten), target))
+        stored, rows = table.read_partitions(rewritten), table.within(batch, rewritten)
+        # Once written, the keys' size is known. If they are few, neither side is shuffled for them.
+        changed = materialize_if_large(changed_keys(rows, stored), "changed-keys")
+        table.replace(upsert(stored, rows, changed))
     if extended:
         stored = table.read_partitions(extended)
         new_rows = table.within(batch, extended).join(stored, SHUFFLE_KEY, "left_anti")

@@ -13,7 +13,7 @@ from codeledger.functions.names import DEFAULT_MARK
 from codeledger.model import TERMS, Frames, Target
 from codeledger.plans.extract import extract_workbooks
 from codeledger.plans.load import load_releases
-from codeledger.sources.tables import PartitionedTable, Staging, Store
+from codeledger.sources.tables import PartitionedTable, Staging, Store, StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -23,7 +23,7 @@ _STOP = "stopped for a recovery drill"
 def stop_load_after_core(staged: Frames, store: Store) -> None:
     """Load ``staged`` until all core rows are committed, and fail before any extension row."""
     with _until_stopped("load"):
-        load_releases(staged, _StoreWithoutExtensions(store.spark, store.root))
+        load_releases(staged, _StoreWithoutExtensions(store.spark, store.root, store.buckets))
 
 
 def stop_extract_while_writing(
@@ -46,7 +46,7 @@ def _until_stopped(job: str) -> Iterator[None]:
         log.info("the %s had nothing to write at the point where it was to stop", job)
 
 
-class _UnreachableTable(PartitionedTable):
+class _UnreachableTable(StoredTable):
     def _writer(self, rows: DataFrame, mode: str) -> DataFrameWriter:
         raise InterruptedError(_STOP)
 
@@ -61,7 +61,7 @@ class _DyingTable(PartitionedTable):
 
 
 class _StoreWithoutExtensions(Store):
-    def table(self, target: Target) -> PartitionedTable:
+    def table(self, target: Target) -> StoredTable:
         table = super().table(target)
         return _UnreachableTable(**vars(table)) if target.is_extension else table
 

@@ -59,7 +59,8 @@ def extract_sheets(
 ) -> Outcome:
     """Stage sheets that are already decoded and routed.
 
-    Each list that has a sheet replaces its slice, even with no rows. Other slices stay.
+    Each list that has a sheet replaces its slice, even with no rows. Other slices stay. The faults
+    of refused releases are first written, all of them, to ``staging.faults()``.
     """
     layouts = materialize(find_layouts(sheets, rows), "layouts")
     faults = union_all([layout_faults(layouts), *earlier_faults])
@@ -70,21 +71,17 @@ def extract_sheets(
     for versao, cause in sorted(causes):
         log.warning("release %s is not staged: %s", versao, cause)
         outcome.reject(versao, cause)
+    report = staging.faults()
+    report.replace_releases(faults, outcome.rejections, of=outcome.releases)
+    if outcome.rejections:
+        outcome.fault_table = report.path
+        log.warning("every fault is listed in %s", report.path)
 
     accepted_slices = [piece for piece in slices if piece.versao not in outcome.rejections]
     _stage(rows, Releases(outcome.accepted).restrict(layouts), accepted_slices, staging)
     return outcome
 
 
-def find_faults(files: DataFrame, mark: str = DEFAULT_MARK) -> DataFrame:
-    """Every fault for which extraction refuses a release. Its outcome has only a digest."""
-    listing, rows = decode_sheets(files, mark)
-    routed = route_sheets(listing, mark)
-    layouts = find_layouts(source_sheets(routed), rows)
-    faults = union_all([routing_faults(files, routed), layout_faults(layouts)])
-    return faults.selectExpr("versao", "path", "sheet_name", "fault", "scope", "subject")
-
-
 def read_sheet(spark: SparkSession, workbook_path: str, sheet_name: str) -> DataFrame:
     """The data rows of one sheet as text, under its own labels, for a look at the source."""
     listing, rows = decode_sheets(scan_workbook(spark, workbook_path))

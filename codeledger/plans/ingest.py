@@ -15,7 +15,7 @@ def ingest_release(
     release_dir: str,
     versao: str,
     staging_root: str,
-    destination: str | Database,
+    destination: str | Store | Database,
     mark: str = DEFAULT_MARK,
 ) -> LoadReport:
     """Extract the workbooks under ``release_dir`` and load them into a store or a database.
@@ -33,4 +33,5 @@ def ingest_workbooks(
     """Ingest every release of a frame of files. The report names those that either step refused."""
     extracted = extract_workbooks(files, staging, mark)
     loaded = load_releases(staging.read(extracted.accepted), store, extracted.accepted)
-    return LoadReport(extracted.releases, extracted.rejections | loaded.rejections, loaded.counts)
+    rejections = extracted.rejections | loaded.rejections
+    return LoadReport(extracted.releases, rejections, extracted.fault_table, loaded.counts)

@@ -80,7 +80,7 @@ def _load_target(
         set_aside.replace_with_nothing([(versao,) for versao in repaired])
 
     def write_table() -> None:
-        apply_upsert(table, target, usable.where("action != 'unchanged'"), counts)
+        apply_upsert(table, usable.where("action != 'unchanged'"), counts)
 
     run_together(store.spark, [write_quarantine, write_table])
     return usable.selectExpr(*KEY, "action"), tally(counts, _OUTCOMES)

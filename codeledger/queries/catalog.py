@@ -1,33 +1,38 @@
 """Reading the stored releases: listings, lookups and the catalog on a given day."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from codeledger.frames import union_all
 from codeledger.functions.dates import date_literal, is_valid_on
-from codeledger.model import CODE, DEVICES, DRUGS, KEY, TERMS
+from codeledger.model import CODE, DEVICES, KEY, TERMS
 from codeledger.operators import catalog
 from codeledger.operators.releases import Calendar, Releases
+from codeledger.plans import serving
 from codeledger.sources.inputs import read_stored, read_table
 
+EXAMPLE_CODES = (
+    ("22", "15000000"),
+    ("19", "55000003"),
+    ("19", "55000004"),
+    ("20", "00000003"),
+    ("20", "00000004"),
+)
+
 _VALIDITY = ["inicio_vigencia", "fim_vigencia"]
 _DETAILS = ["medicamento.apresentacao", "medicamento.laboratorio", "opme.modelo", "opme.fabricante"]
 
 
 def volume_per_terminology(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored terms of each code list, largest first."""
-    return catalog.list_volumes(_terms(spark, data_dir))
+    return serving.volumes(spark, data_dir)
 
 
 def drug_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms with their drug attributes. The stored tables stay registered as SQL views."""
-    catalog.register_views(read_stored(spark, data_dir))
-    return spark.sql(
-        """
-        SELECT versao, tabela, codigo, t.termo, m.apresentacao, m.laboratorio, m.registro_anvisa
-        FROM termo AS t JOIN medicamento AS m USING (versao, tabela, codigo)
-        """
-    )
+    return catalog.drugs_with_terms(serving.open_for_sql(spark, data_dir))
 
 
 def device_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,16 +50,12 @@ def device_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drug_preview(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
     """The first drugs in key order, with their terms."""
-    stored = read_stored(spark, data_dir)
-    drugs = catalog.with_extension(stored[TERMS], stored[DRUGS])
-    shown = drugs.selectExpr(*KEY, "termo", "apresentacao", "laboratorio")
-    return catalog.first_by_key(shown, count)
+    return catalog.first_by_key(serving.drugs(spark, data_dir).drop("registro_anvisa"), count)
 
 
 def open_procedures(spark: SparkSession, data_dir: str, tabela: str = "22") -> DataFrame:
     """The procedures that have no end of validity, in every release."""
-    procedures = catalog.open_ended(_terms(spark, data_dir), tabela)
-    return procedures.selectExpr("versao", "codigo", "termo")
+    return serving.open_codes(spark, data_dir, tabela).selectExpr("versao", "codigo", "termo")
 
 
 def code_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +65,13 @@ def code_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.selectExpr(*CODE, "found", "termo", *_VALIDITY, *_DETAILS)
 
 
+def lookup_one_code(
+    spark: SparkSession, data_dir: str, codes: Iterable[tuple[str, str]] = EXAMPLE_CODES
+) -> DataFrame:
+    """A few codes, each looked up by itself in every release, with drug or device details."""
+    return union_all(serving.look_up_code(spark, data_dir, *code) for code in codes)
+
+
 def current_terms(spark: SparkSession, data_dir: str, day: date = date(2026, 1, 15)) -> DataFrame:
     """The codes that may be billed on a day: those of the latest release that are valid then."""
     return catalog.current_terms(_terms(spark, data_dir), day).drop("row_hash")

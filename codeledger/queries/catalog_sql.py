@@ -68,3 +68,16 @@ SELECT month_start, tabela, versao, count(*) AS n_listed,
 FROM (SELECT month_start, {in_force("month_start")} AS versao FROM months)
 JOIN stored_terms USING (versao) GROUP BY ALL
 """
+
+LOOKUP_ONE_CODE = f"""
+SELECT {KEY}, termo, descricao, inicio_vigencia, fim_vigencia, fim_implantacao,
+    apresentacao, laboratorio, modelo, fabricante,
+    coalesce(drugs.registro_anvisa, devices.registro_anvisa) AS registro_anvisa,
+    classe_risco, nome_tecnico
+FROM stored_terms
+LEFT JOIN (FROM stored_drugs WHERE tabela = '20') drugs USING ({KEY})
+LEFT JOIN (FROM stored_devices WHERE tabela = '19') devices USING ({KEY})
+WHERE (tabela, codigo) IN (
+    ('22', '15000000'), ('19', '55000003'), ('19', '55000004'),
+    ('20', '00000003'), ('20', '00000004'))
+"""

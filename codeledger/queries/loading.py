@@ -9,6 +9,7 @@ from codeledger.operators.merge import ACTIONS
 from codeledger.operators.releases import Releases
 from codeledger.plans import load, quarantine
 from codeledger.plans.drills import stop_load_after_core
+from codeledger.plans.export import CsvExport, export_releases
 from codeledger.plans.outcomes import ReleaseRejected
 from codeledger.plans.withdraw import withdraw
 from codeledger.queries.copies import copy_of_both, copy_of_staging, copy_of_store
@@ -102,6 +103,16 @@ def load_to_database(spark: SparkSession, data_dir: str, versao: str = "202601")
         return materialize(per_target(TARGETS, listed), "database-rows")
 
 
+def export_release_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the sound staged releases as CSV files for a bulk loader, and read those back."""
+    export = CsvExport(spark, scratch_folder(spark, "csv"))
+    stored_terms = read_table(spark, data_dir, "stored_terms")
+    export_releases(read_staged(spark, data_dir), stored_terms, export)
+    return per_target(TARGETS, export.read().get).selectExpr(
+        "target", *KEY, *TERMS.content_columns, *EXTENSION_COLUMNS, "row_hash"
+    )
+
+
 def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the good rows of all staged releases, quarantine the others, and count the outcomes."""
     return _load_good_rows(spark, data_dir, TARGETS)[1].to_frame(spark)

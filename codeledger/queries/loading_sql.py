@@ -182,3 +182,10 @@ def _edited(field: str) -> str:
 
 
 IGNORED_EDITS = union(CONTENT["termo"], _edited)
+
+EXPORT_RELEASE_CSV = f"""
+WITH {_whole_releases()}
+SELECT target, {KEY}, {", ".join(CONTENT["termo"])}, apresentacao, laboratorio,
+    {", ".join(CONTENT["opme"])}, row_hash
+FROM loaded
+"""

@@ -4,24 +4,23 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from codeledger.frames import local_frame, per_target, summarize
+from codeledger.frames import local_frame, per_target, summarize, union_all
 from codeledger.functions.names import DEFAULT_MARK, sheet_role
 from codeledger.model import EXTENSION_COLUMNS, EXTENSIONS, KEY, TARGETS, TERMS
 from codeledger.operators import routing
 from codeledger.operators.joins import join_lookup
+from codeledger.plans import inspection, serving
 from codeledger.plans.drills import stop_extract_while_writing
-from codeledger.plans.extract import extract_workbooks, find_faults
+from codeledger.plans.extract import extract_workbooks
 from codeledger.plans.ingest import ingest_workbooks
 from codeledger.queries.copies import copy_of_store, empty_staging
 from codeledger.sources.inputs import read_table
-from codeledger.sources.scratch import materialize_if_large
-from codeledger.sources.tables import Staging
+from codeledger.sources.scratch import materialize_if_large, scratch_folder
+from codeledger.sources.tables import Staging, Store
 from codeledger.sources.workbooks import decode_sheets, list_sheets
 
 log = logging.getLogger(__name__)
 
-_UNREADABLE_FILES_LOGGED = 100
-
 
 def release_file_inventory(
     spark: SparkSession, data_dir: str, mark: str = DEFAULT_MARK
@@ -56,20 +55,34 @@ def release_routing_faults(
 
 def workbook_faults(spark: SparkSession, data_dir: str, mark: str = DEFAULT_MARK) -> DataFrame:
     """All that the publisher must mend before a release can be extracted, down to the column."""
-    return find_faults(_files(spark, data_dir), mark)
+    files = _files(spark, data_dir)
+    return inspection.inspect_workbooks(files, mark, releases=files).faults
+
+
+def check_release_folder(
+    spark: SparkSession, data_dir: str, mark: str = DEFAULT_MARK, report_dir: str | None = None
+) -> DataFrame:
+    """Whether each release is ready for extraction. Its manifest and faults are written out."""
+    report_dir = report_dir or scratch_folder(spark, "release-check")
+    readiness = inspection.check_workbooks(_files(spark, data_dir), report_dir, mark)
+    return local_frame(spark, readiness, inspection.READINESS_SCHEMA)
 
 
 def decode_workbook_cells(
-    spark: SparkSession, data_dir: str, mark: str = DEFAULT_MARK
+    spark: SparkSession, data_dir: str, mark: str = DEFAULT_MARK, report_dir: str | None = None
 ) -> DataFrame:
     """Every filled cell of every data sheet, as text, with no header and no type guessing.
 
-    Unreadable files are left out. The first of them are logged; ``workbook_faults`` lists them all.
+    Unreadable files are left out. All are listed, with their errors, in the new table
+    ``unreadable`` under ``report_dir``. Its place and their number are logged.
     """
     listing, rows = decode_sheets(_files(spark, data_dir), mark)
-    unreadable = listing.where("error IS NOT NULL").select("path", "error")
-    for path, error in unreadable.take(_UNREADABLE_FILES_LOGGED):
-        log.warning("cannot read %s: %s", path, error)
+    damaged = listing.where("error IS NOT NULL")
+    unreadable = summarize(damaged, ["versao", "path"], "min(error) AS error")
+    report = f"{report_dir or scratch_folder(spark, 'decoding')}/unreadable"
+    unreadable.write.parquet(report)
+    if n_unreadable := unreadable.count():
+        log.warning("%d files cannot be read; they are listed in %s", n_unreadable, report)
     sheets = listing.join(unreadable, "path", "left_anti").select("sheet_id", "path", "sheet_name")
     return (
         join_lookup(rows, sheets, ["sheet_id"])
@@ -122,6 +135,30 @@ def ingest_release(spark: SparkSession, data_dir: str, mark: str = DEFAULT_MARK)
     return report.to_frame(spark)
 
 
+def query_ingested_store(
+    spark: SparkSession,
+    data_dir: str,
+    mark: str = DEFAULT_MARK,
+    code: tuple[str, str] = ("22", "15000000"),
+) -> DataFrame:
+    """Ingest every release into a new store, and answer five everyday questions from that store."""
+    store = Store(spark, scratch_folder(spark, "store")).create()
+    ingest_workbooks(_files(spark, data_dir), empty_staging(spark), store, mark)
+    serving.open_for_sql(spark, store.root)
+    answers = {
+        "drugs": serving.drugs(spark, store.root).drop("registro_anvisa"),
+        "open": serving.open_codes(spark, store.root, "22").select(*KEY, "termo"),
+        "lookup": serving.look_up_code(spark, store.root, *code).select(*KEY, "termo"),
+        "diff": serving.latest_changes(spark, store.root).selectExpr(
+            *KEY, "coalesce(new_termo, old_termo) AS termo", "change"
+        ),
+        "volume": serving.volumes(spark, store.root).selectExpr(
+            "'' AS versao", "tabela", "'' AS codigo", "n_rows"
+        ),
+    }
+    return union_all(answers[name].selectExpr(f"'{name}' AS question", "*") for name in answers)
+
+
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "workbooks")
 

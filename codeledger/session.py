@@ -11,6 +11,8 @@ SETTINGS = {
     # Table writes rely on adaptive execution to split the large lists and merge the tiny ones.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A small load still writes many files, which should not all be left to one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A staged release has some sixty folders, too few to be worth a listing job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Recording the Python call site of every column costs more than planning the query.

@@ -36,6 +36,11 @@ class FileSystem:
     def is_folder(self, path: str) -> bool:
         return self._fs.isDirectory(self._path(path))
 
+    def touch(self, path: str) -> None:
+        """Create an empty file, unless it is there already."""
+        if not self._fs.exists(self._path(path)):
+            self._fs.create(self._path(path), True).close()
+
     def qualified(self, path: str) -> str:
         """``path`` as Spark reports it: absolute and with its scheme."""
         return self._fs.makeQualified(self._path(path)).toString()

@@ -12,10 +12,11 @@ _FILE = {"path": "string", "content": "binary"}
 
 
 def scan_release(spark: SparkSession, release_dir: str, versao: str) -> DataFrame:
-    """``path, versao, content`` of every workbook in ``release_dir`` and its subfolders.
+    """``path, versao, content`` of every file in ``release_dir`` and its subfolders.
 
     Spark's file scan passes over empty files and over names that start with ``_`` or ``.``. A
-    release must not lose a workbook in silence, so those are looked for and added.
+    release must not lose a workbook in silence, so those are looked for and added. Files that are
+    no workbooks are listed without their content.
     """
     files = FileSystem(spark, release_dir)
     if not files.is_folder(release_dir):
@@ -24,12 +25,11 @@ def scan_release(spark: SparkSession, release_dir: str, versao: str) -> DataFram
         raise FileNotFoundError(f"Spark cannot see {unseen[0]}; start it with LC_ALL=C.UTF-8")
     folders, empty, hidden = [release_dir], [], []
     for entry in files.walk(release_dir):
-        is_workbook = not entry.is_folder and entry.name.endswith(WORKBOOK_SUFFIX)
-        if entry.is_folder and _is_hidden(entry.name):
-            folders.append(entry.path)
-        elif is_workbook and entry.size == 0:
+        if entry.is_folder:
+            folders += [entry.path] * _is_hidden(entry.name)
+        elif entry.size == 0 or not entry.name.endswith(WORKBOOK_SUFFIX):
             empty.append((entry.path, b""))
-        elif is_workbook and _is_hidden(entry.name):
+        elif _is_hidden(entry.name):
             hidden.append(entry.path)
 
     found = [_read(spark, *folders), local_frame(spark, empty, _FILE)]

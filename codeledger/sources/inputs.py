@@ -1,10 +1,15 @@
-"""The input tables of a data folder, each at ``<name>.parquet``, read with fixed schemas."""
+"""The input tables of a data folder, each at ``<name>.parquet``, read with fixed schemas.
+
+The folder may also be the root of a store that loads have written. The three stored tables are then
+read from that store, as it lies.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from codeledger.frames import Schema, ddl
 from codeledger.model import DEVICES, DRUGS, KEY, TERMS, Frames
 from codeledger.sources.filesystem import escape_glob
+from codeledger.sources.tables import Store
 
 STORED_TABLES = {TERMS: "stored_terms", DRUGS: "stored_drugs", DEVICES: "stored_devices"}
 STAGED_TABLES = {TERMS: "staged_terms", DRUGS: "staged_drugs", DEVICES: "staged_devices"}
@@ -53,10 +58,19 @@ SCHEMAS: dict[str, Schema] = {
         "kind": "string",
         "max_chars": "int",
     },
+    "partner_devices": dict.fromkeys([*KEY, "termo", *DEVICES.content_columns], "string"),
 }
+SCHEMAS |= {f"partner_{name}": SCHEMAS[name] for name in ("sheets", "sheet_rows")}
+_STORED_TARGETS = {name: target for target, name in STORED_TABLES.items()}
+
+
+def is_store(spark: SparkSession, folder: str) -> bool:
+    return Store(spark, folder).exists()
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    if name in _STORED_TARGETS and is_store(spark, data_dir):
+        return Store(spark, data_dir).table(_STORED_TARGETS[name]).read()
     return spark.read.schema(ddl(SCHEMAS[name])).parquet(escape_glob(f"{data_dir}/{name}.parquet"))
 
 

@@ -6,21 +6,25 @@ per table at a time is assumed.
 """
 
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, field
-from functools import partial
+from dataclasses import dataclass, field, replace
+from functools import cached_property, partial
 from secrets import randbelow
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, Row, SparkSession
 from pyspark.sql.types import StructType
 
-from codeledger.frames import Schema, ddl, local_frame, reads_little, run_together
-from codeledger.functions.text import is_one_of, literal_array
-from codeledger.model import EXTENSIONS, KEY, SLICE, TARGETS, Frames, Target
+from codeledger.frames import Schema, ddl, local_frame, run_together
+from codeledger.functions.text import is_one_of, literal, literal_array
+from codeledger.model import DEVICES, DRUGS, EXTENSIONS, KEY, SLICE, TARGETS, TERMS, Frames, Target
 from codeledger.sources.filesystem import FileSystem, escape_glob
 
 Partition = tuple[str, ...]
 
+DEFAULT_BUCKETS = 8
+# An empty file with this name and a number fixes the buckets of a store.
+_BUCKETS_MARK = "_buckets="
+_DEVICES_PER_DRUG = 8
 # The folder name that Spark gives to an empty partition value.
 _EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -77,12 +81,21 @@ class PartitionedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Replace each partition that ``rows`` reaches, whole, and leave the others alone."""
-        self._writer(self._arranged(rows), "overwrite").parquet(self.path)
+        self._save(self._writer(self._arranged(rows), "overwrite"))
+
+    def replace_releases(
+        self, rows: DataFrame, filled: Collection[str], of: Collection[str]
+    ) -> None:
+        """In a table by release, write those that ``rows`` has ``filled`` and empty the others."""
+        if filled:
+            self.replace(rows)
+        vacated = [key for key in self.partitions() if key[0] in of and key[0] not in filled]
+        self.replace_with_nothing(vacated)
 
     def append(self, rows: DataFrame) -> None:
         # With an attempt number of its own, the job cannot commit files that a killed one left.
         attempt = {"mapreduce.job.application.attempt.id": randbelow(2**31)}
-        self._writer(self._arranged(rows), "append").options(**attempt).parquet(self.path)
+        self._save(self._writer(self._arranged(rows), "append").options(**attempt))
 
     def replace_with_nothing(self, partitions: Collection[Partition]) -> None:
         """Make ``partitions`` empty.
@@ -99,11 +112,7 @@ class PartitionedTable:
     def _arranged(self, rows: DataFrame) -> DataFrame:
         derived = (f"{sql} AS {name}" for name, sql in self.derived.items())
         rows = rows.selectExpr(*self.schema, *derived)
-        if self.rebalance and reads_little(rows):
-            # Creating the files is most of the work, and the hint would leave it to one task.
-            tasks = self.spark.sparkContext.defaultParallelism
-            rows = rows.repartition(tasks, *self.partition_by)
-        elif self.rebalance:
+        if self.rebalance:
             # Spark splits the large clusters over many tasks and packs the small ones together.
             rows = rows.hint("rebalance", *dict.fromkeys([*self.partition_by, *self.cluster_by]))
         return rows.sortWithinPartitions(*dict.fromkeys([*self.partition_by, *self.sort_by]))
@@ -122,7 +131,13 @@ class PartitionedTable:
             f"coalesce({name}, '') AS {name}" if name in self.partition_by else name
             for name in self.schema
         )
-        return reader.parquet(*map(escape_glob, folders.values())).selectExpr(*columns)
+        return self._load(reader, list(map(escape_glob, folders.values()))).selectExpr(*columns)
+
+    def _save(self, writer: DataFrameWriter) -> None:
+        writer.parquet(self.path)
+
+    def _load(self, reader: DataFrameReader, folders: list[str]) -> DataFrame:
+        return reader.parquet(*folders)
 
     def _folders(
         self, depth: int, only: Collection[Partition] | None = None
@@ -140,8 +155,23 @@ class PartitionedTable:
         return found
 
 
+@dataclass(frozen=True)
 class StoredTable(PartitionedTable):
-    """A table that holds the only copy of its rows, so that a rerun could not restore them."""
+    """A table that holds the only copy of its rows, so that a rerun could not restore them.
+
+    Reads take the rows that meet ``condition``, which may use the partition columns. The file
+    ``mark`` is made before any rows are written.
+    """
+
+    condition: str = field(kw_only=True)
+    mark: str = field(kw_only=True)
+
+    def _save(self, writer: DataFrameWriter) -> None:
+        FileSystem(self.spark, self.mark).touch(self.mark)
+        super()._save(writer)
+
+    def _load(self, reader: DataFrameReader, folders: list[str]) -> DataFrame:
+        return super()._load(reader, folders).where(self.condition)
 
     def _read(self, folders: dict[Partition, str]) -> DataFrame:
         # Spark removes a partition just before it moves the new one in. If it is killed in between,
@@ -160,6 +190,12 @@ def _partition_value(path: str) -> str:
     return "" if value == _EMPTY_VALUE else unquote(value)
 
 
+def fault_table(spark: SparkSession, root: str) -> PartitionedTable:
+    """The faults of workbooks by release: file, sheet, kind, and the target and field concerned."""
+    schema = dict.fromkeys(["versao", "path", "sheet_name", "fault", "scope", "subject"], "string")
+    return PartitionedTable(spark, f"{root}/faults", schema, ["versao"], sort_by=["path"])
+
+
 @dataclass(frozen=True)
 class TargetTables:
     """A table for each of the three targets, under one root folder."""
@@ -195,6 +231,10 @@ class Staging(TargetTables):
     list, so its slice is the release's folder.
     """
 
+    def faults(self) -> PartitionedTable:
+        """Every fault for which the last extraction of each release refused it."""
+        return fault_table(self.spark, self.root)
+
     def table(self, target: Target) -> PartitionedTable:
         return PartitionedTable(
             self.spark,
@@ -206,14 +246,28 @@ class Staging(TargetTables):
         )
 
 
+@dataclass(frozen=True)
 class Store(TargetTables):
     """The loaded releases, at ``<target>/versao=<release>/section=<section>``.
 
-    The drug and device lists hold nearly all rows and are a section each, so that a correction
-    elsewhere does not rewrite them. The dozens of tiny lists share the files of a third section.
+    A section is the unit that a load or a withdrawal rewrites. The device list, which holds nearly
+    all rows, is split into ``buckets`` sections by a hash of the code, and the drug list into an
+    eighth as many. The dozens of tiny lists share one more. The first write fixes the number of
+    buckets for good; choose it so that a bucket of one release will stay under a gigabyte.
     """
 
-    def table(self, target: Target) -> PartitionedTable:
+    buckets: int | None = None
+
+    def exists(self) -> bool:
+        names = f"{{{TERMS.name},{_BUCKETS_MARK}*}}"
+        return bool(FileSystem(self.spark, self.root).matching(self.root, names))
+
+    def create(self) -> "Store":
+        """Make an empty store that can be queried, unless there is one. A write does so too."""
+        FileSystem(self.spark, self.root).touch(self.table(TERMS).mark)
+        return self
+
+    def table(self, target: Target) -> StoredTable:
         is_large = is_one_of("tabela", (extension.tabela for extension in EXTENSIONS))
         return StoredTable(
             self.spark,
@@ -222,5 +276,34 @@ class Store(TargetTables):
             partition_by=["versao", "section"],
             cluster_by=SLICE,
             sort_by=KEY,
-            derived={"section": f"IF({is_large}, tabela, 'other')"},
+            derived={"section": self._section("tabela", "codigo")},
+            # True of every row. With it, Spark turns a filter on the list into one on folders.
+            condition=f"substring_index(section, '-', 1) = IF({is_large}, tabela, 'other')",
+            mark=f"{self.root}/{_BUCKETS_MARK}{self._n_buckets}",
         )
+
+    def read_code(self, tabela: str, codigo: str, releases: Collection[str] | None) -> Frames:
+        """Per target, the one section of each release that can hold a code."""
+        condition = f"section = {self._section(literal(tabela), literal(codigo))}"
+        tables = {target: replace(self.table(target), condition=condition) for target in TARGETS}
+        return {target: table.read(releases) for target, table in tables.items()}
+
+    def _section(self, tabela: str, codigo: str) -> str:
+        def branch(target: Target, n_buckets: int) -> str:
+            bucket = f" || '-' || pmod(xxhash64({codigo}), {n_buckets})" if n_buckets > 1 else ""
+            return f"WHEN '{target.tabela}' THEN '{target.tabela}'{bucket}"
+
+        devices = branch(DEVICES, self._n_buckets)
+        drugs = branch(DRUGS, self._n_buckets // _DEVICES_PER_DRUG)
+        return f"CASE {tabela} {devices} {drugs} ELSE 'other' END"
+
+    @cached_property
+    def _n_buckets(self) -> int:
+        marks = FileSystem(self.spark, self.root).matching(self.root, f"{_BUCKETS_MARK}*")
+        if not marks and not self.exists():
+            return self.buckets or DEFAULT_BUCKETS
+        # A store with rows but no mark was written before there were buckets.
+        fixed = int(_partition_value(marks[0])) if marks else 1
+        if self.buckets not in (None, fixed):
+            raise ValueError(f"the store at {self.root} has {fixed} buckets, not {self.buckets}")
+        return fixed

@@ -54,7 +54,7 @@ class ContinuousUpsert(StreamJob):
             self._table.partition_columns,
             *(f"count_if(action = '{name}') AS {name}" for name in ACTIONS),
         )
-        apply_upsert(self._table, TERMS, winners, collect_summary(counts))
+        apply_upsert(self._table, winners, collect_summary(counts))
 
 
 class CodeTracker(StreamJob):

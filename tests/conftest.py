@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from codeledger.session import get_session
 from tests.support.awkward import awkward_tables
@@ -27,14 +28,16 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample data sets")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session", params=["sample", "awkward", "empty"])
-def data_dir(request, data_root, tmp_path_factory) -> str:
+def data_dir(request, tmp_path_factory) -> str:
     """A data folder: the sample, tables full of odd rows, and tables without rows."""
     if request.param == "sample":
-        return str(data_root / request.config.getoption("--sample"))
+        return str(request.getfixturevalue("data_root") / request.config.getoption("--sample"))
     tables = awkward_tables(seed=1) if request.param == "awkward" else {}
     return write_tables(tmp_path_factory.mktemp(request.param), **tables)
 
@@ -45,3 +48,20 @@ def no_broadcast(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def all_plans(capsys, monkeypatch):
+    """Gives the plan of a result, after those of all tables that the test has written so far."""
+    writer_of = DataFrame.write.fget
+
+    def explained_writer(rows: DataFrame):
+        rows.explain("formatted")
+        return writer_of(rows)
+
+    def plans(result: DataFrame) -> str:
+        result.explain("formatted")
+        return capsys.readouterr().out
+
+    monkeypatch.setattr(DataFrame, "write", property(explained_writer))
+    return plans

@@ -10,11 +10,12 @@ from codeledger.model import DEVICES, DRUGS, TERMS
 from codeledger.plans.drills import stop_extract_while_writing
 from codeledger.plans.extract import extract_release, read_sheet
 from codeledger.plans.ingest import ingest_release
+from codeledger.plans.inspection import check_release_folder, manifest_table
 from codeledger.plans.outcomes import ReleaseRejected
 from codeledger.sources.database import embedded_database
 from codeledger.sources.filesystem import FileSystem
 from codeledger.sources.folders import scan_release
-from codeledger.sources.tables import Staging, Store
+from codeledger.sources.tables import Staging, Store, fault_table
 from tests.support.compare import assert_rows
 from tests.support.tables import files_under
 from tests.support.workbooks import (
@@ -22,6 +23,7 @@ from tests.support.workbooks import (
     DATE_LABELS,
     DEVICE_HEADER,
     DRUG_HEADER,
+    MAIN,
     list_workbook,
     workbook,
     write_folder,
@@ -124,7 +126,60 @@ def test_all_faults_are_named_and_nothing_is_staged(spark, staging, tmp_path):
         "unknown_file",
         "unreadable",
     ]
-    assert not files_under(tmp_path)
+    assert files_under(tmp_path) == files_under(staging.faults().path)
+
+
+def test_every_missing_column_of_every_sheet_is_listed_until_it_is_mended(spark, staging, tmp_path):
+    headers = {
+        "TERM 21.xlsx": [CORE_HEADER[0], *DATE_LABELS],
+        "TERM 22.xlsx": [CORE_HEADER[0], *DATE_LABELS[:2]],
+        "TERM 23.xlsx": CORE_HEADER[:-1],
+    }
+    folder = write_folder(tmp_path / "in", {k: list_workbook(header=v) for k, v in headers.items()})
+    with pytest.raises(ReleaseRejected, match="every fault is listed in") as rejection:
+        extract_release(spark, folder, "202601", staging.root)
+    listed = spark.read.parquet(rejection.value.outcome.fault_table)
+    assert_rows(
+        listed.selectExpr("substring_index(path, '/', -1)", "sheet_name", "subject"),
+        [
+            ("TERM 21.xlsx", "Itens", "termo"),
+            ("TERM 22.xlsx", "Itens", "termo"),
+            ("TERM 22.xlsx", "Itens", "fim_implantacao"),
+            ("TERM 23.xlsx", "Itens", "fim_implantacao"),
+        ],
+    )
+    write_folder(tmp_path / "in", dict.fromkeys(headers, list_workbook()))
+    extract_release(spark, folder, "202601", staging.root)
+    assert staging.faults().read().isEmpty()
+
+
+def test_a_folder_check_and_the_extraction_agree(spark, folder, staging, tmp_path):
+    report = str(tmp_path / "report")
+    # This sheet is cut off on purpose.
+    cut_off = workbook({"Itens": f'<worksheet xmlns="{MAIN}"><sheetData><row r="1">'})
+    more = {"TERM 21.xlsx": cut_off, "_TERM 22.xlsx": list_workbook(header=["x"]), ".keep": b""}
+    faulty = write_folder(tmp_path / "faulty", RELEASE | more)
+    assert check_release_folder(spark, faulty, "1", report) == ("1", 11, 4, 1, 6, 5, 1, False)
+    found = fault_table(spark, report).read()
+    expected = [("Itens", "damaged_sheet"), ("Itens", "no_header")]
+    assert_rows(found.select("sheet_name", "fault"), expected)
+    with pytest.raises(ReleaseRejected):
+        extract_release(spark, faulty, "1", staging.root)
+    assert_rows(staging.faults().read(), found.collect())
+
+    assert check_release_folder(spark, folder, "1", report) == ("1", 8, 3, 0, 5, 4, 0, True)
+    assert fault_table(spark, report).read().isEmpty()
+    sheets = manifest_table(spark, report).read().select("position", "tabela", "piece")
+    assert_rows(sheets, [(1, "018", 1), (2, "19", 1), (3, "19", 2), (4, "20", 1), (5, "63", 1)])
+
+
+def test_an_empty_folder_is_not_ready_and_a_missing_one_is_an_error(spark, tmp_path):
+    report, bare = str(tmp_path / "report"), write_folder(tmp_path / "bare", {})
+    assert check_release_folder(spark, bare, "1", report) == ("1", 0, 0, 0, 0, 0, 0, False)
+    assert_rows(fault_table(spark, report).read().select("fault"), [("no_sources",)])
+    assert cli.main(["check", "--folder", bare, "--release", "1", "--report", report]) == 1
+    with pytest.raises(FileNotFoundError):
+        check_release_folder(spark, str(tmp_path / "absent"), "1", report)
 
 
 def test_a_corrected_release_replaces_just_the_slices_it_has(spark, folder, staging, tmp_path):

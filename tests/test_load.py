@@ -9,12 +9,12 @@ from pyspark import TaskContext
 
 from codeledger.model import DEVICES, DRUGS, TARGETS, TERMS
 from codeledger.plans.drills import stop_load_after_core
-from codeledger.plans.load import load_into_database, load_release, load_releases
+from codeledger.plans.load import copy_to_database, load_into_database, load_release, load_releases
 from codeledger.plans.outcomes import ReleaseRejected
 from codeledger.plans.quarantine import Quarantine, load_with_quarantine
 from codeledger.plans.withdraw import withdraw
-from codeledger.sources.database import embedded_database
-from codeledger.sources.tables import Staging, Store
+from codeledger.sources.database import Database, embedded_database
+from codeledger.sources.tables import DEFAULT_BUCKETS, Staging, Store
 from tests.support.compare import assert_rows
 from tests.support.tables import NOON, files_under, frame, row, staged
 
@@ -67,10 +67,38 @@ def test_a_load_rewrites_only_partitions_with_updates_and_appends_new_keys(spark
         return {str(Path(path).parent.relative_to(store.root)) for path, _ in files}
 
     assert folders(before - after) == {"termo/versao=202601/section=other"}
-    assert folders(after - before) - folders(before - after) == {"termo/versao=202601/section=19"}
+    (extended,) = folders(after - before) - folders(before - after)
+    assert extended.startswith("termo/versao=202601/section=19-")
     assert sizes(store) == [5, 1, 0]
 
 
+@pytest.mark.parametrize("change", ["update", "withdrawal"])
+def test_one_changed_device_rewrites_one_bucket(spark, store, no_broadcast, all_plans, change):
+    devices = [row(str(n), tabela="19") for n in range(400)]
+    load_releases(staged(spark, devices, devices=devices), store)
+    before = files_under(store.root).items()
+    if change == "update":
+        devices[7] = row("7", "h2", tabela="19", modelo="new")
+        load_releases(staged(spark, devices, devices=devices), store)
+    else:
+        withdraw(store, frame(spark, "withdrawals", [devices.pop(7)]))
+    after = files_under(store.root).items()
+
+    assert len({Path(path).parent.name for path, _ in before ^ after}) == 1
+    assert len(before & after) == len(before) * (DEFAULT_BUCKETS - 1) / DEFAULT_BUCKETS
+    assert "FullOuter" not in all_plans(store.table(DEVICES).read())
+    assert_rows(store.table(DEVICES).read(), frame(spark, "stored_devices", devices).collect())
+
+
+def test_the_first_write_fixes_the_number_of_buckets(spark, tmp_path):
+    devices = [row(str(n), tabela="19") for n in range(50)]
+    load_releases(staged(spark, devices[:25]), Store(spark, str(tmp_path), buckets=3))
+    load_releases(staged(spark, devices), reopened := Store(spark, str(tmp_path)))
+    assert reopened.table(TERMS).partitions() == [("202601", f"19-{n}") for n in range(3)]
+    with pytest.raises(ValueError, match="has 3 buckets"):
+        Store(spark, str(tmp_path), buckets=4).read()
+
+
 @pytest.mark.parametrize(
     ("terms", "drugs", "cause"),
     [
@@ -205,3 +233,21 @@ def test_the_database_enforces_the_foreign_key_and_its_cascade(spark, database):
     with database.transaction() as statement:
         statement.execute("DELETE FROM termo")
     assert database.read(DRUGS).isEmpty()
+
+
+def test_other_databases_get_the_three_columns_as_their_keys(spark):
+    postgres = Database(spark, "jdbc:postgresql:made_up", table_prefix="api_")
+    assert postgres.table_definition(DRUGS) == (
+        "CREATE TABLE api_medicamento (versao TEXT NOT NULL, tabela TEXT NOT NULL,"
+        " codigo TEXT NOT NULL, apresentacao TEXT, laboratorio TEXT, registro_anvisa TEXT,"
+        " row_hash TEXT NOT NULL, PRIMARY KEY (versao, tabela, codigo),"
+        " FOREIGN KEY (versao, tabela, codigo) REFERENCES api_termo (versao, tabela, codigo)"
+        " ON DELETE CASCADE)"
+    )
+    assert postgres.table_definition(TERMS).endswith("PRIMARY KEY (versao, tabela, codigo))")
+
+
+def test_seeding_the_database_reports_the_rows_that_it_leaves_out(spark, database):
+    stored = staged(spark, [DRUG], [DRUG, row("2", tabela="20"), row("3", tabela="20")])
+    assert copy_to_database(stored, "202601", database) == {"medicamento": 2, "opme": 0}
+    assert_rows(database.read(DRUGS).select("codigo"), [("1",)])
