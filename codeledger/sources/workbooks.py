@@ -18,7 +18,7 @@ from codeledger.frames import summarize
 from codeledger.functions.names import DEFAULT_MARK, is_ignored, sheet_role
 from codeledger.operators.joins import join_lookup
 from codeledger.sources.scratch import materialize
-from codeledger.sources.xlsx import DAMAGE, Workbook, read_rows
+from codeledger.sources.xlsx import DamagedWorkbook, Workbook, read_rows
 
 BLOCK_BYTES = 1 << 20
 
@@ -31,6 +31,7 @@ _SHEET = {
 _LISTING = {**_SHEET, "error": pa.string()}
 _BLOCK = {
     "xml": pa.binary(),
+    "rows_before": pa.int64(),
     "string_ids": pa.list_(pa.int32()),
     "strings_xml": pa.binary(),
     "date_styles": pa.list_(pa.string()),
@@ -126,8 +127,8 @@ def _open(file: dict) -> tuple[Workbook | None, list[dict]]:
     source = {"path": file["path"], "versao": file["versao"]}
     try:
         workbook = Workbook(file["content"])
-    except DAMAGE as error:
-        return None, [{**source, "error": repr(error)}]
+    except DamagedWorkbook as error:
+        return None, [{**source, "error": str(error)}]
     sheets = [
         {**source, "position": position, "sheet_name": name, "member": member}
         for position, (name, member) in enumerate(workbook.sheets, start=1)
@@ -148,8 +149,8 @@ def _cut_file(file: dict, block_bytes: int) -> Iterator[list[dict]]:
         try:
             for number, block in enumerate(workbook.blocks(sheet["member"], block_bytes)):
                 yield [{**sheet, "block_no": number, "block": block}]
-        except DAMAGE as error:
-            yield [{**sheet, "error": repr(error)}]
+        except DamagedWorkbook as error:
+            yield [{**sheet, "error": str(error)}]
 
 
 def _parse_block(sheet: dict) -> Iterator[list[dict]]:
@@ -158,8 +159,8 @@ def _parse_block(sheet: dict) -> Iterator[list[dict]]:
     gc.disable()
     try:
         rows = list(read_rows(**sheet["block"])) if sheet["block"] else []
-    except DAMAGE as error:
-        rows, sheet = [], {**sheet, "error": repr(error)}
+    except DamagedWorkbook as error:
+        rows, sheet = [], {**sheet, "error": str(error)}
     finally:
         gc.enable()
     records = [

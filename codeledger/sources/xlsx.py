@@ -4,21 +4,25 @@
 ``read_rows`` parses one block, which is slow, and which Spark therefore spreads over the cluster.
 """
 
+import codecs
 import io
 import posixpath
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from decimal import Decimal
 from functools import cache, cached_property, partial
-from typing import IO
+from lzma import LZMAError
+from math import isfinite
 from xml.etree.ElementTree import Element, ParseError, canonicalize, fromstring
 from zipfile import BadZipFile, ZipFile
 
-# What a damaged, cut-off or encrypted file can raise.
-DAMAGE = (
-    BadZipFile, zlib.error, EOFError, OSError, ParseError, LookupError, ValueError, RuntimeError
+# What the zip and XML libraries raise for a damaged, cut-off or encrypted file.
+_LIBRARY_ERRORS = (
+    *(BadZipFile, zlib.error, LZMAError, ParseError),
+    *(EOFError, OSError, LookupError, ValueError, RuntimeError),
 )
 
 # The built-in number formats that show a date or a time (ECMA-376, part 1, 18.8.30).
@@ -26,70 +30,95 @@ _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 5
 _FORMAT_DECORATION = re.compile(r'"[^"]*"|[\\_*].|\[[^\]]*\]')
 _DATE_PLACEHOLDER = re.compile("[dmyhs]", re.IGNORECASE)
 
-_FIRST_ROW = re.compile(rb"<(\w+:|)row[\s/>]")
+_SHEET_OPENING = re.compile(rb"<([\w.:-]+).*?<([\w.-]+:|)sheetData(?:\s[^>]*)?(?<!/)>", re.DOTALL)
+_ATTRIBUTE = rb"""\s+[^\s=>]+\s*=\s*(?:"[^"]*"|'[^']*')"""
+_ROW_NUMBER = re.compile(rb"""(?:%b)*?\s+r\s*=\s*["']([0-9]{1,9})""" % _ATTRIBUTE)
+# Comments, CDATA sections and instructions, finished or not. What looks like a tag in them is none.
+_OPAQUE = re.compile(
+    rb"<(?:!--.*?(?:-->|\Z)|!\[CDATA\[.*?(?:\]\]>|\Z)|\?.*?(?:\?>|\Z))", re.DOTALL
+)
 _FIRST_STRING = re.compile(rb"(<(?:\w+:)?si)[\s/>]")
 # Any number in a block may refer to a shared string. Taking a few too many costs less than parsing.
-_NUMBER = re.compile(rb">\s*+([0-9]{1,10})")
+_NUMBER = re.compile(rb">\s*+(?:<!\[CDATA\[\s*+)?([0-9]{1,10})")
 _ESCAPED_CHARACTER = re.compile("_x(00[01][0-9A-Fa-f]|005[Ff])_")
 
 
+class DamagedWorkbook(Exception):
+    """The file is at fault. Any other error from this module is a mistake in the module."""
+
+
 class Workbook:
     """An opened ``.xlsx`` file. ``sheets`` lists each sheet's name and zip member in tab order."""
 
     def __init__(self, content: bytes):
-        self._zip = ZipFile(io.BytesIO(content))
+        with _as_damage():
+            self._zip = ZipFile(io.BytesIO(content))
         main = dict(self._links("").values()).get("officeDocument", "xl/workbook.xml")
         links = self._links(main)
         usual = {kind: f"xl/{kind}.xml" for kind in ("sharedStrings", "styles")}
         present = {kind: name for kind, name in usual.items() if name in self._zip.namelist()}
         self._members = present | dict(links.values())
-        book = fromstring(self._zip.read(main))
+        book = _parse(self._read(main))
         settings = book.find("{*}workbookPr")
         self._is_1904 = settings is not None and settings.get("date1904") in ("1", "true")
         self.sheets: list[tuple[str, str]] = []
         for sheet in book.iterfind("{*}sheets/{*}sheet"):
             attributes = {key.rpartition("}")[2]: value for key, value in sheet.items()}
-            member = self._zip.getinfo(links[attributes["id"]][1])
-            self.sheets.append((attributes["name"], member.filename))
+            _, member = _required(links, _required(attributes, "id"))
+            if member not in self._zip.namelist():
+                raise DamagedWorkbook(f"the sheet {member} is missing")
+            self.sheets.append((_required(attributes, "name"), member))
 
     def blocks(self, member: str, block_bytes: int) -> Iterator[dict]:
         """A sheet as arguments for ``read_rows``, each with the shared strings that it may use."""
         start_tag, opening, items = self._shared_strings
         # The last item goes with every block, because the end of the document is attached to it.
         last_item = range(len(items))[-1:]
-        with self._zip.open(member) as stream:
-            for xml in _cut_between_rows(stream, block_bytes):
-                numbers = map(int, set(_NUMBER.findall(xml))) if items else ()
-                used = sorted({n for n in numbers if n < len(items)}.union(last_item))
-                yield {
-                    "xml": xml,
-                    "string_ids": used,
-                    "strings_xml": start_tag.join([opening, *(items[n] for n in used)]),
-                    "date_styles": self._date_styles,
-                    "is_1904": self._is_1904,
-                }
+        for xml, rows_before in _cut_between_rows(self._reader(member), block_bytes):
+            numbers = map(int, set(_NUMBER.findall(xml))) if items else ()
+            used = sorted({n for n in numbers if n < len(items)}.union(last_item))
+            yield {
+                "xml": xml,
+                "rows_before": rows_before,
+                "string_ids": used,
+                "strings_xml": start_tag.join([opening, *(items[n] for n in used)]),
+                "date_styles": self._date_styles,
+                "is_1904": self._is_1904,
+            }
+
+    def _read(self, member: str) -> bytes:
+        return self._reader(member)(-1)
+
+    def _reader(self, member: str) -> Callable[[int], bytes]:
+        """A function that unzips about so many more bytes of a member. UTF-16 comes as UTF-8."""
+        with _as_damage():
+            stream = self._zip.open(member)
+            start = stream.peek(256)
+            if start.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
+                stream = codecs.EncodedFile(stream, "utf-8", "utf-16")
+                if declaration := re.match(r"<\?xml[^>]*>", start.decode("utf-16", "ignore")):
+                    stream.read(declaration.end())
+        return _as_damage()(stream.read)
 
     def _links(self, member: str) -> dict[str, tuple[str, str]]:
         """The kind and the zip member of everything that ``member`` refers to, by link id."""
         folder, name = posixpath.split(member)
         listing = posixpath.join(folder, "_rels", f"{name}.rels")
-        if listing not in self._zip.namelist():
-            return {}
-        return {
-            link.attrib["Id"]: (
-                posixpath.basename(link.attrib["Type"]),
-                posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/"),
-            )
-            for link in fromstring(self._zip.read(listing))
-        }
+        links = {}
+        for link in _parse(self._read(listing)) if listing in self._zip.namelist() else ():
+            number, kind, target = (_required(link.attrib, key) for key in ("Id", "Type", "Target"))
+            path = posixpath.normpath(posixpath.join(folder, target))
+            links[number] = posixpath.basename(kind), path.lstrip("/")
+        return links
 
     @cached_property
     def _shared_strings(self) -> tuple[bytes, bytes, list[bytes]]:
         """The string table, split but not parsed: the tag of an item, what precedes, the items."""
         member = self._members.get("sharedStrings")
-        xml = self._zip.read(member) if member else b"<sst/>"
+        xml = self._read(member) if member else b"<sst/>"
         if b"<!" in xml:
-            xml = canonicalize(xml).encode()
+            with _as_damage():
+                xml = canonicalize(xml).encode()
         first = _FIRST_STRING.search(xml)
         start_tag = first[1] if first else b"<si"
         opening, *items = xml.split(start_tag)
@@ -99,7 +128,7 @@ class Workbook:
     def _date_styles(self) -> list[str]:
         if "styles" not in self._members:
             return []
-        styles = fromstring(self._zip.read(self._members["styles"]))
+        styles = _parse(self._read(self._members["styles"]))
         shows_date = dict.fromkeys(map(str, _DATE_FORMAT_IDS), True)
         for custom in styles.iterfind("{*}numFmts/{*}numFmt"):
             placeholders = _FORMAT_DECORATION.sub("", custom.get("formatCode", ""))
@@ -108,32 +137,78 @@ class Workbook:
         return [str(index) for index, number in enumerate(formats) if shows_date.get(number)]
 
 
-def _cut_between_rows(stream: IO[bytes], block_bytes: int) -> Iterator[bytes]:
-    """Well-formed sheets of about ``block_bytes``, each starting at a row that has its number."""
-    block = bytearray(stream.read(block_bytes))
-    first_row = _FIRST_ROW.search(bytes(block))
-    if first_row:
-        prefix = first_row[1]
-        opening = block[: first_row.start()]
-        closing = b"</%bsheetData></%bworksheet>" % (prefix, prefix)
-        while more := stream.read(block_bytes):
-            before, row, after = more.partition(b'<%brow r="' % prefix)
-            block += before
-            # Inside a comment or a CDATA section, what looks like a row is only text.
-            if row and b"<!" not in block:
-                yield bytes(block + closing)
-                block = opening.copy()
-            block += row + after
-    yield bytes(block + stream.read())
+@contextmanager
+def _as_damage() -> Iterator[None]:
+    """Blame the file for errors in a block that only hands its bytes to a library."""
+    try:
+        yield
+    except _LIBRARY_ERRORS as error:
+        raise DamagedWorkbook(repr(error)) from error
+
+
+def _parse(xml: bytes) -> Element:
+    with _as_damage():
+        return fromstring(xml)
+
+
+def _required[T](values: Mapping[str, T], key: str) -> T:
+    if key not in values:
+        raise DamagedWorkbook(f"{key!r} is missing")
+    return values[key]
+
+
+def _cut_between_rows(
+    read: Callable[[int], bytes], block_bytes: int
+) -> Iterator[tuple[bytes, int]]:
+    """Well-formed sheets of about ``block_bytes``, each with the number of the row before it."""
+    opening = pending = b""
+    rows_before = 0
+    while more := read(max(block_bytes, len(pending) // 2)):
+        tags = _OPAQUE.sub(lambda opaque: b" " * len(opaque[0]), pending)
+        if not opening and (found := _SHEET_OPENING.match(tags, tags.find(b"<"))):
+            (root, prefix), end = found.groups(), found.end()
+            opening, pending, tags = pending[:end], pending[end:], tags[end:]
+        if opening:
+            row_tag, end_tag = b"<%brow" % prefix, b"</%bsheetData" % prefix
+            starts = _starts_backwards(tags.partition(end_tag)[0], row_tag)
+            if cut := next(starts, 0):
+                yield b"%b%b%b></%b>" % (opening, pending[:cut], end_tag, root), rows_before
+                numbers = (_ROW_NUMBER.match(tags, start + len(row_tag)) for start in starts)
+                pending, rows_before = pending[cut:], _last_row_number(numbers, rows_before)
+        pending += more
+    yield opening + pending, rows_before
+
+
+def _starts_backwards(tags: bytes, tag: bytes) -> Iterator[int]:
+    start = len(tags)
+    while (start := tags.rfind(tag, 0, start)) >= 0:
+        following = tags[start + len(tag) : start + len(tag) + 1]
+        if following.isspace() or following in (b">", b"/"):
+            yield start
+
+
+def _last_row_number(numbers_backwards: Iterator[re.Match | None], rows_before: int) -> int:
+    """A row that states no number follows the row before it."""
+    n_unnumbered = 0
+    for stated in numbers_backwards:
+        if stated:
+            return int(stated[1]) + n_unnumbered
+        n_unnumbered += 1
+    return rows_before + n_unnumbered
 
 
 def read_rows(
-    xml: bytes, string_ids: list[int], strings_xml: bytes, date_styles: list[str], is_1904: bool
+    xml: bytes,
+    rows_before: int,
+    string_ids: list[int],
+    strings_xml: bytes,
+    date_styles: list[str],
+    is_1904: bool,
 ) -> Iterator[tuple[int, dict[int, str]]]:
     """Each row of a block that is not empty: its index from 0, and its texts by column."""
-    shared = dict(zip(string_ids, map(_joined_runs, fromstring(strings_xml))))
+    shared = dict(zip(string_ids, map(_joined_runs, _parse(strings_xml))))
     formats = dict.fromkeys(date_styles, cache(partial(_date_text, is_1904=is_1904)))
-    sheet = fromstring(xml)
+    sheet = _parse(xml)
     namespace = sheet.tag[: sheet.tag.find("}") + 1]
     value_tag, inline_tag = f"{namespace}v", f"{namespace}is"
 
@@ -144,7 +219,10 @@ def read_rows(
         if not value or kind == "e":
             return None
         if kind == "s":
-            return shared[int(value)]
+            try:
+                return shared[int(value)]
+            except (KeyError, ValueError):
+                raise DamagedWorkbook(f"there is no shared string {value!r}") from None
         if kind == "str":
             return _unescaped(value)
         if kind == "b":
@@ -154,9 +232,12 @@ def read_rows(
         return formats.get(cell.get("s", "0"), _number_text)(value)
 
     columns: dict[str, int] = {}
-    number = 0
+    number = rows_before
     for row in sheet.iter(f"{namespace}row"):
-        number, column, texts = int(row.get("r", number + 1)), -1, {}
+        stated, column, texts = row.get("r"), -1, {}
+        if stated is not None and not (stated.isdecimal() and len(stated) < 10):
+            raise DamagedWorkbook(f"no row is numbered {stated!r}")
+        number = int(stated) if stated else number + 1
         for cell in row:
             letters = cell.get("r", "").rstrip("0123456789")
             if letters and letters not in columns:
@@ -170,7 +251,7 @@ def read_rows(
 
 def _column_index(letters: str) -> int:
     if not re.fullmatch("[A-Za-z]{1,3}", letters):
-        raise ValueError(f"no column is called {letters!r}")
+        raise DamagedWorkbook(f"no column is called {letters!r}")
     digits = (ord(letter) - ord("A") + 1 for letter in reversed(letters.upper()))
     return sum(digit * 26**place for place, digit in enumerate(digits)) - 1
 
@@ -193,15 +274,24 @@ def _unescaped(text: str) -> str:
     return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
 
 
+def _number(value: str) -> float:
+    try:
+        return float(value)
+    except ValueError:
+        raise DamagedWorkbook(f"a number cell holds {value!r}") from None
+
+
 def _number_text(value: str) -> str:
     if value.isdigit():
         return value.lstrip("0") or "0"
-    number = float(value)
+    number = _number(value)
     return format(Decimal(repr(number)).normalize(), "f") if number else "0"
 
 
 def _date_text(value: str, is_1904: bool) -> str:
-    days = float(value)
+    days = _number(value)
+    if not isfinite(days):
+        return _number_text(value)
     # The 1900 system counts a 29 February 1900 that never was.
     epoch = datetime(1904, 1, 1) if is_1904 else datetime(1899, 12, 31 if days < 60 else 30)
     try:

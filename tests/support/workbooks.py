@@ -38,7 +38,7 @@ class Raw(NamedTuple):
     content: str = ""
 
 
-def workbook(sheets: dict[str, list[list] | str], shared=True, is_1904=False) -> bytes:
+def workbook(sheets: dict[str, list[list] | str | bytes], shared=True, is_1904=False) -> bytes:
     """A workbook of sheets, each given as rows of values or as its whole XML."""
     strings: dict[str, int] = {}
 
@@ -66,7 +66,7 @@ def workbook(sheets: dict[str, list[list] | str], shared=True, is_1904=False) ->
         return f'<worksheet xmlns="{MAIN}"><sheetData>{"".join(parts)}</sheetData></worksheet>'
 
     members = {
-        f"xl/worksheets/s{n}.xml": rows if isinstance(rows, str) else sheet_xml(rows)
+        f"xl/worksheets/s{n}.xml": sheet_xml(rows) if isinstance(rows, list) else rows
         for n, rows in enumerate(sheets.values())
     }
     links = [("worksheet", name.removeprefix("xl/")) for name in members]

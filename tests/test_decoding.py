@@ -1,13 +1,16 @@
 """Reading workbooks. The damaged files here are made up for the tests."""
 
+from contextlib import suppress
 from datetime import datetime
 
 import pytest
 
+from codeledger.queries.workbooks import decode_workbook_cells
+from codeledger.sources import xlsx
 from codeledger.sources.workbooks import decode_sheets
-from codeledger.sources.xlsx import Workbook, read_rows
+from codeledger.sources.xlsx import DamagedWorkbook, Workbook, read_rows
 from tests.support.compare import assert_rows
-from tests.support.tables import frame
+from tests.support.tables import frame, write_tables
 from tests.support.workbooks import MAIN, Raw, file_row, workbook
 
 
@@ -74,6 +77,53 @@ def test_prefixed_xml_with_unnumbered_rows_and_comments():
     assert read_sheet(sheet, block_bytes=130) == expected
 
 
+@pytest.mark.parametrize(
+    "template",
+    [
+        '<row r="{n}"><c><v>{n}</v></c></row>',
+        """<row spans="1:1" note=' r="7" >'\n r = '{n}'><c><v>{n}</v></c></row>""",
+        "<row><c><v>{n}</v></c></row>",
+        '<!-- <row r="1"> --><?note <row> ?><row><c><v><![CDATA[{n}]]></v></c></row>',
+        '<row><c><f><![CDATA[</sheetData> <row r="1"> <!--]]></f><v>{n}</v></c></row>',
+    ],
+)
+@pytest.mark.parametrize("encoding", ["UTF-8", "UTF-16"])
+@pytest.mark.parametrize("block_bytes", [37, 1_000])
+def test_every_sheet_is_cut_into_bounded_blocks(template, encoding, block_bytes):
+    rows = "".join(template.format(n=n) for n in range(1, 501))
+    sheet = f"""<?xml version="1.0" encoding="{encoding}"?><!-- <sheetData> -->
+        <worksheet xmlns="{MAIN}"><sheetData>{rows}</sheetData><rowBreaks/></worksheet>"""
+    book = Workbook(workbook({"Itens": sheet.encode(encoding)}))
+    blocks = list(book.blocks(book.sheets[0][1], block_bytes))
+    assert len(blocks) > 10 and max(len(block["xml"]) for block in blocks) < 2 * block_bytes + 500
+    found = [row for block in blocks for row in read_rows(**block)]
+    assert found == [(n, {0: str(n + 1)}) for n in range(500)]
+
+
+def test_any_damaged_byte_is_blamed_on_the_file():
+    content = workbook({"Itens": [["a", 1, datetime(2020, 1, 1)]]})
+    for at in range(len(content)):
+        with suppress(DamagedWorkbook):
+            book = Workbook(content[:at] + bytes([content[at] ^ 0x4D]) + content[at + 1 :])
+            for block in book.blocks(book.sheets[0][1], 100):
+                list(read_rows(**block))
+
+
+def test_a_mistake_in_the_decoder_is_not_blamed_on_the_file(monkeypatch):
+    monkeypatch.setattr(xlsx, "_column_index", {}.__getitem__)
+    with pytest.raises(KeyError):
+        read_sheet([["a"]])
+
+
+def test_every_unreadable_file_is_reported(spark, tmp_path):
+    paths = [f"TERM {n}.xlsx" for n in range(100, 230)]
+    files = [file_row(path, b"no zip") for path in paths]
+    files.append(file_row("sound.xlsx", workbook({"Itens": [[1]]})))
+    data_dir = write_tables(tmp_path, workbooks=files)
+    assert decode_workbook_cells(spark, data_dir, report_dir=data_dir).count() == 1
+    assert_rows(spark.read.parquet(f"{data_dir}/unreadable").select("path"), zip(paths))
+
+
 def test_empty_columns_are_judged_over_all_blocks_of_a_sheet(spark):
     sheet = [[None, str(n), None, None, "last"] for n in range(100)] + [[None, None, None, "late"]]
     files = frame(spark, "workbooks", [file_row("TERM 1.xlsx", workbook({"Itens": sheet}))])
