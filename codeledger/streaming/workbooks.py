@@ -9,7 +9,6 @@ from codeledger.frames import summarize, union_all
 from codeledger.functions.names import DEFAULT_MARK, is_ignored
 from codeledger.model import TARGETS, Target
 from codeledger.operators.assembly import assemble
-from codeledger.operators.joins import join_lookup
 from codeledger.operators.layouts import find_layouts, layout_faults
 from codeledger.operators.routing import file_faults, route_sheets, source_sheets
 from codeledger.sources.scratch import materialize, scratch_scope
@@ -17,7 +16,8 @@ from codeledger.sources.tables import PartitionedTable, Staging
 from codeledger.sources.workbooks import decode_sheets
 from codeledger.streaming.job import StreamJob
 
-_FILE = dict.fromkeys(["path", "versao", "status", "cause"], "string")
+_FILE = ["path", "versao"]
+_ARRIVAL = dict.fromkeys([*_FILE, "digest", "status", "cause"], "string")
 
 
 class ArrivalStaging(Staging):
@@ -33,56 +33,82 @@ class ArrivalStaging(Staging):
 
 
 class WorkbookExtraction(StreamJob):
-    """Stages each arriving file once. A faulty file is set aside and holds back no other."""
+    """Stages each arriving file once. A faulty file is set aside and holds back no other.
+
+    A file is a path within a release. It is tried whenever it arrives, until it has been staged;
+    of several copies in one batch, the last modified is tried. Every other arrival is recorded as
+    ``skipped``. A correction of a staged file is for ``extract_release``, which replaces slices.
+    """
 
     def __init__(self, spark: SparkSession, root: str, mark: str = DEFAULT_MARK):
         super().__init__(spark, root)
         self.staging = ArrivalStaging(spark, f"{root}/staging")
         self._mark = mark
-        self._files = self._log("files", _FILE)
+        self._files = self._log("files", _ARRIVAL)
+        self._skipped = self._log("skipped", _ARRIVAL)
 
     def files(self) -> DataFrame:
-        """Every file seen, with its ``status`` and, if it was rejected, the ``cause``."""
-        return self._files.read()
+        """Every file seen, with the ``status`` of its last try and, if rejected, the ``cause``."""
+        return self._files.latest(_FILE).drop("digest")
+
+    def arrivals(self) -> DataFrame:
+        """Every arrival, tried or skipped, with the SHA-256 ``digest`` of its content."""
+        return self._files.read().union(self._skipped.read())
 
     def staged_per_file(self) -> DataFrame:
         """``files`` with what staging holds of each: rows, and the least core fingerprint."""
         rows = union_all(
-            rows.selectExpr("path", "row_hash", f"{target.is_extension} AS is_extension")
+            rows.selectExpr(*_FILE, "row_hash", f"{target.is_extension} AS is_extension")
             for target, rows in self.staging.read().items()
         )
         counts = summarize(
             rows,
-            ["path"],
+            _FILE,
             "count_if(NOT is_extension) AS n_terms",
             "count_if(is_extension) AS n_extensions",
             "min(IF(is_extension, NULL, row_hash)) AS min_hash",
         )
-        return self.files().join(counts, "path", "left").fillna(0)
+        return self.files().join(counts, _FILE, "left").fillna(0)
 
     def _writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         return {"extract": stream.writeStream.foreachBatch(self._extract)}
 
     @scratch_scope()
     def _extract(self, arrived: DataFrame, batch_id: int) -> None:
-        resent = arrived.select("path").join(self._files.read(before=batch_id), "path", "left_semi")
-        files = join_lookup(arrived, resent, ["path"], "left_anti", reduced=True)
+        arrived = arrived.selectExpr("*", "sha2(content, 256) AS digest")
+        sorted_out = materialize(self._sort_out(arrived.drop("content"), batch_id), "arrivals")
+        skipped = sorted_out.where("cause IS NOT NULL").selectExpr("*", "'skipped' AS status")
+        self._skipped.write(skipped, batch_id)
+
+        tried = sorted_out.where("cause IS NULL").drop("cause")
+        files = arrived.join(tried, tried.columns, "left_semi").dropDuplicates(tried.columns)
         listing, rows = decode_sheets(files, self._mark)
         routed = route_sheets(listing, self._mark)
         layouts = materialize(find_layouts(source_sheets(routed), rows), "layouts")
-        self._record(files, union_all([file_faults(routed), layout_faults(layouts)]), batch_id)
+        self._record(tried, union_all([file_faults(routed), layout_faults(layouts)]), batch_id)
 
         rejected = self._files.read_batch(batch_id).where("status = 'rejected'")
-        accepted = layouts.join(rejected, "path", "left_anti")
+        accepted = layouts.join(rejected, _FILE, "left_anti")
         stamped = accepted.selectExpr("*", f"'{batch_id}' AS batch")
         self.staging.write(
             {target: assemble(rows, stamped, target, "path", "batch") for target in TARGETS}
         )
 
-    def _record(self, files: DataFrame, faults: DataFrame, batch_id: int) -> None:
+    def _sort_out(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """Each arrival with the ``cause`` for which it is skipped, or null if it is to be tried."""
+        staged = self._files.read(before=batch_id).where("status = 'staged'")
+        staged_digest = "coalesce(digest, '') AS staged_digest"
+        known = arrived.join(staged.selectExpr(*_FILE, staged_digest), _FILE, "left")
+        newest_first = f"OVER (PARTITION BY {', '.join(_FILE)} ORDER BY modified_at DESC, digest)"
+        cause = f"""CASE
+            WHEN digest = staged_digest THEN 'already staged'
+            WHEN digest != staged_digest THEN 'already staged with other content'
+            WHEN row_number() {newest_first} > 1 THEN 'another copy came with it' END AS cause"""
+        return known.selectExpr(*_FILE, "digest", cause)
+
+    def _record(self, tried: DataFrame, faults: DataFrame, batch_id: int) -> None:
         kinds = "sort_array(collect_set(concat_ws(' ', fault, nullif(subject, ''))))"
-        causes = summarize(faults, ["path"], f"array_join({kinds}, '; ') AS cause")
+        causes = summarize(faults, _FILE, f"array_join({kinds}, '; ') AS cause")
         status = f"""CASE WHEN {is_ignored("path", self._mark)} THEN 'ignored'
             WHEN cause IS NOT NULL THEN 'rejected' ELSE 'staged' END AS status"""
-        judged = files.select("path", "versao").join(causes, "path", "left")
-        self._files.write(judged.selectExpr("*", status), batch_id)
+        self._files.write(tried.join(causes, _FILE, "left").selectExpr("*", status), batch_id)

@@ -19,6 +19,7 @@ from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_rows, duckdb_over
 from tests.support.plain_extract import examine
 from tests.support.tables import arrow_table, write_tables
+from tests.support.workbooks import file_row, list_workbook
 
 TABLES = awkward_tables(seed=2)
 
@@ -79,6 +80,34 @@ def test_workbook_extraction(spark, deliver):
         assert_rows(as_loads_see_it[target], rows)
 
 
+def test_every_arrival_of_a_workbook_is_accounted_for(spark, tmp_path):
+    inbox = tmp_path / "workbooks.parquet"
+    inbox.mkdir()
+    one, two = list_workbook(["1", "One"]), list_workbook(["2", "Two"])
+    deliveries = [
+        [file_row("TERM 21.xlsx", b"made-up damage"), *[file_row("TERM 22.xlsx", one)] * 2],
+        [file_row("TERM 21.xlsx", one), file_row("TERM 22.xlsx", two, "202603")],
+        [file_row("TERM 21.xlsx", one), file_row("TERM 22.xlsx", two)],
+    ]
+    for n, files in enumerate(deliveries):
+        pq.write_table(arrow_table("workbooks", files), inbox / f"{n}.parquet")
+        job = WorkbookExtraction(spark, str(tmp_path / "job"))
+        job.catch_up(stream_table(spark, str(tmp_path), "workbooks"))
+
+    staged = job.staging.table(TERMS).read().select(KEY)
+    assert_rows(staged, [("202601", "21", "1"), ("202601", "22", "1"), ("202603", "22", "2")])
+    assert_rows(job.staged_per_file().select("status", "n_terms"), [("staged", 1)] * 3)
+    assert_rows(
+        job.arrivals().where("status != 'staged'").select("path", "status", "cause"),
+        [
+            ("TERM 21.xlsx", "rejected", "unreadable"),
+            ("TERM 22.xlsx", "skipped", "another copy came with it"),
+            ("TERM 21.xlsx", "skipped", "already staged"),
+            ("TERM 22.xlsx", "skipped", "already staged with other content"),
+        ],
+    )
+
+
 def test_continuous_upsert(spark, deliver, whole, expected, tmp_path):
     store = Store(spark, str(tmp_path / "store"))
     store.write({TERMS: read_table(spark, whole, "stored_terms")})
