@@ -9,15 +9,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from codeledger.frames import summarize
+from codeledger.frames import summarize, union_all
 from codeledger.functions.text import bare_code, literal, trimmed
 from codeledger.model import CODE, KEY, SHUFFLE_KEY
 from codeledger.operators.joins import join_lookup
-from codeledger.operators.releases import Calendar
-from codeledger.sources.scratch import materialize_if_large
+from codeledger.operators.releases import Calendar, Releases
+from codeledger.sources.scratch import materialize, materialize_if_large
 
 HAS_CODE = "(tabela IS NOT NULL AND codigo IS NOT NULL)"
 IS_COMPLETE = f"({HAS_CODE} AND service_date IS NOT NULL)"
+_CAN_MATCH = f"({HAS_CODE} AND versao IS NOT NULL)"
 _VALIDITY = "struct(inicio_vigencia, fim_vigencia)"
 
 
@@ -44,19 +45,38 @@ def _verdict(validity: str) -> str:
 def judge(lines: DataFrame, terms: DataFrame, calendar: Calendar, *shown: str) -> DataFrame:
     """Add the ``versao`` in force on each line's service date, and the ``verdict`` under it.
 
-    The ``shown`` columns of the matching core row come along.
+    The ``shown`` columns of the matching core row come along. Lines without a code or a release
+    are settled without the join. ``lines`` is read several times, so it should be a narrow table.
     """
-    dated = lines.selectExpr("*", f"{calendar.in_force('service_date')} AS versao")
+    dated = _dated(lines, calendar)
     listed = terms.selectExpr(*KEY, f"{_VALIDITY} AS validity", *shown)
-    matched = join_lookup(dated, listed, SHUFFLE_KEY, "left")
-    return matched.selectExpr(*dated.columns, f"{_verdict('validity')} AS verdict", *shown)
+    matched = join_lookup(dated.where(_CAN_MATCH), listed, SHUFFLE_KEY, "left")
+    return union_all([matched, dated.where(f"NOT {_CAN_MATCH}")]).selectExpr(
+        *dated.columns, f"{_verdict('validity')} AS verdict", *shown
+    )
+
+
+def terms_billed(lines: DataFrame, terms: DataFrame, calendar: Calendar) -> DataFrame:
+    """The keys and validity of just those terms that ``lines`` are judged by.
+
+    Other releases are not read. If the lines have few keys, the terms are filtered as they are
+    scanned, and none is shuffled.
+    """
+    keys = _dated(lines, calendar).where(_CAN_MATCH).select(SHUFFLE_KEY).distinct()
+    keys = materialize(keys, "billed-keys")
+    needed = Releases.of(keys).restrict(terms).join(keys, SHUFFLE_KEY, "left_semi")
+    return materialize_if_large(needed.select(*KEY, "inicio_vigencia", "fim_vigencia"), "terms")
+
+
+def _dated(lines: DataFrame, calendar: Calendar) -> DataFrame:
+    return lines.selectExpr("*", f"{calendar.in_force('service_date')} AS versao")
 
 
 def audit_as_of(lines: DataFrame, terms: DataFrame) -> DataFrame:
     """Each line's verdict and term under the release of its day; later releases never change it."""
-    billed = lines.selectExpr("line_id", *CODE, "service_date")
+    billed = materialize_if_large(distinct_lines(lines, *CODE, "service_date"), "lines")
     judged = judge(billed, terms, Calendar.of(terms), "termo")
-    return distinct_lines(judged, "versao", "verdict", "termo")
+    return judged.select("line_id", "versao", "verdict", "termo")
 
 
 def audit_hindsight(lines: DataFrame, terms: DataFrame) -> DataFrame:
@@ -86,13 +106,10 @@ def audit_hindsight(lines: DataFrame, terms: DataFrame) -> DataFrame:
 def provider_summary(lines: DataFrame, terms: DataFrame) -> DataFrame:
     """Per provider and month of service, the lines, bills and money under codes not valid then."""
     attributable = lines.where("provider_id IS NOT NULL AND service_date IS NOT NULL")
-    judged = distinct_lines(
-        judge(attributable, terms, Calendar.of(terms)),
-        "claim_id",
-        "provider_id",
-        "trunc(service_date, 'MONTH') AS month_start",
-        "verdict != 'valid' AS is_invalid",
-        "amount_cents",
+    columns = ["claim_id", "provider_id", *CODE, "service_date", "amount_cents"]
+    billed = materialize_if_large(distinct_lines(attributable, *columns), "lines")
+    judged = judge(billed, terms, Calendar.of(terms)).selectExpr(
+        "*", "trunc(service_date, 'MONTH') AS month_start", "verdict != 'valid' AS is_invalid"
     )
     totals = summarize(
         judged,

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from codeledger.frames import run_together, summarize
 from codeledger.functions.text import literal
 from codeledger.model import CODE
-from codeledger.operators.claims import IS_COMPLETE, judge, total
+from codeledger.operators.claims import IS_COMPLETE, judge, terms_billed, total
 from codeledger.operators.joins import join_lookup
 from codeledger.operators.releases import Calendar, Releases
 from codeledger.sources.scratch import materialize, materialize_if_large, scratch_scope
@@ -80,7 +80,8 @@ class ClaimAudit(StreamJob):
     def _audit(self, lines: DataFrame, batch_id: int) -> None:
         # Each use of the batch itself would run its stateful step again.
         fresh = materialize(lines, "lines")
-        judged = materialize_if_large(judge(fresh, self._terms, self._calendar), "judged")
+        terms = terms_billed(fresh, self._terms, self._calendar)
+        judged = materialize_if_large(judge(fresh, terms, self._calendar), "judged")
         subtotals = summarize(
             judged,
             ["date(received_at) AS received_day", "verdict"],

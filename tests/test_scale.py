@@ -1,6 +1,7 @@
 """What must hold for large inputs: balanced joins, pruned scans and unchanged results."""
 
 import re
+from datetime import date
 from random import Random
 from unittest.mock import Mock
 
@@ -10,14 +11,15 @@ from pyspark.sql import DataFrame
 from codeledger.frames import local_frame
 from codeledger.model import TERMS
 from codeledger.operators import similarity
-from codeledger.operators.joins import join_salted
+from codeledger.operators.claims import terms_billed
+from codeledger.operators.joins import ROWS_PER_SALT, join_salted
 from codeledger.operators.ranking import cut_into_ranges, number_rows
-from codeledger.operators.releases import of_release
+from codeledger.operators.releases import Calendar, of_release
 from codeledger.queries import all_queries, catalog, claims, history, sheets
 from codeledger.sources.tables import Store
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_rows, duckdb_over, statement_of
-from tests.support.tables import row, staged, write_tables
+from tests.support.tables import frame, row, staged, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -100,10 +102,10 @@ def test_row_numbers_run_on_across_ranges(spark, no_coalescing):
         "upsert_terms",
     ],
 )
-def test_results_stay_the_same_when_nothing_is_small(spark, no_broadcast, awkward, plan_of, name):
+def test_results_stay_the_same_when_nothing_is_small(spark, no_broadcast, awkward, all_plans, name):
     query = all_queries()[name]
     result = query(spark, awkward)
-    assert not re.search("CartesianProduct|NestedLoop|Python|InArrow", plan_of(result))
+    assert not re.search("CartesianProduct|NestedLoop|Python|InArrow", all_plans(result))
     assert_rows(result, duckdb_over(awkward).sql(statement_of(query)).fetchall())
 
 
@@ -142,3 +144,38 @@ def test_a_filter_on_the_release_prunes_the_store(spark, plan_of, tmp_path):
     store.write(staged(spark, [row("1"), row("1", versao="202512")]))
     plan = plan_of(of_release(store.table(TERMS).read(), "202601"))
     assert re.search(r"PartitionFilters: \[.*202601", plan)
+
+
+def test_the_audit_scans_the_lines_once_and_shuffles_no_wording_with_them(
+    spark, no_broadcast, awkward, all_plans
+):
+    plans = all_plans(claims.audit_claims_as_of(spark, awkward))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plans)
+    assert len(re.findall(r"Location: .*claim_lines", plans)) == 1
+    assert any("line_id" in columns for columns in shuffled)
+    assert not any("line_id" in columns and "termo" in columns for columns in shuffled)
+
+
+def test_an_audit_with_a_hot_code_is_salted_and_right(spark, no_broadcast, no_coalescing, tmp_path):
+    n_hot = 6 * ROWS_PER_SALT
+    lines = spark.range(0, n_hot + 10, 1, 12).selectExpr(
+        "id AS line_id",
+        "'22' AS tabela",
+        f"IF(id < {n_hot}, 'hot', 'unknown') AS codigo",
+        "DATE '2026-02-01' AS service_date",
+    )
+    lines.write.parquet(str(tmp_path / "claim_lines.parquet"))
+    frame(spark, "stored_terms", [row("hot")]).write.parquet(str(tmp_path / "stored_terms.parquet"))
+    audit = claims.audit_claims_as_of(spark, str(tmp_path))
+    tasks = audit.selectExpr("verdict", "spark_partition_id() AS task").groupBy("verdict", "task")
+    valid = [task["count"] for task in tasks.count().collect() if task.verdict == "valid"]
+    assert sum(valid) == n_hot > max(valid)
+
+
+def test_a_batch_of_lines_fetches_only_its_own_terms(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    store.write(staged(spark, [row(c, versao=v) for c in "123" for v in ("202512", "202601")]))
+    terms = store.table(TERMS).read()
+    lines = frame(spark, "claim_lines", [row("2", service_date=date(2025, 12, 31))])
+    needed = terms_billed(lines, terms, Calendar.of(terms))
+    assert_rows(needed.select("versao", "codigo"), [("202512", "2")])
