@@ -10,7 +10,7 @@ from codeledger.functions.text import is_blank, word_set
 from codeledger.model import CODE
 from codeledger.operators.claims import distinct_lines
 from codeledger.operators.joins import join_lookup
-from codeledger.operators.similarity import MAX_SHORT_WORDS, TEXT_ID, nearest, nearest_by_subsets
+from codeledger.operators.similarity import TEXT_ID, nearest
 from codeledger.sources.scratch import materialize, materialize_if_large
 
 _TEXT = ["scope", "text_id", "words"]
@@ -32,13 +32,16 @@ def match_uncoded(lines: DataFrame, terms: DataFrame, threshold: float = 0.7) ->
     )
 
 
-def suggest_codes(lines: DataFrame, terms: DataFrame, cutoff: date) -> DataFrame:
+def suggest_codes(
+    lines: DataFrame, terms: DataFrame, cutoff: date, threshold: float = 0.4
+) -> DataFrame:
     """Suggest a code for each described line received from ``cutoff`` on, from its text alone.
 
     The model is the nearest neighbour among the published wordings and the texts under which
-    staff billed a code before the cutoff, which teach it their abbreviations. Of equally near
-    codes it takes the one billed most often. ``is_correct`` is null unless a line is ``labelled``,
-    that is, billed under a published code.
+    staff billed a code before the cutoff, which teach it their abbreviations. The search is exact
+    at any length, by the Jaccard similarity of the words; below ``threshold`` nothing is suggested.
+    Of equally near codes it takes the one billed most often. ``is_correct`` is null unless a line
+    is ``labelled``, that is, billed under a published code.
     """
     is_past = f"date(received_at) < {date_literal(cutoff)}"
     described = distinct_lines(
@@ -53,9 +56,9 @@ def suggest_codes(lines: DataFrame, terms: DataFrame, cutoff: date) -> DataFrame
     )
     wordings = materialize_if_large(wordings.distinct(), "wordings")
     examples = join_lookup(wordings, codes, CODE).selectExpr("'' AS scope", "words", "answer")
+    examples = materialize(examples, "examples")
 
-    droppable = f"IF(n_words <= {MAX_SHORT_WORDS}, 2, 1)"
-    found = nearest_by_subsets(later.selectExpr(*_TEXT).distinct(), examples, droppable)
+    found = nearest(later.selectExpr(*_TEXT).distinct(), examples, threshold)
     suggestions = found.selectExpr("text_id", "answer AS suggested")
     suggested = materialize_if_large(join_lookup(later, suggestions, ["text_id"], "left"), "lines")
     return join_lookup(suggested, codes, CODE, "left").selectExpr(

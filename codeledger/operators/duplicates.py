@@ -7,13 +7,15 @@ linked if they mention the same numbers and
 * have the same maker and model, and wordings that differ by a word at most on either side; or
 * have the same registration or maker and such wordings, which give a size and fit one model only.
 
-Spelling is evened out first. Each rule is a key that the codes share, so no pairs are compared.
+Spelling is evened out first, and a maker or model with a slip in one letter takes its usual form.
+Each rule is a key that the codes share, so no pairs are compared. Every listing that a code has had
+in any release counts.
 """
 
 from pyspark.sql import DataFrame
 
 from codeledger.frames import summarize, union_all
-from codeledger.functions.text import literal_array, word_set, words
+from codeledger.functions.text import is_one_of, literal_array, word_set, words
 from codeledger.model import CODE, KEY, SHUFFLE_KEY
 from codeledger.operators.components import connected_components, link_sharers
 from codeledger.operators.joins import join_lookup
@@ -25,54 +27,106 @@ from codeledger.sources.scratch import materialize
 LEGAL_FORM_WORDS = ("a", "cia", "eireli", "epp", "ltda", "me", "s", "sa")
 # A revision at the end of a model, such as "R2" or "Rev 3", does not make another product.
 REVISION_MARKS = "( (r|rev) ?[0-9]{1,2})+$"
+# What is entered, once folded and without spaces, where a device has no model.
+STAND_IN_MODELS = (
+    "",
+    "0",
+    "diversos",
+    "isento",
+    "na",
+    "naoaplicavel",
+    "naoinformado",
+    "naoseaplica",
+    "nd",
+    "null",
+    "semmodelo",
+    "sn",
+    "varios",
+)
+# In a shorter word, such as the size "XL", one letter makes another product.
+MIN_LETTERS_FOR_SLIP = 5
 
 _SHOWN = ["termo", "modelo", "fabricante"]
 
 
-def duplicate_devices(terms: DataFrame, devices: DataFrame) -> DataFrame:
-    """Each code that shares its product with others, as last published in any release.
+def duplicate_devices(
+    terms: DataFrame, devices: DataFrame, unpublished: DataFrame | None = None
+) -> DataFrame:
+    """Each code that shares its product with others, as last listed in any release.
 
-    ``product_codigo`` is the code to use for the product: the one published last.
+    ``unpublished`` may add device rows, with their ``termo``, that were entered beside the list.
+    ``product_codigo`` is the code to use for the product: the one published last, if there is any.
     """
-    listings = materialize(_evened_out(_last_listings(terms, devices)), "listings")
-    edges = link_sharers(_match_keys(listings), having="min(model) <=> max(model)")
-    members = listings.join(connected_components(edges), "node")
+    published = devices.join(terms.selectExpr(*KEY, "termo"), SHUFFLE_KEY)
+    sources = [published.selectExpr("*", "true AS is_published")]
+    if unpublished is not None:
+        sources.append(unpublished.selectExpr("*", "false AS is_published"))
+    listings = summarize(
+        union_all(sources),
+        [*CODE, *_SHOWN, "registro_anvisa", "is_published"],
+        "max(versao) AS last_versao",
+    )
+    listings = materialize(_evened_out(listings), "listings")
+    corrected = materialize(_without_slips(_without_slips(listings, "maker"), "model"), "listings")
+    edges = link_sharers(_match_keys(corrected), having="min(model) <=> max(model)")
+
+    last = f"max(struct(is_published, last_versao, {', '.join(_SHOWN)})) AS last"
+    codes = summarize(listings, ["node", *CODE], last).selectExpr("node", *CODE, "last.*")
+    members = codes.join(connected_components(edges), "node")
     products = summarize(
         members,
         ["component"],
-        "max(struct(last_versao, codigo)).codigo AS product_codigo",
+        "max(struct(is_published, last_versao, codigo)).codigo AS product_codigo",
         "count(*) AS n_codes",
+        "count_if(is_published) AS n_published",
     )
     return join_lookup(members, products, ["component"]).selectExpr(
-        *CODE, "product_codigo", "n_codes", "last_versao", *_SHOWN
+        *CODE, "product_codigo", "n_codes", "last_versao", *_SHOWN, "is_published", "n_published"
     )
 
 
-def _last_listings(terms: DataFrame, devices: DataFrame) -> DataFrame:
-    row = "struct(versao, modelo, fabricante, registro_anvisa)"
-    last = summarize(devices, CODE, f"max_by({row}, versao) AS row").selectExpr(*CODE, "row.*")
-    worded = last.join(terms.selectExpr(*KEY, "termo"), SHUFFLE_KEY)
-    return worded.withColumnRenamed("versao", "last_versao")
-
-
 def _evened_out(listings: DataFrame) -> DataFrame:
+    """The listings with their wording, maker and model as arrays of plain words."""
     unrevised = f"regexp_replace(array_join({words('modelo')}, ' '), '{REVISION_MARKS}', '')"
-    # "AB-12" is "AB12", but "1.5" is not "15".
-    model = f"regexp_replace({unrevised}, '(?<![0-9]) | (?![0-9])', '')"
+    is_stand_in = is_one_of(f"replace({unrevised}, ' ')", STAND_IN_MODELS)
     maker = f"array_except({words('fabricante')}, {literal_array(LEGAL_FORM_WORDS)})"
     return listings.selectExpr(
-        *CODE,
-        "last_versao",
-        *_SHOWN,
+        "* EXCEPT (registro_anvisa)",
         "to_json(array(tabela, codigo)) AS node",
         f"{REGISTRATION} AS registration",
-        f"nullif(array_join({maker}, ' '), '') AS maker",
-        # A model without any digit is a stand-in, not a designation.
-        f"nullif(regexp_extract({model}, '^[^0-9]*[0-9].*', 0), '') AS model",
+        f"nullif({maker}, array()) AS maker",
+        f"IF({is_stand_in}, NULL, split({unrevised}, ' ')) AS model",
         f"{word_set('termo')} AS words",
     )
 
 
+def _without_slips(listings: DataFrame, name: str) -> DataFrame:
+    """Replace the words in ``name`` by the commonest spelling that is one slip away at most.
+
+    Two such spellings become equal when either or both lose a letter, so they meet in the block of
+    that shortened form. Spaces do not count: "AB-12" is "AB12", though "1.5" is not "15".
+    """
+
+    def joined(parts: str) -> str:
+        return f"regexp_replace(array_join({parts}, ' '), '(?<![0-9]) | (?![0-9])', '')"
+
+    shortened = f"transform({name}, (w, k) -> IF(k = n, overlay(w PLACING '' FROM at FOR 1), w))"
+    forms = f"""flatten(transform({name}, (word, n) ->
+        IF(word RLIKE '^[a-z]{{{MIN_LETTERS_FOR_SLIP},}}$',
+            transform(sequence(1, length(word)), at -> md5({joined(shortened)})), array())))"""
+    spellings = summarize(listings.where(f"{name} IS NOT NULL"), [name], "count(*) AS n_uses")
+    blocks = spellings.selectExpr(
+        name,
+        f"struct(n_uses, length({joined(name)}), {joined(name)} AS text) AS spelling",
+        f"explode(array_append({forms}, md5({joined(name)}))) AS form",
+    )
+    blocks = materialize(blocks, "spellings")
+    leaders = summarize(blocks, ["form"], "max(spelling) AS leader")
+    usual = summarize(join_lookup(blocks, leaders, ["form"]), [name], "max(leader).text AS usual")
+    corrected = join_lookup(listings, usual, [name], "left", reduced=True)
+    return corrected.selectExpr(f"* EXCEPT ({name}, usual)", f"usual AS {name}")
+
+
 def _match_keys(listings: DataFrame) -> DataFrame:
     numbers = "regexp_extract_all(concat_ws(' ', termo, model), '[0-9]+', 0)"
     sizes = "filter(words, word -> word RLIKE '[0-9]')"

@@ -65,7 +65,14 @@ def maker_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_duplicate_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The device codes, of any release, that denote the same product as another code."""
     stored = read_stored(spark, data_dir)
-    return duplicate_devices(stored[TERMS], stored[DEVICES])
+    return duplicate_devices(stored[TERMS], stored[DEVICES]).drop("is_published", "n_published")
+
+
+def resolve_partner_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The codes that partners entered for a product that is published, or was entered already."""
+    stored, entered = read_stored(spark, data_dir), read_table(spark, data_dir, "partner_devices")
+    found = duplicate_devices(stored[TERMS], stored[DEVICES], entered)
+    return found.where("NOT is_published").drop("is_published")
 
 
 def predict_risk_class(spark: SparkSession, data_dir: str) -> DataFrame:

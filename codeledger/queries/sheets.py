@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from codeledger.frames import per_target
+from codeledger.frames import per_target, union_all
 from codeledger.model import DEVICES, DRUGS, KEY, SLICE, TARGETS, TERMS
 from codeledger.operators import assembly, layouts, sheet_census
 from codeledger.operators.label_hints import propose_fields
@@ -92,6 +92,22 @@ def map_unknown_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return propose_fields(read_table(spark, data_dir, "sheet_rows"), _layouts(spark, data_dir))
 
 
+def map_partner_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The field behind each column label of the partners' extracts, learnt from sound sheets."""
+    our_rows, our_layouts = _rows_and_layouts(spark, data_dir)
+    their_rows = read_table(spark, data_dir, "partner_sheet_rows")
+    their_layouts = layouts.find_layouts(read_table(spark, data_dir, "partner_sheets"), their_rows)
+
+    def side_by_side(*frames: DataFrame) -> DataFrame:
+        return union_all(
+            frame.selectExpr(f"'{n}:' || sheet_id AS sheet_id", "* EXCEPT (sheet_id)")
+            for n, frame in enumerate(frames)
+        )
+
+    sheets = side_by_side(layouts.sound(our_layouts), their_layouts)
+    return propose_fields(side_by_side(our_rows, their_rows), sheets)
+
+
 def restage_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the sheets over a copy of staging, and list what staging then holds."""
     staging = copy_of_staging(spark, data_dir)

@@ -1,6 +1,7 @@
 """The searches, estimates and models. The products and makers are made up for the tests."""
 
 from datetime import date, datetime
+from itertools import combinations
 from random import Random
 
 import pytest
@@ -53,13 +54,12 @@ def test_nearest_finds_the_best_match_at_any_length(spark, threshold):
     assert all(similarities[match.text_id, match.answer] == match.similarity for match in found)
 
 
-@pytest.mark.parametrize("max_remainder_bytes", [0, 100, 1 << 20])
-def test_components_of_a_chain_a_star_and_a_ring(spark, max_remainder_bytes):
+def test_components_of_a_chain_a_star_and_a_ring(spark):
     chain = [(f"c{n}", f"c{n + 1}") for n in range(80)]
     star = [("s", f"s{n}") for n in range(50)] * 2
     ring = [(f"r{n}", f"r{(n + 1) % 9}") for n in range(9)]
     edges = local_frame(spark, [*chain, *star, *ring, ("x", "x")], {"a": "string", "b": "string"})
-    labels = connected_components(edges, max_remainder_bytes)
+    labels = connected_components(edges)
     sizes = labels.selectExpr("left(node, 1) AS shape", "component").groupBy("shape", "component")
     assert_rows(sizes.count().drop("component"), [("c", 81), ("s", 51), ("r", 9)])
     assert labels.select("component").distinct().count() == 3
@@ -89,6 +89,58 @@ def test_duplicate_devices_are_told_from_sizes_of_one_family(spark):
     assert_rows(found.select("codigo", "product_codigo", "n_codes"), [(c, "3", 4) for c in "1234"])
 
 
+def linked_pairs(spark, listings: dict[str, tuple]) -> set[tuple[str, str]]:
+    columns = ("termo", "modelo", "fabricante", "registro_anvisa")
+    rows = [row(code, tabela="19", **dict(zip(columns, each))) for code, each in listings.items()]
+    terms, devices = frame(spark, "stored_terms", rows), frame(spark, "stored_devices", rows)
+    found = sorted(duplicate_devices(terms, devices).select("codigo", "product_codigo").collect())
+    return {(a, b) for (a, ours), (b, theirs) in combinations(found, 2) if ours == theirs}
+
+
+def test_slips_in_makers_and_models_without_a_number_still_link(spark):
+    listings = {
+        "a1": ("Cateter balão 3MM", "CB-3", "Alfa Medica", None),
+        "a2": ("Cateter balão 3MM", "CB-3", "Alfa Medca", None),
+        "a3": ("Cateter balão 3MM", "CB-3", "AlfaMedica", None),
+        "rival": ("Cateter balão 3MM", "CB-3", "Beta Medica", None),
+        "f1": ("Sonda flexível", "Flexline", "Gama", "300"),
+        "f2": ("Sonda flexível", "Flexline", "Gama", "300"),
+        "f3": ("Sonda flexível", "Flexlnie", "Gama", "300"),
+        "small": ("Sonda flexível", "Flexline S", "Gama", "300"),
+        "medium": ("Sonda flexível", "Flexline M", "Gama", "300"),
+    }
+    expected = {pair for group in "af" for pair in combinations([group + n for n in "123"], 2)}
+    assert linked_pairs(spark, listings) == expected
+
+
+def test_planted_duplicates_are_found_with_high_precision_and_recall(spark):
+    random = Random(0)
+
+    def word() -> str:
+        return "".join(random.choice("bdfglmnprtvz") + random.choice("aeiou") for _ in range(4))
+
+    def mistyped(text: str) -> str:
+        at = random.choice([n for n, letter in enumerate(text[:17]) if letter.isalpha()])
+        return text[:at] + random.choice(["", "x", text[at] * 2]) + text[at + 1 :]
+
+    makers, listings = [f"{word()} {word()} Ltda" for _ in range(12)], {}
+    for family in range(100):
+        wording, maker = f"{word()} {word()} {word()}", random.choice(makers)
+        for size in range(10, 13):
+            termo, model = f"{wording} {size}MM", f"M-{family} {size}" if family % 3 else word()
+            listings[f"{family} {size}"] = (termo, model, maker, str(family))
+            listings[f"rival {family} {size}"] = (termo, model, f"{word()} SA", f"9{family:04}")
+            listings[f"{family} {size} again"] = (
+                random.choice([termo.upper(), mistyped(termo), f"{termo} kit"]),
+                random.choice([model.replace("-", ""), f"{model} R2"]),
+                random.choice([mistyped(maker), maker.removesuffix(" Ltda").replace(" ", "")]),
+                random.choice([str(family), "ISENTO", None]),
+            )
+    planted = {(code.removesuffix(" again"), code) for code in listings if "again" in code}
+    found = linked_pairs(spark, listings)
+    assert len(found & planted) >= 0.99 * len(found) and len(found & planted) >= 0.95 * len(planted)
+
+
 def test_duplicate_devices_include_the_renumbered_ones(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     found = quality.resolve_duplicate_devices(spark, data_dir).collect()
@@ -183,6 +235,21 @@ def test_suggestions_learn_from_earlier_lines_only(spark):
     assert_rows(found.select("line_id", "labelled", "suggested_codigo"), expected)
 
 
+def test_suggestions_are_the_nearest_term_at_any_length(spark):
+    def text(name: str, n_words: int) -> str:
+        return " ".join(f"{name}w{n}" for n in range(n_words))
+
+    terms = {f"t{n}": text(f"t{n}", n) for n in (10, 11, 12, 13, 14, 40)}
+    expected = {f"{wording} two more": code for code, wording in terms.items()}
+    terms |= {"nearer": text("s", 9), "further": f"{text('s', 4)} x y"}
+    expected |= {text("t10", 7): "t10", text("s", 6): "nearer", text("t40", 19): None}
+    later = datetime(2025, 10, 1)
+    lines = [{"line_id": n, "item_text": t, "received_at": later} for n, t in enumerate(expected)]
+    published = frame(spark, "stored_terms", [row(code, termo=t) for code, t in terms.items()])
+    found = suggest_codes(frame(spark, "claim_lines", lines), published, later.date())
+    assert_rows(found.select("line_id", "suggested_codigo"), enumerate(expected.values()))
+
+
 def test_distinct_estimates_are_close(spark, data_dir):
     exact = duckdb_over(data_dir).sql(quality_sql.EXACT_DISTINCT_COUNTS).fetchall()
     profile = quality.approx_distinct_profile(spark, data_dir).collect()
@@ -203,7 +270,9 @@ def test_null_is_no_distinct_value_but_empty_text_is(spark):
         (quality.predict_risk_class, ["tabela", "codigo"]),
         (quality.resolve_duplicate_devices, ["tabela", "codigo"]),
         (claims.suggest_claim_codes, ["line_id"]),
+        (quality.resolve_partner_devices, ["tabela", "codigo"]),
         (sheets.map_unknown_labels, ["tabela", "label"]),
+        (sheets.map_partner_labels, ["tabela", "label"]),
     ],
 )
 def test_models_give_one_answer_per_subject(spark, data_dir, query, key):
