@@ -10,7 +10,6 @@ WITH RECURSIVE worded AS (
     SELECT DISTINCT doc_id, unnest([
         array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))
     ]) AS shingle
-            AS shingle
     FROM worded WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n FROM worded LEFT JOIN shingles USING (doc_id) GROUP BY ALL

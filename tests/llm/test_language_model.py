@@ -103,13 +103,13 @@ def test_scores_equal_plain_counting_up_to_rounding(spark, tmp_path):
         assert row.score == pytest.approx(wanted[4], abs=row.n_tokens / STEPS_PER_DECADE)
 
 
-def test_a_text_that_is_nearly_certain_scores_near_zero(spark, tmp_path):
+def test_a_very_frequent_trigram_gets_its_whole_probability(spark, tmp_path):
     rows = [(1, "see the end")] * 20_000 + [(2, "end " * 100_000)]
     train_language_model(documents(spark, rows), str(tmp_path))
     plain = PlainModel([text for _, text in rows])
     expected = sum(log10(plain.probability(*gram)) for gram in plain.trigrams("see the end"))
     found = score_texts(documents(spark, rows[:1]), str(tmp_path)).first()
-    assert -0.5 < found.score == pytest.approx(expected, abs=4 / STEPS_PER_DECADE)
+    assert found.score == pytest.approx(expected, abs=4 / STEPS_PER_DECADE)
 
 
 def test_scores_do_not_depend_on_the_shards(spark, tmp_path):

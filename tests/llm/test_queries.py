@@ -24,11 +24,12 @@ def test_query_matches_its_sql(spark, corpus_dir, query):
         assert_rows(found, expected.fetchall())
 
 
-def test_held_out_quality_beats_the_commonest_label(spark, corpus_dir):
-    labels = read_corpus_table(spark, corpus_dir, "labels")
-    held_out = queries.quality_scores(spark, corpus_dir).where("held_out").join(labels, "doc_id")
+def test_held_out_quality_beats_the_commonest_label(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    labels = read_corpus_table(spark, data_dir, "labels")
+    held_out = queries.quality_scores(spark, data_dir).where("held_out").join(labels, "doc_id")
     accuracy, good = held_out.selectExpr("avg(int(predicted = quality))", "avg(quality)").first()
-    assert accuracy > max(good, 0.9)
+    assert accuracy >= 0.99 and good < 0.9
 
 
 def test_held_out_texts_are_likelier_than_under_unigrams(spark, corpus_dir):
