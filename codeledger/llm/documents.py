@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from codeledger.llm.steps import fits_broadcast
+
 # Equal texts, and only those, share these 128 bits. A null text counts as an empty one.
 TEXT_ID = "substring(unhex(sha2(coalesce(text, ''), 256)), 1, 16)"
 # Ids may be null or repeat. As a struct, this key joins null to null and has no hot value.
 DOC_KEY = f"struct(doc_id, {TEXT_ID} AS text_id)"
-# Bounds the broadcast of wanted documents, at some 30 bytes each in memory.
-MAX_BROADCAST_KEYS = 2 << 20
 
 
 def fetch_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def fetch_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     they are shuffled. Otherwise all of it is.
     """
     keyed = docs.selectExpr(f"{DOC_KEY} AS doc_key", "text")
-    if wanted.count() <= MAX_BROADCAST_KEYS:
+    if fits_broadcast(wanted, "32"):
         hashes = F.broadcast(wanted.selectExpr("xxhash64(doc_key.doc_id) AS id_hash"))
         keyed = keyed.join(hashes, F.expr("xxhash64(doc_key.doc_id) = id_hash"), "left_semi")
     return keyed.join(wanted, "doc_key").dropDuplicates(["doc_key"])

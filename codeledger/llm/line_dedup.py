@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codeledger.frames import summarize
-from codeledger.llm.steps import settle
+from codeledger.llm.steps import fits_broadcast, settle
 from codeledger.operators.joins import join_lookup
 
 MIN_RUN_LINES = 3
@@ -41,9 +41,15 @@ def remove_repeated_runs(
     places = settle(_fingerprints(docs, min_run, gram_lines), "fingerprints")
     counts = summarize(places, ["fingerprint"], "count(*) AS n")
     repeated = settle(counts.where("n > 1").drop("n"), "repeated-fingerprints")
-    matched = join_lookup(places, repeated, ["fingerprint"], "left_semi")
+    if fits_broadcast(repeated, "32"):
+        matched = places.join(F.broadcast(repeated), "fingerprint", "left_semi")
+    else:
+        matched = join_lookup(places, repeated, ["fingerprint"], "left_semi")
     runs = settle(_extend(matched, min_run), "line-runs")
-    return _cut(docs, settle(_later_lines(runs), "repeated-lines"))
+    doomed = settle(_later_lines(runs), "repeated-lines")
+    # The texts are shuffled only if the deletions are too many to be sent to them.
+    is_few = fits_broadcast(doomed, "160 + 4 * size(doomed)")
+    return _cut(docs, F.broadcast(doomed) if is_few else doomed)
 
 
 def _fingerprints(docs: DataFrame, min_run: int, gram_lines: int) -> DataFrame:

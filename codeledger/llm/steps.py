@@ -1,9 +1,11 @@
-"""Bounding the disk and the tasks that the steps of a job use."""
+"""Bounding the disk, the tasks and the broadcasts that the steps of a job use."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from codeledger.sources.scratch import materialize
 
+MAX_BROADCAST_BYTES = 64 << 20
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -33,3 +35,8 @@ def partitions_for(spark: SparkSession, total: int, per_partition: int) -> int:
 
 def total_of(rows: DataFrame, value: str) -> int:
     return rows.selectExpr(f"coalesce(sum({value}), 0)").first()[0]
+
+
+def fits_broadcast(rows: DataFrame, row_bytes: str) -> bool:
+    """Whether a written table is within the limit, given SQL for a row's size in a hash table."""
+    return total_of(rows, row_bytes) <= MAX_BROADCAST_BYTES

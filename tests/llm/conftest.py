@@ -4,3 +4,9 @@ import pytest
 @pytest.fixture(scope="session")
 def corpus_dir(data_root, request) -> str:
     return str(data_root / request.config.getoption("--sample"))
+
+
+@pytest.fixture
+def no_broadcast(no_broadcast, monkeypatch):
+    """Have the operators' own checks find every table too large as well."""
+    monkeypatch.setattr("codeledger.llm.steps.MAX_BROADCAST_BYTES", -1)

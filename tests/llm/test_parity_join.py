@@ -76,8 +76,7 @@ def test_similar_sets_always_share_enough_segments():
         )
 
 
-def test_large_groups_of_copies_are_counted_in_full(spark, no_broadcast, monkeypatch):
-    monkeypatch.setattr("codeledger.llm.documents.MAX_BROADCAST_KEYS", 0)
+def test_large_groups_of_copies_are_counted_in_full(spark, no_broadcast):
     base = prose("hot", 150)
     texts = [base] * 300 + [edited(base, 1 + n % 5, n) for n in range(200)]
     rows = list(enumerate(texts + [prose(n, 150) for n in range(100)]))
