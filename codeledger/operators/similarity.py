@@ -115,7 +115,8 @@ def _by_tails(texts: DataFrame, examples: DataFrame, least: str, short: int) ->
     can_match = f"n_left / n_words >= {least}"
     our_tails = our_tails.where(f"{can_match} AND n_left / n_words > to_beat")
     tail = [*SIGNATURE, "scope", "word", "n_left"]
-    probes = summarize(our_tails, [*tail, "n_words"], "min(text_id) AS text_id")
+    weakest = "min(to_beat) AS to_beat"
+    probes = summarize(our_tails, [*tail, "n_words"], "min(text_id) AS text_id", weakest)
     shortest = "min(struct(n_words, answer, example_id, n_left)) AS best"
     postings = summarize(their_tails.where(can_match), tail, shortest)
     in_order = "sort_array(collect_list(struct(n_left, word))).word AS theirs"
@@ -147,7 +148,7 @@ def _candidates(probes: DataFrame, postings: DataFrame, least: str, short: int)
     serves = f"explode(IF(best.n_words > {short}, array(true, false), array(true))) AS text_is_long"
     offering = postings.selectExpr("word", "scope", "best", serves)
     pairs = join_lookup(asking, offering, ["word", "scope", "text_is_long"])
-    return pairs.where(f"{_jaccard('least(n_left, best.n_left)')} >= {least}")
+    return pairs.where(f"{_jaccard('least(n_left, best.n_left)')} >= greatest({least}, to_beat)")
 
 
 def _with_overlap(pairs: DataFrame, texts: DataFrame, examples: DataFrame) -> DataFrame:

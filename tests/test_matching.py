@@ -242,7 +242,8 @@ def test_suggestions_are_the_nearest_term_at_any_length(spark):
     terms = {f"t{n}": text(f"t{n}", n) for n in (10, 11, 12, 13, 14, 40)}
     expected = {f"{wording} two more": code for code, wording in terms.items()}
     terms |= {"nearer": text("s", 9), "further": f"{text('s', 4)} x y"}
-    expected |= {text("t10", 7): "t10", text("s", 6): "nearer", text("t40", 19): None}
+    expected |= {text("t10", 7): "t10", text("s", 6): "nearer"}
+    expected |= {text("t40", 16): "t40", text("t40", 15): None}
     later = datetime(2025, 10, 1)
     lines = [{"line_id": n, "item_text": t, "received_at": later} for n, t in enumerate(expected)]
     published = frame(spark, "stored_terms", [row(code, termo=t) for code, t in terms.items()])
