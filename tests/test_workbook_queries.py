@@ -57,6 +57,19 @@ def test_routing_faults(spark, data_dir, files):
     assert_rows(workbooks.release_routing_faults(spark, data_dir), [*faults, *barren])
 
 
+def test_readiness(spark, data_dir, files, extracted):
+    def readiness(versao: str) -> tuple:
+        own = [file for file in files if file.versao == versao]
+        lists = [tabela for file in own for tabela in file.sources.values()]
+        n_ignored = sum(file.is_ignored for file in own)
+        n_unroutable = sum(bool(file.routing_faults) for file in own)
+        is_ready = any(file.versao == versao for file in extracted)
+        return versao, len(own), n_ignored, n_unroutable, len(lists), len(set(lists)), is_ready
+
+    found = workbooks.check_release_folder(spark, data_dir).drop("n_faulty")
+    assert_rows(found, map(readiness, {file.versao for file in files}))
+
+
 def test_workbook_faults_name_exactly_the_rejected_files(spark, data_dir, files):
     faults = workbooks.workbook_faults(spark, data_dir).where("path IS NOT NULL")
     expected = [(file.path, file.has_faulty_sheet) for file in files if file.is_rejected]
