@@ -121,7 +121,7 @@ def _leaks_of(items: DataFrame) -> Column:
             yield pa.array(found, _LEAKS)
 
     # Marked so that a filter on the leaks does not have them searched a second time.
-    return leaks.asNondeterministic()("document.text")
+    return leaks.asNondeterministic()(F.make_valid_utf8("document.text"))
 
 
 def _words(texts: pa.Array) -> Ragged:

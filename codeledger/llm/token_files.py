@@ -48,7 +48,8 @@ def write_token_files(
     ``by_word``: each task then encodes a word only once, for the same ids several times faster.
 
     Every row is a document, however long. A null text is empty. Null ids come first, and rows with
-    the same id follow a hash of their texts. Other columns are ignored.
+    the same id follow a hash of their texts. Bytes that are no UTF-8 become U+FFFD. Other columns
+    are ignored.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     if by_word and not _drops_white_space(Tokenizer.from_str(definition)):
@@ -80,7 +81,7 @@ def write_token_files(
         texts.selectExpr("*", "xxhash64(text) AS tie")
         .repartitionByRange(max(n_files, context.defaultParallelism), "doc_id", "tie")
         .sortWithinPartitions("doc_id", "tie")
-        .selectExpr("spark_partition_id() AS file", "doc_id", "text")
+        .selectExpr("spark_partition_id() AS file", "doc_id", "make_valid_utf8(text) AS text")
         .mapInArrow(encode, BLOCK_SCHEMA)
     )
     # Small row groups let readers split a file, and hold only a few blocks at a time.

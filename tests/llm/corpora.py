@@ -1,10 +1,12 @@
 """Small corpora for tests. All prose is made up from random syllables."""
 
+import os
 import re
 import string
 from collections.abc import Iterable
 from random import Random
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,3 +72,9 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     schema = {"doc_id": "bigint", "text": "string", "source": "string"}
     docs = local_frame(spark, [(*row, None)[:3] for row in rows], schema)
     return docs.select("*", *(F.lit(name).alias(name) for name in CLASHING_NAMES))
+
+
+def tokenizer_file(name: str) -> str:
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR does not name the folder of tokenizer files")
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)

@@ -104,6 +104,13 @@ def test_overlaps_are_shares_of_question_and_answer(spark):
     assert (leak.item_id, leak.question_overlap, leak.answer_overlap) == (12, 1, 0.25)
 
 
+def test_broken_utf_8_hides_no_leak(spark):
+    docs = documents(spark, [(1, " ".join(ITEMS[4][1:]))])
+    # The text is broken on purpose.
+    broken = docs.selectExpr("doc_id", "string(X'FF20') || text AS text")
+    assert_rows(find_leaks(broken, items_frame(spark)).selectExpr("leaks[0].item_id"), [(4,)])
+
+
 def test_single_texts_are_split_in_the_middle(spark):
     rows = [(1, "a b\nc d e"), (2, ""), (3, None)]
     items = as_continuations(local_frame(spark, rows, {"item_id": "int", "text": "string"}))

@@ -1,6 +1,5 @@
 """Token ids survive the range coder and the files exactly."""
 
-import os
 import struct
 import zlib
 from itertools import accumulate
@@ -14,18 +13,12 @@ from tokenizers import Tokenizer
 
 from codeledger.llm.range_coder import CorruptBlock, decode_block, encode_block
 from codeledger.llm.token_files import read_token_files, write_token_files
-from tests.llm.corpora import documents, odd_rows, prose
+from tests.llm.corpora import documents, odd_rows, prose, tokenizer_file
 from tests.support.compare import assert_same_rows
 
 RANDOM = np.random.default_rng(0)
 
 
-def tokenizer_file(name: str) -> str:
-    if "TOKENIZER_DIR" not in os.environ:
-        pytest.skip("TOKENIZER_DIR does not name the folder of tokenizer files")
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
-
-
 def bits_per_id(ids: np.ndarray) -> float:
     block = encode_block(ids)
     assert np.array_equal(decode_block(block), ids)
@@ -72,6 +65,7 @@ def test_any_damage_is_noticed():
 def test_files_hold_the_tokenizers_ids_in_order(spark, tmp_path, name, by_word):
     tricky = "It's ΟΔΟΣ İ e \u0301x\u2028y\x85z 12<|endoftext|>'re <|end oftext|>\u3000?!"
     rows = [*((n * 7 % 61, prose(n, 5 * n)) for n in range(61)), (70, tricky), *odd_rows()]
+    rows.append((30, "the mark \x01 between words\x01"))
     path, tokenizer = str(tmp_path / "tokens"), Tokenizer.from_file(tokenizer_file(name))
     write_token_files(documents(spark, rows), path, tokenizer_file(name), 2, by_word, 2_000)
 
@@ -94,6 +88,15 @@ def test_a_tokenizer_that_keeps_spaces_cannot_go_word_by_word(spark, tmp_path):
         write_token_files(documents(spark, []), str(tmp_path), tokenizer, 2, by_word=True)
 
 
+def test_broken_utf_8_is_encoded_as_the_replacement_character(spark, tmp_path):
+    # The first text is broken on purpose.
+    docs = spark.sql("FROM VALUES (1, string(X'61FF')), (2, 'a\ufffd') AS docs(doc_id, text)")
+    path = str(tmp_path / "tokens")
+    write_token_files(docs, path, tokenizer_file("word_bpe_49k.json"), 2, by_word=True)
+    broken, replaced = read_token_files(spark, path).collect()
+    assert broken.ids == replaced.ids
+
+
 def test_no_documents_give_empty_files(spark, tmp_path):
     path = str(tmp_path / "tokens")
     write_token_files(documents(spark, []), path, tokenizer_file("word_bpe_49k.json"), 2)
