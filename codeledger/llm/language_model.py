@@ -146,7 +146,9 @@ def score_texts(docs: DataFrame, folder: str) -> DataFrame:
         "text",
     )
     partial = (
-        texts.mapInArrow(ask, "shard int, part int, askers binary, packed binary")
+        # In a fixed order, a task that runs again sends every question where it did before.
+        texts.sortWithinPartitions(*_KEY)
+        .mapInArrow(ask, "shard int, part int, askers binary, packed binary")
         .repartitionById(n_shards, "part")
         .sortWithinPartitions("shard")
         .mapInArrow(answer, "part int, packed binary")

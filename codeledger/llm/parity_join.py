@@ -154,6 +154,8 @@ def _shared_segments(texts: DataFrame, n_shingles: int, options: JoinOptions) ->
     arrays = ", ".join(f"{name} array<{kind}>" for name, kind in _SEGMENT_FIELDS.items())
     return (
         texts.selectExpr(f"xxhash64({TEXT_ID}) AS owner", "text")
+        # In a fixed order, a task that runs again deals every segment as it did before.
+        .sortWithinPartitions("owner")
         .mapInArrow(deal, f"part int, {arrays}, shared array<boolean>")
         .repartitionById(n_parts, "part")
         .mapInArrow(keep_shared, ", ".join(map(" ".join, _SEGMENT_FIELDS.items())))
