@@ -30,7 +30,9 @@ _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 5
 _FORMAT_DECORATION = re.compile(r'"[^"]*"|[\\_*].|\[[^\]]*\]')
 _DATE_PLACEHOLDER = re.compile("[dmyhs]", re.IGNORECASE)
 
-_SHEET_OPENING = re.compile(rb"<([\w.:-]+).*?<([\w.-]+:|)sheetData(?:\s[^>]*)?(?<!/)>", re.DOTALL)
+_SHEET_OPENING = re.compile(
+    rb"(?:[^<]|<!)*+<([\w.:-]++).*?<([\w.-]+:|)sheetData(?:\s[^>]*)?(?<!/)>", re.DOTALL
+)
 _ATTRIBUTE = rb"""\s+[^\s=>]+\s*=\s*(?:"[^"]*"|'[^']*')"""
 _ROW_NUMBER = re.compile(rb"""(?:%b)*?\s+r\s*=\s*["']([0-9]{1,9})""" % _ATTRIBUTE)
 # Comments, CDATA sections and instructions, finished or not. What looks like a tag in them is none.
@@ -165,7 +167,7 @@ def _cut_between_rows(
     rows_before = 0
     while more := read(max(block_bytes, len(pending) // 2)):
         tags = _OPAQUE.sub(lambda opaque: b" " * len(opaque[0]), pending)
-        if not opening and (found := _SHEET_OPENING.match(tags, tags.find(b"<"))):
+        if not opening and (found := _SHEET_OPENING.match(tags)):
             (root, prefix), end = found.groups(), found.end()
             opening, pending, tags = pending[:end], pending[end:], tags[end:]
         if opening:

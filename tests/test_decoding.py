@@ -91,7 +91,7 @@ def test_prefixed_xml_with_unnumbered_rows_and_comments():
 @pytest.mark.parametrize("block_bytes", [37, 1_000])
 def test_every_sheet_is_cut_into_bounded_blocks(template, encoding, block_bytes):
     rows = "".join(template.format(n=n) for n in range(1, 501))
-    sheet = f"""<?xml version="1.0" encoding="{encoding}"?><!-- <sheetData> -->
+    sheet = f"""<?xml version="1.0" encoding="{encoding}"?><!-- <sheetData> --><!DOCTYPE a>
         <worksheet xmlns="{MAIN}"><sheetData>{rows}</sheetData><rowBreaks/></worksheet>"""
     book = Workbook(workbook({"Itens": sheet.encode(encoding)}))
     blocks = list(book.blocks(book.sheets[0][1], block_bytes))
