@@ -60,7 +60,7 @@ def extract_sheets(
     """Stage sheets that are already decoded and routed.
 
     Each list that has a sheet replaces its slice, even with no rows. Other slices stay. The faults
-    of refused releases are first written, all of them, to ``staging.faults()``.
+    of refused releases are all written to ``staging.faults()``.
     """
     layouts = materialize(find_layouts(sheets, rows), "layouts")
     faults = union_all([layout_faults(layouts), *earlier_faults])
@@ -71,14 +71,17 @@ def extract_sheets(
     for versao, cause in sorted(causes):
         log.warning("release %s is not staged: %s", versao, cause)
         outcome.reject(versao, cause)
+
     report = staging.faults()
-    report.replace_releases(faults, outcome.rejections, of=outcome.releases)
+    accepted = [piece for piece in slices if piece.versao not in outcome.rejections]
+    writes = [
+        lambda: report.replace_releases(faults, outcome.rejections, of=outcome.releases),
+        lambda: _stage(rows, Releases(outcome.accepted).restrict(layouts), accepted, staging),
+    ]
+    run_together(staging.spark, writes)
     if outcome.rejections:
         outcome.fault_table = report.path
         log.warning("every fault is listed in %s", report.path)
-
-    accepted_slices = [piece for piece in slices if piece.versao not in outcome.rejections]
-    _stage(rows, Releases(outcome.accepted).restrict(layouts), accepted_slices, staging)
     return outcome
 
 

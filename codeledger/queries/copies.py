@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from codeledger.frames import run_together
 from codeledger.model import TARGETS, Target
+from codeledger.operators.releases import of_release
 from codeledger.sources.inputs import STORED_TABLES, read_staged, read_table
 from codeledger.sources.scratch import scratch_folder
 from codeledger.sources.tables import Staging, Store
@@ -15,9 +16,12 @@ def empty_staging(spark: SparkSession) -> Staging:
     return Staging(spark, scratch_folder(spark, "staging"))
 
 
-def copy_of_staging(spark: SparkSession, data_dir: str) -> Staging:
-    staging = empty_staging(spark)
-    staging.write(read_staged(spark, data_dir))
+def copy_of_staging(spark: SparkSession, data_dir: str, versao: str | None = None) -> Staging:
+    """The staged rows of one release, or of all."""
+    staging, staged = empty_staging(spark), read_staged(spark, data_dir)
+    if versao is not None:
+        staged = {target: of_release(rows, versao) for target, rows in staged.items()}
+    staging.write(staged)
     return staging
 
 
@@ -27,8 +31,11 @@ def copy_of_store(spark: SparkSession, data_dir: str, targets: Iterable[Target]
     return store
 
 
-def copy_of_both(spark: SparkSession, data_dir: str) -> tuple[Staging, Store]:
-    staging, store = run_together(
-        spark, [lambda: copy_of_staging(spark, data_dir), lambda: copy_of_store(spark, data_dir)]
-    )
+def copy_of_both(spark: SparkSession, data_dir: str, versao: str) -> tuple[Staging, Store]:
+    """One staged release, and the whole store."""
+    copies = [
+        lambda: copy_of_staging(spark, data_dir, versao),
+        lambda: copy_of_store(spark, data_dir),
+    ]
+    staging, store = run_together(spark, copies)
     return staging, store

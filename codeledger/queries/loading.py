@@ -49,7 +49,7 @@ def load_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_release(spark: SparkSession, data_dir: str, versao: str = "202601") -> DataFrame:
     """Load one release from staging folders into a copy of the store, and report per target."""
-    staging, store = copy_of_both(spark, data_dir)
+    staging, store = copy_of_both(spark, data_dir, versao)
     try:
         report = load.load_release(spark, staging.root, versao, store.root)
     except ReleaseRejected as rejection:
