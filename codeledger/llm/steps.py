@@ -1,27 +1,42 @@
 """Bounding the disk, the tasks and the broadcasts that the steps of a job use."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from codeledger.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 64 << 20
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LEAN_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held several times over, outside the heap, on its way to Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
+
+
+@contextmanager
+def lean_settings(spark: SparkSession) -> Iterator[None]:
+    """Actions in the block send small batches to Python, and free their shuffle files when done."""
+    before = {name: spark.conf.get(name) for name in _LEAN_SETTINGS}
+    for setting in _LEAN_SETTINGS.items():
+        spark.conf.set(*setting)
+    try:
+        yield
+    finally:
+        for setting in before.items():
+            spark.conf.set(*setting)
 
 
 def settle(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` to the shared folder, and have Spark free the shuffle files that led there.
+    """Write ``rows`` to the shared folder under ``lean_settings``, and read them back.
 
     Later steps then survive the loss of any executor, and a job needs only as much local disk as
     its largest step.
     """
-    conf = rows.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with lean_settings(rows.sparkSession):
         return materialize(rows, purpose)
-    finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

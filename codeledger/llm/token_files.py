@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from codeledger.frames import summarize
-from codeledger.llm.arrays import Ragged, offsets_of, spans
+from codeledger.llm.arrays import Ragged
 from codeledger.llm.range_coder import decode_block, encode_block, ids_crc32
-from codeledger.llm.steps import total_of
+from codeledger.llm.steps import lean_settings, total_of
 from codeledger.llm.words import text_slices
 from codeledger.sources.filesystem import escape_glob
 
@@ -64,6 +64,7 @@ def write_token_files(
             encoder = encoder or (_WordEncoder if by_word else _TextEncoder)(shared.value)
             encoded = encoder.encode(batch["text"])
             ids = np.insert(encoded.values, np.cumsum(encoded.counts), end_id)
+            pa.default_memory_pool().release_unused()
             yield pa.record_batch(
                 {
                     "file": batch["file"][:1],
@@ -87,7 +88,8 @@ def write_token_files(
     )
     # Small row groups let readers split a file, and hold only a few blocks at a time.
     row_groups = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
-    blocks.write.options(**row_groups).parquet(path, compression="none")
+    with lean_settings(docs.sparkSession):
+        blocks.write.options(**row_groups).parquet(path, compression="none")
 
 
 def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
@@ -158,13 +160,13 @@ class _WordEncoder(_TextEncoder):
 
     def encode(self, texts: pa.Array) -> Ragged:
         if self._known is None or self._known.nbytes > _MAX_KNOWN_BYTES:
-            self._known, self._ids = texts[:0], super().encode(texts[:0])
+            self._known, self._ids = texts[:0], super().encode(texts[:0]).to_arrow()
         lists = pc.ascii_split_whitespace(texts)
         words = lists.flatten().dictionary_encode()
-        places, indices = self._learn(words.dictionary), np.asarray(words.indices)
-        starts, counts = self._ids.starts()[places][indices], self._ids.counts[places][indices]
-        per_text = np.diff(offsets_of(counts)[np.asarray(lists.offsets)])
-        return Ragged(self._ids.values[spans(starts, counts)], per_text)
+        places = self._learn(words.dictionary)
+        ids = self._ids.take(places).take(words.indices)
+        text_starts = np.asarray(ids.offsets.take(lists.offsets), np.int64)
+        return Ragged(np.asarray(ids.values), np.diff(text_starts))
 
     def _learn(self, words: pa.Array) -> np.ndarray:
         """The places of distinct words among the known ones, after adding those that are new."""
@@ -174,7 +176,7 @@ class _WordEncoder(_TextEncoder):
         new = np.flatnonzero(places < 0)
         places[new] = len(self._known) + np.arange(len(new))
         new_words = words.take(new)
-        self._ids = Ragged(*map(np.concatenate, zip(self._ids, self._encode_words(new_words))))
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(new_words).to_arrow()])
         self._known = pa.concat_arrays([self._known, new_words])
         return places
 

@@ -30,7 +30,7 @@ def folding(separators: str) -> bytes:
 def slice_bounds(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """The offsets and lengths of slices with about ``max_bytes`` of whole texts each."""
     sizes = np.asarray(pc.binary_length(texts).fill_null(0), np.int64)
-    starts = run_starts(np.cumsum(sizes) // max_bytes)
+    starts = run_starts((np.cumsum(sizes) - sizes) // max_bytes)
     return zip(starts.tolist(), run_lengths(starts, len(texts)).tolist())
 
 
