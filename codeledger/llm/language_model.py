@@ -156,7 +156,8 @@ def score_texts(docs: DataFrame, folder: str) -> DataFrame:
         .mapInArrow(add_up, ", ".join(f"{name} bigint" for name in _KEY + _SUMS))
     )
     totals = summarize(partial, _KEY, *(f"sum({name}) AS {name}" for name in _SUMS))
-    return totals.selectExpr("*", "explode(sequence(1, n_copies))").selectExpr(
+    rows = settle(totals, "scores").selectExpr("*", "explode(sequence(1, n_copies))")
+    return rows.selectExpr(
         f"CASE variant % 4 WHEN 0 THEN id_bits WHEN 1 THEN id_bits | ~{_ID_MASK} END AS doc_id",
         "n_tokens DIV n_copies AS n_tokens",
         "n_known DIV n_copies AS n_known",
