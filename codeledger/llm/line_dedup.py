@@ -5,6 +5,9 @@ least hash of each window of w. Two copies of a run of w + k - 1 lines are sure
 one, so only these fingerprints need to be compared. The places of a repeated fingerprint are
 extended both ways to runs of that length, and each run is held against its first occurrence, never
 against all the others. Runs that overlap add up to the whole of a longer match.
+
+A passage may also stand on fewer lines than a window. One of these then has at least its share of
+the words, so every line that long is a fingerprint as well.
 """
 
 from pyspark.sql import DataFrame
@@ -15,6 +18,7 @@ from codeledger.llm.steps import fits_broadcast, settle
 from codeledger.operators.joins import join_lookup
 
 MIN_RUN_LINES = 3
+MIN_RUN_WORDS = 50
 GRAM_LINES = 2
 
 # Orders the documents: by id with null last, and by a hash of the text where ids are equal.
@@ -23,10 +27,14 @@ _PADDING = r"' \t\r\u000B\u000C'"
 
 
 def remove_repeated_runs(
-    docs: DataFrame, min_run: int = MIN_RUN_LINES, gram_lines: int = GRAM_LINES
+    docs: DataFrame,
+    min_run: int = MIN_RUN_LINES,
+    gram_lines: int = GRAM_LINES,
+    min_words: int = MIN_RUN_WORDS,
 ) -> DataFrame:
-    """Delete from ``text`` every run of ``min_run`` or more lines that has occurred before.
+    """Delete from ``text`` every long run of lines that has occurred before.
 
+    A run is long from ``min_run`` lines or from ``min_words`` words on, whichever comes first.
     Before means in a document with a smaller ``doc_id``, or wholly above in the same document.
     Lines end at a line feed and are compared by 64-bit hashes, without white space at their ends.
     Blank lines are passed over, and go only from within a deleted run. ``gram_lines`` changes the
@@ -38,25 +46,27 @@ def remove_repeated_runs(
     """
     if not 1 <= gram_lines <= min_run:
         raise ValueError("gram_lines must be between 1 and min_run")
-    places = settle(_fingerprints(docs, min_run, gram_lines), "fingerprints")
+    places = settle(_fingerprints(docs, min_run, gram_lines, min_words), "fingerprints")
     counts = summarize(places, ["fingerprint"], "count(*) AS n")
     repeated = settle(counts.where("n > 1").drop("n"), "repeated-fingerprints")
     if fits_broadcast(repeated, "32"):
         matched = places.join(F.broadcast(repeated), "fingerprint", "left_semi")
     else:
         matched = join_lookup(places, repeated, ["fingerprint"], "left_semi")
-    runs = settle(_extend(matched, min_run), "line-runs")
+    runs = settle(_extend(matched, min_run, min_words), "line-runs")
     doomed = settle(_later_lines(runs), "repeated-lines")
     # The texts are shuffled only if the deletions are too many to be sent to them.
     is_few = fits_broadcast(doomed, "160 + 4 * size(doomed)")
     return _cut(docs, F.broadcast(doomed) if is_few else doomed)
 
 
-def _fingerprints(docs: DataFrame, min_run: int, gram_lines: int) -> DataFrame:
+def _fingerprints(docs: DataFrame, min_run: int, gram_lines: int, min_words: int) -> DataFrame:
     """``doc, fingerprint, around``: the chosen hashes, each with the lines that could extend it."""
     window = min_run - gram_lines + 1
-    hashed = f"""transform(split(text, '\\n'), (line, number) ->
-        named_struct('number', number, 'hash', xxhash64(btrim(line, {_PADDING}))))"""
+    hashed = f"""transform(split(text, '\\n'), (line, number) -> named_struct(
+        'number', number,
+        'hash', xxhash64(btrim(line, {_PADDING})),
+        'n_words', regexp_count(line, r'\\S+')))"""
     filled = f"filter({hashed}, line -> line.hash != xxhash64(''))"
     gram = _stretch("lines", "at", f"at + {gram_lines}")
     grams = f"""transform(sequence(0, size(lines) - {gram_lines}), at ->
@@ -66,13 +76,18 @@ def _fingerprints(docs: DataFrame, min_run: int, gram_lines: int) -> DataFrame:
     around = _stretch("lines", f"at - {window - 1}", f"at + {min_run}")
     chosen = f"""transform({minima}, at ->
         named_struct('fingerprint', grams[at].hash, 'around', {around}))"""
+    is_long = f"lines[at].n_words * {min_run - 1}L >= {min_words}"
+    beside = _stretch("lines", f"at + 2 - {min_run}", f"at + {min_run - 1}")
+    long_lines = f"""transform(filter(sequence(0, size(lines) - 1), at -> {is_long}), at ->
+        named_struct('fingerprint', lines[at].hash, 'around', {beside}))"""
+    has_window = f"size(lines) >= {min_run}"
     # Exploding one element keeps Spark from copying an array's expression into the loops over it.
     return (
         docs.selectExpr(f"{_DOC_ORDER} AS doc", "text")
         .selectExpr("doc", f"explode(array({filled})) AS lines")
-        .where(f"size(lines) >= {min_run}")
-        .selectExpr("*", f"explode(array({grams})) AS grams")
-        .selectExpr("doc", f"inline({chosen})")
+        .where("size(lines) > 0")
+        .selectExpr("*", f"explode(array(IF({has_window}, {grams}, NULL))) AS grams")
+        .selectExpr("doc", f"inline(concat(IF({has_window}, {chosen}, array()), {long_lines}))")
     )
 
 
@@ -82,10 +97,13 @@ def _stretch(array: str, start: str, stop: str) -> str:
     return f"transform({places}, place -> {array}[place])"
 
 
-def _extend(places: DataFrame, min_run: int) -> DataFrame:
-    """``doc, run, first_line, last_line`` for each way to grow a fingerprint to a whole run."""
-    starts = f"sequence(1, size(around) - {min_run - 1})"
-    ways = f"transform({starts}, at -> slice(around, at, {min_run}))"
+def _extend(places: DataFrame, min_run: int, min_words: int) -> DataFrame:
+    """``doc, run, first_line, last_line`` for each way to grow a fingerprint to a long run."""
+    lengths = f"sequence(1, least({min_run}, size(around) - at + 1))"
+    runs = f"""flatten(transform(sequence(1, size(around)), at ->
+        transform({lengths}, n -> slice(around, at, n))))"""
+    n_words = "aggregate(run, 0L, (total, line) -> total + line.n_words)"
+    ways = f"filter({runs}, run -> size(run) = {min_run} OR {n_words} >= {min_words})"
     return places.selectExpr("doc", "fingerprint", f"explode({ways}) AS lines").selectExpr(
         "doc",
         "struct(fingerprint, xxhash64(lines.hash) AS hash) AS run",

@@ -37,12 +37,14 @@ WITH lines AS (
 ), filled AS (
     SELECT doc_id, number, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS content
     FROM lines WHERE content != ''
-), runs AS (
-    SELECT doc_id, number AS first_line, max(number) OVER w AS last_line,
-        list(content) OVER w AS run
+), ahead AS (
+    SELECT doc_id, list(number) OVER w AS numbers, list(content) OVER w AS contents
     FROM filled
     WINDOW w AS (PARTITION BY doc_id ORDER BY number ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
-    QUALIFY len(run) = 3
+), runs AS (
+    SELECT doc_id, numbers[1] AS first_line, numbers[n] AS last_line, contents[:n] AS run
+    FROM (SELECT *, generate_subscripts(numbers, 1) AS n FROM ahead)
+    WHERE n = 3 OR len(regexp_extract_all(array_to_string(run, ' '), '[^\x20\x09-\x0D]+')) >= 50
 ), doomed AS (
     SELECT DISTINCT doc_id, unnest(range(first_line, last_line + 1)) AS number
     FROM runs later

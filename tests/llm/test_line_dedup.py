@@ -1,24 +1,27 @@
 """Winnowing deletes exactly the lines that looking at every run would delete."""
 
+from itertools import product
 from random import Random
 
 import pytest
 
 from codeledger.llm import line_dedup
 from codeledger.llm.line_dedup import remove_repeated_runs
-from tests.llm.corpora import documents, odd_rows
+from tests.llm.corpora import documents, odd_rows, prose, words_of
 from tests.support.compare import assert_rows
 
 COLUMNS = ["doc_id", "text", "n_lines_removed"]
 
 
-def brute_force(rows: list[tuple], min_run: int) -> list[tuple]:
+def brute_force(rows: list[tuple], min_run: int, min_words: int) -> list[tuple]:
     first_ends, results = {}, []
     for doc_id, text in sorted(rows):
         lines, doomed = text.split("\n"), set()
         filled = [(n, line.strip()) for n, line in enumerate(lines) if line.strip()]
-        for at in range(len(filled) - min_run + 1):
-            numbers, run = zip(*filled[at : at + min_run])
+        for at, length in product(range(len(filled)), range(1, min_run + 1)):
+            numbers, run = zip(*filled[at : at + length])
+            if len(run) < min_run and len(words_of(" ".join(run))) < min_words:
+                continue
             if first_ends.setdefault(run, (doc_id, numbers[-1])) < (doc_id, numbers[0]):
                 doomed.update(range(numbers[0], numbers[-1] + 1))
         kept = (line for n, line in enumerate(lines) if n not in doomed)
@@ -26,8 +29,11 @@ def brute_force(rows: list[tuple], min_run: int) -> list[tuple]:
     return results
 
 
-@pytest.mark.parametrize(("min_run", "gram_lines"), [(1, 1), (3, 2), (3, 3), (4, 1), (7, 2)])
-def test_deletions_equal_brute_force(spark, no_broadcast, min_run, gram_lines):
+@pytest.mark.parametrize(
+    ("min_run", "gram_lines", "min_words"),
+    [(1, 1, 50), (3, 2, 50), (3, 3, 50), (4, 1, 50), (7, 2, 50), (2, 2, 2), (3, 2, 3), (7, 2, 8)],
+)
+def test_deletions_equal_brute_force(spark, no_broadcast, min_run, gram_lines, min_words):
     random = Random(min_run)
     pool = ["a", "b", " b\r", "c", "d\f", "E", "e", "", "\t"]
     book = [f"line {n}" for n in range(200)]
@@ -37,8 +43,8 @@ def test_deletions_equal_brute_force(spark, no_broadcast, min_run, gram_lines):
         return random.choice([book[at : at + n], random.choices(pool, k=n), ["same"] * n])
 
     rows = [(n * 29 % 101, "\n".join(part() + part() + part())) for n in range(101)]
-    found = remove_repeated_runs(documents(spark, rows), min_run, gram_lines)
-    assert_rows(found.select(COLUMNS), brute_force(rows, min_run))
+    found = remove_repeated_runs(documents(spark, rows), min_run, gram_lines, min_words)
+    assert_rows(found.select(COLUMNS), brute_force(rows, min_run, min_words))
 
 
 def test_the_first_copy_stays_and_short_repeats_do_too(spark):
@@ -48,6 +54,15 @@ def test_the_first_copy_stays_and_short_repeats_do_too(spark):
     assert_rows(remove_repeated_runs(documents(spark, rows)).select(COLUMNS), expected)
 
 
+def test_fifty_words_go_even_on_one_or_two_lines(spark):
+    fifty, one_short = prose("fifty", 50), prose("one short", 49)
+    first = f"{fifty}\nbetween\n{one_short}\nmore"
+    rows = [(1, first), (2, f"a\n{fifty}\nb"), (3, fifty), (4, f"c\n{one_short}\nmore")]
+    expected = [(1, first, 0), (2, "a\nb", 1), (3, "", 1), (4, "c", 2), (5, one_short, 0)]
+    found = remove_repeated_runs(documents(spark, [*rows, (5, one_short)]))
+    assert_rows(found.select(COLUMNS), expected)
+
+
 def test_a_very_long_document_is_handled_whole(spark):
     lines = [f"line {n}" for n in range(30_000)]
     found = remove_repeated_runs(documents(spark, [(1, "\n".join([*lines, *lines, "end"]))]))
@@ -56,7 +71,7 @@ def test_a_very_long_document_is_handled_whole(spark):
 
 def test_winnowing_keeps_few_fingerprints(spark):
     docs = documents(spark, [(1, "\n".join(f"line {n}" for n in range(5_000)))])
-    assert line_dedup._fingerprints(docs, 10, 2).count() == pytest.approx(1_000, rel=0.1)
+    assert line_dedup._fingerprints(docs, 10, 2, 50).count() == pytest.approx(1_000, rel=0.1)
 
 
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
