@@ -17,6 +17,25 @@ FEISTEL_PASSES = 10
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 # The 73,049 days of those two centuries, as two factors.
 DAY_RADICES = (17, 4297)
+# The length of an international bank account number (ISO 13616), with the countries that have it.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU",
+    21: "CH HR LI LV",
+    22: "BG BH DE GB GE IE ME RS",
+    23: "AE GI IL",
+    24: "AD CZ ES MD PK RO SA SE SK TN",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC SM",
+    28: "AL AZ CY DO HU LB PL",
+    29: "BR EG QA UA",
+    30: "JO KW",
+    31: "MT",
+}
 
 
 class Format(NamedTuple):
@@ -61,6 +80,12 @@ def _with_mod_11_digits(digits: str) -> str:
     return f"aggregate(array(1, 2), {digits}, (body, turn) -> {appended})"
 
 
+def _with_mod_97_digits(account: str) -> str:
+    rotated = "regexp_extract_all(substring(body, 5) || left(body, 2) || '00', '[0-9A-Z]', 0)"
+    rest = f"aggregate({rotated}, 0, (rest, c) -> int(string(rest) || conv(c, 36, 10)) % 97)"
+    return _let("body", account, f"overlay(body, format_string('%02d', 98 - {rest}), 3)")
+
+
 def _date_format(pattern: str, fields: str) -> Format:
     day = f"try_to_date(array_join(digits, ''), '{fields}')"
     number = f"datediff({day}, DATE '{FIRST_DAY}')"
@@ -99,6 +124,17 @@ CARD = Format(
     radices="array_repeat(10, size(digits) - 2)",
     written=_in_layout(_with_luhn_digit("array_prepend(permuted, digits[0])")),
 )
+IBAN = Format(
+    "iban",
+    "|".join(
+        f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[0-9A-Z]){{{length - 4}}}"
+        for length, countries in IBAN_COUNTRIES.items()
+    ),
+    valid=f"size(digits) > 2 AND value = {_with_mod_97_digits('value')}",
+    symbols="slice(digits, 3, size(digits) - 2)",
+    radices="array_repeat(10, size(digits) - 2)",
+    written=_with_mod_97_digits(_in_layout("concat(array(0, 0), permuted)")),
+)
 CPF = Format(
     "cpf",
     r"[0-9]{3}\.[0-9]{3}\.[0-9]{3}-[0-9]{2}",
@@ -146,6 +182,7 @@ MONTH_FIRST_DATE = _date_format(DAY_FIRST_DATE.pattern, "MMddyyyy")
 FORMATS = (
     EMAIL,
     CARD,
+    IBAN,
     CPF,
     SSN,
     IP_ADDRESS,
@@ -160,9 +197,10 @@ KINDS = tuple(dict.fromkeys(each.kind for each in FORMATS))
 def pseudonymize(docs: DataFrame, secret: str, formats: tuple[Format, ...] = FORMATS) -> DataFrame:
     """Replace the personal data in ``text``, and list the ``pseudonyms`` (``kind, value``).
 
-    Cards keep their first digit, phone numbers what precedes their last ten digits, and addresses
-    their domain. Separators do not count: a card or a date gets the same pseudonym however it is
-    laid out. A number that fails validation, or is part of a longer token, stays as it is.
+    Cards keep their first digit, bank accounts their letters, phone numbers what precedes their
+    last ten digits, and addresses their domain. Separators do not count: a card or a date gets the
+    same pseudonym however it is laid out. A number that fails validation, or is part of a longer
+    token, stays as it is.
 
     Each row is handled by itself, at any length. Null and empty texts stay so, with no pseudonyms.
     Other columns pass through, but for one named ``pseudonyms``. A key derived from ``secret`` is
@@ -192,7 +230,7 @@ def _candidate_pattern(formats: tuple[Format, ...]) -> str:
     numbers = "|".join(dict.fromkeys(each.pattern for each in formats if each is not EMAIL))
     # A number stands alone: not in a word, a version or a fraction. A time may follow a date.
     alone = (
-        rf"(?=[0-9+(])(?<![A-Za-z0-9])(?<![0-9]\.)(?:{numbers})"
+        rf"(?=[0-9+(]|[A-Z][A-Z][0-9])(?<![A-Za-z0-9])(?<![0-9]\.)(?:{numbers})"
         r"(?:(?![A-Za-z0-9]|\.[0-9])|(?=T[0-9]))"
     )
     address = rf"(?<![\p{{L}}0-9._%+-]){EMAIL.pattern}"

@@ -1,6 +1,6 @@
 """Pseudonyms keep the format, are one to one, and depend on nothing but value and secret.
 
-Every card, address, number, date and secret here is made up for the test.
+Every card, account, address, number, date and secret here is made up for the test.
 """
 
 import hashlib
@@ -26,10 +26,19 @@ def cpf_holds(number: str) -> bool:
     return digits[9:] == [0 if remainder < 2 else 11 - remainder for remainder in remainders]
 
 
+def iban_holds(account: str) -> bool:
+    rotated = (account[4:] + account[:4]).replace(" ", "")
+    return int("".join(str(int(symbol, 36)) for symbol in rotated)) % 97 == 1
+
+
 VALUES = {
     "4111111111111111": ("card", luhn_holds),
     "4111 1111 1111 1111": ("card", luhn_holds),
     "3782-822463-10005": ("card", luhn_holds),
+    "GB82WEST12345698765432": ("iban", iban_holds),
+    "GB82 WEST 1234 5698 7654 32": ("iban", iban_holds),
+    "DE89 3704 0044 0532 0130 00": ("iban", iban_holds),
+    "FR1420041010050500013M02606": ("iban", iban_holds),
     "111.444.777-35": ("cpf", cpf_holds),
     "667-45-6789": ("ssn", re.compile(r"(?!000|666|9)...-(?!00)..-(?!0000)....").fullmatch),
     "192.0.2.44": ("ip_address", IPv4Address),
@@ -66,6 +75,8 @@ def test_a_pseudonym_is_another_valid_value_of_the_same_shape(pseudonyms, value)
 def test_equal_values_stay_linked_across_layouts(pseudonyms):
     assert pseudonyms["4111 1111 1111 1111"].replace(" ", "") == pseudonyms["4111111111111111"]
     assert pseudonyms["+1 (202) 555-0143"][-4:] == pseudonyms["202.555.0143"][-4:]
+    account = pseudonyms["GB82 WEST 1234 5698 7654 32"]
+    assert account.replace(" ", "") == pseudonyms["GB82WEST12345698765432"] and "WEST" in account
     day = date.fromisoformat(pseudonyms["2024-02-29"])
     assert pseudonyms["29/02/2024"] == f"{day:%d/%m/%Y}"
     assert pseudonyms["02/29/2024"] == f"{day:%m/%d/%Y}"
@@ -91,6 +102,7 @@ def test_what_fails_validation_stays(spark):
         "4111111111111112 and 111.444.777-36 and 666-12-3456 and 123-00-4567",
         "256.1.1.1 or 01.2.3.4 or version 1.2.3.4.5 or 2023-02-29 or 1899-12-31 or 13/13/2020",
         "id4111111111111111 4111111111111111x 0.4111111111111111 +1 23 45 a@b costs 1,250.00",
+        "GB83WEST12345698765432 GB82WEST123456987654321 GB82WEST1234569876543 NO00ABCDEFGHIJK",
     ]
     assert rewrite(spark, texts) == texts
 
