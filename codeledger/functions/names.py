@@ -46,6 +46,17 @@ def is_ignored(path: str, mark: str) -> str:
     return f"({file_verdict(file_name(path), mark)} IN ('not_workbook', 'lock', 'submission'))"
 
 
+def is_combined(path: str, mark: str) -> str:
+    """True for the workbook that holds one list per sheet."""
+    return f"({file_verdict(file_name(path), mark)} = 'multi')"
+
+
+def sheet_list(path: str, sheet_name: str, mark: str) -> str:
+    """The list of a sheet: by its own name in the combined workbook, and else by its file's."""
+    by_sheet, by_file = list_number(sheet_name, SHEET_MARK), list_number(file_name(path), mark)
+    return f"IF({is_combined(path, mark)}, {by_sheet}, {by_file})"
+
+
 def sheet_role(sheet_name: str) -> str:
     """``cover``, ``index``, ``metadata`` or ``data``; null for a null name."""
     name = f"lower({trimmed_label(sheet_name)})"

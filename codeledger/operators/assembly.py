@@ -59,6 +59,9 @@ def _field_cells(
     feeding = sound(layouts)
     if target.is_extension:
         feeding = feeding.where(f"tabela = {literal(target.tabela)}")
+        if "of_list" in rows.columns:
+            # The join would drop the other lists too, but only after their cells had been read.
+            rows = rows.where(f"of_list = {literal(target.tabela)}")
     resolved = {f"{field.name}_at": _position(field) for field in target.fields} | (per_sheet or {})
     named = (f"{sql} AS {name}" for name, sql in resolved.items())
     cells = (f"get(cells, {field.name}_at) AS {field.name}" for field in target.fields)

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 
 from codeledger.functions.names import (
     DEFAULT_MARK,
-    SHEET_MARK,
     file_name,
     file_verdict,
+    is_combined,
     list_number,
+    sheet_list,
     sheet_role,
 )
 from codeledger.functions.text import without_leading_zeros
@@ -34,13 +35,12 @@ def route_sheets(listing: DataFrame, mark: str = DEFAULT_MARK) -> DataFrame:
     have exactly one data sheet. A file that cannot be opened is ``unreadable``. A ``damaged_sheet``
     shows only in a listing for which the cells were read.
     """
-    name, in_file = file_name("path"), "OVER (PARTITION BY versao, path)"
+    in_file = "OVER (PARTITION BY versao, path)"
     named = listing.selectExpr(
         "*",
         f"{sheet_role('sheet_name')} AS role",
-        f"{file_verdict(name, mark)} = 'multi' AS is_combined",
-        f"""IF(is_combined, {list_number('sheet_name', SHEET_MARK)}, {list_number(name, mark)})
-            AS tabela""",
+        f"{is_combined('path', mark)} AS is_combined",
+        f"{sheet_list('path', 'sheet_name', mark)} AS tabela",
     )
     fault = f"""CASE
         WHEN count(error) {in_file} > 0 THEN IF(position IS NULL, 'unreadable', 'damaged_sheet')

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from codeledger.frames import summarize
-from codeledger.functions.names import DEFAULT_MARK, is_ignored, sheet_role
+from codeledger.functions.names import DEFAULT_MARK, is_ignored, sheet_list, sheet_role
 from codeledger.operators.joins import join_lookup
 from codeledger.sources.scratch import materialize
 from codeledger.sources.xlsx import DamagedWorkbook, Workbook, read_rows
@@ -42,6 +42,7 @@ _PARSED = {
     **_LISTING,
     "used_columns": pa.list_(pa.int32()),
     "sheet_id": pa.string(),
+    "of_list": pa.string(),
     "row_idx": pa.int64(),
     "cells": pa.list_(pa.string()),
 }
@@ -50,7 +51,8 @@ _PARSED = {
 class Decoded(NamedTuple):
     """``listing`` is as from ``list_sheets``, with a ``sheet_id``.
 
-    ``rows`` has ``sheet_id, row_idx, cells`` for every row of a data sheet that is not empty.
+    ``rows`` has ``sheet_id, row_idx, cells`` for every row of a data sheet that is not empty, and
+    ``of_list``, the sheet's list. A filter on that skips the stored cells of all other lists.
     """
 
     listing: DataFrame
@@ -76,6 +78,7 @@ def decode_sheets(
         .selectExpr(
             *_SHEET,
             "md5(to_json(struct(versao, path, position))) AS sheet_id",
+            f"{sheet_list('path', 'sheet_name', mark)} AS of_list",
             "block_no",
             f"IF({is_data}, block, NULL) AS block",
             f"IF({is_data}, error, NULL) AS error",
@@ -90,7 +93,7 @@ def decode_sheets(
         "sort_array(collect_set(used)) AS used_columns",
     )
     listing = materialize(listing, "sheets")
-    rows = parsed.where("row_idx IS NOT NULL").selectExpr("sheet_id", "row_idx", "cells")
+    rows = parsed.where("row_idx IS NOT NULL").selectExpr("sheet_id", "row_idx", "cells", "of_list")
     return Decoded(listing.drop("used_columns"), _close_gaps(rows, listing))
 
 
@@ -98,7 +101,7 @@ def _close_gaps(rows: DataFrame, listing: DataFrame) -> DataFrame:
     with_gaps = listing.where("array_max(used_columns) >= size(used_columns)")
     joined = join_lookup(rows, with_gaps.select("sheet_id", "used_columns"), ["sheet_id"], "left")
     cells = "coalesce(transform(used_columns, used -> get(cells, used)), cells) AS cells"
-    return joined.selectExpr("sheet_id", "row_idx", cells)
+    return joined.selectExpr("sheet_id", "row_idx", cells, "of_list")
 
 
 def _opened(files: DataFrame, mark: str) -> DataFrame:
@@ -166,6 +169,7 @@ def _parse_block(sheet: dict) -> Iterator[list[dict]]:
     records = [
         {
             "sheet_id": sheet["sheet_id"],
+            "of_list": sheet["of_list"],
             "row_idx": index,
             "cells": list(map(texts.get, range(max(texts) + 1))),
         }

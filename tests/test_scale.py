@@ -9,17 +9,22 @@ import pytest
 from pyspark.sql import DataFrame
 
 from codeledger.frames import local_frame
-from codeledger.model import TERMS
+from codeledger.model import DRUGS, TERMS
 from codeledger.operators import similarity
+from codeledger.operators.assembly import assemble
 from codeledger.operators.claims import terms_billed
 from codeledger.operators.joins import ROWS_PER_SALT, join_salted
+from codeledger.operators.layouts import find_layouts
 from codeledger.operators.ranking import cut_into_ranges, number_rows
 from codeledger.operators.releases import Calendar, of_release
+from codeledger.operators.routing import route_sheets, source_sheets
 from codeledger.queries import all_queries, catalog, claims, history, sheets
 from codeledger.sources.tables import Store
+from codeledger.sources.workbooks import decode_sheets
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_rows, duckdb_over, statement_of
 from tests.support.tables import frame, row, staged, write_tables
+from tests.support.workbooks import DEVICE_HEADER, DRUG_HEADER, list_workbook
 
 
 @pytest.fixture(scope="module")
@@ -172,6 +177,21 @@ def test_an_audit_with_a_hot_code_is_salted_and_right(spark, no_broadcast, no_co
     assert sum(valid) == n_hot > max(valid)
 
 
+def test_an_extension_reads_only_the_cells_of_its_list(spark, plan_of):
+    no_dates = [None] * 3
+    devices = list_workbook(["1", "Pino", *no_dates, "P1"], header=DEVICE_HEADER)
+    drugs = list_workbook(["2", "Soro", *no_dates, "Bolsa", "Alfa"], header=DRUG_HEADER)
+    files = local_frame(
+        spark,
+        [("TERM 19.xlsx", "202601", devices), ("TERM 20.xlsx", "202601", drugs)],
+        {"path": "string", "versao": "string", "content": "binary"},
+    )
+    listing, rows = decode_sheets(files)
+    assembled = assemble(rows, find_layouts(source_sheets(route_sheets(listing)), rows), DRUGS)
+    assert "EqualTo(of_list,20)" in plan_of(assembled)
+    assert_rows(assembled.select("tabela", "codigo"), [("20", "2")])
+
+
 def test_a_batch_of_lines_fetches_only_its_own_terms(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     store.write(staged(spark, [row(c, versao=v) for c in "123" for v in ("202512", "202601")]))
