@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from codeledger.frames import summarize
 from codeledger.llm.arrays import Ragged
-from codeledger.llm.steps import settle
+from codeledger.llm.steps import fits_broadcast, settle
 from codeledger.llm.words import hash_ngrams, hash_words, slice_bounds, text_bytes
 
 N_FEATURES = 384
@@ -97,9 +97,14 @@ def fit_quality_model(
         return Ragged(text_statistics(texts).ravel(), np.full(len(texts), N_STATISTICS)).to_arrow()
 
     targets = summarize(labels.where("quality IS NOT NULL"), ["doc_id"], "avg(quality) AS target")
-    # Measuring before the join keeps the texts out of the shuffle.
-    measured = docs.select("doc_id", statistics("text").alias("statistics"))
-    examples = settle(measured.join(targets, "doc_id").drop("doc_id"), "quality-examples")
+    targets, texts = settle(targets, "quality-labels"), docs.select("doc_id", "text")
+    measured = statistics("text").alias("statistics")
+    if fits_broadcast(targets, "48"):
+        examples = texts.join(F.broadcast(targets), "doc_id").select(measured, "target")
+    else:
+        # Measuring all texts before the join keeps them out of the shuffle.
+        examples = texts.select("doc_id", measured).join(targets, "doc_id").drop("doc_id")
+    examples = settle(examples, "quality-examples")
 
     columns = [f"statistics[{n}]" for n in range(N_STATISTICS)]
     base_rate, mean, deviation = examples.selectExpr(

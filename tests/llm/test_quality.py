@@ -50,6 +50,12 @@ def test_summed_equations_equal_one_ridge_regression(model, training):
     assert np.allclose(model.weights, np.linalg.solve(gram, rows.T @ (targets - targets.mean())))
 
 
+def test_labels_too_many_to_broadcast_give_the_same_model(spark, model, training, no_broadcast):
+    docs = documents(spark, [row[:2] for row in training])
+    labels = labels_frame(spark, [(n, label) for n, _, label in training])
+    assert np.allclose(fit_quality_model(docs, labels).weights, model.weights)
+
+
 def test_features_approximate_a_gaussian_kernel(model):
     features = model.features
     points = np.random.default_rng(1).normal(size=(40, len(features.mean)))
